@@ -1,0 +1,97 @@
+"""Jobs on the stream of rentals."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from reelmart.functions.rentals import segment
+from reelmart.settings import LOYAL_FROM, REGULAR_FROM
+from reelmart.sources.schemas import COUNT, DAY, ID, MOMENT, columns
+from reelmart.sources.tables import Table
+from reelmart.streaming.jobs import StreamJob, first_arrivals
+from reelmart.streaming.running import RunningResult
+
+CUSTOMER_ACTIVITY = columns(customer_id=ID, rental_count=COUNT, earliest=ArrayType(MOMENT))
+STORE_MOVEMENTS = columns(store_id=ID, full_date=DAY, checkouts=COUNT, checkins=COUNT)
+
+
+def customer_segments(rentals: DataFrame, output_dir: str) -> StreamJob:
+    """Keep each customer's segment, and the moments at which they reached each tier.
+
+    A late rental can move those moments earlier, so a customer's earliest rental dates are stored,
+    as many as the top tier takes. Even the walk-in account is no more than that and a count.
+    """
+    table = Table(rentals.sparkSession, output_dir, CUSTOMER_ACTIVITY)
+    activity = RunningResult(table, _merge_activity)
+
+    def add(batch: DataFrame, number: int) -> None:
+        activity.add(_activity(batch), number)
+
+    def segments() -> DataFrame:
+        return activity.read().select(
+            "customer_id",
+            "rental_count",
+            segment(F.col("rental_count")).alias("segment"),
+            F.get("earliest", REGULAR_FROM - 1).alias("regular_since"),
+            F.get("earliest", LOYAL_FROM - 1).alias("loyal_since"),
+        )
+
+    new_rentals = first_arrivals(rentals, "rental_id", "customer_id", "rental_date")
+    return StreamJob(new_rentals, add, segments, f"{output_dir}/_progress")
+
+
+def store_stock(rentals: DataFrame, inventory: DataFrame, output_dir: str) -> StreamJob:
+    """Keep each store's daily check-outs and check-ins.
+
+    The outstanding rentals are summed when the result is read, so that a late record changes two
+    stored days rather than every day after them.
+    """
+    table = Table(rentals.sparkSession, output_dir, STORE_MOVEMENTS)
+    daily = RunningResult(table, _sum_movements)
+
+    def add(batch: DataFrame, number: int) -> None:
+        daily.add(_movements(batch.join(inventory, "inventory_id")), number)
+
+    def stock() -> DataFrame:
+        so_far = Window.partitionBy("store_id").orderBy("full_date")
+        outstanding = F.sum(F.col("checkouts") - F.col("checkins")).over(so_far)
+        return daily.read().withColumn("outstanding", outstanding)
+
+    new_rentals = first_arrivals(rentals, "rental_id", "inventory_id", "rental_date", "return_date")
+    return StreamJob(new_rentals, add, stock, f"{output_dir}/_progress")
+
+
+def _activity(rentals: DataFrame) -> DataFrame:
+    """A row with each customer's count, and a row for each of their earliest rentals."""
+    counts = rentals.groupBy("customer_id").agg(F.count("*").alias("rental_count"))
+    # Spark applies a limit on a row number before the shuffle, so no customer's rentals gather.
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rental_date"))
+    earliest = (
+        rentals.withColumn("place", place)
+        .where(F.col("place") <= LOYAL_FROM)
+        .select("customer_id", F.array("rental_date").alias("earliest"))
+    )
+    return counts.unionByName(earliest, allowMissingColumns=True)
+
+
+def _merge_activity(rows: DataFrame) -> DataFrame:
+    earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, LOYAL_FROM)
+    return rows.groupBy("customer_id").agg(
+        F.sum("rental_count").alias("rental_count"), earliest.alias("earliest")
+    )
+
+
+def _movements(rentals: DataFrame) -> DataFrame:
+    moments = rentals.select("store_id", F.posexplode(F.array("rental_date", "return_date")))
+    return moments.toDF("store_id", "checkins", "moment").dropna().select(
+        "store_id",
+        F.to_date("moment").alias("full_date"),
+        (1 - F.col("checkins")).alias("checkouts"),
+        "checkins",
+    )
+
+
+def _sum_movements(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("store_id", "full_date").agg(
+        F.sum("checkouts").alias("checkouts"), F.sum("checkins").alias("checkins")
+    )

@@ -1,0 +1,15 @@
+WITH days AS (
+    SELECT unnest(generate_series(
+        make_date(coalesce(min(year(rental_date)), 2004), 1, 1),
+        make_date(coalesce(max(year(rental_date)), 2006), 12, 31),
+        INTERVAL 1 DAY
+    ))::DATE AS d
+    FROM rentals
+)
+SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS full_date, day(d)::INT AS day, m.month,
+       m.month_name, quarter(d)::INT AS quarter, year(d)::INT AS year,
+       isodow(d)::INT AS day_of_week,
+       ['Lundi', 'Mardi', 'Mercredi', 'Jeudi', 'Vendredi', 'Samedi', 'Dimanche'][isodow(d)]
+           AS day_name,
+       isodow(d) > 5 AS is_weekend, false AS is_holiday
+FROM days JOIN {{month_names}} m ON m.month = month(d)
