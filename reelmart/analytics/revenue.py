@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.analytics.measures import nb_rentals, total_late_fees, total_revenue
@@ -62,34 +62,40 @@ def calendar_rollup(star: Star) -> DataFrame:
     """Totals and exact distinct customers for every month, quarter, year and all time.
 
     Each period has a row per category, and one with a null category that covers them all. Grouping
-    sets would shuffle eight copies of every customer to count them. Here the facts shrink to a row
-    per customer, month and category, and the copies are made and merged within one task.
+    sets would shuffle every customer eight times to count them. Instead, a customer counts in the
+    month whose previous active month lies before the period, and such counts simply add up.
     """
     months = star.dim_date.select("date_key", dates.month_start("full_date").alias("month"))
-    by_customer = (
-        star.fact_rental.join(F.broadcast(months), "date_key")
-        .groupBy("customer_id", "month", "category")
-        .agg(total_revenue(), total_late_fees(), nb_rentals())
-        .repartition("customer_id")
-    )
-    periods = F.array(
-        dates.month_label("month"),
-        dates.quarter_label("month"),
-        dates.year_label("month"),
-        F.lit("all"),
-    )
+    in_category = Window.partitionBy("customer_id").orderBy("category", "month")
+    in_any = Window.partitionBy("customer_id").orderBy("month", "category")
+    same_category = F.lag("category").over(in_category) == F.col("category")
     sums = (
         total("total_revenue").alias("total_revenue"),
         total("total_late_fees").alias("total_late_fees"),
         F.sum("nb_rentals").alias("nb_rentals"),
     )
+    returns = (
+        star.fact_rental.join(months, "date_key")
+        .groupBy("customer_id", "month", "category")
+        .agg(total_revenue(), total_late_fees(), nb_rentals())
+        .withColumn("previous", F.when(same_category, F.lag("month").over(in_category)))
+        .withColumn("previous_in_any", F.lag("month").over(in_any))
+        .groupBy("month", "category", "previous", "previous_in_any")
+        .agg(*sums, F.count("*").alias("customers"))
+    )
+    scopes = F.create_map(F.lit(False), "previous", F.lit(True), "previous_in_any")
+    period_starts = F.create_map(
+        *(dates.month_label("month"), F.col("month")),
+        *(dates.quarter_label("month"), F.trunc("month", "quarter")),
+        *(dates.year_label("month"), F.trunc("month", "year")),
+        *(F.lit("all"), F.to_date(F.lit("0001-01-01"))),
+    )
+    newcomers = F.when(F.col("last_seen") >= F.col("start"), 0).otherwise(F.col("customers"))
     return (
-        by_customer.withColumn("period", F.explode(periods))
-        .withColumn("category", F.explode(F.array("category", F.lit(None))))
-        .groupBy("customer_id", "period", "category")
-        .agg(*sums)
-        .groupBy("period", "category")
-        .agg(*sums, F.count("*").alias("nb_customers"))
+        returns.select("*", F.explode(scopes).alias("all_categories", "last_seen"))
+        .select("*", F.explode(period_starts).alias("period", "start"))
+        .groupBy("period", F.when(~F.col("all_categories"), F.col("category")).alias("category"))
+        .agg(*sums, F.sum(newcomers).alias("nb_customers"))
     )
 
 

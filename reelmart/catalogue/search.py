@@ -28,7 +28,11 @@ def relevance(texts: DataFrame, terms: Sequence[str]) -> DataFrame:
 
 
 def _occurrences(texts: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """One row for each time a term occurs. Other words are dropped before any shuffle."""
-    word = F.explode(words(F.concat_ws(" ", "title", "description")))
-    wanted = F.col("term").isin([F.lower(F.lit(term)) for term in terms])
-    return texts.select("film_id", "title", word.alias("term")).where(wanted)
+    """One row for each time a term occurs. Only texts that contain one are cut into words."""
+    text = F.concat_ws(" ", "title", "description")
+    lowered = F.array(*(F.lower(F.lit(term)) for term in terms)).cast("array<string>")
+    return (
+        texts.where(F.exists(lowered, lambda term: F.contains(F.lower(text), term)))
+        .select("film_id", "title", F.explode(words(text)).alias("term"))
+        .where(F.array_contains(lowered, F.col("term")))
+    )

@@ -40,7 +40,7 @@ def distances(members: DataFrame, start: DataFrame) -> DataFrame:
     distance = 0
     while True:
         level = frontier.withColumn("distance", F.lit(distance))
-        level, found = materialize_measuring(level, F.count("*"), folder)
+        level, found = materialize_measuring(level, F.count("*"), folder=folder)
         if not found:
             reader = members.sparkSession.read.schema(level.schema)
             return reader.parquet(folder, recursiveFileLookup=True)
@@ -67,7 +67,9 @@ def pagerank(
     Once no score moves by more than a fraction of the least score, (1 - damping) / N, every score
     is within that fraction of its limit, which is the condition for stopping.
     """
-    degrees, size = materialize_measuring(_degrees(nodes, senders, receivers), F.count("*"))
+    degrees, size, weight = materialize_measuring(
+        _degrees(nodes, senders, receivers), F.count("*"), F.sum("weight")
+    )
     if not size:
         return degrees.select("node", F.lit(0.0).alias("score"))
     inflows, outflows = (materialize(side) for side in _pools(degrees, senders, receivers, size))
@@ -82,7 +84,9 @@ def pagerank(
         received = join_summary(outflows, pooled, ["kind", "group"]).groupBy("node")
         return received.agg((least_score + damping * F.sum("pooled")).alias("score"))
 
-    scores, movement = degrees.select("node", F.lit(1 / size).alias("score")), 1.0
+    # Well-linked nodes end up with high scores, so starting them there saves steps.
+    first_guess = (F.col("weight") + 1) / (weight + size)
+    scores, movement = degrees.select("node", first_guess.alias("score")), 1.0
     while movement > relative_error * least_score:
         for _ in range(_STEPS_PER_QUERY - 1):
             scores = step(scores)

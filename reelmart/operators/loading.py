@@ -4,8 +4,7 @@ New rows get consecutive surrogate keys above the highest stored one, and stored
 Each function makes one commit, or none if the batch brings nothing new.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.ordering import number_rows
-from reelmart.sources.scratch import materialize, temporary_folder
+from reelmart.sources.scratch import checkpoint
 from reelmart.sources.tables import Table
 
 
@@ -31,8 +30,8 @@ def unseen(rows: DataFrame, table: Table, natural_key: str) -> DataFrame:
 
 def append_numbered(table: Table, rows: DataFrame, order: Sequence[str]) -> Changes:
     """Append rows, with surrogate keys that follow ``order``."""
-    with _keyed(table, rows, order) as (keyed, count):
-        return Changes(table.append(keyed) if count else 0)
+    keyed, count = _with_next_keys(table, rows, order)
+    return Changes(table.append(keyed) if count else 0)
 
 
 def keep_history(
@@ -51,18 +50,18 @@ def keep_history(
         .withColumns({"is_current": F.lit(True), "date_from": F.lit(as_of)})
         .withColumn("date_to", F.lit(None).cast("date"))
     )
-    with _keyed(table, opening, [natural_key]) as (opened, count):
-        if not count:
-            return Changes()
-        superseding = opened.where(F.col("change_kind") == "updated")
-        versioned = superseding.count()
-        if not versioned:
-            return Changes(table.append(opened))
-        closed = current.join(superseding, natural_key, "left_semi").withColumns(
-            {"is_current": F.lit(False), "date_to": F.lit(as_of - timedelta(days=1))}
-        )
-        table.merge(closed.unionByName(opened.select(closed.columns)), on=table.key)
-        return Changes(count - versioned, versioned)
+    opened, count = _with_next_keys(table, opening, [natural_key])
+    if not count:
+        return Changes()
+    superseding = opened.where(F.col("change_kind") == "updated")
+    versioned = superseding.count()
+    if not versioned:
+        return Changes(table.append(opened))
+    closed = current.join(superseding, natural_key, "left_semi").withColumns(
+        {"is_current": F.lit(False), "date_to": F.lit(as_of - timedelta(days=1))}
+    )
+    table.merge(closed.unionByName(opened.select(closed.columns)), on=table.key)
+    return Changes(count - versioned, versioned)
 
 
 def upsert(
@@ -70,17 +69,19 @@ def upsert(
 ) -> Changes:
     """Add unseen rows, and overwrite the ``revised`` columns of stored rows where they differ."""
     stored = table.read()
-    compared = with_change_kind(rows, stored, natural_key, revised)
     kind = F.col("change_kind")
-    with temporary_folder(table.spark) as folder:
-        differing = materialize(compared.where(kind != "unchanged"), folder)
-        revisions = differing.where(kind == "updated").select(natural_key, *revised)
-        updated = stored.drop(*revised).join(revisions, natural_key)
-        with _keyed(table, differing.where(kind == "inserted"), order) as (added, count):
-            changes = Changes(count, revisions.count())
-            if any(changes):
-                table.merge(updated.unionByName(added.select(stored.columns)), on=natural_key)
-            return changes
+    compared = with_change_kind(rows, stored, natural_key, revised)
+    differing = checkpoint(compared.where(kind != "unchanged"))
+    revisions = differing.where(kind == "updated").select(natural_key, *revised)
+    updated = checkpoint(stored.drop(*revised).join(revisions, natural_key))
+    added, count = _with_next_keys(table, differing.where(kind == "inserted"), order)
+    changes = Changes(count, updated.count())
+    with table.log.held():
+        if changes.changed:
+            table.merge(updated, on=table.key)
+        if changes.inserted:
+            table.append(added)
+    return changes
 
 
 def with_change_kind(
@@ -96,7 +97,5 @@ def with_change_kind(
     return after.join(earlier, key, "left").select(*after.columns, kind.alias("change_kind"))
 
 
-@contextmanager
-def _keyed(table: Table, rows: DataFrame, order: Sequence[str]) -> Iterator[tuple[DataFrame, int]]:
-    with temporary_folder(table.spark) as folder:
-        yield number_rows(rows, order, table.key, table.state().highest_key + 1, folder)
+def _with_next_keys(table: Table, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    return number_rows(rows, order, table.key, table.state().highest_key + 1)

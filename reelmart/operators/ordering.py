@@ -12,24 +12,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_summary
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import checkpoint
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, folder: str | None = None
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 1
 ) -> tuple[DataFrame, int]:
     """Number rows consecutively from ``start``; return them and how many there are.
 
     If ``order`` is unique, the numbers do not depend on how the input was partitioned. The sorted
-    rows are written below ``folder``, so a retried task cannot move a row to another slice.
+    rows are checkpointed, so a retried task cannot move a row to another slice.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    sliced = materialize(
-        ordered.withColumns({"_slice": F.spark_partition_id(), "_position": position}), folder
+    sliced = checkpoint(
+        ordered.withColumns({"_slice": F.spark_partition_id(), "_position": position})
     )
     size_by_slice = dict(sliced.groupBy("_slice").count().collect())
     sizes = [size_by_slice.get(index, 0) for index in range(max(size_by_slice, default=0) + 1)]
@@ -79,7 +79,7 @@ def _over_earlier_rows(
     aggregate: Callable[[Column | str], Column],
 ) -> DataFrame:
     """Aggregate a group's earlier rows in two parts, ``_in_slice`` and ``_before_slice``."""
-    sliced = materialize(
+    sliced = checkpoint(
         rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     )
     # Only a slice's last group can go on in the next slice, so neither broadcast below holds

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from reelmart.concurrency import side_by_side
 from reelmart.settings import AS_OF, CALENDAR, Calendar
 from reelmart.sources.extracts import Source
 from reelmart.sources.literals import literal_rows
@@ -30,8 +31,7 @@ def load_warehouse(
     only what it lacks and commits whole. ``versioned`` counts customers who got a new version. With
     ``refresh``, stored facts also take in later returns and payments, and count there if revised.
     """
-    for table in warehouse.tables().values():
-        table.create()
+    side_by_side(warehouse.spark, [table.create for table in warehouse.tables().values()])
     received = warehouse.load_dimensions(source, as_of, calendar)
     load_facts = warehouse.refresh_facts if refresh else warehouse.load_facts
     received["fact_rental"] = load_facts(source, as_of)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.plans import publish, views
 from reelmart.plans.load import LOAD_INPUTS, load_warehouse
 from reelmart.settings import AS_OF, CALENDAR, REPORT_YEAR, Calendar
-from reelmart.sources.extracts import read_verified_extracts
+from reelmart.sources.extracts import read_extracts, read_verified_extracts
 from reelmart.sources.scratch import new_folder
 from reelmart.warehouse.star import Star
 from reelmart.warehouse.storage import open_warehouse
@@ -26,6 +26,14 @@ REVENUE_BY_RATING_AND_SEGMENT = """
     GROUP BY film.rating, customer.segment
 """
 
+COPIES_HELD_BY_COUNTRY = """
+    SELECT held.store_id, holder.country, count(*) AS copies_held
+    FROM (SELECT store_id, inventory_held_by_customer(inventory_id) AS id FROM inventory) AS held
+    JOIN customer_list AS holder USING (id)
+    WHERE holder.notes = :notes
+    GROUP BY held.store_id, holder.country
+"""
+
 
 def warehouse_first_load(
     spark: SparkSession,
@@ -65,6 +73,12 @@ def warehouse_sql(
     return views.ask_warehouse(star, REVENUE_BY_RATING_AND_SEGMENT, days)
 
 
+def operations_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ask the operational views in SQL in which countries active customers hold a store's copies."""
+    source = read_extracts(spark, source_dir)
+    return views.ask_source(source, COPIES_HELD_BY_COUNTRY, {"notes": "active"})
+
+
 def _loaded_star(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, as_of: date
 ) -> Star:

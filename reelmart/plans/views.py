@@ -1,34 +1,89 @@
 """SQL access for analysts: tables, views and routines by name, with bound parameters."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from reelmart.analytics import countries, late_fees, occupancy, revenue
-from reelmart.settings import REPORT_YEAR
+from reelmart.catalogue import listings
+from reelmart.reports import accounts, directories, sales, stock
+from reelmart.settings import AS_OF, REPORT_YEAR
+from reelmart.sources.extracts import Source
+from reelmart.sources.schemas import SOURCE_SCHEMAS
 from reelmart.warehouse.star import Star
 
 Parameters = Mapping[str, Any] | Sequence[Any] | None
 
+# Each routine picks rows from a view. Spark turns a call per row into one join with that view.
+_ROUTINES = (
+    """inventory_in_stock(copy BIGINT) RETURNS BOOLEAN RETURN
+       coalesce((SELECT min(in_stock) FROM shelf_status WHERE inventory_id = copy), true)""",
+    """inventory_held_by_customer(copy BIGINT) RETURNS BIGINT RETURN
+       SELECT min(customer_id) FROM copy_holders WHERE inventory_id = copy""",
+    """film_in_stock(film BIGINT, store BIGINT) RETURNS TABLE (inventory_id BIGINT) RETURN
+       SELECT inventory_id FROM shelf_status
+       WHERE film_id = film AND store_id = store AND in_stock""",
+    """film_not_in_stock(film BIGINT, store BIGINT) RETURNS TABLE (inventory_id BIGINT) RETURN
+       SELECT inventory_id FROM shelf_status
+       WHERE film_id = film AND store_id = store AND NOT in_stock""",
+    """customer_balance(customer BIGINT, effective TIMESTAMP_NTZ) RETURNS DECIMAL(18, 2) RETURN
+       SELECT coalesce(sum(coalesce(rent_fees + overdue_fees, -payments)), 0) FROM account_postings
+       WHERE customer_id = customer AND posted_at <= effective""",
+    """rewards_report(min_purchases INT, min_amount DECIMAL(18, 2)) RETURNS TABLE RETURN
+       SELECT customers.* FROM customers JOIN last_month_spending USING (customer_id)
+       WHERE purchases > min_purchases AND amount > min_amount
+         AND min_purchases > 0 AND min_amount > 0""",
+)
+
 
 def expose_warehouse(star: Star, year: int = REPORT_YEAR) -> None:
     """Make the five tables and the four analytic views known to the session's SQL."""
     ranking = late_fees.full_ranking(star, late_fees.fees_by_film(star.fact_rental))
     store_keys = star.dim_store.select("store_id", "store_key")
     film_keys = star.dim_film.select("film_id", "category", "film_key")
-    views = {
+    _name(
         **star._asdict(),
-        "v_revenue_monthly_category": revenue.monthly_by_category(star, year),
-        "v_top_films_late_fee": ranking.join(store_keys, "store_id"),
-        "v_country_category": countries.category_cells(star),
-        "v_occupancy_rate": occupancy.all_time(star).join(film_keys, ["film_id", "category"]),
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+        v_revenue_monthly_category=revenue.monthly_by_category(star, year),
+        v_top_films_late_fee=ranking.join(store_keys, "store_id"),
+        v_country_category=countries.category_cells(star),
+        v_occupancy_rate=occupancy.all_time(star).join(film_keys, ["film_id", "category"]),
+    )
+
+
+def expose_source(source: Source, as_of: date = AS_OF) -> None:
+    """Make the operational tables, their report views and the counter routines known to SQL."""
+    _name(
+        **{table: source.table(table) for table in SOURCE_SCHEMAS},
+        customer_list=directories.customers(source),
+        staff_list=directories.staff(source),
+        film_list=listings.films_with_cast(source),
+        film_list_proper_case=listings.films_with_cast(source, recase=True),
+        actor_info=listings.filmographies(source),
+        sales_by_store=sales.by_store(source),
+        sales_by_film_category=sales.by_category(source),
+        shelf_status=stock.shelf_status(source),
+        copy_holders=stock.holders(source),
+        account_postings=accounts.postings(source),
+        last_month_spending=accounts.last_month_spending(source, as_of),
+    )
+    for routine in _ROUTINES:
+        source.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {routine}")
 
 
 def ask_warehouse(star: Star, sql: str, parameters: Parameters = None) -> DataFrame:
     """Answer a SQL question. ``:name`` or ``?`` markers take values that are never read as SQL."""
     expose_warehouse(star)
     return star.fact_rental.sparkSession.sql(sql, args=parameters)
+
+
+def ask_source(source: Source, sql: str, parameters: Parameters = None) -> DataFrame:
+    """Answer a SQL question about the operational tables, with parameters bound likewise."""
+    expose_source(source)
+    return source.spark.sql(sql, args=parameters)
+
+
+def _name(**views: DataFrame) -> None:
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import join_summary
 from reelmart.quality.rules import FOREIGN_KEYS, UNIQUE_KEYS, domain_breaches, id_column
 from reelmart.sources.extracts import Source
 from reelmart.sources.literals import literal_rows
@@ -18,42 +19,31 @@ def finding(rows: DataFrame, table: str, rule: str, **counts: Column) -> DataFra
     return rows.agg(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), *sums)
 
 
+def known_ids(source: Source, table: str, name: str) -> DataFrame:
+    """The distinct ids that a table was delivered with, in a column of the given name."""
+    return source.table(table).select(F.col(id_column(table)).alias(name)).distinct()
+
+
 def unique_keys(source: Source) -> DataFrame:
-    """The surplus rows of each key: all as ``violations``, and those that differ as ``conflicts``."""
+    """The surplus rows of each key: all as ``violations``, those that differ as ``conflicts``."""
     findings = []
     for table, keys in UNIQUE_KEYS.items():
-        rows = source.table(table)
-        variants = rows.groupBy(*rows.columns).count()
+        key_columns = dict.fromkeys(column for key in keys for column in key)
+        variants = source.table(table).groupBy(*key_columns, _fingerprint(table)).count()
         findings += [_key_finding(variants, table, key) for key in keys]
     return reduce(DataFrame.union, findings)
 
 
 def foreign_keys(source: Source) -> DataFrame:
-    """The distinct rows whose reference points at nothing. Null references pass.
-
-    All references are counted per value and then looked up in a single join, so a value that most
-    rows share is looked up once.
-    """
-    references = reduce(DataFrame.union, [_references(source, table) for table in FOREIGN_KEYS])
-    parents = sorted({parent for columns in FOREIGN_KEYS.values() for parent in columns.values()})
-    ids = [
-        source.table(name).select(F.lit(name).alias("parent"), F.col(id_column(name)).alias("id"))
-        for name in parents
-    ]
-    orphans = (
-        references.where(F.col("id").isNotNull())
-        .groupBy("table_name", "rule", "parent", "id")
-        .count()
-        .join(reduce(DataFrame.union, ids).withColumn("found", F.lit(True)), ["parent", "id"], "left")
-        .where(F.col("found").isNull())
-    )
-    every_rule = literal_rows(
-        source.spark,
-        [(table, column, 0) for table, columns in FOREIGN_KEYS.items() for column in columns],
-        "struct<table_name:string,rule:string,count:bigint>",
+    """The distinct rows whose reference points at nothing. Null references pass."""
+    rules = [(table, column) for table, columns in FOREIGN_KEYS.items() for column in columns]
+    orphans = reduce(DataFrame.union, [_orphans(source, *rule) for rule in rules]).distinct()
+    every_rule = literal_rows(source.spark, rules, "struct<table_name:string,rule:string>")
+    return (
+        orphans.unionByName(every_rule, allowMissingColumns=True)
+        .groupBy("table_name", "rule")
+        .agg(F.count("fingerprint").alias("violations"))
     )
-    counts = every_rule.union(orphans.select(every_rule.columns))
-    return counts.groupBy("table_name", "rule").agg(F.sum("count").alias("violations"))
 
 
 def domains(source: Source) -> DataFrame:
@@ -69,13 +59,23 @@ def _key_finding(variants: DataFrame, table: str, key: Sequence[str]) -> DataFra
     return finding(per_key, table, ",".join(key), **surplus)
 
 
-def _references(source: Source, table: str) -> DataFrame:
-    references = [
-        F.struct(F.lit(column).alias("rule"), F.lit(to).alias("parent"), F.col(column).alias("id"))
-        for column, to in FOREIGN_KEYS[table].items()
-    ]
-    rows = source.table(table).distinct()
-    return rows.select(F.lit(table).alias("table_name"), F.inline(F.array(*references)))
+def _fingerprint(table: str) -> Column:
+    """A 64-bit hash that stands in for a whole row in shuffles.
+
+    It is only ever compared between rows with the same id, so collisions do not grow with the table.
+    The hash function skips nulls, so the places of the nulls are hashed too.
+    """
+    names = SOURCE_SCHEMAS[table].names
+    return F.xxhash64(*names, *map(F.isnull, names)).alias("fingerprint")
+
+
+def _orphans(source: Source, table: str, column: str) -> DataFrame:
+    references = source.table(table).select(
+        F.col(column).alias("parent_id"), F.col(id_column(table)).alias("id"), _fingerprint(table)
+    )
+    parents = known_ids(source, FOREIGN_KEYS[table][column], "parent_id")
+    orphans = join_summary(references.dropna(subset="parent_id"), parents, ["parent_id"], "left_anti")
+    return orphans.withColumns({"table_name": F.lit(table), "rule": F.lit(column)})
 
 
 def _domain_findings(source: Source, table: str, breaches: dict[str, Column]) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from reelmart.concurrency import side_by_side
 from reelmart.operators.joins import join_summary
-from reelmart.quality.rules import FOREIGN_KEYS, domain_breaches, id_column
+from reelmart.quality.checks import known_ids
+from reelmart.quality.rules import FOREIGN_KEYS, domain_breaches
 from reelmart.quality.screening import screened_table, store_screened
 from reelmart.sources.extracts import ExtractError, Source
 from reelmart.sources.schemas import COUNT, SOURCE_SCHEMAS, TEXT
@@ -49,8 +50,8 @@ def screen(source: Source, table: str) -> DataFrame:
     breaches = domain_breaches(table)
     for column, parent in FOREIGN_KEYS.get(table, {}).items():
         found = f"found_{column}"
-        ids = source.table(parent).select(F.col(id_column(parent)).alias(column)).distinct()
-        rows = join_summary(rows, ids.withColumn(found, F.lit(True)), [column], "left")
+        parents = known_ids(source, parent, column).withColumn(found, F.lit(True))
+        rows = join_summary(rows, parents, [column], "left")
         breaches[column] = F.col(column).isNotNull() & F.col(found).isNull()
     broken = F.array(*(F.when(breach, rule) for rule, breach in breaches.items()))
     return rows.select(*names, "times_sent", F.array_compact(broken).alias("broken_rules"))

@@ -77,6 +77,18 @@ def postings(source: Source) -> DataFrame:
     return charges.unionByName(payments.drop("payment_id"), allowMissingColumns=True)
 
 
+def last_month_spending(source: Source, as_of: date) -> DataFrame:
+    """Each payer's number of ``purchases`` and their ``amount`` in the month before ``as_of``."""
+    this_month = as_of.replace(day=1)
+    last_month = (this_month - timedelta(days=1)).replace(day=1)
+    return (
+        distinct_payments(source, "customer_id", "amount", "payment_date")
+        .where((F.col("payment_date") >= last_month) & (F.col("payment_date") < this_month))
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("purchases"), F.sum("amount").alias("amount"))
+    )
+
+
 def rewardees(source: Source, as_of: date, min_purchases: int, min_amount: Decimal) -> DataFrame:
     """The customers whose payments exceeded both thresholds in the month before ``as_of``.
 
@@ -84,14 +96,8 @@ def rewardees(source: Source, as_of: date, min_purchases: int, min_amount: Decim
     """
     if min_purchases <= 0 or min_amount <= 0:
         raise ValueError("both reward thresholds must be above zero")
-    this_month = as_of.replace(day=1)
-    last_month = (this_month - timedelta(days=1)).replace(day=1)
-    qualifying = (
-        distinct_payments(source, "customer_id", "amount", "payment_date")
-        .where((F.col("payment_date") >= last_month) & (F.col("payment_date") < this_month))
-        .groupBy("customer_id")
-        .agg(((F.count("*") > min_purchases) & (F.sum("amount") > min_amount)).alias("qualifies"))
-        .where("qualifies")
+    qualifying = last_month_spending(source, as_of).where(
+        (F.col("purchases") > min_purchases) & (F.col("amount") > min_amount)
     )
     return source.customers.join(qualifying, "customer_id", "left_semi").withColumn(
         "count_rewardees", qualifying.agg(F.count("*")).scalar()

@@ -1,14 +1,24 @@
 """The Spark session that the command line runs on."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
+    # Long-running streams would otherwise leave a checkpoint behind for every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load or a stream batch has more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One more shuffle is always cheaper than the walk-in account in a single task.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most joins look facts up in a smaller table, which needs no sort if its partitions are small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The streams remember every id they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,9 +27,10 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(builder: SparkSession.Builder | None = None) -> SparkSession:
     """Start a session, applying each recommended setting that the deployment leaves unset."""
-    spark = SparkSession.builder.appName("reelmart").config(map=dict(settings or {})).getOrCreate()
+    builder = builder or SparkSession.builder.appName("reelmart")
+    spark = builder.config(map=STARTUP_SETTINGS).getOrCreate()
     deployed = spark.sparkContext.getConf()
     for name, value in RECOMMENDED_SETTINGS.items():
         if not deployed.contains(name):

@@ -14,11 +14,9 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 # The quantifiers are possessive, so matching needs no stack however long a text or a statement is.
 _QUOTED = r"'[^'\\]*+(?:(?:\\.|'')[^'\\]*+)*+'"
 _VALUE = rf"(?s:{_QUOTED}|[-+.\w]++)"
-_ROW = rf"\(\s*+{_VALUE}(?:\s*+,\s*+{_VALUE})*+\s*+\)"
-_HEAD = r"\A(?i:INSERT\s++INTO)\s++`?(\w++)`?\s*+(?i:VALUES)\s*+"
-_INSERT = rf"{_HEAD}{_ROW}(?:\s*+,\s*+{_ROW})*+\s*+;\s*+\z"
-_COMMENTS = r"\A(?:\s++|--[^\n]*+)*+"
-_SESSION = r"\A(?i:(?:SET|USE|COMMIT|LOCK TABLES|UNLOCK TABLES)\b|/\*!)[^;]*+;\s*+\z"
+_HEAD = r"\A\s*+(?i:INSERT\s++INTO)\s++`?(\w++)`?\s*+(?i:VALUES)\s*+"
+_SESSION = r"(?i:(?:SET|USE|COMMIT|LOCK TABLES|UNLOCK TABLES)\b|/\*!)[^;]*+;"
+_NO_DATA = rf"\A\s*+(?:--|(?:{_SESSION})?\s*+\z)"
 
 # The backslash escapes that stand for a control character. Any other stands for itself.
 _ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "b": "\b", "0": "\0", "Z": "\x1a"}
@@ -37,33 +35,31 @@ def read_dump(
 
 
 def _statements(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    text = F.regexp_replace("value", _COMMENTS, "")
+    text = F.col("value")
     if multiline:
-        text = F.regexp_replace(text, r"([^;\s])\z", "$1;")
-    statement = F.col("statement")
-    table = F.nullif(F.regexp_extract(statement, _HEAD, 1), F.lit(""))
+        uncommented = F.regexp_replace(text, r"\A(?:\s++|--[^\n]*+)*+", "")
+        text = F.regexp_replace(uncommented, r"([^;\s])\z", "$1;")
     return (
         spark.read.text(path, lineSep=";\n" if multiline else None, recursiveFileLookup=True)
         .select(text.alias("statement"), F.col("_metadata.file_path").alias("file"))
-        .where((statement != "") & ~statement.rlike(_SESSION))
-        .withColumn("table", table)
+        .where(~F.col("statement").rlike(_NO_DATA))
     )
 
 
 def _typed_rows(statements: DataFrame, table: str, schema: StructType) -> DataFrame:
-    statement, row, values = F.col("statement"), F.col("row"), F.col("values")
-    rows = F.when(
-        statement.rlike(_INSERT), F.regexp_extract_all(statement, F.lit(_ROW), 0)
-    ).otherwise(_failure("cannot read the statement", statement))
-    complete = F.when(F.size(values) == len(schema), values).otherwise(
-        _failure(f"a row of {table} needs {len(schema)} values", row)
-    )
+    """Check each statement's whole shape in one pass, then cut out its values in a second."""
+    statement, width = F.col("statement"), len(schema)
+    row = rf"\(\s*+{_VALUE}(?:\s*+,\s*+{_VALUE}){{{width - 1}}}+\s*+\)\s*+"
+    well_formed = statement.rlike(rf"{_HEAD}{row}(?:,\s*+{row})*+;\s*+\z")
+    values = F.regexp_extract_all(F.substr(statement, F.instr(statement, "(")), F.lit(_VALUE), 0)
+    unreadable = _failure(f"expected an insert of rows of {width} values", statement)
+    row_starts = F.sequence(F.lit(1), F.size("values"), F.lit(width))
     return (
-        statements.where(F.coalesce("table", F.lit(table)) == table)
-        .select("file", F.explode(rows).alias("row"))
-        .withColumn("values", F.regexp_extract_all(row, F.lit(_VALUE), 0))
-        .select("file", complete.alias("values"))
-        .select(*(_typed(values[index], column) for index, column in enumerate(schema)))
+        statements.where(F.regexp_extract(statement, _HEAD, 1).isin(table, ""))
+        .select("file", F.when(well_formed, values).otherwise(unreadable).alias("values"))
+        .select("file", "values", F.explode(row_starts).alias("start"))
+        .select("file", F.slice("values", F.col("start"), width).alias("row"))
+        .select(*(_typed(F.col("row")[index], column) for index, column in enumerate(schema)))
     )
 
 
@@ -84,7 +80,8 @@ def _unescaped(text: Column) -> Column:
     closed = F.regexp_replace(text, r"(?s)[\\'](.)", r"\\$1;")
     for letter, character in _ESCAPES.items():
         closed = F.replace(closed, F.lit(f"\\{letter};"), F.lit(character))
-    return F.regexp_replace(closed, r"(?s)\\(.);", "$1")
+    has_escapes = text.contains("\\") | text.contains("'")
+    return F.when(has_escapes, F.regexp_replace(closed, r"(?s)\\(.);", "$1")).otherwise(text)
 
 
 def _failure(problem: str, text: Column) -> Column:

@@ -12,10 +12,10 @@ from pyspark.sql.types import StructField, StructType
 
 from reelmart.sources.extracts import Source
 from reelmart.sources.literals import no_rows
-from reelmart.sources.schemas import ID, MOMENT, SOURCE_SCHEMAS, TEXT, columns
+from reelmart.sources.schemas import ID, INTEGER, MOMENT, SOURCE_SCHEMAS, TEXT, columns
 
 # The extracts that equal one database table, and that table's name.
-_UNCHANGED = {
+UNCHANGED_TABLES = {
     "stores": "store",
     "customers": "customer",
     "actors": "actor",
@@ -33,7 +33,7 @@ def _like(extract: str, **swaps: StructField | None) -> StructType:
 
 
 DATABASE_SCHEMAS = {
-    **{table: SOURCE_SCHEMAS[extract] for extract, table in _UNCHANGED.items()},
+    **{table: SOURCE_SCHEMAS[extract] for extract, table in UNCHANGED_TABLES.items()},
     "country": columns(country_id=ID, country=TEXT, last_update=MOMENT),
     "city": columns(city_id=ID, city=TEXT, country_id=ID, last_update=MOMENT),
     "address": _like("addresses", city=StructField("city_id", ID), country=None),
@@ -45,6 +45,7 @@ DATABASE_SCHEMAS = {
         "films",
         language_name=StructField("language_id", ID),
         original_language_name=StructField("original_language_id", ID),
+        length_minutes=StructField("length", INTEGER),
         categories=None,
     ),
 }
@@ -58,8 +59,8 @@ def flattened(spark: SparkSession, read: Callable[[str], DataFrame]) -> Source:
     derived = {"addresses": _addresses, "staff": _staff, "films": _films}
 
     def extract(name: str) -> DataFrame:
-        if name in _UNCHANGED:
-            return read(_UNCHANGED[name])
+        if name in UNCHANGED_TABLES:
+            return read(UNCHANGED_TABLES[name])
         if name in derived:
             return derived[name](read).select(SOURCE_SCHEMAS[name].names)
         return no_rows(spark, SOURCE_SCHEMAS[name])
@@ -90,5 +91,6 @@ def _films(read: Callable[[str], DataFrame]) -> DataFrame:
         .join(categories, "film_id", "left")
         .join(languages.toDF("language_id", "language_name"), "language_id")
         .join(original, "original_language_id", "left")
+        .withColumnRenamed("length", "length_minutes")
         .withColumn("categories", F.coalesce("names", F.array()))
     )

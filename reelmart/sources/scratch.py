@@ -1,13 +1,11 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-Intermediate results are written there as Parquet. Unlike cached blocks they survive the loss of
-an executor, and their true size guides the joins that read them.
+Intermediate results are kept there rather than on executors, so they survive the loss of one.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,18 +47,30 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(made, True)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and fix them as they are. The quickest way to keep rows read whole."""
+    context = rows.sparkSession.sparkContext
+    root = scratch_root(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute rows once, below ``folder`` or in the shared folder, and read them from there."""
+    """Compute rows once as Parquet, below ``folder`` or in the shared folder.
+
+    Unlike with a checkpoint, later steps read only the columns they need and know the true size.
+    """
     spark = rows.sparkSession
     path = f"{folder}/{uuid4().hex}" if folder else new_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(
-    rows: DataFrame, aggregate: Column, folder: str | None = None
-) -> tuple[DataFrame, Any]:
-    """Materialize rows, and return with them an aggregate that was taken in the same pass."""
+def materialize_measuring(rows: DataFrame, *aggregates: Column, folder: str | None = None) -> tuple:
+    """Return the materialized rows, followed by aggregates that were taken in the same pass."""
     measured = Observation()
-    stored = materialize(rows.observe(measured, aggregate.alias("value")), folder)
-    return stored, measured.get["value"]
+    names = [f"value_{index}" for index in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
+    stored = materialize(rows.observe(measured, *named), folder)
+    return stored, *(measured.get[name] for name in names)

@@ -48,12 +48,23 @@ def unpaid_rentals(rentals: DataFrame, payments: DataFrame, output_dir: str) ->
 
 
 def _verdicts(records: DataFrame) -> DataFrame:
-    """Whether each record settles its rental. A rental's own record says that it does not."""
-    rentals = records.where(F.col("payment_date").isNull()).select(*_RENTAL).distinct()
+    """Whether each rental among the records is settled by a payment among them.
+
+    The time to pay covers the start or the end of every day that it touches. So a day's first and
+    last payment speak for all, and a rental gathers two per day however many it has.
+    """
+    moments = F.array(F.min("payment_date"), F.max("payment_date")).alias("moments")
+    details = (F.max(name).alias(name) for name in _RENTAL if name != "rental_id")
     rented = F.col("rental_date")
-    in_time = F.col("payment_date").between(rented, rented + TIME_TO_PAY)
-    matched = records.select("rental_id", "payment_date").distinct().join(rentals, "rental_id")
-    return matched.select(*_RENTAL, F.coalesce(in_time, F.lit(False)).alias("settled"))
+    in_time = F.exists("moments", lambda paid: paid.between(rented, rented + TIME_TO_PAY))
+    return (
+        records.groupBy(*_RENTAL, F.to_date("payment_date"))
+        .agg(moments)
+        .groupBy("rental_id")
+        .agg(*details, F.flatten(F.collect_list("moments")).alias("moments"))
+        .where(rented.isNotNull())
+        .select(*_RENTAL, F.coalesce(in_time, F.lit(False)).alias("settled"))
+    )
 
 
 def _merge_verdicts(rows: DataFrame) -> DataFrame:
