@@ -12,6 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.sources.extracts import extract_path
 from reelmart.sources.schemas import SOURCE_SCHEMAS
 
+# Settings under which small inputs are shuffled and split the way large ones would be.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample extracts at one scale, such as sf0.01."""
@@ -28,8 +38,8 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """Require the same columns and rows, in any row order. Only doubles may differ, by rounding."""
+def assert_same_rows(actual: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
+    """Require the same columns and rows, in any order, and count them. Doubles may round apart."""
     result = connection.execute(sql)
     assert actual.columns == [column[0] for column in result.description]
     expected = sorted(map(_plain, result.fetchall()), key=_order)
@@ -37,6 +47,7 @@ def assert_same_rows(actual: DataFrame, connection: duckdb.DuckDBPyConnection, s
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
     for found_row, expected_row in zip(found, expected):
         assert all(map(_same, found_row, expected_row)), f"{found_row} instead of {expected_row}"
+    return len(found)
 
 
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -61,7 +72,10 @@ def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in previous.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _plain(value):
