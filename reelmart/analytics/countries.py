@@ -4,7 +4,7 @@ The dashboard counts only facts whose customer version is still current, so a cu
 rentals leave these reports when they move or change segment. ``historical_revenue`` shows both.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.analytics.measures import nb_rentals, total_revenue
@@ -18,8 +18,8 @@ LISTED_COUNTRIES = 15
 
 def revenue(star: Star) -> DataFrame:
     """Revenue, rentals and the exact number of renting customers for each country."""
-    customers = F.count_distinct("customer_key").alias("nb_customers")
-    return _current_facts(star).groupBy("country").agg(total_revenue(), nb_rentals(), customers)
+    versions = _still_current(_by_version(star), star)
+    return versions.groupBy("country").agg(*_summed(), F.count("*").alias("nb_customers"))
 
 
 def leaderboard(by_country: DataFrame, charted: int = CHARTED_COUNTRIES) -> DataFrame:
@@ -33,15 +33,11 @@ def leaderboard(by_country: DataFrame, charted: int = CHARTED_COUNTRIES) -> Data
 
 def historical_revenue(star: Star) -> DataFrame:
     """Revenue by the country stored with each fact, beside the part that the dashboard shows."""
-    versions = (
-        star.fact_rental.groupBy("customer_key")
-        .agg(total_revenue(), nb_rentals())
-        .join(star.dim_customer, "customer_key")
-    )
+    status = star.dim_customer.select("customer_key", "is_current")
+    versions = _by_version(star).join(status, "customer_key")
     current = F.col("is_current")
-    return versions.groupBy("country").agg(
-        total("total_revenue").alias("total_revenue"),
-        F.sum("nb_rentals").alias("nb_rentals"),
+    return versions.groupBy(F.col("customer_country").alias("country")).agg(
+        *_summed(),
         F.count("*").alias("nb_versions"),
         or_zero(F.sum(F.when(current, F.col("total_revenue")))).alias("current_revenue"),
         F.sum(F.when(current, F.col("nb_rentals")).otherwise(0)).alias("current_rentals"),
@@ -50,7 +46,8 @@ def historical_revenue(star: Star) -> DataFrame:
 
 def category_cells(star: Star) -> DataFrame:
     """Rentals and revenue for each country and category with facts."""
-    return _current_facts(star).groupBy("country", "category").agg(nb_rentals(), total_revenue())
+    facts = _still_current(star.fact_rental, star)
+    return facts.groupBy("country", "category").agg(nb_rentals(), total_revenue())
 
 
 def top_categories(cells: DataFrame) -> DataFrame:
@@ -124,10 +121,19 @@ def association(cells: DataFrame) -> DataFrame:
     )
 
 
-def _current_facts(star: Star) -> DataFrame:
+def _by_version(star: Star) -> DataFrame:
+    versions = star.fact_rental.groupBy("customer_key", "customer_country")
+    return versions.agg(total_revenue(), nb_rentals())
+
+
+def _summed() -> tuple[Column, Column]:
+    return total("total_revenue").alias("total_revenue"), F.sum("nb_rentals").alias("nb_rentals")
+
+
+def _still_current(rows: DataFrame, star: Star) -> DataFrame:
     closed_versions = star.dim_customer.where(~F.col("is_current"))
-    facts = star.fact_rental.join(closed_versions, "customer_key", "left_anti")
-    return facts.withColumnRenamed("customer_country", "country")
+    current = rows.join(closed_versions, "customer_key", "left_anti")
+    return current.withColumnRenamed("customer_country", "country")
 
 
 def _rentals_grid(cells: DataFrame) -> DataFrame:

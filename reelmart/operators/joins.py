@@ -6,17 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, which the next join or aggregate on ``keys`` will shuffle afresh.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle and the next step
+    does not count on equal keys lying together. ``greatest(key, key)`` leaves a key as it is, but
+    hides that the rows are already partitioned by it.
+    """
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join detail rows to an aggregate that has one row per ``on``.
+    """Join detail rows to an aggregate with one row per ``on``, so that a hot key can be split.
 
-    Spark splits a skewed join partition only if both sides come straight from a shuffle. An
-    aggregate is already partitioned by its key, so it gets no shuffle, and all the rows of a hot
-    key would meet in one task. ``greatest(key, key)`` leaves the key as it is but hides that
-    partitioning, at the price of shuffling the small side once more.
+    A plain join would reuse the aggregate's partitioning and meet all rows of a key in one task.
+    The price of avoiding that is one more shuffle of the small side.
     """
-    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in on}), list(on), how)
+    return rows.join(forget_partitioning(summary, on), list(on), how)
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column) -> DataFrame:

@@ -9,7 +9,7 @@ prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_summary, with_group_totals
+from reelmart.operators.joins import forget_partitioning, join_summary, with_group_totals
 
 # No join key pairs a member with many more partners than this. Larger groups are cut into blocks.
 BLOCK_SIZE = 32
@@ -25,7 +25,7 @@ def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = BLOCK_
     frequent = members.groupBy("item").count().where(F.col("count") >= min_shared)
     members = join_summary(members, frequent, ["item"], "left_semi")
     small = members.where(F.col("size") <= block_size)
-    large = members.where(F.col("size") > block_size)
+    large = forget_partitioning(members.where(F.col("size") > block_size), ["item"])
 
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "group")
     skipped = large.withColumn("place", F.row_number().over(largest_first)).where(

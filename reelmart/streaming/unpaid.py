@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_summary
+from reelmart.operators.joins import forget_partitioning, join_summary
 from reelmart.sources.schemas import FLAG, ID, MOMENT, columns
 from reelmart.sources.tables import Table
 from reelmart.streaming.jobs import StreamJob, within_id_range
@@ -36,7 +36,7 @@ def unpaid_rentals(rentals: DataFrame, payments: DataFrame, output_dir: str) ->
         nearby = within_id_range(ledger.read(), batch, "rental_id")
         mentioned = batch.select("rental_id").distinct()
         records = join_summary(nearby, mentioned, ["rental_id"], "left_semi")
-        verdicts.add(_verdicts(records), number)
+        verdicts.add(_verdicts(forget_partitioning(records, ["rental_id"])), number)
 
     def flagged() -> DataFrame:
         return verdicts.read().where(~F.col("settled")).drop("settled")
