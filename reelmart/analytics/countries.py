@@ -4,10 +4,10 @@ The dashboard counts only facts whose customer version is still current, so a cu
 rentals leave these reports when they move or change segment. ``historical_revenue`` shows both.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.analytics.measures import nb_rentals, total_revenue
+from reelmart.analytics.measures import added_up, nb_rentals, total_revenue
 from reelmart.functions.money import MEASURE, or_zero, total
 from reelmart.operators.summaries import fill_grid, ordered_list, overall, position
 from reelmart.warehouse.star import Star
@@ -18,8 +18,8 @@ LISTED_COUNTRIES = 15
 
 def revenue(star: Star) -> DataFrame:
     """Revenue, rentals and the exact number of renting customers for each country."""
-    versions = _still_current(_by_version(star), star)
-    return versions.groupBy("country").agg(*_summed(), F.count("*").alias("nb_customers"))
+    versions = _still_current(_by_version(star), star).groupBy("country")
+    return versions.agg(*added_up("total_revenue"), F.count("*").alias("nb_customers"))
 
 
 def leaderboard(by_country: DataFrame, charted: int = CHARTED_COUNTRIES) -> DataFrame:
@@ -37,7 +37,7 @@ def historical_revenue(star: Star) -> DataFrame:
     versions = _by_version(star).join(status, "customer_key")
     current = F.col("is_current")
     return versions.groupBy(F.col("customer_country").alias("country")).agg(
-        *_summed(),
+        *added_up("total_revenue"),
         F.count("*").alias("nb_versions"),
         or_zero(F.sum(F.when(current, F.col("total_revenue")))).alias("current_revenue"),
         F.sum(F.when(current, F.col("nb_rentals")).otherwise(0)).alias("current_rentals"),
@@ -126,10 +126,6 @@ def _by_version(star: Star) -> DataFrame:
     return versions.agg(total_revenue(), nb_rentals())
 
 
-def _summed() -> tuple[Column, Column]:
-    return total("total_revenue").alias("total_revenue"), F.sum("nb_rentals").alias("nb_rentals")
-
-
 def _still_current(rows: DataFrame, star: Star) -> DataFrame:
     closed_versions = star.dim_customer.where(~F.col("is_current"))
     current = rows.join(closed_versions, "customer_key", "left_anti")

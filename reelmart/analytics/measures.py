@@ -22,6 +22,11 @@ def nb_rentals() -> Column:
     return F.count("*").alias("nb_rentals")
 
 
+def added_up(*amounts: str) -> list[Column]:
+    """The given totals and ``nb_rentals`` of finer groups, summed under the same names."""
+    return [*(total(name).alias(name) for name in amounts), F.sum("nb_rentals").alias("nb_rentals")]
+
+
 def headline_figures(star: Star) -> DataFrame:
     """One row of totals for the whole warehouse. Each version of a customer counts separately."""
     totals = star.fact_rental.agg(

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.analytics import countries, late_fees, measures, occupancy, revenue
-from reelmart.settings import REPORT_YEAR
+from reelmart.settings import MONTHLY_LOADS, REPORT_YEAR
 from reelmart.sources.extracts import read_extracts
 from reelmart.sources.scratch import materialize, output_path
 from reelmart.sources.tables import store
+from reelmart.warehouse.history import monthly_versions
 from reelmart.warehouse.star import Star, live_star
 
 
@@ -63,6 +64,13 @@ def revenue_rollup(
     return store(rollup, output_path(spark, output_dir, "revenue_rollup"))
 
 
+def revenue_by_segment_at_rental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue by the loyalty segment that customers were in when they rented."""
+    source = read_extracts(spark, source_dir)
+    versions = monthly_versions(source, *MONTHLY_LOADS)
+    return revenue.by_segment_at_rental(live_star(source).fact_rental, versions)
+
+
 def late_fee_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every rented film ranked within each store by its late fees."""
     star = _star(spark, source_dir)

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.analytics.measures import nb_rentals, total_late_fees, total_revenue
+from reelmart.analytics.measures import added_up, nb_rentals, total_late_fees, total_revenue
 from reelmart.functions import dates
 from reelmart.functions.money import or_zero, total
 from reelmart.operators.summaries import fill_grid, ordered_list
@@ -43,10 +43,11 @@ def chart_series(monthly: DataFrame) -> DataFrame:
 def month_table(monthly: DataFrame) -> DataFrame:
     """One row per month that lists all of the year's categories; null where one earned nothing."""
     entry = F.struct("category", F.col("total_revenue").alias("revenue"))
+    revenues = ordered_list(entry, "category").alias("revenues")
     return (
         fill_grid(monthly, "month", "category", "total_revenue")
         .groupBy("month", dates.name_of(F.col("month"), dates.MONTH_NAMES).alias("month_name"))
-        .agg(ordered_list(entry, "category").alias("revenues"), total("total_revenue").alias("total"))
+        .agg(revenues, total("total_revenue").alias("total"))
     )
 
 
@@ -58,6 +59,24 @@ def wide_month_table(months: DataFrame) -> DataFrame:
     return months.select("month", "month_name", *revenues, "total")
 
 
+def by_segment_at_rental(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Monthly revenue by the segment of the customer version that was valid on the rental day.
+
+    The segment is null for rentals before a customer's first version. Facts shrink to a row per
+    customer and day first, so the walk-in account brings no more than that to the join.
+    """
+    day = dates.key_date(F.col("date_key"))
+    days = facts.groupBy("customer_id", "date_key").agg(total_revenue(), nb_rentals())
+    valid = (F.col("customer_id") == F.col("version_of")) & day.between(
+        F.col("date_from"), F.coalesce("date_to", day)
+    )
+    return (
+        days.join(versions.withColumnRenamed("customer_id", "version_of"), valid, "left")
+        .groupBy(dates.month_start(day).alias("month_start"), "segment")
+        .agg(*added_up("total_revenue"))
+    )
+
+
 def calendar_rollup(star: Star) -> DataFrame:
     """Totals and exact distinct customers for every month, quarter, year and all time.
 
@@ -69,11 +88,7 @@ def calendar_rollup(star: Star) -> DataFrame:
     in_category = Window.partitionBy("customer_id").orderBy("category", "month")
     in_any = Window.partitionBy("customer_id").orderBy("month", "category")
     same_category = F.lag("category").over(in_category) == F.col("category")
-    sums = (
-        total("total_revenue").alias("total_revenue"),
-        total("total_late_fees").alias("total_late_fees"),
-        F.sum("nb_rentals").alias("nb_rentals"),
-    )
+    sums = added_up("total_revenue", "total_late_fees")
     returns = (
         star.fact_rental.join(months, "date_key")
         .groupBy("customer_id", "month", "category")

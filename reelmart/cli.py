@@ -17,7 +17,7 @@ from reelmart.session import build_session
 from reelmart.settings import AS_OF, CALENDAR, REPORT_YEAR, Calendar
 from reelmart.sources.database import Database
 from reelmart.sources.extracts import read_extracts, read_verified_extracts
-from reelmart.streaming import film_text, payments, rentals, unpaid
+from reelmart.streaming import film_text, payments, segments, stock, unpaid
 from reelmart.streaming.jobs import read_inbox
 from reelmart.warehouse.star import Star
 from reelmart.warehouse.storage import Warehouse
@@ -135,9 +135,9 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
         case "revenue":
             job = payments.monthly_revenue(arriving("payments"), source, target)
         case "segments":
-            job = rentals.customer_segments(arriving("rentals"), target)
+            job = segments.customer_segments(arriving("rentals"), target)
         case "stock":
-            job = rentals.store_stock(arriving("rentals"), source.inventory, target)
+            job = stock.store_stock(arriving("rentals"), source.inventory, target)
         case "unpaid":
             job = unpaid.unpaid_rentals(arriving("rentals"), arriving("payments"), target)
         case _:

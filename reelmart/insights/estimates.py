@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import key_date, month_label, month_start, year_label
-from reelmart.sources.entities import distinct_rentals, known_copies
+from reelmart.sources.entities import distinct_rentals, film_rentals
 from reelmart.sources.extracts import Source
 from reelmart.warehouse.star import Star
 
@@ -44,8 +44,7 @@ def duration_quantiles(source: Source) -> DataFrame:
     seconds = (F.col("return_date") - F.col("rental_date")).cast("bigint")
     quantiles = F.percentile_approx("seconds", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        distinct_rentals(source, "inventory_id", seconds.alias("seconds"))
-        .join(known_copies(source), "inventory_id")
+        film_rentals(source, seconds.alias("seconds"))
         .where(F.col("seconds").isNotNull() & F.col("category").isNotNull())
         .groupBy("category", "allowed_days")
         .agg(F.count("*").alias("nb_rentals"), quantiles.alias("quantiles"))

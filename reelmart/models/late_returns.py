@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import days_between, month_number
 from reelmart.functions.rentals import days_kept
 from reelmart.models import classifier
 from reelmart.operators.joins import join_summary
-from reelmart.sources.entities import distinct_rentals, known_copies
+from reelmart.operators.ordering import earlier_rows
+from reelmart.sources.entities import film_rentals
 from reelmart.sources.extracts import Source
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import store
@@ -33,7 +34,8 @@ def predict(source: Source, cut_off: date, as_of: date, output_dir: str) -> Data
         .select("rental_id", "rental_day", "due_day", "is_late", "features")
     )
     model_dir = f"{output_dir}/model"
-    classifier.train(examples.where(F.col("due_day") < cut_off), "is_late", len(features), model_dir)
+    settled = examples.where(F.col("due_day") < cut_off)
+    classifier.train(settled, "is_late", len(features), model_dir)
     held_out = examples.where(F.col("rental_day") >= cut_off).drop("rental_day", "due_day")
     scored = classifier.score(held_out, "late_probability", model_dir)
     store(classifier.quality(scored, "is_late", "late_probability"), f"{output_dir}/quality")
@@ -44,18 +46,14 @@ def _outcomes(source: Source, as_of: date) -> DataFrame:
     allowed = F.col("allowed_days")
     rental_day = F.to_date("rental_date")
     days_to_due = F.greatest(F.least(allowed, days_between(rental_day, F.lit(as_of))), F.lit(0))
-    return (
-        distinct_rentals(source, "inventory_id", "customer_id", "rental_date", "return_date")
-        .join(known_copies(source), "inventory_id")
-        .select(
-            "rental_id",
-            "customer_id",
-            "allowed_days",
-            rental_day.alias("rental_day"),
-            month_number(rental_day).alias("month"),
-            F.date_add(rental_day, days_to_due.cast("int")).alias("due_day"),
-            (days_kept(as_of) > allowed).alias("is_late"),
-        )
+    return film_rentals(source, "customer_id", "rental_date", "return_date").select(
+        "rental_id",
+        "customer_id",
+        "allowed_days",
+        rental_day.alias("rental_day"),
+        month_number(rental_day).alias("month"),
+        F.date_add(rental_day, days_to_due.cast("int")).alias("due_day"),
+        (days_kept(as_of) > allowed).alias("is_late"),
     )
 
 
@@ -68,9 +66,7 @@ def _track_records(rentals: DataFrame) -> DataFrame:
         F.struct("month", F.lit(None).cast("boolean").alias("is_late")),
         F.struct(month_number("due_day").alias("month"), "is_late"),
     )
-    earlier = (
-        Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = earlier_rows(["customer_id"], "month")
     counts = {"late": F.col("is_late"), "on_time": ~F.col("is_late")}
     return (
         rentals.select("customer_id", F.inline(entries))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_summary
 from reelmart.operators.ordering import position_within
-from reelmart.sources.entities import distinct_rentals, known_copies
+from reelmart.sources.entities import film_rentals
 from reelmart.sources.extracts import Source
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import store
@@ -30,7 +30,7 @@ _WHOLE_STORE = "store"
 
 
 class Preferences(NamedTuple):
-    """The fitted model: each film's ``appeal`` per store, and each customer's category ``liking``."""
+    """The model: each film's ``appeal`` per store, each customer's ``liking`` by category."""
 
     appeal: DataFrame
     liking: DataFrame
@@ -82,12 +82,10 @@ def fit(source: Source, history: DataFrame) -> Preferences:
 
     categorised = history.where(F.col("category").isNotNull())
     share = F.sum("rentals") / categorised.agg(F.sum("rentals")).scalar()
-    one_row_per_category = categorised.groupBy("category").agg(share.alias("share"))
-    liking = (
-        categorised.groupBy("customer_id", "category")
-        .agg(F.sum("rentals").alias("rentals"))
-        .join(F.broadcast(one_row_per_category), "category")
-        .withColumn("liking", 1 + F.col("rentals") / (_TASTE_PRIOR * F.col("share")))
+    shares = categorised.groupBy("category").agg(share.alias("share"))
+    tastes = categorised.groupBy("customer_id", "category").agg(F.sum("rentals").alias("rentals"))
+    liking = join_summary(tastes, shares, ["category"]).withColumn(
+        "liking", 1 + F.col("rentals") / (_TASTE_PRIOR * F.col("share"))
     )
     return Preferences(appeal, liking.select("customer_id", "category", "liking"))
 
@@ -129,8 +127,7 @@ def _rented(source: Source, cut_off: date) -> DataFrame:
     homes = source.customers.select("customer_id", F.col("store_id").alias("home_store_id"))
     later = (F.col("rental_date") >= cut_off).alias("later")
     return (
-        distinct_rentals(source, "inventory_id", "customer_id", later)
-        .join(known_copies(source), "inventory_id")
+        film_rentals(source, "customer_id", later)
         .groupBy("customer_id", "store_id", "film_id", "category")
         .agg(F.count_if(~F.col("later")).alias("rentals"), F.bool_or("later").alias("rented_later"))
         .join(homes, "customer_id")

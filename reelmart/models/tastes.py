@@ -5,13 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.sources.entities import distinct_rentals, known_copies
+from reelmart.sources.entities import film_rentals
 from reelmart.sources.extracts import Source
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import store
 
 CLUSTERS = 8
 MIN_RENTALS = 4
+MAX_CATEGORIES = 10_000
 
 
 def cluster(source: Source, output_dir: str, clusters: int = CLUSTERS) -> DataFrame:
@@ -20,9 +21,9 @@ def cluster(source: Source, output_dir: str, clusters: int = CLUSTERS) -> DataFr
     Each cluster's size and mean profile are stored in ``output_dir``.
     """
     profiles = materialize(_profiles(source))
-    names = profiles.select(F.explode(F.map_keys("rentals"))).distinct()
-    categories = sorted(name for (name,) in names.collect())
-    shares = [F.coalesce(F.col("rentals")[name], F.lit(0)) / F.col("rental_count") for name in categories]
+    categories = _categories(profiles)
+    counts = (F.coalesce(F.col("rentals")[name], F.lit(0)) for name in categories)
+    shares = [count / F.col("rental_count") for count in counts]
     if categories:
         points = profiles.withColumn("features", array_to_vector(F.array(*shares)))
         learner = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=1, predictionCol="cluster_id")
@@ -38,11 +39,19 @@ def cluster(source: Source, output_dir: str, clusters: int = CLUSTERS) -> DataFr
     return assigned.select("customer_id", "rental_count", "cluster_id")
 
 
+def _categories(profiles: DataFrame) -> list[str]:
+    """The dimensions of a profile. Too many for k-means to make sense of is an error."""
+    names = profiles.select(F.explode(F.map_keys("rentals"))).distinct().take(MAX_CATEGORIES + 1)
+    if len(names) > MAX_CATEGORIES:
+        raise ValueError(f"cannot cluster on more than {MAX_CATEGORIES} categories")
+    return sorted(name for (name,) in names)
+
+
 def _profiles(source: Source) -> DataFrame:
     """Each customer's ``rentals`` per category, and their sum."""
     return (
-        distinct_rentals(source, "inventory_id", "customer_id")
-        .join(known_copies(source).where(F.col("category").isNotNull()), "inventory_id")
+        film_rentals(source, "customer_id")
+        .where(F.col("category").isNotNull())
         .groupBy("customer_id", "category")
         .count()
         .groupBy("customer_id")

@@ -8,7 +8,7 @@ import json
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_summary
@@ -18,6 +18,11 @@ from reelmart.sources.scratch import checkpoint
 _POSITION_MASK = (1 << 33) - 1
 
 
+def earlier_rows(group: Sequence[str], *order: Column | str) -> WindowSpec:
+    """A plain window over the rows that precede each row in its group, for bounded groups."""
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, start: int = 1
 ) -> tuple[DataFrame, int]:
@@ -44,11 +49,7 @@ def rank_within(rows: DataFrame, group: Sequence[str], value: str, name: str) ->
     Only a group's distinct values pass through a window, so this suits values that repeat, such
     as sums of whole-day fees.
     """
-    higher = (
-        Window.partitionBy(*group)
-        .orderBy(F.desc(value))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    higher = earlier_rows(group, F.desc(value))
     rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
     ranks = rows.groupBy(*group, value).count().select(*group, value, rank.alias(name))
     return join_summary(rows, ranks, [*group, value])
@@ -86,18 +87,12 @@ def _over_earlier_rows(
     # more than two rows per slice.
     last_groups = sliced.groupBy("_slice").agg(F.max(F.struct(*group)).alias("last"))
     crossing = sliced.join(F.broadcast(last_groups.select("last.*")), list(group), "left_semi")
-    earlier_slices = (
-        Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_slices = earlier_rows(group, "_slice")
     carried = (
         crossing.groupBy(*group, "_slice")
         .agg(aggregate(value).alias("part"))
         .select(*group, "_slice", aggregate("part").over(earlier_slices).alias("_before_slice"))
     )
-    earlier_rows = (
-        Window.partitionBy(*group, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    scanned = sliced.withColumn("_in_slice", aggregate(value).over(earlier_rows))
+    in_slice = earlier_rows([*group, "_slice"], *order)
+    scanned = sliced.withColumn("_in_slice", aggregate(value).over(in_slice))
     return scanned.join(F.broadcast(carried), [*group, "_slice"], "left")

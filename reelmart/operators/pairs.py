@@ -16,7 +16,7 @@ BLOCK_SIZE = 32
 
 
 def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The pairs ``first`` < ``second`` with at least ``min_shared`` groups in common, as ``shared``.
+    """The pairs ``first`` < ``second`` whose number of ``shared`` groups reaches ``min_shared``.
 
     ``members`` has distinct rows of ``group`` and ``item`` with the group's ``size``. It is read
     several times, so it should be stored.

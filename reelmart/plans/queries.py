@@ -74,7 +74,7 @@ def warehouse_sql(
 
 
 def operations_sql(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ask the operational views in SQL in which countries active customers hold a store's copies."""
+    """Ask the operational views, in SQL, where the active holders of each store's copies live."""
     source = read_extracts(spark, source_dir)
     return views.ask_source(source, COPIES_HELD_BY_COUNTRY, {"notes": "active"})
 

@@ -49,8 +49,8 @@ def foreign_keys(source: Source) -> DataFrame:
 def domains(source: Source) -> DataFrame:
     """The distinct rows whose value breaks a column's list, range, length or requirement."""
     breaches = {table: domain_breaches(table) for table in SOURCE_SCHEMAS}
-    findings = [_domain_findings(source, table, rules) for table, rules in breaches.items() if rules]
-    return reduce(DataFrame.union, findings)
+    found = [_domain_findings(source, table, rules) for table, rules in breaches.items() if rules]
+    return reduce(DataFrame.union, found)
 
 
 def _key_finding(variants: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
@@ -62,7 +62,7 @@ def _key_finding(variants: DataFrame, table: str, key: Sequence[str]) -> DataFra
 def _fingerprint(table: str) -> Column:
     """A 64-bit hash that stands in for a whole row in shuffles.
 
-    It is only ever compared between rows with the same id, so collisions do not grow with the table.
+    It is only compared between rows with the same id, so collisions do not grow with the table.
     The hash function skips nulls, so the places of the nulls are hashed too.
     """
     names = SOURCE_SCHEMAS[table].names
@@ -74,7 +74,8 @@ def _orphans(source: Source, table: str, column: str) -> DataFrame:
         F.col(column).alias("parent_id"), F.col(id_column(table)).alias("id"), _fingerprint(table)
     )
     parents = known_ids(source, FOREIGN_KEYS[table][column], "parent_id")
-    orphans = join_summary(references.dropna(subset="parent_id"), parents, ["parent_id"], "left_anti")
+    not_null = references.where(F.col("parent_id").isNotNull())
+    orphans = join_summary(not_null, parents, ["parent_id"], "left_anti")
     return orphans.withColumns({"table_name": F.lit(table), "rule": F.lit(column)})
 
 

@@ -4,7 +4,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from reelmart.concurrency import side_by_side
 from reelmart.operators.joins import join_summary
@@ -12,13 +12,13 @@ from reelmart.quality.checks import known_ids
 from reelmart.quality.rules import FOREIGN_KEYS, domain_breaches
 from reelmart.quality.screening import screened_table, store_screened
 from reelmart.sources.extracts import ExtractError, Source
-from reelmart.sources.schemas import COUNT, SOURCE_SCHEMAS, TEXT
+from reelmart.sources.schemas import COUNT, SOURCE_SCHEMAS, TEXT, columns
 
 INGESTED_TABLES = (
     "addresses", "stores", "staff", "customers", "films",
     "actors", "film_actors", "inventory", "rentals", "payments",
 )
-_SCREENING_COLUMNS = (StructField("times_sent", COUNT), StructField("broken_rules", ArrayType(TEXT)))
+_SCREENING_COLUMNS = columns(times_sent=COUNT, broken_rules=ArrayType(TEXT))
 
 
 def ingest(source: Source, ingest_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Storing screened rows: accepted and quarantined rows in separate folders, written in one pass."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from reelmart.sources.schemas import FLAG

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import days_between, month_start
 from reelmart.functions.money import MEASURE, TOTAL, or_zero
 from reelmart.functions.rentals import days_kept, late_fee
-from reelmart.sources.entities import distinct_payments, distinct_rentals, known_copies
+from reelmart.functions.text import full_name
+from reelmart.sources.entities import distinct_payments, film_rentals
 from reelmart.sources.extracts import Source
 
 # A copy counts as lost once it is overdue by more than this many times its allowance.
@@ -59,8 +60,7 @@ def postings(source: Source) -> DataFrame:
     """One row for each rental of a known film, with its fees, and one for each payment."""
     overdue_fees = late_fee(days_between("rental_date", "return_date"), F.col("allowed_days"))
     charges = (
-        distinct_rentals(source, "inventory_id", "customer_id", "rental_date", "return_date")
-        .join(known_copies(source), "inventory_id")
+        film_rentals(source, "customer_id", "rental_date", "return_date")
         .select(
             "customer_id",
             F.col("rental_date").alias("posted_at"),
@@ -109,8 +109,7 @@ def lost_copy_charges(source: Source, as_of: date) -> DataFrame:
     allowed = F.col("allowed_days").cast("bigint")
     overdue_days = days_kept(as_of) - allowed
     return (
-        distinct_rentals(source, "inventory_id", "customer_id", "rental_date", "return_date")
-        .join(known_copies(source), "inventory_id")
+        film_rentals(source, "customer_id", "rental_date", "return_date")
         .where(overdue_days > allowed * LOST_AFTER_ALLOWANCES)
         .select(
             "rental_id",
@@ -122,3 +121,48 @@ def lost_copy_charges(source: Source, as_of: date) -> DataFrame:
             F.col("replacement_cost").cast(MEASURE).alias("charge"),
         )
     )
+
+
+def overdue_calls(source: Source, as_of: date) -> DataFrame:
+    """The open rentals past their due day, with the fee so far and, if known, whom to call."""
+    contacts = source.customers.join(source.addresses, "address_id", "left").select(
+        "customer_id", full_name().alias("name"), "phone"
+    )
+    days, allowed = days_kept(as_of), F.col("allowed_days")
+    return (
+        film_rentals(source, "customer_id", "rental_date", "return_date")
+        .where(F.col("return_date").isNull() & (days > allowed))
+        .join(contacts, "customer_id", "left")
+        .select(
+            "rental_id",
+            "store_id",
+            "customer_id",
+            "name",
+            "phone",
+            "title",
+            (days - allowed).alias("overdue_days"),
+            late_fee(days, allowed).alias("late_fee"),
+        )
+    )
+
+
+def repeated_charges(source: Source) -> DataFrame:
+    """The rentals charged the same amount more than once on a day, and what is still owed back."""
+    amount, times = F.col("amount"), F.col("count")
+    surplus = F.when(amount > 0, times - 1)
+    owed = F.greatest(F.col("overcharged") - F.col("refunded"), F.lit(0))
+    return (
+        distinct_payments(source, "rental_id", "amount", F.to_date("payment_date").alias("day"))
+        .where(F.col("rental_id").isNotNull())
+        .groupBy("rental_id", "amount", "day")
+        .count()
+        .where((times > 1) | (amount < 0))
+        .groupBy("rental_id")
+        .agg(
+            F.sum(surplus).alias("surplus_payments"),
+            or_zero(F.sum(surplus * amount)).alias("overcharged"),
+            or_zero(F.sum(F.when(amount < 0, -amount * times))).alias("refunded"),
+        )
+        .where(F.col("surplus_payments") > 0)
+        .withColumn("owed", owed.cast(TOTAL))
+    )

@@ -62,6 +62,16 @@ def replacement_charges(spark: SparkSession, source_dir: str, as_of: date = AS_O
     return accounts.lost_copy_charges(read_extracts(spark, source_dir), as_of)
 
 
+def overdue_rentals(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The stores' call list: every copy that is out past its due day, and who has it."""
+    return accounts.overdue_calls(read_extracts(spark, source_dir), as_of)
+
+
+def double_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rentals that were charged twice, and the refund that each is still owed."""
+    return accounts.repeated_charges(read_extracts(spark, source_dir))
+
+
 def inventory_in_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each copy is on the shelf."""
     return stock.shelf_status(read_extracts(spark, source_dir)).select("inventory_id", "in_stock")
@@ -82,6 +92,13 @@ def inventory_held_by_customer(spark: SparkSession, source_dir: str) -> DataFram
     return stock.holders(read_extracts(spark, source_dir))
 
 
+def stock_turnover(
+    spark: SparkSession, source_dir: str, as_of: date = AS_OF, days: int = 90
+) -> DataFrame:
+    """Recent rentals per copy of each film at each store, to decide what to buy or move."""
+    return stock.turnover(read_extracts(spark, source_dir), as_of, days)
+
+
 def overlapping_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rentals that began while the same copy was still recorded as out."""
     return stock.overlaps(read_extracts(spark, source_dir))

@@ -1,12 +1,12 @@
 """Where the physical copies are. A rental is open for as long as it has no return date."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import with_group_totals
-from reelmart.operators.ordering import greatest_before
+from reelmart.operators.ordering import earlier_rows, greatest_before
 from reelmart.settings import Calendar
 from reelmart.sources.entities import distinct_rentals
 from reelmart.sources.extracts import Source
@@ -40,6 +40,27 @@ def holders(source: Source) -> DataFrame:
     )
 
 
+def turnover(source: Source, as_of: date, days: int) -> DataFrame:
+    """How hard each store's copies of each film worked in the ``days`` before ``as_of``."""
+    rented = F.col("rental_date")
+    per_copy = (
+        distinct_rentals(source, "inventory_id", "rental_date")
+        .where((rented >= as_of - timedelta(days=days)) & (rented < as_of))
+        .groupBy("inventory_id")
+        .count()
+    )
+    return (
+        source.inventory.join(per_copy, "inventory_id", "left")
+        .groupBy("store_id", "film_id")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_if(F.col("count").isNull()).alias("idle_copies"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("rentals"),
+        )
+        .withColumn("rentals_per_copy", F.col("rentals") / F.col("copies"))
+    )
+
+
 def overlaps(source: Source) -> DataFrame:
     """The rentals that began while their copy was still out, each with the rental returned last.
 
@@ -103,11 +124,7 @@ def _disjoint_loans(source: Source, calendar: Calendar) -> DataFrame:
     """
     out_day = F.greatest(F.to_date("rental_date"), F.lit(calendar.first_day))
     in_day = F.least(F.to_date("return_date"), F.lit(calendar.last_day + timedelta(days=1)))
-    earlier = (
-        Window.partitionBy("inventory_id")
-        .orderBy("out_day")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = earlier_rows(["inventory_id"], "out_day")
     return (
         source.rentals.where(out_day < in_day)
         .groupBy("inventory_id", out_day.alias("out_day"))

@@ -18,6 +18,8 @@ class Calendar(NamedTuple):
 AS_OF = date(2007, 1, 15)
 CALENDAR = Calendar(date(2004, 1, 1), date(2006, 12, 31))
 REPORT_YEAR = 2005
+# The first and last of the monthly loads that a rebuilt customer history stands for.
+MONTHLY_LOADS = Calendar(date(2004, 2, 1), date(2007, 1, 1))
 
 LATE_FEE_PER_DAY = Decimal("1.00")
 

@@ -23,9 +23,10 @@ def distinct_payments(source: Source, *columns: Column | str) -> DataFrame:
 
 
 def known_copies(source: Source) -> DataFrame:
-    """One row per physical copy whose film exists, with the film's rental terms."""
+    """One row per physical copy whose film exists, with the film's title and rental terms."""
     terms = source.films.select(
         "film_id",
+        "title",
         main_category(),
         F.col("rental_duration").alias("allowed_days"),
         "rental_rate",
@@ -34,6 +35,12 @@ def known_copies(source: Source) -> DataFrame:
     return source.inventory.select("inventory_id", "film_id", "store_id").join(terms, "film_id")
 
 
+def film_rentals(source: Source, *columns: Column | str) -> DataFrame:
+    """The ``distinct_rentals`` whose copy and film exist, with the columns of ``known_copies``."""
+    rentals = distinct_rentals(source, "inventory_id", *columns)
+    return rentals.join(known_copies(source), "inventory_id")
+
+
 def with_address(rows: DataFrame, source: Source) -> DataFrame:
     """Add the address columns to customers, staff or stores. Unknown addresses drop the row."""
     return rows.join(source.addresses.drop("last_update"), "address_id")

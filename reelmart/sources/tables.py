@@ -92,7 +92,7 @@ class Table:
         self._write(kept.unionByName(rows.select(self.schema.names)), touched)
 
     def compact(self, limit: int = SMALL_FOLDER_LIMIT) -> None:
-        """Combine the small folders that frequent appends leave, if there are more than ``limit``."""
+        """Combine the small folders that frequent appends leave, if they exceed ``limit``."""
         small = [name for name, size in self.state().folders.items() if size < SMALL_FOLDER_BYTES]
         if len(small) > limit:
             self._write(self._read(small), small)

@@ -1,6 +1,6 @@
 """The searchable film text, kept current from the live feed of catalogue edits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.catalogue import mirror
@@ -18,15 +18,21 @@ def film_text_sync(changes: DataFrame, films: DataFrame, output_dir: str) -> Str
     Each row remembers the edit that last touched it, and removed films stay as markers, so that a
     late, older edit neither overwrites a newer one nor brings a film back.
     """
-    table = Table(films.sparkSession, output_dir, VERSIONED_TEXT)
-    if not table.exists():
-        table.replace(films.withColumns({"seq": F.lit(None), "removed": F.lit(False)}))
-    versions = RunningResult(table, mirror.latest)
+    versions = _versions(films.sparkSession, output_dir)
+    if not versions.table.exists():
+        versions.table.replace(films.withColumns({"seq": F.lit(None), "removed": F.lit(False)}))
 
     def add(batch: DataFrame, number: int) -> None:
         versions.add(mirror.effects(batch), number)
 
-    def texts() -> DataFrame:
-        return versions.read().where(~F.col("removed")).select(mirror.FILM_TEXT.names)
+    return StreamJob(changes.drop("other_fields"), add, read_film_text, output_dir)
 
-    return StreamJob(changes.drop("other_fields"), add, texts, f"{output_dir}/_progress")
+
+def read_film_text(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The titles and descriptions that ``film_text_sync`` has stored so far."""
+    versions = _versions(spark, output_dir).read()
+    return versions.where(~F.col("removed")).select(mirror.FILM_TEXT.names)
+
+
+def _versions(spark: SparkSession, output_dir: str) -> RunningResult:
+    return RunningResult(Table(spark, output_dir, VERSIONED_TEXT), mirror.latest)

@@ -35,13 +35,14 @@ class StreamJob:
     """A stream, what each of its batches does to storage, and how to read the result.
 
     Spark repeats a batch that was cut short, under the same number, so ``apply`` must have no
-    further effect the second time.
+    further effect the second time. Progress is saved in ``output_dir``, so that it cannot be lost
+    or moved apart from the result.
     """
 
     rows: DataFrame
     apply: Callable[[DataFrame, int], object]
-    result: Callable[[], DataFrame]
-    progress_dir: str
+    read: Callable[[SparkSession, str], DataFrame]
+    output_dir: str
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Resume from the saved progress, and keep running."""
@@ -51,8 +52,12 @@ class StreamJob:
         """Resume from the saved progress, take in all that has arrived, and stop."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
 
+    def result(self) -> DataFrame:
+        """What the job has stored so far."""
+        return self.read(self.rows.sparkSession, self.output_dir)
+
     def _writer(self) -> DataStreamWriter:
-        writer = self.rows.writeStream.option("checkpointLocation", self.progress_dir)
+        writer = self.rows.writeStream.option("checkpointLocation", f"{self.output_dir}/_progress")
         return writer.foreachBatch(self._take_batch)
 
     def _take_batch(self, batch: DataFrame, number: int) -> None:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -46,7 +46,12 @@ def fact_load(
         table.compact()
 
     narrow = payments.select("payment_id", "rental_id", "amount")
-    return StreamJob(narrow, append, table.read, f"{table.path}/_progress")
+    return StreamJob(narrow, append, read_facts, warehouse.path)
+
+
+def read_facts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The facts that a warehouse holds so far."""
+    return Warehouse(spark, warehouse_dir).fact_rental.read()
 
 
 def monthly_revenue(payments: DataFrame, source: Source, output_dir: str) -> StreamJob:
@@ -58,7 +63,7 @@ def monthly_revenue(payments: DataFrame, source: Source, output_dir: str) -> Str
             "rental_id", F.year(day).alias("year"), F.month(day).alias("month"), "category"
         )
     )
-    totals = RunningResult(Table(source.spark, output_dir, MONTHLY_REVENUE), _sum_revenue)
+    totals = _totals(source.spark, output_dir)
 
     def add(batch: DataFrame, number: int) -> None:
         paid = batch.join(within_id_range(rentals, batch, "rental_id"), "rental_id")
@@ -66,7 +71,16 @@ def monthly_revenue(payments: DataFrame, source: Source, output_dir: str) -> Str
         totals.add(paid.withColumns(measures).select(MONTHLY_REVENUE.names), number)
 
     new_payments = first_arrivals(payments, "payment_id", "rental_id", "amount")
-    return StreamJob(new_payments, add, totals.read, f"{output_dir}/_progress")
+    return StreamJob(new_payments, add, read_monthly_revenue, output_dir)
+
+
+def read_monthly_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The revenue and rentals that ``monthly_revenue`` has stored so far."""
+    return _totals(spark, output_dir).read()
+
+
+def _totals(spark: SparkSession, output_dir: str) -> RunningResult:
+    return RunningResult(Table(spark, output_dir, MONTHLY_REVENUE), _sum_revenue)
 
 
 def _stored_by_id(rentals: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ each batch decides anew only the rentals that it mentions.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import forget_partitioning, join_summary
@@ -27,7 +27,7 @@ def unpaid_rentals(rentals: DataFrame, payments: DataFrame, output_dir: str) ->
     """Keep the rentals that no payment so far settles. A late payment clears the flag."""
     spark = rentals.sparkSession
     ledger = Table(spark, f"{output_dir}/ledger", LEDGER)
-    verdicts = RunningResult(Table(spark, f"{output_dir}/verdicts", VERDICTS), _merge_verdicts)
+    verdicts = _stored_verdicts(spark, output_dir)
 
     def decide(batch: DataFrame, number: int) -> None:
         if number > ledger.state().last_batch:
@@ -38,13 +38,19 @@ def unpaid_rentals(rentals: DataFrame, payments: DataFrame, output_dir: str) ->
         records = join_summary(nearby, mentioned, ["rental_id"], "left_semi")
         verdicts.add(_verdicts(forget_partitioning(records, ["rental_id"])), number)
 
-    def flagged() -> DataFrame:
-        return verdicts.read().where(~F.col("settled")).drop("settled")
-
     records = rentals.select(*_RENTAL).unionByName(
         payments.select("rental_id", "payment_date").dropna(), allowMissingColumns=True
     )
-    return StreamJob(records, decide, flagged, f"{output_dir}/_progress")
+    return StreamJob(records, decide, read_unpaid_rentals, output_dir)
+
+
+def read_unpaid_rentals(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The rentals that ``unpaid_rentals`` has flagged at present."""
+    return _stored_verdicts(spark, output_dir).read().where(~F.col("settled")).drop("settled")
+
+
+def _stored_verdicts(spark: SparkSession, output_dir: str) -> RunningResult:
+    return RunningResult(Table(spark, f"{output_dir}/verdicts", VERDICTS), _merge_verdicts)
 
 
 def _verdicts(records: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from reelmart.sources.entities import (
     with_address,
 )
 from reelmart.sources.extracts import Source
+from reelmart.warehouse.schemas import FACT_RENTAL
 
 FACT_ORDER = ("rental_id", "payment_id")
 RETURN_MEASURES = ("rental_duration", "late_fee", "is_returned")
@@ -88,11 +89,8 @@ def measured_rentals(rentals: DataFrame, copies: DataFrame, as_of: date) -> Data
 
 def loadable_rentals(rentals: DataFrame, lookups: Lookups, as_of: date) -> DataFrame:
     """The rentals that become facts once they are paid, with all but the payment's columns."""
-    return (
-        measured_rentals(rentals, lookups.copies, as_of)
-        .drop("rental_date", "return_date", "allowed_days", "rental_rate", "replacement_cost")
-        .join(lookups.customers, "customer_id")
-    )
+    joined = measured_rentals(rentals, lookups.copies, as_of).join(lookups.customers, "customer_id")
+    return joined.select([name for name in joined.columns if name in FACT_RENTAL.names])
 
 
 def per_payment(rentals: DataFrame, payments: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.loading import append_numbered
-from reelmart.settings import AS_OF, CALENDAR
+from reelmart.settings import AS_OF, CALENDAR, MONTHLY_LOADS, Calendar
 from reelmart.sources.entities import distinct_payments, known_copies
 from reelmart.sources.extracts import read_extracts
 from reelmart.sources.schemas import ID, INTEGER, columns
@@ -58,12 +58,11 @@ def dim_customer_backfill(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    first_load: date = date(2004, 2, 1),
-    last_load: date = date(2007, 1, 1),
+    loads: Calendar = MONTHLY_LOADS,
 ) -> DataFrame:
     """Rebuild the customer dimension as monthly loads would have left it, and return it."""
     table = open_warehouse(spark, warehouse_dir).dim_customer
-    history.backfill_customers(read_extracts(spark, source_dir), table, first_load, last_load)
+    history.backfill_customers(read_extracts(spark, source_dir), table, *loads)
     return table.read()
 
 

@@ -74,7 +74,8 @@ def test_occupancy_of_all_time_and_of_the_last_month(star):
 def test_a_move_takes_earlier_facts_out_of_the_country_reports(spark, make_source):
     warehouse = open_warehouse(spark)
     load_warehouse(make_source(**small_chain.TABLES), warehouse, small_chain.AS_OF)
-    moved = make_source(**small_chain.TABLES | {"customers": rows("customer_id address_id", (1, 2))})
+    in_japan = rows("customer_id address_id", (1, 2))
+    moved = make_source(**small_chain.TABLES | {"customers": in_japan})
 
     warehouse.load_customers(moved, date(2005, 10, 1))
 

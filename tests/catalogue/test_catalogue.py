@@ -31,7 +31,7 @@ def test_the_last_edit_of_an_id_decides_and_a_repeat_changes_nothing(spark, make
             "seq op film_id old_film_id title",
             (3, "insert", 1, None, "BACK"),
             (2, "delete", 1, None, None),
-            (4, "update", 9, 2, "RENUMBERED"),
+            (4, "update", 9, 2, "MOVED"),
             (5, "delete", 3, 4, None),
             (6, "DELETE", 4, None, None),
         ),
@@ -40,7 +40,7 @@ def test_the_last_edit_of_an_id_decides_and_a_repeat_changes_nothing(spark, make
     for _ in range(2):
         table = mirror.open_mirror(spark, str(tmp_path), source.films)
         mirror.apply_changes(table, source.film_changes)
-        assert values(table.read()) == [(1, "BACK", None), (4, "ALPHA", "d"), (9, "RENUMBERED", None)]
+        assert values(table.read()) == [(1, "BACK", None), (4, "ALPHA", "d"), (9, "MOVED", None)]
 
 
 def test_search_reads_whole_texts_and_whole_words(make_source):

@@ -18,7 +18,8 @@ def test_households(spark, source_dir):
     )
     sharing = defaultdict(list)
     for customer, address, email, phone in accounts.fetchall():
-        details = (str(address), (email or "").strip(" ").lower(), re.sub("[^0-9]", "", phone or ""))
+        digits = re.sub("[^0-9]", "", phone or "")
+        details = (str(address), (email or "").strip(" ").lower(), digits)
         for kind, detail in enumerate(details):
             if detail:
                 sharing[kind, detail].append(customer)

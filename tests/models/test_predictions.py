@@ -52,7 +52,8 @@ def test_late_return_scores_ignore_later_returns(spark, messy_dir, tmp_path):
     until_then = source.rentals.where(F.col("rental_date") < day)
 
     def scores(rentals):
-        scored = late_returns.predict(source.replace(rentals=rentals), CUT_OFF, AS_OF, str(tmp_path))
+        known = source.replace(rentals=rentals)
+        scored = late_returns.predict(known, CUT_OFF, AS_OF, str(tmp_path))
         return dict(values(scored, "rental_id", "late_probability"))
 
     then = scores(until_then.withColumn("return_date", known_then))
@@ -89,7 +90,8 @@ def test_every_store_gets_eight_weeks(spark, source_dir):
 
     actuals = f"""SELECT store_id, week_start, coalesce(sum(amount), 0) AS actual_revenue
                   FROM (
-                      SELECT store_id, DATE '2006-11-06' + unnest(range(0, 56, 7))::INT AS week_start
+                      SELECT store_id,
+                             DATE '2006-11-06' + unnest(range(0, 56, 7))::INT AS week_start
                       FROM stores
                   ) LEFT JOIN (
                       SELECT *, date_trunc('week', payment_date)::DATE AS week_start

@@ -44,7 +44,8 @@ def test_recommendations_equal_scoring_every_candidate(spark, source_dir, tmp_pa
     scored = defaultdict(list)
     for customer, store, film, _ in duck(source_dir).sql(CANDIDATES).fetchall():
         stocked = films[store, film]
-        scored[customer].append((-stocked.appeal * likes.get((customer, stocked.category), 1), film))
+        score = stocked.appeal * likes.get((customer, stocked.category), 1)
+        scored[customer].append((-score, film))
     assert values(picks) == sorted(
         (customer, pos, film, -score)
         for customer, candidates in scored.items()

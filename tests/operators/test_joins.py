@@ -8,7 +8,7 @@ from tests.support import AS_IF_LARGE, final_plan, settings, values
 @pytest.fixture
 def skewed(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    return spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id")).toDF("key", "noise")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -23,9 +23,9 @@ def skewed(spark):
 def test_numbers_follow_the_order_whatever_the_partitioning(skewed, partitions):
     numbered, count = number_rows(skewed.repartition(partitions), ["group", "id"], "n", 2**40)
 
-    ordered = values(skewed, "group", "id")
+    ordered = enumerate(values(skewed, "group", "id"), 2**40)
     assert count == 3000
-    assert values(numbered, "group", "id", "n") == [(*row, n) for n, row in enumerate(ordered, 2**40)]
+    assert values(numbered, "group", "id", "n") == [(*row, n) for n, row in ordered]
 
 
 def test_numbering_nothing(skewed):

@@ -26,5 +26,6 @@ def test_pairs_match_brute_force(spark, min_shared, block_size):
 def test_two_huge_groups_are_counted_without_being_paired_up(spark):
     huge = spark.range(400_000).select(F.col("id") % 2, F.floor(F.col("id") / 2), F.lit(200_000))
     small = spark.range(2).select(F.lit(2), F.col("id") + 10, F.lit(2))
+    members = huge.union(small).toDF("group", "item", "size")
 
-    assert values(frequent_pairs(huge.union(small).toDF("group", "item", "size"), 3)) == [(10, 11, 3)]
+    assert values(frequent_pairs(members, 3)) == [(10, 11, 3)]

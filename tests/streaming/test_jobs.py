@@ -8,7 +8,7 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelmart.streaming import film_text, payments, rentals, unpaid
+from reelmart.streaming import film_text, payments, segments, stock, unpaid
 from reelmart.streaming.jobs import read_inbox
 from reelmart.warehouse.storage import Warehouse
 from tests import small_chain
@@ -80,7 +80,7 @@ def test_late_payments_correct_past_months_once(deliver, make_source, output):
 
 def test_late_rentals_move_a_tier_earlier(deliver, output):
     def job(stream):
-        return rentals.customer_segments(stream, output)
+        return segments.customer_segments(stream, output)
 
     def on_days(*days):
         return rows("rental_id rental_date", *((day, datetime(2005, 6, day)) for day in days))
@@ -99,7 +99,7 @@ def test_a_late_rental_changes_every_later_days_stock(deliver, make_source, outp
     first = rows(columns, (2, 1, "2005-06-02", "2005-06-03"), (3, 404, "2005-06-02", None))
 
     def job(stream):
-        return rentals.store_stock(stream, inventory, output)
+        return stock.store_stock(stream, inventory, output)
 
     deliver(job, rentals=first)
     assert values(deliver(job, rentals=first + rows(columns, (1, 1, "2005-06-01", None)))) == [
@@ -135,10 +135,10 @@ def test_an_older_edit_neither_overwrites_nor_revives(deliver, make_source, outp
         return film_text.film_text_sync(stream, films, output)
 
     deliver(job, film_changes=rows(columns, (8, "update", 1, "NEW"), (9, "delete", 2, None)))
-    late = rows(columns, (-1, "update", 1, "OLD"), (2, "update", 2, "OLD"), (3, "insert", 4, "ADDED"))
+    late = rows(columns, (-1, "update", 1, "OLD"), (2, "update", 2, "OLD"), (3, "insert", 4, "NEW"))
 
     assert values(deliver(job, film_changes=late), "film_id", "title") == [
         (1, "NEW"),
         (3, "ALPHA"),
-        (4, "ADDED"),
+        (4, "NEW"),
     ]

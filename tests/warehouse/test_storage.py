@@ -29,8 +29,9 @@ def test_calendar_grows_by_its_missing_days(warehouse):
 
 
 def test_known_films_keep_their_rows_and_keys(warehouse, make_source):
-    first = make_source(films=rows("film_id title categories", (5, "OLD", ["B", "A"]), (6, "X", [])))
-    later = make_source(films=rows("film_id title categories", (5, "NEW", ["C"]), (6, "Y", ["A"])))
+    columns = "film_id title categories"
+    first = make_source(films=rows(columns, (5, "OLD", ["B", "A"]), (6, "X", [])))
+    later = make_source(films=rows(columns, (5, "NEW", ["C"]), (6, "Y", ["A"])))
 
     loads = [warehouse.load_films(source.films) for source in (first, later, later)]
 
@@ -81,7 +82,8 @@ def changed_source(warehouse, make_source):
 
 
 def stored_facts(warehouse):
-    return values(warehouse.fact_rental.read(), "rental_key", "payment_id", "late_fee", "is_returned")
+    shown = ("rental_key", "payment_id", "late_fee", "is_returned")
+    return values(warehouse.fact_rental.read(), *shown)
 
 
 def test_loaded_rentals_are_frozen_and_skipped_ones_retried(warehouse, changed_source):
