@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.sources.entities import film_rentals
@@ -24,12 +24,7 @@ def cluster(source: Source, output_dir: str, clusters: int = CLUSTERS) -> DataFr
     categories = _categories(profiles)
     counts = (F.coalesce(F.col("rentals")[name], F.lit(0)) for name in categories)
     shares = [count / F.col("rental_count") for count in counts]
-    if categories:
-        points = profiles.withColumn("features", array_to_vector(F.array(*shares)))
-        learner = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=1, predictionCol="cluster_id")
-        assigned = learner.fit(points).transform(points)
-    else:
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
+    assigned = _assign(profiles, F.array(*shares).cast("array<double>"), clusters)
     means = F.array(*(F.avg(share) for share in shares)).cast("array<double>")
     summary = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("size"),
@@ -39,6 +34,16 @@ def cluster(source: Source, output_dir: str, clusters: int = CLUSTERS) -> DataFr
     return assigned.select("customer_id", "rental_count", "cluster_id")
 
 
+def _assign(profiles: DataFrame, point: Column, clusters: int) -> DataFrame:
+    """Add each profile's ``cluster_id``. k-means needs two different points to start from."""
+    (varied,) = profiles.agg(F.min(point) != F.max(point)).first()
+    if not varied:
+        return profiles.withColumn("cluster_id", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(point))
+    learner = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=1, predictionCol="cluster_id")
+    return learner.fit(points).transform(points)
+
+
 def _categories(profiles: DataFrame) -> list[str]:
     """The dimensions of a profile. Too many for k-means to make sense of is an error."""
     names = profiles.select(F.explode(F.map_keys("rentals"))).distinct().take(MAX_CATEGORIES + 1)

@@ -29,7 +29,8 @@ def number_rows(
     """Number rows consecutively from ``start``; return them and how many there are.
 
     If ``order`` is unique, the numbers do not depend on how the input was partitioned. The sorted
-    rows are checkpointed, so a retried task cannot move a row to another slice.
+    rows are checkpointed, so a retried task cannot move a row to another slice. Only one count per
+    slice leaves the executors.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)

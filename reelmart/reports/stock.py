@@ -88,32 +88,37 @@ def overlaps(source: Source) -> DataFrame:
 
 
 def daily_utilisation(source: Source, calendar: Calendar) -> DataFrame:
-    """The share of each store's copies that is out on each day. A return day counts as in."""
-    steps = F.array(
-        F.struct(F.col("out_day").alias("full_date"), F.lit(1).alias("step")),
-        F.struct(F.col("in_day").alias("full_date"), F.lit(-1).alias("step")),
-    )
-    changes = (
+    """The share of each store's copies that is out on each day. A return day counts as in.
+
+    Loans become a step up and a step down, and the steps are summed. Quiet days are filled in last,
+    so neither the days of a loan nor the full grid of stores and days is ever shuffled.
+    """
+    steps = F.create_map("out_day", F.lit(1), "in_day", F.lit(-1))
+    moves = (
         _disjoint_loans(source, calendar)
         .join(source.inventory, "inventory_id")
-        .select("store_id", F.inline(steps))
-        .groupBy("store_id", "full_date")
-        .agg(F.sum("step").alias("change"))
+        .select("store_id", F.explode(steps).alias("day", "step"))
     )
-    offsets = F.sequence(F.lit(0), F.lit((calendar.last_day - calendar.first_day).days), F.lit(1))
-    store_days = (
-        source.inventory.groupBy("store_id")
-        .agg(F.count("*").alias("copies"))
+    owned = source.inventory.select(
+        "store_id", F.lit(calendar.first_day).alias("day"), F.lit(0).alias("step"), "inventory_id"
+    )
+    so_far = Window.partitionBy("store_id").orderBy("day")
+    last_quiet_day = F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), F.lit(calendar.last_day))
+    levels = (
+        moves.unionByName(owned, allowMissingColumns=True)
+        .where(F.col("day") <= calendar.last_day)
+        .groupBy("store_id", "day")
+        .agg(F.count("inventory_id").alias("copies"), F.sum("step").alias("copies_out"))
         .join(source.stores.select("store_id"), "store_id")
-        .withColumn("offset", F.explode(offsets))
-        .withColumn("full_date", F.date_add(F.lit(calendar.first_day), "offset"))
+        .withColumns({name: F.sum(name).over(so_far) for name in ("copies", "copies_out")})
+        .withColumn("until", last_quiet_day)
     )
-    so_far = Window.partitionBy("store_id").orderBy("full_date")
-    copies_out = F.coalesce(F.sum("change").over(so_far), F.lit(0))
-    return (
-        store_days.join(changes, ["store_id", "full_date"], "left")
-        .select("store_id", "full_date", "copies", copies_out.alias("copies_out"))
-        .withColumn("utilisation", F.col("copies_out") / F.col("copies"))
+    return levels.select(
+        "store_id",
+        F.explode(F.sequence("day", "until")).alias("full_date"),
+        "copies",
+        "copies_out",
+        (F.col("copies_out") / F.col("copies")).alias("utilisation"),
     )
 
 

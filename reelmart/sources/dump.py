@@ -28,7 +28,7 @@ def read_dump(
     """The declared tables of a dump. Reading one fails on any statement that makes no sense.
 
     Each line is one statement, unless ``multiline`` lets a statement run on to a line that ends in
-    a semicolon. Well-formed inserts into other tables are passed over.
+    a semicolon. Inserts into other tables are passed over.
     """
     statements = _statements(spark, path, multiline)
     return {table: _typed_rows(statements, table, schema) for table, schema in schemas.items()}

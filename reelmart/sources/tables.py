@@ -107,6 +107,7 @@ class Table:
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _folders_holding(self, keys: DataFrame, on: str) -> set[str]:
+        """The names, out of those in the newest commit, of the folders with any of the keys."""
         folders = self.state().folders
         if not folders:
             return set()

@@ -1,14 +1,16 @@
 """The stored warehouse, and how each of its tables takes in the source."""
 
+from collections.abc import Sequence
 from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelmart.concurrency import side_by_side
 from reelmart.operators.loading import Changes, append_numbered, keep_history, unseen, upsert
 from reelmart.settings import Calendar
-from reelmart.sources.entities import managed_stores
+from reelmart.sources.entities import managed_stores, with_address
 from reelmart.sources.extracts import Source
 from reelmart.sources.scratch import new_folder
 from reelmart.sources.tables import Table
@@ -22,20 +24,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.dim_date = Table(spark, f"{path}/dim_date", schemas.DIM_DATE)
-        self.dim_film = Table(spark, f"{path}/dim_film", schemas.DIM_FILM, "film_key")
-        self.dim_customer = Table(
-            spark, f"{path}/dim_customer", schemas.DIM_CUSTOMER, "customer_key"
+        self.dim_date = self._table("dim_date", schemas.DIM_DATE)
+        self.dim_film = self._table("dim_film", schemas.DIM_FILM, "film_key")
+        self.dim_store = self._table("dim_store", schemas.DIM_STORE, "store_key")
+        # Rows that can still change lie apart from those that cannot, so that a merge leaves closed
+        # customer versions and returned rentals alone. Yearly reports read one year's facts.
+        self.dim_customer = self._table(
+            "dim_customer", schemas.DIM_CUSTOMER, "customer_key", ["is_current"]
         )
-        self.dim_store = Table(spark, f"{path}/dim_store", schemas.DIM_STORE, "store_key")
-        # Yearly reports read one year. The few open rentals lie apart because they are the facts
-        # that change, so a refresh rewrites them and leaves the returned ones alone.
-        self.fact_rental = Table(
-            spark,
-            f"{path}/fact_rental",
-            schemas.FACT_RENTAL,
-            "rental_key",
-            partition_by=("rental_year", "is_returned"),
+        self.fact_rental = self._table(
+            "fact_rental", schemas.FACT_RENTAL, "rental_key", ["rental_year", "is_returned"]
         )
 
     def tables(self) -> dict[str, Table]:
@@ -104,10 +102,21 @@ class Warehouse:
         return append_numbered(self.fact_rental, rows, facts.FACT_ORDER)
 
     def refresh_facts(self, source: Source, as_of: date) -> Changes:
-        """Add every unseen payment, and bring the duration and fee of stored facts up to date."""
-        rows = facts.rental_facts(source, self.lookups(source), as_of)
+        """Add every unseen payment, and bring the duration and fee of stored facts up to date.
+
+        It offers the facts that a first load would store now. So a customer who has left the source
+        gets no new facts, and their stored ones stay as they are.
+        """
+        copies, customers = self.lookups(source)
+        present = customers.join(with_address(source.customers, source), "customer_id", "left_semi")
+        rows = facts.rental_facts(source, facts.Lookups(copies, present), as_of)
         return upsert(self.fact_rental, rows, "payment_id", facts.RETURN_MEASURES, facts.FACT_ORDER)
 
+    def _table(
+        self, name: str, schema: StructType, key: str | None = None, partitions: Sequence[str] = ()
+    ) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", schema, key, partitions)
+
 
 def open_warehouse(spark: SparkSession, path: str | None = None) -> Warehouse:
     """The warehouse at ``path``, or an empty one in a new scratch folder."""

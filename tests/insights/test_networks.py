@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from reelmart.definitions import definition
-from reelmart.insights import queries
+from reelmart.insights import casts, queries
 from tests import brute_force
+from tests.builders import rows
 from tests.support import duck, values
 
 
@@ -47,6 +48,12 @@ def test_actor_separation(spark, source_dir):
     ]
 
 
+def test_without_credits_the_lowest_actor_is_the_centre(make_source):
+    source = make_source(actors=rows("actor_id", (5,), (3,)))
+
+    assert values(casts.separations(source)) == [(3, 3, 0), (5, 3, None)]
+
+
 def test_film_follow_on_rank(spark, source_dir):
     visits = duck(source_dir).sql(
         f"""SELECT list(DISTINCT film_id) AS films,

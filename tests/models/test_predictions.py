@@ -2,7 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from datetime import timedelta
+from datetime import datetime, timedelta
 from statistics import fmean
 
 import pytest
@@ -14,6 +14,7 @@ from reelmart.models.queries import CUT_OFF, FIRST_FORECAST_WEEK
 from reelmart.settings import AS_OF
 from reelmart.sources.extracts import read_extracts
 from reelmart.sources.tables import read_stored
+from tests.builders import one_of_each, rows
 from tests.support import assert_same_rows, duck, sample_dir, values
 
 
@@ -119,3 +120,38 @@ def test_chain_forecast_follows_last_year_or_stays_flat():
 
     assert forecast.chain_forecast(last_year | recent, 2) == [400, 400]
     assert forecast.chain_forecast(recent, 2) == [225, 225]
+
+
+def test_a_habit_of_returning_late_is_learned(make_source, tmp_path):
+    days = [datetime(2005, 1, 1) + timedelta(days=20 * step) for step in range(36)]
+    loans = [(customer, day) for customer in range(6) for day in days]
+    rentals = rows(
+        "rental_id customer_id rental_date return_date",
+        *((n, who, day, day + timedelta(days=9 * (who % 2))) for n, (who, day) in enumerate(loans)),
+    )
+    source = make_source(**one_of_each(rentals=rentals * 2))
+
+    scored = late_returns.predict(source, CUT_OFF, AS_OF, str(tmp_path))
+
+    assert area_under_roc(values(scored, "is_late", "late_probability")) == 1
+
+
+def test_one_time_customers_are_expected_to_churn(make_source, tmp_path):
+    days = [datetime(2005, 1, 1) + timedelta(days=20 * step) for step in range(36)]
+    visits = [*((regular, day) for regular in range(5) for day in days), *enumerate(days, 100)]
+    source = make_source(
+        customers=rows("customer_id", *{(customer,) for customer, _ in visits}),
+        rentals=rows("rental_id customer_id rental_date", *((n, *v) for n, v in enumerate(visits))),
+    )
+
+    scored = churn.predict(source, CUT_OFF, str(tmp_path))
+
+    assert area_under_roc(values(scored, "churned", "churn_probability")) == 1
+
+
+def test_models_without_any_history_fall_back_to_even_odds(make_source, tmp_path):
+    rentals = rows("rental_id rental_date", (1, "2006-06-30"), (2, "2006-08-01"))
+    source = make_source(**one_of_each(rentals=rentals))
+
+    assert values(late_returns.predict(source, CUT_OFF, AS_OF, str(tmp_path))) == [(2, True, 0.5)]
+    assert values(churn.predict(source, CUT_OFF, str(tmp_path))) == [(1, 1, False, 0.5)]

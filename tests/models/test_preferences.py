@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from reelmart.definitions import definition
-from reelmart.models import queries
+from reelmart.models import queries, tastes
 from reelmart.sources.tables import read_stored
+from tests.builders import rows
 from tests.support import duck, sample_dir, values
 
 CANDIDATES = f"""
@@ -94,3 +95,19 @@ def test_clusters_are_tight_and_settled(spark, tmp_path):
     for row in read_stored(spark, f"{tmp_path}/tastes/clusters").collect():
         assert row.size == (cluster == row.cluster_id).sum()
         assert row.mean_profile == pytest.approx(dict(zip(categories, means[row.cluster_id])))
+
+
+@pytest.mark.parametrize("customers", [1, 3])
+def test_equal_mixes_share_a_cluster_however_few_customers(make_source, tmp_path, customers):
+    copies = {1: [1, 1, 1, 2], 2: [1, 1, 1, 2] * 3, 3: [2, 2, 2, 2, 404]}
+    loans = [(customer, copy) for customer, rented in copies.items() for copy in rented]
+    source = make_source(
+        customers=rows("customer_id", (1,), (2,), (3,))[:customers],
+        films=rows("film_id categories", (1, ["Noir"]), (2, [None, "Misc. Shorts"])),
+        inventory=rows("inventory_id film_id", (1, 1), (2, 2)),
+        rentals=rows("rental_id customer_id inventory_id", *((n, *r) for n, r in enumerate(loans))),
+    )
+
+    assigned = [row[2] for row in values(tastes.cluster(source, str(tmp_path)))]
+
+    assert [cluster == assigned[0] for cluster in assigned] == [True, True, False][:customers]

@@ -108,3 +108,10 @@ def test_refresh_revises_open_rentals_without_rewriting_returned_ones(warehouse,
     ]
     (kept,) = before & set(warehouse.fact_rental.state().folders)
     assert kept.endswith("is_returned=true")
+
+
+def test_refresh_passes_over_customers_who_have_left(warehouse, changed_source):
+    without_customers = changed_source.replace(customers=changed_source.customers.limit(0))
+
+    assert warehouse.refresh_facts(without_customers, JULY) == Changes()
+    assert stored_facts(warehouse) == [(1, 1, 7, False), (2, 2, 0, True)]
