@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_summary
 from reelmart.operators.ordering import position_within
-from reelmart.sources.entities import film_rentals
+from reelmart.sources.entities import film_rentals, known_copies
 from reelmart.sources.extracts import Source
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import store

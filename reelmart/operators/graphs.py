@@ -5,6 +5,8 @@ their group and back instead, so the work is linear in the memberships even if o
 third of them. Every loop runs until it has converged and writes its state to the shared folder.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from reelmart.sources.scratch import materialize, materialize_measuring, new_fol
 
 # PageRank steps that run as one query, and so share the shuffles of the memberships.
 _STEPS_PER_QUERY = 4
+# The distances at which a search rewrites its memberships without the nodes it has left behind.
+_PRUNING_DISTANCES = (5, 20, 80, 320)
 
 
 def components(members: DataFrame) -> DataFrame:
@@ -33,23 +37,26 @@ def components(members: DataFrame) -> DataFrame:
 def distances(members: DataFrame, start: DataFrame) -> DataFrame:
     """The least number of shared groups between ``start``'s nodes and each node they reach.
 
-    The result has ``node`` and ``distance``. ``members`` is read twice for each step outwards.
+    The result has ``node`` and ``distance``. Each step outwards reads the memberships twice. Most
+    nodes are reached early, so they are dropped now and then, which makes a long tail cheap.
     """
-    folder = new_folder(members.sparkSession, "distances")
+    spark = members.sparkSession
+    folder = new_folder(spark, "distances")
     frontier, previous = start.select("node"), start.select("node").limit(0)
-    distance = 0
-    while True:
+    for distance in count():
         level = frontier.withColumn("distance", F.lit(distance))
         level, found = materialize_measuring(level, F.count("*"), folder=folder)
+        all_levels = spark.read.schema(level.schema).option("recursiveFileLookup", True)
         if not found:
-            reader = members.sparkSession.read.schema(level.schema)
-            return reader.parquet(folder, recursiveFileLookup=True)
+            return all_levels.parquet(folder)
+        if distance in _PRUNING_DISTANCES:
+            finished = all_levels.parquet(folder).where(F.col("distance") < distance)
+            members = materialize(members.join(finished, "node", "left_anti"))
         nodes = level.select("node")
         groups = members.join(nodes, "node", "left_semi").select("group").distinct()
         neighbours = join_summary(members, groups, ["group"]).select("node").distinct()
         # A neighbour lies at most one level back, so older levels need not be excluded.
-        frontier = neighbours.join(nodes.union(previous), "node", "left_anti")
-        previous, distance = nodes, distance + 1
+        frontier, previous = neighbours.join(nodes.union(previous), "node", "left_anti"), nodes
 
 
 def pagerank(

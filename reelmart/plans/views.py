@@ -28,7 +28,7 @@ _ROUTINES = (
     """film_not_in_stock(film BIGINT, store BIGINT) RETURNS TABLE (inventory_id BIGINT) RETURN
        SELECT inventory_id FROM shelf_status
        WHERE film_id = film AND store_id = store AND NOT in_stock""",
-    """customer_balance(customer BIGINT, effective TIMESTAMP_NTZ) RETURNS DECIMAL(18, 2) RETURN
+    """get_customer_balance(customer BIGINT, effective TIMESTAMP_NTZ) RETURNS DECIMAL(18, 2) RETURN
        SELECT coalesce(sum(coalesce(rent_fees + overdue_fees, -payments)), 0) FROM account_postings
        WHERE customer_id = customer AND posted_at <= effective""",
     """rewards_report(min_purchases INT, min_amount DECIMAL(18, 2)) RETURNS TABLE RETURN

@@ -20,7 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.warehouse.dir": str(folder),
         # A zone with daylight saving, so that any dependence on the zone shows.

@@ -56,8 +56,8 @@ def test_counter_routines(spark, make_source):
         "SELECT * FROM film_in_stock(2, 1)": [(2,)],
         "SELECT * FROM film_in_stock(1, 1)": [],
         "SELECT * FROM film_not_in_stock(1, 1)": [(1,)],
-        "SELECT customer_balance(1, TIMESTAMP_NTZ '2005-09-01')": [(Decimal("5.98"),)],
-        "SELECT customer_balance(3, TIMESTAMP_NTZ '2005-09-01')": [(0,)],
+        "SELECT get_customer_balance(1, TIMESTAMP_NTZ '2005-09-01')": [(Decimal("5.98"),)],
+        "SELECT get_customer_balance(3, TIMESTAMP_NTZ '2005-09-01')": [(0,)],
         "SELECT customer_id FROM rewards_report(2, 5)": [(2,)],
     }
 

@@ -1,12 +1,14 @@
 """Every query with a fixed result returns the rows of its plain-SQL definition."""
 
 import re
+from functools import partial
 
 import pytest
 
+from reelmart.concurrency import side_by_side
 from reelmart.definitions import definition
 from reelmart.registry import all_queries
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, sample_dir
 
 # These have no single right answer in SQL, and have tests of their own.
 WITHOUT_DEFINITION = {
@@ -25,12 +27,17 @@ UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
 @pytest.mark.parametrize("name", sorted(all_queries().keys() - WITHOUT_DEFINITION))
-def test_query_matches_its_definition(spark, source_dir, empty_dir, name):
-    result = all_queries()[name](spark, source_dir)
+def test_query_matches_its_definition(spark, messy_dir, empty_dir, name):
+    def check(source_dir):
+        result = all_queries()[name](spark.newSession(), source_dir)
+        compared = assert_same_rows(result, duck(source_dir), definition(name))
+        assert not UNSCALABLE_STEPS.search(result._jdf.queryExecution().executedPlan().toString())
+        return compared
 
-    compared = assert_same_rows(result, duck(source_dir), definition(name))
-    assert compared or source_dir == empty_dir
-    assert not UNSCALABLE_STEPS.search(result._jdf.queryExecution().executedPlan().toString())
+    folders = (messy_dir, sample_dir("sf0.01"), empty_dir)
+    messy_rows, sample_rows, _ = side_by_side(spark, [partial(check, path) for path in folders])
+
+    assert messy_rows and sample_rows
 
 
 def test_unknown_definition_is_an_error():
