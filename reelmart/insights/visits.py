@@ -6,8 +6,8 @@ A visit is one customer at one store on one day. It holds the distinct films ren
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.graphs import pagerank
 from reelmart.operators.joins import join_summary
+from reelmart.operators.pagerank import pagerank
 from reelmart.operators.pairs import frequent_pairs
 from reelmart.sources.entities import known_copies
 from reelmart.sources.extracts import Source

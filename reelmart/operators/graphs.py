@@ -1,4 +1,4 @@
-"""Graph algorithms on memberships: nodes that are linked by belonging to the same group.
+"""Components and distances among nodes that are linked by belonging to the same group.
 
 A group of n members stands for n² links, which are never written out. Values pass from members to
 their group and back instead, so the work is linear in the memberships even if one group holds a
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import join_summary, with_group_totals
 from reelmart.sources.scratch import materialize, materialize_measuring, new_folder
 
-# PageRank steps that run as one query, and so share the shuffles of the memberships.
-_STEPS_PER_QUERY = 4
 # The distances at which a search rewrites its memberships without the nodes it has left behind.
 _PRUNING_DISTANCES = (5, 20, 80, 320)
 
@@ -59,52 +57,6 @@ def distances(members: DataFrame, start: DataFrame) -> DataFrame:
         frontier, previous = neighbours.join(nodes.union(previous), "node", "left_anti"), nodes
 
 
-def pagerank(
-    nodes: DataFrame,
-    senders: DataFrame,
-    receivers: DataFrame,
-    damping: float = 0.85,
-    relative_error: float = 0.009,
-) -> DataFrame:
-    """The PageRank ``score`` of each ``node``, to within ``relative_error`` of the fixed point.
-
-    Each ``group`` adds weight 1 from each of its distinct senders to each of its distinct receivers
-    other than the sender itself. A node without outgoing weight spreads its score over all nodes.
-
-    Once no score moves by more than a fraction of the least score, (1 - damping) / N, every score
-    is within that fraction of its limit, which is the condition for stopping.
-    """
-    degrees, size, weight = materialize_measuring(
-        _degrees(nodes, senders, receivers), F.count("*"), F.sum("weight")
-    )
-    if not size:
-        return degrees.select("node", F.lit(0.0).alias("score"))
-    inflows, outflows = (materialize(side) for side in _pools(degrees, senders, receivers, size))
-    least_score = (1 - damping) / size
-
-    def step(scores: DataFrame) -> DataFrame:
-        pooled = (
-            join_summary(inflows, scores, ["node"])
-            .groupBy("kind", "group")
-            .agg(F.sum(F.col("score") * F.col("share")).alias("pooled"))
-        )
-        received = join_summary(outflows, pooled, ["kind", "group"]).groupBy("node")
-        return received.agg((least_score + damping * F.sum("pooled")).alias("score"))
-
-    # Well-linked nodes end up with high scores, so starting them there saves steps.
-    first_guess = (F.col("weight") + 1) / (weight + size)
-    scores, movement = degrees.select("node", first_guess.alias("score")), 1.0
-    while movement > relative_error * least_score:
-        for _ in range(_STEPS_PER_QUERY - 1):
-            scores = step(scores)
-        compared = step(scores).join(scores.withColumnRenamed("score", "before"), "node")
-        compared, movement = materialize_measuring(
-            compared, F.max(F.abs(F.col("score") - F.col("before")) - F.col("score") * 1e-12)
-        )
-        scores = compared.drop("before")
-    return scores
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its root to that root's own lowest root."""
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lower")
@@ -124,42 +76,3 @@ def _small_star(links: DataFrame) -> DataFrame:
         )
         .agg(F.bool_or(F.col("moved") | other_root).alias("moved"))
     )
-
-
-def _degrees(nodes: DataFrame, senders: DataFrame, receivers: DataFrame) -> DataFrame:
-    """Each node's outgoing ``weight``, and the number of groups in which it ``loops`` to itself."""
-    audiences = receivers.groupBy("group").count()
-    loops = receivers.withColumn("loop", F.lit(True))
-    degrees = (
-        join_summary(senders, audiences, ["group"])
-        .join(loops, ["group", "node"], "left")
-        .groupBy("node")
-        .agg((F.sum("count") - F.count("loop")).alias("weight"), F.count("loop").alias("loops"))
-    )
-    return nodes.join(degrees, "node", "left").fillna(0, ["weight", "loops"])
-
-
-def _pools(
-    degrees: DataFrame, senders: DataFrame, receivers: DataFrame, size: int
-) -> tuple[DataFrame, DataFrame]:
-    """The ``share`` of its score that each node pays into each pool, and who each pool pays.
-
-    Every receiver gets its pool's whole content. Besides the groups, each node has a pool of its
-    own that takes back what it sent to itself, and one common pool serves nodes with no links.
-    """
-    in_group, own, common = (F.lit(kind).cast("tinyint").alias("kind") for kind in range(3))
-    own_pool = (own, F.col("node").alias("group"), "node")
-    common_pool = (common, F.lit(0).alias("group"), "node")
-    per_link = F.coalesce(F.try_divide(F.lit(1.0), "weight"), F.lit(0.0))
-    inflows = (
-        senders.join(degrees, "node")
-        .select(in_group, "group", "node", per_link.alias("share"))
-        .union(degrees.select(*own_pool, -F.col("loops") * per_link))
-        .union(degrees.where(F.col("weight") == 0).select(*common_pool, F.lit(1 / size)))
-    )
-    outflows = (
-        receivers.select(in_group, "group", "node")
-        .union(degrees.select(*own_pool))
-        .union(degrees.select(*common_pool))
-    )
-    return inflows, outflows

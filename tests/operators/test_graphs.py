@@ -1,8 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelmart.operators.graphs import components, distances, pagerank
+from reelmart.operators.graphs import components, distances
+from reelmart.operators.pagerank import pagerank
 from reelmart.sources.scratch import materialize
 from tests import brute_force
 from tests.support import values
@@ -41,10 +43,19 @@ def test_distances_take_the_shortest_way_round(spark, memberships):
 
 
 def test_pagerank_handles_loops_dead_ends_and_cycles(spark, memberships):
-    senders = [[1, 2], [2], [3], [5], [6], [7], [1]]
-    receivers = [[1, 2, 3], [2], [4], [6], [5], [], [5, 2]]
+    senders = [[1, 2], [2], [3], [5], [6], [7], [1], [0, 1, 2]]
+    receivers = [[1, 2, 3], [2], [4], [6], [5], [], [5, 2], [1, 2, 3, 4, 7, 8]]
     expected = brute_force.pagerank(range(9), zip(senders, receivers))
 
     scores = pagerank(spark.range(9).toDF("node"), memberships(senders), memberships(receivers))
 
     assert dict(values(scores)) == pytest.approx(expected, rel=0.01)
+
+
+def test_pagerank_never_links_up_a_huge_group(spark):
+    nodes = spark.range(100_000).toDF("node")
+    everyone = nodes.withColumn("group", F.lit(7))
+
+    scores = pagerank(nodes, everyone, everyone)
+
+    assert tuple(scores.agg(F.min("score"), F.max("score")).first()) == pytest.approx((1e-5, 1e-5))
