@@ -24,9 +24,11 @@ def visit_films(source: Source) -> DataFrame:
     A visit's id is the lowest id among its rentals. ``previous_visit_id`` is the same customer's
     visit to the same store before it, and ``size`` is the number of films in the visit.
     """
+    # The join below implies the null filter on one side. Stating it lets both share one shuffle.
     films = (
         source.rentals.join(known_copies(source), "inventory_id")
         .withColumn("day", F.to_date("rental_date"))
+        .where(F.col("day").isNotNull())
         .groupBy(*_VISIT, "film_id")
         .agg(F.min("rental_id").alias("rental_id"))
     )

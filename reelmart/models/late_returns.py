@@ -23,8 +23,8 @@ def predict(source: Source, cut_off: date, as_of: date, output_dir: str) -> Data
     """Learn from rentals due before ``cut_off``, and score those made from that day on.
 
     Whether a rental is late is settled when its due day ends, returned or not. Choosing examples by
-    that day uses nothing from the future and does not favour quick returns. The model and its
-    quality on the scored rentals are stored in ``output_dir``.
+    that day uses nothing from the future and does not favour quick returns. The model, its
+    scores and their quality are stored in ``output_dir``.
     """
     rentals = materialize(_outcomes(source, as_of))
     features = _features()
@@ -38,6 +38,7 @@ def predict(source: Source, cut_off: date, as_of: date, output_dir: str) -> Data
     classifier.train(settled, "is_late", len(features), model_dir)
     held_out = examples.where(F.col("rental_day") >= cut_off).drop("rental_day", "due_day")
     scored = classifier.score(held_out, "late_probability", model_dir)
+    scored = store(scored, f"{output_dir}/scores")
     store(classifier.quality(scored, "is_late", "late_probability"), f"{output_dir}/quality")
     return scored
 

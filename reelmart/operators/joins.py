@@ -10,10 +10,11 @@ def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, which the next join or aggregate on ``keys`` will shuffle afresh.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and the next step
-    does not count on equal keys lying together. ``greatest(key, key)`` leaves a key as it is, but
-    hides that the rows are already partitioned by it.
+    does not count on equal keys lying together. Exploding a one-element array of the keys leaves
+    them as they are, but hides that the rows are already partitioned by them.
     """
-    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+    others = [name for name in rows.columns if name not in keys]
+    return rows.select(F.inline(F.array(F.struct(*keys))), *others)
 
 
 def join_summary(
@@ -24,6 +25,9 @@ def join_summary(
     A plain join would reuse the aggregate's partitioning and meet all rows of a key in one task.
     The price of avoiding that is one more shuffle of the small side.
     """
+    # Spark puts this filter on the rows too. Matching it lets both sides share earlier shuffles.
+    for key in on:
+        summary = summary.where(F.col(key).isNotNull())
     return rows.join(forget_partitioning(summary, on), list(on), how)
 
 

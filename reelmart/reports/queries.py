@@ -1,7 +1,6 @@
 """The back-office reports, run on a folder of extracts.
 
-Each answers for every customer, copy or store at once. Filter the result to ask about one; the
-filter reaches the scans.
+Each answers for every customer, copy or store at once. Filter the result to ask about one.
 """
 
 from datetime import date, datetime
@@ -77,14 +76,18 @@ def inventory_in_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock.shelf_status(read_extracts(spark, source_dir)).select("inventory_id", "in_stock")
 
 
-def film_in_stock(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The available copies of every film at every store, with their count."""
-    return stock.copies_by_film(read_extracts(spark, source_dir), in_stock=True)
+def film_in_stock(
+    spark: SparkSession, source_dir: str, film_id: int | None = None, store_id: int | None = None
+) -> DataFrame:
+    """The available copies of every film at every store, or of the given ones, with their count."""
+    return stock.copies_by_film(read_extracts(spark, source_dir), True, film_id, store_id)
 
 
-def film_not_in_stock(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The copies of every film that are out at every store, with their count."""
-    return stock.copies_by_film(read_extracts(spark, source_dir), in_stock=False)
+def film_not_in_stock(
+    spark: SparkSession, source_dir: str, film_id: int | None = None, store_id: int | None = None
+) -> DataFrame:
+    """The copies that are out, for every film and store or the given ones, with their count."""
+    return stock.copies_by_film(read_extracts(spark, source_dir), False, film_id, store_id)
 
 
 def inventory_held_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:

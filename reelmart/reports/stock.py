@@ -20,9 +20,14 @@ def shelf_status(source: Source) -> DataFrame:
     )
 
 
-def copies_by_film(source: Source, in_stock: bool) -> DataFrame:
+def copies_by_film(
+    source: Source, in_stock: bool, film_id: int | None = None, store_id: int | None = None
+) -> DataFrame:
     """The copies that are in stock, or those that are out, with their count per film and store."""
     copies = shelf_status(source).where(F.col("in_stock") == in_stock).drop("in_stock")
+    for column, wanted in {"film_id": film_id, "store_id": store_id}.items():
+        if wanted is not None:
+            copies = copies.where(F.col(column) == wanted)
     return with_group_totals(copies, ["film_id", "store_id"], F.count("*").alias("film_count"))
 
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_summary, with_group_totals
+from reelmart.sources.scratch import materialize
 from tests.support import AS_IF_LARGE, final_plan, settings, values
 
 
@@ -24,3 +25,12 @@ def test_group_totals_reach_every_row(skewed):
     sized = with_group_totals(skewed, ["key"], F.count("*").alias("size"))
 
     assert values(sized.groupBy("size").count()) == [(1, 40_000), (20_000, 20_000)]
+
+
+def test_rows_and_their_totals_share_earlier_shuffles(spark, skewed):
+    rows = materialize(skewed).distinct()
+
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(with_group_totals(rows, ["key"], F.count("*")))
+
+    assert "ReusedExchange" in plan

@@ -61,6 +61,11 @@ def test_reward_thresholds_must_be_positive(source, thresholds):
         accounts.rewardees(source, AS_OF, *thresholds)
 
 
+def test_stock_of_one_film_or_store(source):
+    assert values(stock.copies_by_film(source, True, store_id=1), "film_id") == [(2,)]
+    assert values(stock.copies_by_film(source, False, film_id=1, store_id=1)) == [(1, 1, 1, 1)]
+
+
 @pytest.fixture
 def double_booked(make_source):
     loans = rows(
