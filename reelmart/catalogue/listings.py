@@ -1,7 +1,7 @@
 """Films with their casts, and actors with their films, each as one line of text.
 
-A cast or a filmography is a single value of the result, so it has to come together in one row.
-Repeated names are counted rather than gathered, and the wide film columns join only afterwards.
+A cast or a filmography is a single value of the result, so it has to end up in one row. It is
+sorted in sections first, spread over tasks, and the wide film columns join only afterwards.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,8 @@ from reelmart.functions.rentals import each_category
 from reelmart.functions.text import capitalised, full_name
 from reelmart.sources.extracts import Source
 
+_SECTION_LETTERS = 6
+
 
 def films_with_cast(source: Source, recase: bool = False) -> DataFrame:
     """One row per film and category, for films with a known actor. ``recase`` tidies the names."""
@@ -46,10 +48,15 @@ def filmographies(source: Source) -> DataFrame:
 
 
 def _comma_lists(rows: DataFrame, group: Sequence[str], text: str) -> DataFrame:
-    """Replace ``text`` by the sorted, comma-separated texts of each group, repeats included."""
-    repeated = F.array_join(F.array_repeat(text, F.col("count").cast("int")), ", ")
-    counted = rows.groupBy(*group, text).count()
-    return counted.groupBy(*group).agg(_joined_in_order(repeated, text, ", ").alias(text))
+    """Replace ``text`` by the sorted, comma-separated texts of each group, repeats included.
+
+    Texts that begin alike form a section. Sections sort as their beginnings do, so the last step
+    only strings finished sections together.
+    """
+    sections = rows.groupBy(*group, F.left(text, F.lit(_SECTION_LETTERS)).alias("section")).agg(
+        F.array_join(F.sort_array(F.collect_list(text)), ", ").alias(text)
+    )
+    return sections.groupBy(*group).agg(_joined_in_order(F.col(text), "section", ", ").alias(text))
 
 
 def _joined_in_order(text: Column, order: str, separator: str) -> Column:

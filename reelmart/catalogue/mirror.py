@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.arrays import distinct_non_null
 from reelmart.sources.schemas import ID, TEXT, columns
 from reelmart.sources.scratch import materialize, temporary_folder
 from reelmart.sources.tables import Table
@@ -32,12 +33,11 @@ def effects(changes: DataFrame) -> DataFrame:
     have none.
     """
     sets_text = F.col("op").isin("insert", "update")
-    ids = F.array_distinct(F.array("film_id", F.when(sets_text, F.col("old_film_id"))))
+    ids = distinct_non_null(F.array("film_id", F.when(sets_text, F.col("old_film_id"))))
     kept = sets_text & (F.col("touched_id") == F.col("film_id"))
     return (
         changes.where(sets_text | (F.col("op") == "delete"))
         .withColumn("touched_id", F.explode(ids))
-        .where(F.col("touched_id").isNotNull())
         .select(
             F.col("touched_id").alias("film_id"),
             F.when(kept, F.col("title")).alias("title"),

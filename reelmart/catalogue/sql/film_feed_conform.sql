@@ -16,7 +16,7 @@ WITH submitted AS (
            if((j ->> 'special_features') = '', [],
               list_sort(list_distinct(string_split(j ->> 'special_features', ',')))) AS features
     FROM submitted
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN json_type(j) IS DISTINCT FROM 'OBJECT' THEN 'json'
         WHEN title IS NULL THEN 'title'
@@ -32,7 +32,7 @@ WITH submitted AS (
     END AS reject_reason
     FROM typed
 )
-SELECT seq, judged.film_id, ok.released AS release_year, ok.days AS rental_duration,
+SELECT seq, checked.film_id, ok.released AS release_year, ok.days AS rental_duration,
        ok.rate AS rental_rate, ok.cost AS replacement_cost, ok.rated AS rating,
-       ok.features AS special_features, judged.reject_reason
-FROM judged LEFT JOIN (SELECT * FROM judged WHERE reject_reason IS NULL) ok USING (seq)
+       ok.features AS special_features, checked.reject_reason
+FROM checked LEFT JOIN (SELECT * FROM checked WHERE reject_reason IS NULL) ok USING (seq)

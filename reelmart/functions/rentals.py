@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmart.functions.arrays import distinct_non_null
 from reelmart.functions.dates import days_between
 from reelmart.functions.money import MEASURE
 from reelmart.settings import LATE_FEE_PER_DAY, LOYAL_FROM, REGULAR_FROM
@@ -35,7 +36,7 @@ def segment(rental_count: Column) -> Column:
 
 def each_category() -> Column:
     """One ``category`` row for each distinct non-null name in a film's categories."""
-    return F.explode(F.array_distinct(F.array_compact("categories"))).alias("category")
+    return F.explode(distinct_non_null("categories")).alias("category")
 
 
 def main_category() -> Column:

@@ -1 +1 @@
-"""Learned models. Each predictive one learns before a cut-off day and is judged on what follows."""
+"""Learned models. Each predictive one learns before a cut-off day and is tested on what follows."""

@@ -1,4 +1,4 @@
-"""Logistic regression on an array of features: fit it, save it, score with it and judge it."""
+"""Logistic regression on an array of features: fit, save, apply and evaluate it."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array

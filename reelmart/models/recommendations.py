@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions.arrays import distinct_non_null
 from reelmart.operators.joins import join_summary
 from reelmart.operators.ordering import position_within
 from reelmart.sources.entities import film_rentals, known_copies
@@ -139,5 +140,5 @@ def _category_shelf() -> Column:
 
 
 def _each_shelf() -> Column:
-    shelves = F.array_compact(F.array(F.lit(_WHOLE_STORE), _category_shelf()))
+    shelves = distinct_non_null(F.array(F.lit(_WHOLE_STORE), _category_shelf()))
     return F.explode(shelves).alias("shelf")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from reelmart.concurrency import side_by_side
+from reelmart.functions.arrays import distinct_non_null
 from reelmart.operators.joins import join_summary
 from reelmart.quality.checks import known_ids
 from reelmart.quality.rules import FOREIGN_KEYS, domain_breaches
@@ -54,7 +55,7 @@ def screen(source: Source, table: str) -> DataFrame:
         rows = join_summary(rows, parents, [column], "left")
         breaches[column] = F.col(column).isNotNull() & F.col(found).isNull()
     broken = F.array(*(F.when(breach, rule) for rule, breach in breaches.items()))
-    return rows.select(*names, "times_sent", F.array_compact(broken).alias("broken_rules"))
+    return rows.select(*names, "times_sent", distinct_non_null(broken).alias("broken_rules"))
 
 
 def accepted(spark: SparkSession, ingest_dir: str) -> Source:

@@ -11,5 +11,5 @@ FROM (
         ('addresses', ['address', 'address2', 'district', 'postal_code', 'phone'])
     ) declared(table_name, rules)
 )
-LEFT JOIN {{judged_rows}} USING (table_name)
+LEFT JOIN {{screened_rows}} USING (table_name)
 GROUP BY table_name, rule

@@ -8,5 +8,5 @@ FROM (
         ('payments', ['customer_id', 'staff_id', 'rental_id'])
     ) declared(table_name, rules)
 )
-LEFT JOIN {{judged_rows}} USING (table_name)
+LEFT JOIN {{screened_rows}} USING (table_name)
 GROUP BY table_name, rule

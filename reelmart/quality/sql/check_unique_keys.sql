@@ -1,2 +1,2 @@
 SELECT table_name, rule, delivered - keys AS violations, different - keys AS conflicts
-FROM {{keyed_rows}}
+FROM {{key_counts}}

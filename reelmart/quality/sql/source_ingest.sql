@@ -7,5 +7,5 @@ FROM unnest([
     'addresses', 'stores', 'staff', 'customers', 'films',
     'actors', 'film_actors', 'inventory', 'rentals', 'payments'
 ]) ingested(table_name)
-LEFT JOIN {{judged_rows}} USING (table_name)
+LEFT JOIN {{screened_rows}} USING (table_name)
 GROUP BY table_name
