@@ -19,7 +19,7 @@ def total_late_fees() -> Column:
 
 def nb_rentals() -> Column:
     """The number of facts, so a rental with two payments counts twice."""
-    return F.count("*").alias("nb_rentals")
+    return F.coalesce(F.sum("count_rental"), F.lit(0)).alias("nb_rentals")
 
 
 def added_up(*amounts: str) -> list[Column]:
@@ -32,7 +32,7 @@ def headline_figures(star: Star) -> DataFrame:
     totals = star.fact_rental.agg(
         total_revenue(),
         total_late_fees(),
-        F.count("*").alias("total_rentals"),
+        nb_rentals().alias("total_rentals"),
         F.count_distinct("customer_key").alias("total_customers"),
     )
     return totals.withColumns(

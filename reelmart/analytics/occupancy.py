@@ -7,6 +7,7 @@ only, so its other entries always show as never rented.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.analytics.measures import added_up, nb_rentals
 from reelmart.functions.dates import date_key, key_date
 from reelmart.functions.money import PERCENT, percent
 from reelmart.operators.summaries import position
@@ -26,14 +27,14 @@ def all_time(star: Star, months: int = RECENT_MONTHS) -> DataFrame:
     key = F.col("date_key")
     is_recent = key.between(date_key(F.add_months(last_day, -months)), date_key(last_day))
     usage = star.fact_rental.groupBy("film_id", "category").agg(
-        F.count("*").alias("rentals"), F.max(F.when(is_recent, key)).alias("last_key")
+        nb_rentals(), F.max(F.when(is_recent, key)).alias("last_key")
     )
     return _entries(star, usage)
 
 
 def daily_rentals(star: Star) -> DataFrame:
     """The number of facts for each entry and day."""
-    return star.fact_rental.groupBy("film_id", "category", "date_key").count()
+    return star.fact_rental.groupBy("film_id", "category", "date_key").agg(nb_rentals())
 
 
 def recent(star: Star, daily: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
@@ -42,7 +43,7 @@ def recent(star: Star, daily: DataFrame, months: int = RECENT_MONTHS) -> DataFra
     usage = (
         daily.where(F.col("date_key") >= first_key)
         .groupBy("film_id", "category")
-        .agg(F.sum("count").alias("rentals"), F.max("date_key").alias("last_key"))
+        .agg(*added_up(), F.max("date_key").alias("last_key"))
     )
     return _entries(star, usage)
 
@@ -89,7 +90,7 @@ def _entries(star: Star, usage: DataFrame) -> DataFrame:
         "film_id",
         "category",
         "title",
-        F.coalesce("rentals", F.lit(0)).alias("times_rented"),
+        F.coalesce("nb_rentals", F.lit(0)).alias("times_rented"),
         key_date(F.col("last_key")).alias("last_rental_date"),
-        F.when(F.col("rentals").isNull(), NEVER_RENTED).otherwise(RENTED).alias("status"),
+        F.when(F.col("nb_rentals").isNull(), NEVER_RENTED).otherwise(RENTED).alias("status"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.analytics.measures import nb_rentals
 from reelmart.functions.dates import key_date, month_label, month_start, year_label
 from reelmart.sources.entities import distinct_rentals, film_rentals
 from reelmart.sources.extracts import Source
@@ -21,8 +22,7 @@ def customer_sketches(star: Star) -> DataFrame:
     """For each month and category, the number of facts and a sketch of their customers."""
     month = month_start(key_date(F.col("date_key"))).alias("month_start")
     return star.fact_rental.groupBy(month, "category").agg(
-        F.count("*").alias("nb_rentals"),
-        F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),
+        nb_rentals(), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers")
     )
 
 

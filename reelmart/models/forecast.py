@@ -37,10 +37,10 @@ def forecast(
     """
     if first_week.weekday() != 0 or not 0 < weeks < _WEEKS_PER_YEAR:
         raise ValueError("a forecast starts on a Monday and covers less than a year")
-    week = F.floor(days_between(F.lit(first_week), "payment_date") / 7).cast("int").alias("week")
+    week = F.floor(days_between(F.lit(first_week), "payment_date") / 7).cast("int")
     takings = materialize(
-        payments_by_copy(source, "payment_date")
-        .groupBy("store_id", week)
+        payments_by_copy(source, week=week)
+        .groupBy("store_id", "week")
         .agg(F.sum("amount").alias("revenue"))
     )
     past = takings.where(F.col("week").between(-_WEEKS_PER_YEAR - _LEVEL_WEEKS, -1))

@@ -1,6 +1,6 @@
 """Takings straight from the operational tables, whether or not the warehouse would load them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.money import total
@@ -9,11 +9,16 @@ from reelmart.sources.entities import distinct_payments, distinct_rentals, manag
 from reelmart.sources.extracts import Source
 
 
-def payments_by_copy(source: Source, *columns: str) -> DataFrame:
-    """Each payment's amount and given columns, with the film and store of the rented copy."""
+def payments_by_copy(source: Source, **groups: Column) -> DataFrame:
+    """The ``amount`` paid for each rental and further ``groups``, with its film and store."""
     rentals = distinct_rentals(source, "inventory_id").join(source.inventory, "inventory_id")
-    payments = distinct_payments(source, "rental_id", "amount", *columns)
-    return payments.join(rentals.select("rental_id", "film_id", "store_id"), "rental_id")
+    named = (group.alias(name) for name, group in groups.items())
+    return (
+        distinct_payments(source, "rental_id", "amount", *named)
+        .groupBy("rental_id", *groups)
+        .agg(F.sum("amount").alias("amount"))
+        .join(rentals.select("rental_id", "film_id", "store_id"), "rental_id")
+    )
 
 
 def by_store(source: Source) -> DataFrame:

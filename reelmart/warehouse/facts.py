@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_key
-from reelmart.functions.money import MEASURE
+from reelmart.functions.money import MEASURE, TOTAL, total
 from reelmart.functions.rentals import days_kept, late_fee
 from reelmart.operators.joins import join_summary
 from reelmart.sources.entities import (
@@ -104,6 +104,18 @@ def rental_facts(source: Source, lookups: Lookups, as_of: date) -> DataFrame:
     return per_payment(loadable_rentals(rental_rows(source), lookups, as_of), payment_rows(source))
 
 
+def summed_facts(source: Source, lookups: Lookups, as_of: date) -> DataFrame:
+    """The facts of each rental added up into one row, where ``count_rental`` is their number.
+
+    Payments are summed before the join, so even a rental with very many of them is a single row.
+    """
+    paid = payment_rows(source).groupBy("rental_id")
+    paid = paid.agg(total("amount").alias("amount"), F.count("*").alias("count_rental"))
+    rentals = loadable_rentals(rental_rows(source), lookups, as_of).drop("count_rental")
+    fees = (F.col("late_fee") * F.col("count_rental")).cast(TOTAL)
+    return rentals.join(paid, "rental_id").withColumn("late_fee", fees)
+
+
 def _customer_lookup(customers: DataFrame) -> DataFrame:
     return customers.select(
         "customer_id", "customer_key", F.col("country").alias("customer_country")

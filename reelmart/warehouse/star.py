@@ -10,7 +10,7 @@ from reelmart.settings import AS_OF, CALENDAR, Calendar
 from reelmart.sources.entities import managed_stores
 from reelmart.sources.extracts import Source
 from reelmart.warehouse.dimensions import calendar_days, customer_snapshot, film_entries
-from reelmart.warehouse.facts import rental_facts, source_lookups
+from reelmart.warehouse.facts import source_lookups, summed_facts
 
 
 class Star(NamedTuple):
@@ -26,8 +26,9 @@ class Star(NamedTuple):
 def live_star(source: Source, as_of: date = AS_OF, calendar: Calendar = CALENDAR) -> Star:
     """What a first load would store, as lazy plans straight over the source.
 
-    It answers a one-off question with only the columns and years that the question needs. The only
-    surrogate key is ``customer_key``, which equals the id, since each customer has one version.
+    It answers a one-off question with only the columns and years that the question needs. Each
+    rental's facts come added up in one row, so facts are counted by summing ``count_rental``. The
+    only surrogate key is ``customer_key``, which equals the id, as each customer has one version.
     """
     only_version = {"customer_key": F.col("customer_id"), "is_current": F.lit(True)}
     return Star(
@@ -35,5 +36,5 @@ def live_star(source: Source, as_of: date = AS_OF, calendar: Calendar = CALENDAR
         dim_film=film_entries(source.films),
         dim_customer=customer_snapshot(source).withColumns(only_version),
         dim_store=managed_stores(source),
-        fact_rental=rental_facts(source, source_lookups(source), as_of),
+        fact_rental=summed_facts(source, source_lookups(source), as_of),
     )

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.plans.load import load_warehouse
 from reelmart.warehouse.star import live_star
@@ -29,7 +30,10 @@ def test_stored_and_live_facts_agree(spark, source):
 
     load_warehouse(source, warehouse)
 
-    assert values(warehouse.star().fact_rental, *live.columns) == values(live)
+    measures = ("amount", "late_fee", "count_rental")
+    stored = warehouse.star().fact_rental.groupBy(*live.drop(*measures).columns)
+    summed = stored.agg(*(F.sum(name).alias(name) for name in measures))
+    assert values(summed, *live.columns) == values(live)
 
 
 def test_a_restarted_load_equals_an_uninterrupted_one(spark, source, tmp_path):

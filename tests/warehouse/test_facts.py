@@ -3,14 +3,16 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from reelmart.sources.scratch import materialize
-from reelmart.warehouse.star import live_star
+from reelmart.warehouse.facts import rental_facts, source_lookups
 from tests import small_chain
 from tests.builders import one_of_each
 from tests.support import AS_IF_LARGE, final_plan, settings, values
 
 
 def test_facts_of_the_small_chain(make_source):
-    facts = live_star(make_source(**small_chain.TABLES), small_chain.AS_OF).fact_rental
+    source = make_source(**small_chain.TABLES)
+
+    facts = rental_facts(source, source_lookups(source), small_chain.AS_OF)
 
     shown = ("rental_id", "amount", "category", "rental_duration", "late_fee", "is_returned")
     assert values(facts, *shown) == [
@@ -39,8 +41,9 @@ def test_a_hot_copy_customer_and_rental_are_each_split(spark, make_source):
         rentals=many("rentals", 40_000, inventory_id=500, customer_id=500),
         payments=many("payments", 40_000, rental_id=500),
     )
+    facts = rental_facts(skewed, source_lookups(skewed), small_chain.AS_OF)
     with settings(spark, AS_IF_LARGE):
-        plan = final_plan(live_star(skewed).fact_rental.select("payment_id"))
+        plan = final_plan(facts.select("payment_id"))
 
     for key in ("inventory_id", "customer_id", "rental_id"):
         assert f"(skew=true) [{key}" in plan
