@@ -1,6 +1,7 @@
 """Joins shaped so that adaptive execution can split a hot key."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,3 +38,19 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column) ->
     The group columns must not be null.
     """
     return join_summary(rows, rows.groupBy(*group).agg(*totals), group)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a lookup, dealing the rows of each key over all partitions by ``spread_by``.
+
+    A lookup row is repeated only for the salts that its key really has, so this needs no list of hot
+    keys and no help from adaptive execution. The rows' keys are read a second time. ``how`` may be
+    any join that keeps no unmatched lookup rows.
+    """
+    salt = f"_salt_{uuid4().int}"
+    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    repeated = salted.select(*on, salt).distinct().join(lookup, list(on))
+    return salted.join(forget_partitioning(repeated, on), [*on, salt], how).drop(salt)
