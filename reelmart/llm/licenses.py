@@ -7,7 +7,7 @@ cannot tell a harmless difference from another version number or an added "not".
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
 from typing import NamedTuple
@@ -35,8 +35,8 @@ _DECISIVE_WORDS = frozenset(
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 # A template is a winner if it saves this share of what it saves on its own wording.
 _WINNING_SHARE = 0.3
-# Bytes by which a frame's size varies with its entropy tables, which matters for short notices.
-_FRAMING_NOISE = 2
+# Templates up to this many characters are notices; longer ones are licence texts.
+_NOTICE_LENGTH = 100
 _COMPRESSION_LEVEL = 6
 
 _SCHEMA = """findings array<struct<
@@ -59,12 +59,12 @@ def scan(
     or empty one has empty lists.
     """
     templates = tuple(templates)
-    _scanner(templates, min_similarity)
+    _scanners(templates, min_similarity)
 
     def findings(texts: pa.Array) -> list[list]:
-        scanner = _scanner(templates, min_similarity)
+        scanners = _scanners(templates, min_similarity)
         cued = pc.match_substring_regex(texts, _CUE.pattern).to_pylist()
-        return [[scanner.scan(text.as_py()) if cue else [] for text, cue in zip(texts, cued)]]
+        return [[_findings(own.as_py(), scanners) if cue else [] for own, cue in zip(texts, cued)]]
 
     found = with_computed(docs, text_or_empty(text), _SCHEMA, findings)
     return found.withColumn("licenses", F.array_sort(F.array_distinct("findings.license")))
@@ -107,6 +107,11 @@ class _Wording:
 
 
 class _Scanner:
+    """Finds templates of like length, in blocks that are sized for them.
+
+    What a short notice saves would be lost in the noise of compressing a block fit for a long text.
+    """
+
     def __init__(self, templates: Sequence[Template], min_similarity: float):
         for template in templates:
             if not _CUE.search(template.wording):
@@ -118,14 +123,10 @@ class _Scanner:
         self._reach = 2 * max(len(gap) for _, text in templates for gap in _CUE.split(text))
         self._overlap = 2 * max(len(text) for _, text in templates)
 
-    def scan(self, text: str) -> list[_Finding]:
-        ranked = [match for block in self._blocks(text) for match in self._matches(block)]
-        taken, findings = bytearray(len(text)), []
-        for _, finding in sorted(ranked, key=lambda match: -match[0]):
-            if 1 not in taken[finding.start : finding.end]:
-                taken[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
-                findings.append(finding)
-        return sorted(findings, key=lambda finding: finding.start)
+    def matches(self, text: str) -> Iterator[tuple[int, _Finding]]:
+        """Every confirmed occurrence, after the net number of words that it explains."""
+        for block in self._blocks(text):
+            yield from self._matches_in(block)
 
     def _blocks(self, text: str) -> Iterator[list[re.Match]]:
         """The words around the cues. A long stretch is cut so that each template fits one part."""
@@ -139,7 +140,7 @@ class _Scanner:
             for first in range(start, max(start + 1, end - self._overlap), self._overlap):
                 yield list(_WORD.finditer(text, first, min(end, first + 2 * self._overlap)))
 
-    def _matches(self, block: list[re.Match]) -> Iterator[tuple[int, _Finding]]:
+    def _matches_in(self, block: list[re.Match]) -> Iterator[tuple[int, _Finding]]:
         """The confirmed occurrences of the winning templates, those that save most first."""
         content = " ".join(_spellings(block)).encode()
         alone = len(self._plain.compress(content))
@@ -147,13 +148,13 @@ class _Scanner:
             wording: alone - len(wording.compressor.compress(content)) for wording in self._wordings
         }
         for wording in sorted(savings, key=savings.get, reverse=True):
-            if savings[wording] >= _WINNING_SHARE * wording.own_saving - _FRAMING_NOISE:
+            if savings[wording] >= _WINNING_SHARE * wording.own_saving:
                 yield from self._confirm(wording, block, savings[wording])
 
     def _confirm(
         self, wording: _Wording, block: list[re.Match], saving: int
     ) -> Iterator[tuple[int, _Finding]]:
-        """Each occurrence that is worded closely enough, and the net number of words it explains."""
+        """Each occurrence in the block that is worded closely enough."""
         words = _spellings(block)
         while True:
             here, there = wording.align(words)
@@ -173,9 +174,21 @@ class _Scanner:
 
 
 @lru_cache(maxsize=1)
-def _scanner(templates: Sequence[Template], min_similarity: float) -> _Scanner:
-    return _Scanner(templates, min_similarity)
+def _scanners(templates: Sequence[Template], min_similarity: float) -> list[_Scanner]:
+    notices = [template for template in templates if len(template.wording) <= _NOTICE_LENGTH]
+    texts = [template for template in templates if template not in notices]
+    return [_Scanner(group, min_similarity) for group in (texts, notices) if group]
+
+
+def _findings(text: str, scanners: Sequence[_Scanner]) -> list[_Finding]:
+    matches = [match for scanner in scanners for match in scanner.matches(text)]
+    taken, findings = bytearray(len(text)), []
+    for _, finding in sorted(matches, key=lambda match: -match[0]):
+        if 1 not in taken[finding.start : finding.end]:
+            taken[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
+            findings.append(finding)
+    return sorted(findings, key=lambda finding: finding.start)
 
 
-def _spellings(words) -> list[str]:
+def _spellings(words: Iterable[re.Match]) -> list[str]:
     return [word[0].lower().replace("licenc", "licens") for word in words]
