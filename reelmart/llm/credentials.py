@@ -7,6 +7,8 @@ endpoint needs a secret, and a secret needs an identifier or endpoint.
 """
 
 from codecs import BOM_UTF32_BE
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,30 +24,38 @@ class Rule(NamedTuple):
     """One kind of part. Its value is the group ``value_group``, which must end the match.
 
     Matches are taken leftmost and without overlap. Those whose value is shorter than ``shortest``
-    are dropped afterwards.
+    are dropped afterwards. If there are ``cues``, a text with none of them has nothing to report, and
+    looking for them is far cheaper than matching.
     """
 
     kind: str
     role: str | None
     strong: bool
     pattern: str
+    cues: tuple[str, ...] = ()
     value_group: int = 0
     shortest: int = 1
 
 
-_ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
-_VALUE = "([A-Za-z0-9+/_.=-]+)"
+def _setting(kind: str, role: str, strong: bool, names: str, value: str, shortest: int = 1) -> Rule:
+    """A rule for a value that is assigned to one of some names, in either case."""
+    pattern = rf"""(?i)({names})["']?\x20*[:=]\x20*["']?({value})"""
+    return Rule(kind, role, strong, pattern, (":", "="), 2, shortest)
+
+
+_BASE64 = "[A-Za-z0-9+/]"
 
 RULES = (
-    Rule("assign", SECRET, True, f"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}{_VALUE}", 2, 6),
-    Rule("access", IDENTIFIER, True, "AKIA[A-Z0-9]{16,}"),
+    _setting("assign", SECRET, True, "password|passwd|secret|token|api_?key", r"[\w+/.=-]+", 6),
+    Rule("access", IDENTIFIER, True, "AKIA[A-Z0-9]{16,}", ("AKIA",)),
     Rule("hex", SECRET, True, "[0-9a-f]{24,}"),
-    Rule("url_password", SECRET, True, r"://[^\s:/@]{1,256}:([^\s/@]{1,256})(?=@)", 1),
-    Rule("user", IDENTIFIER, False, f"(?i)(user(?:_?name)?|login|client_?id){_ASSIGNED}([\\w.@+-]+)", 2),
-    Rule("passcode", SECRET, False, f"(?i)(p(?:ass(?:word|wd)?|wd|in)){_ASSIGNED}([^\\s\"',;]+)", 2, 3),
-    Rule("key", SECRET, False, "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])"),
-    Rule("url", ENDPOINT, False, r"://(?:[^\s/@]{1,513}@)?([\w.-]+(?::\d+)?)", 1),
-    Rule("host", ENDPOINT, False, f"(?i)(host|server|endpoint){_ASSIGNED}([\\w.-]++(?::\\d+)?)(?!:/)", 2),
+    Rule("url_password", SECRET, True, r"://[^\s:/@]{1,256}:([^\s/@]{1,256})(?=@)", ("://",), 1),
+    _setting("user", IDENTIFIER, False, "(?<![a-z])(?:user|user_?name|login|client_?id)", r"[\w.@+-]+"),
+    _setting("passcode", SECRET, False, "(?<![a-z])(?:password|passwd|pass|pwd|pin)", r"[^\s\"',;]+", 3),
+    # The cues of a bare key are those of the parts that can vouch for it.
+    Rule("key", SECRET, False, f"(?<!{_BASE64}){_BASE64}{{40}}(?!{_BASE64})", (":", "=", "AKIA")),
+    Rule("url", ENDPOINT, False, r"://(?:[^\s/@]{1,513}@)?([\w.-]+(?::\d+)?)", ("://",), 1),
+    _setting("host", ENDPOINT, False, "(?<![a-z])(?:host|server|endpoint)", r"[\w.-]++(?::\d+)?(?!:/)"),
 )
 
 # A blank line or a section header ends a scope.
@@ -61,6 +71,25 @@ def scan(docs: DataFrame, text: str = "text", reach: int = 256) -> DataFrame:
     if a strong one has the same value. A null or empty text has no spans. ``doc_id`` only spreads
     copies of a text over tasks, so it may be null or repeated.
     """
+    return _with_spans(docs, text, reach, "spans")
+
+
+def redact(
+    docs: DataFrame, text: str = "text", reach: int = 256, placeholder: str = "[REDACTED]"
+) -> DataFrame:
+    """The same rows and columns, with the values of reported secrets and identifiers replaced.
+
+    Values that overlap or touch become one placeholder. Any other text stays as it is, even if null.
+    """
+    spans = unused_name()
+    private = F.filter(spans, lambda span: span.role != ENDPOINT)
+    values = F.sort_array(F.transform(private, lambda span: F.array(span.value_start, span.end)))
+    cleaned = F.when(F.size(private) > 0, _replaced(F.col(text), values, placeholder))
+    scanned = _with_spans(docs, text, reach, spans)
+    return scanned.withColumn(text, cleaned.otherwise(F.col(text))).drop(spans)
+
+
+def _with_spans(docs: DataFrame, text: str, reach: int, name: str) -> DataFrame:
     key, found = unused_name(), unused_name()
     keyed = docs.withColumn(key, F.struct(F.xxhash64("doc_id"), F.xxhash64(text_or_empty(text))))
     texts = keyed.select(F.col(key).alias("doc"), text_or_empty(text).alias("text"))
@@ -77,23 +106,7 @@ def scan(docs: DataFrame, text: str = "text", reach: int = 256) -> DataFrame:
         .agg(F.transform(in_order, lambda span: span.dropFields("rule")).alias(found))
     )
     scanned = keyed.join(spans, key, "left")
-    return scanned.withColumn("spans", F.coalesce(found, F.array())).drop(key, found)
-
-
-def redact(
-    docs: DataFrame, text: str = "text", reach: int = 256, placeholder: str = "[REDACTED]"
-) -> DataFrame:
-    """The same rows and columns, with the values of reported secrets and identifiers replaced.
-
-    Values that overlap or touch become one placeholder. Any other text stays as it is, even if null.
-    """
-    original = unused_name()
-    own = docs.select(F.struct("*").alias(original), "doc_id", F.col(text).alias("text"))
-    private = F.filter("spans", lambda span: span.role != ENDPOINT)
-    values = F.transform(private, lambda span: F.array(span.value_start, span.end))
-    cleaned = F.when(F.size(private) > 0, _replaced(F.col("text"), F.sort_array(values), placeholder))
-    row = F.col(original).withField(text, cleaned.otherwise(F.col("text")))
-    return scan(own, reach=reach).select(F.inline(F.array(row)))
+    return scanned.withColumn(name, F.coalesce(found, F.array())).drop(key, found)
 
 
 def _parts(texts: DataFrame) -> DataFrame:
@@ -144,7 +157,8 @@ def _match_lengths(text: Column, rule: Rule) -> Column:
         F.filter(pieces, lambda piece: piece["whole"].isNotNull()),
         lambda piece: F.struct(*(F.length(piece[name]).alias(name) for name in ("gap", "whole", "value"))),
     )
-    return F.when(text.rlike(rule.pattern), lengths).otherwise(F.array())
+    cued = reduce(or_, map(text.contains, rule.cues), F.lit(not rule.cues))
+    return F.when(cued & text.rlike(rule.pattern), lengths).otherwise(F.array())
 
 
 def _linked(parts: DataFrame, reach: int) -> DataFrame:
