@@ -1,58 +1,49 @@
 """Pack tokenised documents into training sequences by minimum bin slack.
 
 Pieces of equal length are interchangeable, so the packing is planned on the histogram of lengths,
-which has at most ``capacity`` rows however large the corpus is. The plan is a list of patterns, each
-used for many sequences. Spark numbers the pieces of each length and joins them to the plan's slots.
-The result is one packing of the whole corpus, with no half-filled sequence left over per partition.
+which has at most ``capacity`` rows however large the corpus is. The plan is a list of patterns,
+each used for many sequences. Spark numbers the pieces of each length and joins them to the plan's
+slots. The result is one packing of the whole corpus, with no half-filled sequence left over per
+partition.
 """
 
-import os
-from array import array
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from reelmart.llm.columns import text_or_empty, unpack, unused_name
 from reelmart.llm.tasks import map_batches, slices
-from reelmart.llm.words import WordMemo
+from reelmart.llm.token_ids import encoder
 from reelmart.operators.ordering import earlier_rows
 from reelmart.sources.scratch import materialize
 
 CAPACITY = 2048
 
 _ID_BYTES = 4
-_TEXTS_PER_CALL = 256
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
 
 def cut_into_pieces(
-    docs: DataFrame,
-    tokenizer_path: str,
-    capacity: int = CAPACITY,
-    end_id: int = 0,
-    drops_spaces: bool = False,
+    docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0
 ) -> DataFrame:
     """Tokenise each ``text``, append ``end_id``, and cut what is longer than ``capacity``.
 
     Returns only ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian
-    32-bit integers). A null or empty text is one piece that holds ``end_id``. Every row is cut on its
-    own, whether or not its id is null or repeated. Set ``drops_spaces`` for a tokenizer that splits
-    at white space and discards it: each distinct word is then tokenised once, which is much faster.
+    32-bit integers). A null or empty text is one piece that holds ``end_id``. Every row is cut on
+    its own, whether or not its id is null or repeated.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     end, step = end_id.to_bytes(_ID_BYTES, "little"), capacity * _ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        tokenise = _tokeniser(definition.value, drops_spaces)
+        tokenise = encoder(definition.value)
         for batch in batches:
             for part in slices(batch["text"]):
-                encoded = (ids + end for ids in tokenise(batch["text"][part].to_pylist()))
+                encoded = (ids + end for ids in tokenise(batch["text"][part]))
                 rows, numbers, pieces = zip(
                     *(
                         (row, start // step, ids[start : start + step])
@@ -62,9 +53,7 @@ def cut_into_pieces(
                 )
                 yield [batch["doc_id"].take(list(rows)), numbers, pieces]
 
-    texts = docs.select(
-        F.col("doc_id").cast("long"), text_or_empty("text").cast("binary").alias("text")
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     return map_batches(texts, "doc_id long, piece int, ids binary", cut).select(
         "doc_id",
         "piece",
@@ -115,7 +104,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its pieces' ``doc_ids`` and ``offsets``, and ``ids``."""
+    """One row per ``sequence_id``, with its pieces' ``doc_ids`` and ``offsets``, and ``ids``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         placed.groupBy("sequence_id")
@@ -186,24 +175,3 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> pa.Table:
         sequence += uses
     schema = pa.schema((name, pa.int64()) for name in _SLOT_COLUMNS)
     return pa.Table.from_pylist([dict(zip(_SLOT_COLUMNS, slot)) for slot in slots], schema)
-
-
-@lru_cache(maxsize=1)
-def _tokeniser(definition: str, drops_spaces: bool) -> Callable[[list[bytes]], Iterable[bytes]]:
-    """From UTF-8 texts to packed ids. A worker keeps it, with the words it met, between tasks."""
-    # Spark already runs one task for each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def tokenise(texts: list[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL]]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
-
-    if not drops_spaces:
-        return tokenise
-    memo = WordMemo(tokenise)
-    return lambda texts: memo.encode([text.split() for text in texts])

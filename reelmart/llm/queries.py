@@ -47,7 +47,7 @@ def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_scores(
     spark: SparkSession, source_dir: str, threshold: float = MIN_QUALITY
 ) -> DataFrame:
-    """Each document's quality, learned from four fifths of the labels. The rest are ``held_out``."""
+    """Each document's quality, learned from four fifths of the labels and not the ``held_out``."""
     docs, held_out = read_table(spark, source_dir, "documents"), _in_fold(0, 5)
     network = quality.train(docs, read_table(spark, source_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= threshold).cast("int")
@@ -59,7 +59,7 @@ def quality_scores(
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document goes in the training sequences, and its ids' checksum."""
     docs = read_table(spark, source_dir, "documents")
-    pieces = packing.cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER), drops_spaces=True)
+    pieces = packing.cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -104,7 +104,8 @@ def near_duplicate_embeddings(
     spark: SparkSession, source_dir: str, threshold: float = 0.9
 ) -> DataFrame:
     """Each embedding's number of near duplicates by cosine, and their class."""
-    return embeddings.near_duplicates(read_table(spark, source_dir, "embeddings"), Descent(threshold))
+    vectors = read_table(spark, source_dir, "embeddings")
+    return embeddings.near_duplicates(vectors, Descent(threshold))
 
 
 def _in_fold(fold: int, folds: int) -> Column:

@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from reelmart.llm.columns import text_or_empty
 from reelmart.llm.tasks import with_computed
 from reelmart.llm.viterbi import StreamingViterbi
-from reelmart.llm.words import WordMemo
+from reelmart.llm.words import WordMemo, Words
 
 SPACE_MARK = "▁"
 
@@ -93,13 +93,17 @@ class _Codec:
 
         gain = lru_cache(1 << 18)(self._merge_gain) if model_type == _BPE else self._unigram_gain
         self._search = StreamingViterbi(self._ids, gain)
-        # If no piece spans two words, all paths meet between words, and a word's ids can be reused.
+        # Where no piece can span a place, all paths meet there. The words between such places are
+        # searched on their own, so that their ids can be reused.
         self._by_word = SPACE_MARK in self._ids and all(map(_WORD.fullmatch, self._ids))
+        self._stops = "".join(stop for stop in ".,;:!?" if stop in self._ids)
+        self._spanned = {left + right for piece in self._ids for left, right in pairwise(piece)}
         self._memo = WordMemo(lambda words: map(self._packed_ids, words))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         split = _WORD.findall if self._by_word else lambda text: [text]
-        packed = self._memo.encode([split(self._normalize(text)) for text in texts])
+        lists = pa.array([split(self._normalize(text)) for text in texts], pa.list_(pa.string()))
+        packed = self._memo.encode(Words.of(lists).cut(self._before_stop), len(texts))
         return pa.array([np.frombuffer(ids, np.intc) for ids in packed], pa.list_(pa.int32()))
 
     def decode(self, lists: pa.ListArray) -> list[str]:
@@ -110,6 +114,12 @@ class _Codec:
         added = b" " if self._adds_space else b""
         return [text.removeprefix(added).decode(errors="replace") for text in joined.to_pylist()]
 
+    def _before_stop(self, word: str) -> tuple[str, ...]:
+        end = len(word.rstrip(self._stops))
+        if 0 < end < len(word) and word[end - 1 : end + 1] not in self._spanned:
+            return word[:end], word[end:]
+        return (word,)
+
     def _packed_ids(self, text: str) -> bytes:
         ids = array("i")
         for piece in self._search.segment(text):

@@ -22,7 +22,7 @@ class StreamingViterbi:
         pieces = frozenset(pieces)
         beginnings = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
         self._pieces_ending = {
-            text: [text[at:] for at in range(len(text)) if text[at:] in pieces or at == len(text) - 1]
+            text: [text[-n:] for n in range(len(text), 0, -1) if n == 1 or text[-n:] in pieces]
             for text in beginnings
         }
         self._longest = max(map(len, pieces))
@@ -35,15 +35,15 @@ class StreamingViterbi:
         longest end of the text that begins a piece, so only paths within it survive. When all of
         them pass through one boundary, the pieces before it are final and are forgotten.
         """
-        pieces_ending, gain = self._pieces_ending, self._gain
+        pieces_ending, gain = self._pieces_ending.get, self._gain
         window = deque([[0, "", 0.0, None]], self._longest + 1)
-        tail, next_check = "", 0
+        tail, next_check = "", self._longest
         for position, character in enumerate(characters, 1):
-            tail, paths_died = tail + character, False
-            while tail not in pieces_ending:
-                tail, paths_died = tail[1:], True
+            tail += character
+            while (candidates := pieces_ending(tail)) is None:
+                tail = tail[1:]
             best, best_score = None, -inf
-            for piece in pieces_ending[tail] or character:
+            for piece in candidates or character:
                 path = window[-len(piece)]
                 score = path[_SCORE] + gain(path[_PIECE], piece)
                 if score > best_score:
@@ -51,12 +51,12 @@ class StreamingViterbi:
                     if score == 0:
                         break
             window.append(best)
-            if paths_died and position >= next_check:
+            if position >= next_check:
                 shared = _meeting_point(window, len(tail) + 1)
-                if shared[_PREVIOUS]:
-                    yield from _commit(shared)
-                # Paths that stay apart are traced ever more rarely, which keeps the work linear.
-                next_check = 2 * position - shared[_END] - self._longest
+                yield from _commit(shared)
+                # Paths are traced again when this boundary is about to leave the window. Those that
+                # stay apart for longer are traced ever more rarely, which keeps the work linear.
+                next_check = shared[_END] + max(self._longest, 2 * (position - shared[_END]))
         yield from _commit(window[-1])
 
 

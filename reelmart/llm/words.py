@@ -1,6 +1,6 @@
 """The words of a slice of texts as numpy arrays, so that each distinct word is handled once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import chain, filterfalse
 from typing import NamedTuple
 
@@ -18,58 +18,74 @@ class Words(NamedTuple):
     codes: np.ndarray
     owners: np.ndarray
 
+    @classmethod
+    def of(cls, lists: pa.ListArray) -> "Words":
+        """The words of each text's list, without the empty ones."""
+        flat = lists.flatten()
+        present = pc.greater(pc.binary_length(flat), 0)
+        encoded = flat.filter(present).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        owners = pc.list_parent_indices(lists).filter(present)
+        return cls(distinct, encoded.indices.to_numpy(), owners.to_numpy())
+
+    def cut(self, parts_of: Callable[[str], Sequence[str]]) -> "Words":
+        """Each word replaced by its parts, of which it may have any number."""
+        flat, ends = [], [0]
+        for word in self.distinct:
+            flat += parts_of(word)
+            ends.append(len(flat))
+        parts = Words.of(pa.ListArray.from_arrays(ends, pa.array(flat, pa.string())))
+        counts = np.bincount(parts.owners, minlength=len(self.distinct))
+        word, part = expand((np.cumsum(counts) - counts)[self.codes], counts[self.codes])
+        return Words(parts.distinct, parts.codes[part], self.owners[word])
+
 
 class WordMemo:
     """Encodes texts word by word, remembering the bytes of a bounded number of words.
 
-    When it is full it forgets the newer half, because frequent words are met early.
+    When it is full it forgets the newest quarter, because frequent words are met early.
     """
 
     CAPACITY_BYTES = 160 << 20
     _ENTRY_OVERHEAD = 130
 
-    def __init__(self, encode_words: Callable[[list], Iterable[bytes]]):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
         self._encode_words = encode_words
         self._known, self._size = {}, 0
 
-    def encode(self, texts: list[list]) -> list[bytes]:
-        """For each list of words, the words' bytes joined."""
+    def encode(self, words: Words, count: int) -> list[bytes]:
+        """For each of ``count`` texts, its words' bytes joined."""
         known = self._known
-        unseen = list(set(filterfalse(known.__contains__, chain.from_iterable(texts))))
+        unseen = list(filterfalse(known.__contains__, words.distinct))
         encoded = list(self._encode_words(unseen))
         known.update(zip(unseen, encoded, strict=True))
-        joined = [b"".join(map(known.__getitem__, words)) for words in texts]
+        by_code = pa.array(list(map(known.__getitem__, words.distinct)), pa.binary())
         self._size += sum(map(len, chain(unseen, encoded))) + self._ENTRY_OVERHEAD * len(unseen)
         if self._size > self.CAPACITY_BYTES:
-            while self._size > self.CAPACITY_BYTES // 2:
+            while self._size > self.CAPACITY_BYTES * 3 // 4:
                 word, value = known.popitem()
                 self._size -= len(word) + len(value) + self._ENTRY_OVERHEAD
-        return joined
+        offsets = np.searchsorted(words.owners, np.arange(count + 1)).astype(np.int32)
+        by_text = pa.ListArray.from_arrays(offsets, by_code.take(words.codes))
+        return pc.binary_join(by_text, b"").to_pylist()
 
 
 def split_at_spaces(texts: pa.Array) -> Words:
     """The runs between ASCII white space."""
-    lists = pc.ascii_split_whitespace(texts)
-    tokens = lists.flatten()
-    present = pc.binary_length(tokens).to_numpy() > 0
-    encoded = tokens.dictionary_encode()
-    owners = pc.list_parent_indices(lists).to_numpy()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Words(distinct, encoded.indices.to_numpy()[present], owners[present])
+    return Words.of(pc.ascii_split_whitespace(texts))
 
 
 def find_lower_case(texts: pa.Array, word: regex.Pattern) -> Words:
-    """The lower-cased matches of ``word``, which must match any run of letters but no space."""
-    tokens = split_at_spaces(texts)
-    found = [
-        (token,) if token.isalpha() else word.findall(token)
-        for token in map(str.lower, tokens.distinct)
-    ]
-    counts = np.fromiter(map(len, found), np.int64, len(found))
-    encoded = pa.array(list(chain.from_iterable(found)), pa.string()).dictionary_encode()
-    token, place = expand((np.cumsum(counts) - counts)[tokens.codes], counts[tokens.codes])
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Words(distinct, encoded.indices.to_numpy()[place], tokens.owners[token])
+    """The lower-cased matches of ``word``.
+
+    It must match no space, and any run of letters, even before a full stop or a comma.
+    """
+
+    def matches(run: str) -> Sequence[str]:
+        bare = run.rstrip(".,").lower()
+        return (bare,) if bare.isalpha() else word.findall(run.lower())
+
+    return split_at_spaces(texts).cut(matches)
 
 
 def expand(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
