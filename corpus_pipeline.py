@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables, and
-works on all that the stage before it kept. Its result is written as Parquet and read back, so a lost
-executor costs part of one stage at most.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables,
+and works on all that the stage before it kept. Its result is written as Parquet and read back, so a
+lost executor costs part of one stage at most.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and give each piece, with its ids, a place in a sequence."""
-    pieces = packing.cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER), drops_spaces=True)
+    pieces = packing.cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
