@@ -37,7 +37,11 @@ _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _WINNING_SHARE = 0.3
 # Templates up to this many characters are notices; longer ones are licence texts.
 _NOTICE_LENGTH = 100
-_COMPRESSION_LEVEL = 6
+# The fast strategy with a target length leaves literals uncoded. A size then depends on matches
+# alone, and not on whether a Huffman table happens to pay off.
+_PARAMETERS = zstandard.ZstdCompressionParameters(
+    strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, hash_log=13, window_log=17
+)
 
 _SCHEMA = """findings array<struct<
     license: string, start: long, end: long, saved_bytes: int, similarity: double,
@@ -53,10 +57,10 @@ def scan(
 ) -> DataFrame:
     """Add ``findings``, in text order, and ``licenses``, their distinct licences sorted.
 
-    A finding gives the licence, its span in code points (end exclusive), the bytes that its template
-    saved, and how the wording differs. Findings do not overlap: the template that explains most words
-    wins, then the one that saves most, then the one listed first. The whole text is searched; a null
-    or empty one has empty lists.
+    A finding gives the licence, its span in code points (end exclusive), the bytes that its
+    template saved, and how the wording differs. Findings do not overlap: the template that explains
+    most words wins, then the one that saves most, then the one listed first. The whole text is
+    searched; a null or empty one has empty lists.
     """
     templates = tuple(templates)
     _scanners(templates, min_similarity)
@@ -88,12 +92,14 @@ class _Wording:
         self.words = _spellings(_WORD.finditer(template.wording))
         content = " ".join(self.words).encode()
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary)
+        self.compressor = zstandard.ZstdCompressor(
+            dict_data=dictionary, compression_params=_PARAMETERS
+        )
         self.own_saving = len(plain.compress(content)) - len(self.compressor.compress(content))
         self._matcher = SequenceMatcher(b=self.words, autojunk=False)
 
     def align(self, words: list[str]) -> tuple[list[int], list[int]]:
-        """The places in ``words`` and in the template that agree, around their longest shared run."""
+        """The places in ``words`` and in the template that agree, around their longest run."""
         self._matcher.set_seq1(words)
         anchor = self._matcher.find_longest_match()
         slack = len(self.words) // 5 + 1
@@ -109,14 +115,14 @@ class _Wording:
 class _Scanner:
     """Finds templates of like length, in blocks that are sized for them.
 
-    What a short notice saves would be lost in the noise of compressing a block fit for a long text.
+    In a block that is fit for a long text, chance matches would outweigh a short notice.
     """
 
     def __init__(self, templates: Sequence[Template], min_similarity: float):
         for template in templates:
             if not _CUE.search(template.wording):
                 raise ValueError(f"a wording of {template.license} has no legal word to find it by")
-        self._plain = zstandard.ZstdCompressor(_COMPRESSION_LEVEL)
+        self._plain = zstandard.ZstdCompressor(compression_params=_PARAMETERS)
         self._wordings = [_Wording(template, self._plain) for template in templates]
         self._min_similarity = min_similarity
         # Both are doubled to leave room for comment markers and indentation.
@@ -162,7 +168,8 @@ class _Scanner:
                 return
             span = range(here[0], here[-1] + 1)
             added = [words[place] for place in sorted(set(span) - set(here))]
-            missing = [wording.words[i] for i in sorted(set(range(len(wording.words))) - set(there))]
+            unmatched = sorted(set(range(len(wording.words))) - set(there))
+            missing = [wording.words[place] for place in unmatched]
             similarity = 2 * len(here) / (len(span) + len(wording.words))
             changed = _DECISIVE_WORDS.intersection(added + missing)
             lacks_version = any(word[0].isdigit() for word in missing)
