@@ -24,8 +24,8 @@ class Rule(NamedTuple):
     """One kind of part. Its value is the group ``value_group``, which must end the match.
 
     Matches are taken leftmost and without overlap. Those whose value is shorter than ``shortest``
-    are dropped afterwards. If there are ``cues``, a text with none of them has nothing to report, and
-    looking for them is far cheaper than matching.
+    are dropped afterwards. If there are ``cues``, a text with none of them has nothing to report,
+    and looking for them is far cheaper than matching.
     """
 
     kind: str
@@ -44,18 +44,20 @@ def _setting(kind: str, role: str, strong: bool, names: str, value: str, shortes
 
 
 _BASE64 = "[A-Za-z0-9+/]"
+# Names that do not count as the end of a longer word, as in "bypass" or "ghost".
+_WHOLE = "(?<![a-z])(?:{})".format
 
 RULES = (
     _setting("assign", SECRET, True, "password|passwd|secret|token|api_?key", r"[\w+/.=-]+", 6),
     Rule("access", IDENTIFIER, True, "AKIA[A-Z0-9]{16,}", ("AKIA",)),
     Rule("hex", SECRET, True, "[0-9a-f]{24,}"),
     Rule("url_password", SECRET, True, r"://[^\s:/@]{1,256}:([^\s/@]{1,256})(?=@)", ("://",), 1),
-    _setting("user", IDENTIFIER, False, "(?<![a-z])(?:user|user_?name|login|client_?id)", r"[\w.@+-]+"),
-    _setting("passcode", SECRET, False, "(?<![a-z])(?:password|passwd|pass|pwd|pin)", r"[^\s\"',;]+", 3),
+    _setting("user", IDENTIFIER, False, _WHOLE("user|user_?name|login|client_?id"), r"[\w.@+-]+"),
+    _setting("passcode", SECRET, False, _WHOLE("password|passwd|pass|pwd|pin"), r"[^\s\"',;]+", 3),
     # The cues of a bare key are those of the parts that can vouch for it.
     Rule("key", SECRET, False, f"(?<!{_BASE64}){_BASE64}{{40}}(?!{_BASE64})", (":", "=", "AKIA")),
     Rule("url", ENDPOINT, False, r"://(?:[^\s/@]{1,513}@)?([\w.-]+(?::\d+)?)", ("://",), 1),
-    _setting("host", ENDPOINT, False, "(?<![a-z])(?:host|server|endpoint)", r"[\w.-]++(?::\d+)?(?!:/)"),
+    _setting("host", ENDPOINT, False, _WHOLE("host|server|endpoint"), r"[\w.-]++(?::\d+)?(?!:/)"),
 )
 
 # A blank line or a section header ends a scope.
@@ -65,11 +67,11 @@ _SCOPE_BREAK = Rule("scope", None, False, r"\n[ \t\r]*(?:\n|\[[^\]\n]{1,80}\])")
 def scan(docs: DataFrame, text: str = "text", reach: int = 256) -> DataFrame:
     """Add ``spans``, the reported parts of the whole text, by start and then in rule order.
 
-    A span has ``start``, ``kind``, ``role``, ``strong``, ``value_start`` and ``end``, in code points
-    from 0 with the end exclusive, and ``linked``: whether a complementary part lies in its scope, at
-    most ``reach`` code points away. Spans of different kinds may overlap, but a weak one is left out
-    if a strong one has the same value. A null or empty text has no spans. ``doc_id`` only spreads
-    copies of a text over tasks, so it may be null or repeated.
+    A span has ``start``, ``kind``, ``role``, ``strong``, ``value_start`` and ``end``, in code
+    points from 0 with the end exclusive, and ``linked``: whether a complementary part lies in its
+    scope, at most ``reach`` code points away. Spans of different kinds may overlap, but a weak one
+    is left out if a strong one has the same value. A null or empty text has no spans. ``doc_id``
+    only spreads copies of a text over tasks, so it may be null or repeated.
     """
     return _with_spans(docs, text, reach, "spans")
 
@@ -79,7 +81,8 @@ def redact(
 ) -> DataFrame:
     """The same rows and columns, with the values of reported secrets and identifiers replaced.
 
-    Values that overlap or touch become one placeholder. Any other text stays as it is, even if null.
+    Values that overlap or touch become one placeholder. Any other text stays as it is, even if
+    null.
     """
     spans = unused_name()
     private = F.filter(spans, lambda span: span.role != ENDPOINT)
@@ -130,7 +133,8 @@ def _parts(texts: DataFrame) -> DataFrame:
         return F.lit([getattr(rule, field) for rule in rules])[F.col("rule")].alias(field)
 
     match = F.col("match")
-    end = F.sum(match["gap"] + match["whole"]).over(Window.partitionBy("doc", "rule").orderBy("place"))
+    so_far = Window.partitionBy("doc", "rule").orderBy("place")
+    end = F.sum(match["gap"] + match["whole"]).over(so_far)
     placed = matches.repartition("doc").select(
         "doc",
         "rule",
@@ -146,7 +150,7 @@ def _parts(texts: DataFrame) -> DataFrame:
 
 
 def _match_lengths(text: Column, rule: Rule) -> Column:
-    """For each match, the lengths of the ``gap`` before it, the ``whole`` match and its ``value``."""
+    """For each match, the lengths of the ``gap`` before it, the ``whole`` and its ``value``."""
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),
@@ -155,7 +159,7 @@ def _match_lengths(text: Column, rule: Rule) -> Column:
     )
     lengths = F.transform(
         F.filter(pieces, lambda piece: piece["whole"].isNotNull()),
-        lambda piece: F.struct(*(F.length(piece[name]).alias(name) for name in ("gap", "whole", "value"))),
+        lambda piece: F.struct(*(F.length(piece[n]).alias(n) for n in ("gap", "whole", "value"))),
     )
     cued = reduce(or_, map(text.contains, rule.cues), F.lit(not rule.cues))
     return F.when(cued & text.rlike(rule.pattern), lengths).otherwise(F.array())
@@ -176,7 +180,8 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
     is_secret = F.col("role") == SECRET
     own = in_cells(parts.withColumn("needs_secret", ~is_secret), reach).alias("own")
     other = in_cells(parts.withColumn("needs_secret", is_secret), 0).alias("other")
-    together = [F.col(f"own.{name}") == F.col(f"other.{name}") for name in ("doc", "scope", "cell", "needs_secret")]
+    keys = ("doc", "scope", "cell", "needs_secret")
+    together = [F.col(f"own.{name}") == F.col(f"other.{name}") for name in keys]
     near = [
         F.col("other.start") <= F.col("own.end") + reach,
         F.col("own.start") <= F.col("other.end") + reach,
@@ -199,7 +204,7 @@ def _replaced(text: Column, ranges: Column, placeholder: str) -> Column:
     def cut(bound: Column) -> Column:
         wide, all_gaps = bound["wide"], bound["gaps"]
         outer = (F.lit(0), F.size(all_gaps) - 1)
-        kept = F.filter(all_gaps, lambda gap, index: (gap["first"] < gap["end"]) | index.isin(*outer))
+        kept = F.filter(all_gaps, lambda gap, at: (gap["first"] < gap["end"]) | at.isin(*outer))
         pieces = F.transform(kept, lambda gap: _code_points(wide, gap["first"], gap["end"]))
         return F.array_join(pieces, placeholder)
 

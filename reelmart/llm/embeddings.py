@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from functools import partial
 from math import acos, cos
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +36,14 @@ def near_duplicates(
     ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that links lead to),
     ``kept`` (whether that is its own) and ``audited_recall``, and no other column.
 
-    No false link is made, but one can be missed. ``audit_size`` vectors, chosen by hash, are compared
-    with all others, and ``audited_recall`` is the mean share of their links that was found. While it
-    is below ``min_recall`` the seeds are doubled; if five doublings do not help, that is an error.
+    No false link is made, but one can be missed. ``audit_size`` vectors, chosen by hash, are
+    compared with all others, and ``audited_recall`` is the mean share of their links that was
+    found. While it is below ``min_recall`` the seeds are doubled; if five doublings do not help,
+    that is an error.
 
-    A vector that is null, empty, zero or not finite throughout is linked with nothing, as are vectors
-    of different dimensions with one another. So is a row with a null id, which is kept and has a null
-    component. Repeated rows are linked with each other.
+    A vector that is null, empty, zero or not finite throughout is linked with nothing, as are
+    vectors of different dimensions with one another. So is a row with a null id, which is kept and
+    has a null component. Repeated rows are linked with each other.
     """
     embedding = F.col("embedding")
     finite = F.forall(embedding, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
@@ -105,15 +105,16 @@ def _linked_nodes(nodes: DataFrame, graph: DataFrame, threshold: float) -> DataF
     centres = dense.join(nodes.select("node", "vector").toDF("component", "centre"), "component")
     members = join_summary(linked, centres, ["component"]).join(nodes, "node")
     counted = linked.join(_count_exactly(members, threshold), "node", "left")
-    return materialize(counted.select("node", "component", F.coalesce("links", "listed").alias("links")))
+    return materialize(counted.withColumn("links", F.coalesce("links", "listed")).drop("listed"))
 
 
 def _count_exactly(members: DataFrame, threshold: float) -> DataFrame:
     """The ``links`` of each member of a dense component, without writing out a pair.
 
-    Members within half the threshold's angle of the centre form the core. They are all linked by the
-    triangle inequality, so a huge group of close copies costs linear work. The others are compared
-    with the rest of their component block by block, each pair of blocks as a task of its own.
+    Members within half the threshold's angle of the centre form the core. They are all linked by
+    the triangle inequality, so a huge group of close copies costs linear work. The others are
+    compared with the rest of their component block by block, each pair of blocks as a task of its
+    own.
     """
     in_core = _cosine(F.col("vector"), F.col("centre")) > cos(acos(threshold) / 2) + 1e-9
     is_core, blocks = F.col("core"), F.col("fringe_blocks") + F.col("core_blocks")
@@ -156,7 +157,8 @@ def _cosine(left: Column, right: Column) -> Column:
 
 def _true_link_counts(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
     """Compare a bounded sample with all nodes; return ``true_links`` for those that have any."""
-    sample = nodes.orderBy(F.xxhash64("digest")).limit(audit_size).select("node", "vector").toArrow()
+    drawn = nodes.orderBy(F.xxhash64("digest")).limit(audit_size)
+    sample = drawn.select("node", "vector").toArrow()
     sampled_nodes = sample["node"].to_numpy()
     queries = nodes.sparkSession.sparkContext.broadcast(
         {
@@ -166,7 +168,11 @@ def _true_link_counts(nodes: DataFrame, threshold: float, audit_size: int) -> Da
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        blocks = (batch[at : at + _BLOCK_SIZE] for batch in batches for at in range(0, len(batch), _BLOCK_SIZE))
+        blocks = (
+            batch[start : start + _BLOCK_SIZE]
+            for batch in batches
+            for start in range(0, len(batch), _BLOCK_SIZE)
+        )
         for block in blocks:
             for places, rows in vector_kernels.by_dimension(block["vector"]):
                 if rows.shape[1] in queries.value:

@@ -33,7 +33,7 @@ _MOST_LANGUAGES = 10_000
 
 
 class _Features(NamedTuple):
-    """Entries of one order, sorted by key. A gain is log frequency above that of an absent entry."""
+    """Entries of one order, sorted by key. A gain is log frequency above an absent entry's."""
 
     keys: np.ndarray
     languages: np.ndarray

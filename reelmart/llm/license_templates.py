@@ -56,11 +56,11 @@ writing, software distributed under the License is distributed on an "AS IS" BAS
 WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
-_MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If
-a copy of the MPL was not distributed with this file, You can obtain one at"""
+_MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+If a copy of the MPL was not distributed with this file, You can obtain one at"""
 
-_GNU = """is free software: you can redistribute it and/or modify it under the terms of the {name} as
-published by the Free Software Foundation, either version {version} of the License, or (at your
+_GNU = """is free software: you can redistribute it and/or modify it under the terms of the {name}
+as published by the Free Software Foundation, either version {version} of the License, or (at your
 option) any later version."""
 
 # Identifier, name and version of the GNU licences.

@@ -35,10 +35,10 @@ _TEXTS_AT_ONCE = 4096
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """For each row ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``, and no other column.
 
-    Words are the runs between ASCII white space, with A to Z lower-cased. A document's set holds its
-    distinct runs of ``width`` words, or its whole text if that is shorter. Documents are linked if
-    their sets have a Jaccard similarity of ``percent`` or more, and ``component_id`` is the smallest
-    id that links lead to. The document with that id is ``kept``.
+    Words are the runs between ASCII white space, with A to Z lower-cased. A document's set holds
+    its distinct runs of ``width`` words, or its whole text if that is shorter. Documents are linked
+    if their sets have a Jaccard similarity of ``percent`` or more, and ``component_id`` is the
+    smallest id that links lead to. The document with that id is ``kept``.
 
     A text that is null or has no words is linked with nothing. So is a row with a null id, which is
     kept and has a null component. Rows that share an id are each judged by their own text.

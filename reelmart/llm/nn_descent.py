@@ -2,13 +2,13 @@
 
 The method is that of Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic
 Similarity Measures" (2011): a neighbour of a neighbour is likely to be a neighbour. Nodes have
-``node``, ``first_id`` and ``vector``. A graph has one row for each entry of a node's list: ``node``,
-``other`` and ``cosine``, with ``saturated`` if links fill even the longest list.
+``node``, ``first_id`` and ``vector``. A graph has one row for each entry of a node's list:
+``node``, ``other`` and ``cosine``, with ``saturated`` if links fill even the longest list.
 """
 
 from dataclasses import dataclass
 from functools import partial
-from math import acos, ceil, cos, log, log2, pi
+from math import acos, ceil, cos, log, log2, nextafter, pi
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,7 +46,8 @@ class Descent:
         """Seed a graph, or add to one, from the given partitions, and refine it until it settles.
 
         The first step joins every node's neighbours. Later steps join only around entries that are
-        new and within twice the threshold's angle, because a link of a link can lie no farther away.
+        new and within twice the threshold's angle, because a link of a link can lie no farther
+        away.
         """
         graph, fresh = self._merge(graph, self._seed(nodes, node_count, partitions), _NO_BAR)
         horizon = cos(min(pi, 2 * acos(self.threshold)))
@@ -82,9 +83,10 @@ class Descent:
         )
         changed = graph.where("fresh").select(both_ends.alias("group")).distinct()
         members = join_summary(members, changed, ["group"]).distinct()
+        below_links = F.lit(nextafter(self.threshold, _NO_BAR))
         bar = (
             F.when(F.bool_or("saturated"), float("inf"))
-            .when(F.count("*") >= self.shortest_list, F.least(F.min("cosine"), F.lit(self.threshold - 1e-9)))
+            .when(F.count("*") >= self.shortest_list, F.least(F.min("cosine"), below_links))
             .otherwise(_NO_BAR)
         )
         bars = graph.groupBy("node").agg(bar.alias("bar"))

@@ -104,13 +104,13 @@ def likeness(left: Column, right: Column, percent: int = 0) -> Column:
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, spots: Spots = Spots()) -> DataFrame:
-    """For each row ``doc_id``, ``n_signatures``, ``component_id`` and ``kept``, and no other column.
+    """For each row only ``doc_id``, ``n_signatures``, ``component_id`` and ``kept``.
 
-    Documents are linked if their likeness is ``percent`` or more; ``component_id`` is the smallest id
-    that links lead to, and that document is kept. No link is missed: sets are partitioned by length,
-    and within neighbouring partitions an inverted index is pruned by bounds on the similarity. An
-    empty fingerprint is linked with nothing, nor is a row with a null id, whose component is null.
-    Rows that share an id are each judged by their own text.
+    Documents are linked if their likeness is ``percent`` or more; ``component_id`` is the smallest
+    id that links lead to, and that document is kept. No link is missed: sets are partitioned by
+    length, and within neighbouring partitions an inverted index is pruned by bounds on the
+    similarity. An empty fingerprint is linked with nothing, nor is a row with a null id, whose
+    component is null. Rows that share an id are each judged by their own text.
     """
     printed = materialize(
         fingerprint(docs.select("doc_id", "text"), spots=spots).select(
@@ -128,7 +128,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, spots: Spots = Spots())
         .agg(F.min("doc_id").alias("first_id"), tokens.alias("tokens"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    linked = connect_rest(connect_stars(_likely_families(sets, percent), sets, percent), sets, percent)
+    families = connect_stars(_likely_families(sets, percent), sets, percent)
+    linked = connect_rest(families, sets, percent)
     named = with_component_id(sets, linked).select("digest", "component_id")
     component_id = F.when(takes_part, F.col("component_id")).otherwise(F.col("doc_id"))
     return (

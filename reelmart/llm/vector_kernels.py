@@ -17,7 +17,7 @@ _ROWS_PER_BATCH = 100_000
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], schema: str, compute: Callable[[Group], Sequence[np.ndarray]]
+    rows: DataFrame, keys: Sequence[str], schema: str, compute: Callable[[Group], list[np.ndarray]]
 ) -> DataFrame:
     """Apply ``compute`` to each group. Groups travel many to a batch, since most are tiny."""
 
@@ -62,8 +62,9 @@ def cells(vectors: pa.ListArray, partitions: range, planes: int) -> list[np.ndar
 def propose(group: Group, threshold: float, shortest: int, longest: int) -> list[np.ndarray]:
     """Compare a group's members; return ``node``, ``other`` and ``cosine`` of useful neighbours.
 
-    A member is offered its ``shortest`` nearest and up to ``longest`` links, if they beat its ``bar``.
-    It is also offered its weakest link, which is the one that may lead out of a dense cluster.
+    A member is offered its ``shortest`` nearest and up to ``longest`` links, if they beat its
+    ``bar``. It is also offered its weakest link, which is the one that may lead out of a dense
+    cluster.
     """
     rows = units(group["vector"])
     cosines = rows @ rows.T

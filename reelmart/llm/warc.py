@@ -27,7 +27,9 @@ from reelmart.sources.scratch import materialize
 RESPONSE, REVISIT = "response", "revisit"
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _RECORDS = "path string, offset long, headers map<string, string>, payload binary"
 _RECORDS_PER_BATCH = 2000
 
@@ -41,13 +43,13 @@ def write_pages(
 ) -> int:
     """Write a record for each row of ``page_id``, ``url`` and ``html``; return how many.
 
-    The payload is the HTML in UTF-8, empty if null. Among equal payloads of ``min_revisit_bytes`` or
-    more, the rows with the smallest id are responses and the others revisit them. Repeated rows give
-    repeated records, a row with a null id is always a response, and a null URL is written as
+    The payload is the HTML in UTF-8, empty if null. Among equal payloads of ``min_revisit_bytes``
+    or more, the rows with the smallest id are responses and the others revisit them. Repeated rows
+    give repeated records, a row with a null id is always a response, and a null URL is written as
     ``about:blank``. Other columns are ignored.
 
-    ``folder`` must be new or empty. Each task writes a draft and renames it to its partition's name,
-    so a task that is run again neither loses nor doubles records.
+    ``folder`` must be new or empty. Each task writes a draft and renames it to its partition's
+    name, so a task that is run again neither loses nor doubles records.
     """
     spark = pages.sparkSession
     if files.list_names(spark, folder):
@@ -78,9 +80,9 @@ def write_pages(
 def read_records(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> DataFrame:
     """Every record of the ``.warc.gz`` files at ``path``, read in ranges of ``split_bytes``.
 
-    Returns ``path``, ``offset``, ``headers`` (names in lower case) and ``payload``. A task looks for
-    the first gzip member in its range that decodes to a WARC record, and owns the records that start
-    in the range. A damaged or cut-off archive fails the read rather than losing records.
+    Returns ``path``, ``offset``, ``headers`` (names in lower case) and ``payload``. A task looks
+    for the first gzip member in its range that decodes to a WARC record, and owns the records that
+    start in the range. A damaged or cut-off archive fails the read rather than losing records.
     """
     archives = spark.read.load(
         path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
@@ -93,7 +95,8 @@ def read_records(spark: SparkSession, path: str, split_bytes: int = 32 << 20) ->
         for split in (row for batch in batches for row in batch.to_pylist()):
             store, name = _open_store(split["path"])
             with store.open_input_file(name) as file:
-                for record in Archive(file, name).records(split["start"], split["start"] + split_bytes):
+                start = split["start"]
+                for record in Archive(file, name).records(start, start + split_bytes):
                     held.append((split["path"], record.start, record.headers, record.payload))
                     held_bytes += len(record.block)
                     if held_bytes >= SLICE_SIZE or len(held) >= _RECORDS_PER_BATCH:
@@ -103,12 +106,13 @@ def read_records(spark: SparkSession, path: str, split_bytes: int = 32 << 20) ->
             yield list(zip(*held))
 
     total_bytes = archives.agg(F.sum("length")).first()[0] or 0
-    tasks = max(total_bytes // max(split_bytes, SLICE_SIZE), 2 * spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(total_bytes // max(split_bytes, SLICE_SIZE), 2 * cores)
     return map_batches(ranges.repartition(tasks, "path", "start"), _RECORDS, read)
 
 
 def describe_pages(records: DataFrame) -> DataFrame:
-    """For each record of ``write_pages``, its page, its type and its full payload's size and digest.
+    """For each record of ``write_pages``: its page and type, and the payload's size and digest.
 
     A response's figures are computed from the bytes that were read. A revisit holds no payload, so
     its figures are those that it states, and ``refers_to`` is the id of the page that holds it.
@@ -135,7 +139,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .select(headers["warc-record-id"].alias("original"), "payload")
         .dropDuplicates(["original"])
     )
-    revisits = stored.where(is_revisit).drop("payload").withColumn("original", headers["warc-refers-to"])
+    revisits = stored.where(is_revisit).drop("payload")
+    revisits = revisits.withColumn("original", headers["warc-refers-to"])
     resolved = join_salted(revisits, originals, ["original"], "offset", "left").drop("original")
     return stored.where(~is_revisit).unionByName(resolved)
 
@@ -175,7 +180,7 @@ def _as_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     }
     http_head = F.format_string(_HTTP_HEAD, size).cast("binary")
     return pages.select(
-        F.struct(*(value.cast("string").alias(name) for name, value in headers.items())).alias("headers"),
+        F.struct(*(headers[name].cast("string").alias(name) for name in headers)).alias("headers"),
         F.when(is_revisit, http_head).otherwise(F.concat(http_head, "payload")).alias("block"),
     )
 
