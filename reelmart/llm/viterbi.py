@@ -2,11 +2,31 @@
 
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import repeat
 from math import inf
+from sys import intern
 
 # A path is the best segmentation up to one boundary. It is a list of these four items, because one
 # is made for every character and a list is several times cheaper than an object.
 _END, _PIECE, _SCORE, _PREVIOUS = range(4)
+# How many gains and transitions one search remembers in all. Frequent ones are met early.
+_REMEMBERED = 600_000
+
+
+class _Remembered(dict):
+    """A function's results, kept for as long as a shared allowance lasts."""
+
+    __slots__ = ("_compute", "_allowance")
+
+    def __init__(self, compute: Callable, allowance: Iterator[bool]):
+        self._compute, self._allowance = compute, allowance
+
+    def __missing__(self, key: str):
+        value = self._compute(key)
+        if next(self._allowance, False):
+            self[key] = value
+        return value
 
 
 class StreamingViterbi:
@@ -19,46 +39,55 @@ class StreamingViterbi:
     """
 
     def __init__(self, pieces: Iterable[str], gain: Callable[[str, str], float]):
-        pieces = frozenset(pieces)
-        beginnings = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
-        self._pieces_ending = {
-            text: [text[-n:] for n in range(len(text), 0, -1) if n == 1 or text[-n:] in pieces]
-            for text in beginnings
-        }
-        self._longest = max(map(len, pieces))
-        self._gain = gain
+        self._pieces = frozenset(pieces)
+        self._beginnings = {piece[:end] for piece in self._pieces for end in range(len(piece) + 1)}
+        self._longest = max(map(len, self._pieces))
+        self._remember = partial(_Remembered, allowance=repeat(True, _REMEMBERED))
+        self._gains = self._remember(lambda piece: self._remember(lambda last: gain(last, piece)))
+        self._states = self._remember(self._state)
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield pieces while reading, once no later character can change them.
 
-        The window holds the paths to as many boundaries as the longest piece spans. ``tail`` is the
-        longest end of the text that begins a piece, so only paths within it survive. When all of
-        them pass through one boundary, the pieces before it are final and are forgotten.
+        The window holds the paths to as many boundaries as the longest piece spans. Only those from
+        which a piece may still be under way survive. When all of them pass through one boundary,
+        the pieces before it are final and are forgotten.
         """
-        pieces_ending, gain = self._pieces_ending.get, self._gain
         window = deque([[0, "", 0.0, None]], self._longest + 1)
-        tail, next_check = "", self._longest
+        onward, next_check = self._states[""][-1], self._longest
         for position, character in enumerate(characters, 1):
-            tail += character
-            while (candidates := pieces_ending(tail)) is None:
-                tail = tail[1:]
+            surviving, candidates, onward = onward[character]
             best, best_score = None, -inf
-            for piece in candidates or character:
-                path = window[-len(piece)]
-                score = path[_SCORE] + gain(path[_PIECE], piece)
+            for back, piece, gains in candidates:
+                path = window[back]
+                score = path[_SCORE] + gains[path[_PIECE]]
                 if score > best_score:
                     best, best_score = [position, piece, score, path], score
-                    if score == 0:
+                    if score == 0.0:
                         break
             window.append(best)
             if position >= next_check:
-                shared = _meeting_point(window, len(tail) + 1)
+                shared = _meeting_point(window, surviving)
                 yield from _commit(shared)
                 # Paths are traced again when this boundary is about to leave the window. Those that
                 # stay apart for longer are traced ever more rarely, which keeps the work linear.
                 next_check = shared[_END] + max(self._longest, 2 * (position - shared[_END]))
         yield from _commit(window[-1])
 
+    def _state(self, tail: str) -> tuple[int, list[tuple], _Remembered]:
+        """After this tail: how many paths survive, the pieces that end, and the next states."""
+        ends = (tail[start:] for start in range(len(tail)))
+        pieces = (intern(end) for end in ends if len(end) == 1 or end in self._pieces)
+        candidates = [(-len(piece), piece, self._gains[piece]) for piece in pieces]
+        return len(tail) + 1, candidates, self._remember(partial(self._next_state, tail))
+
+    def _next_state(self, tail: str, character: str) -> tuple:
+        """A text's tail is its longest end that begins a piece, or else its last character."""
+        tail += character
+        while len(tail) > 1 and tail not in self._beginnings:
+            tail = tail[1:]
+        return self._states[tail]
+
 
 def _meeting_point(window: deque, surviving: int) -> list:
     """The latest boundary on all of the window's last ``surviving`` paths."""
