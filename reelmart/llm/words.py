@@ -46,7 +46,7 @@ class WordMemo:
     When it is full it forgets the newest quarter, because frequent words are met early.
     """
 
-    CAPACITY_BYTES = 160 << 20
+    CAPACITY_BYTES = 56 << 20
     _ENTRY_OVERHEAD = 130
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
