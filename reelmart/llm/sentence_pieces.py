@@ -91,7 +91,7 @@ class _Codec:
         spellings[self._unknown_id] = processor.decode([self._unknown_id]).encode()
         self._spellings = pa.array([spellings.get(i, b"") for i in range(len(types))])
 
-        gain = lru_cache(1 << 18)(self._merge_gain) if model_type == _BPE else self._unigram_gain
+        gain = self._merge_gain if model_type == _BPE else self._unigram_gain
         self._search = StreamingViterbi(self._ids, gain)
         # Where no piece can span a place, all paths meet there. The words between such places are
         # searched on their own, so that their ids can be reused.
