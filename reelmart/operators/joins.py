@@ -1,11 +1,16 @@
-"""Joins shaped so that adaptive execution can split a hot key."""
+"""Joins that split a hot key, by salting it or by leaving it open to adaptive execution."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SALT = "_salt"
+
+_MOST_HOT_KEYS = 1000
+
 
 def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, which the next join or aggregate on ``keys`` will shuffle afresh.
@@ -41,16 +46,61 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column) ->
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join rows to a lookup, dealing the rows of each key over all partitions by ``spread_by``.
 
-    A lookup row is repeated only for the salts that its key really has, so this needs no list of hot
-    keys and no help from adaptive execution. The rows' keys are read a second time. ``how`` may be
-    any join that keeps no unmatched lookup rows.
+    A lookup row is repeated only for the salts that its key really has, so this needs no list of
+    hot keys and no help from adaptive execution. The rows' keys are read a second time. ``how`` may
+    be any join that keeps no unmatched lookup rows.
     """
     salt = f"_salt_{uuid4().int}"
-    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(_salt_count(rows))))
     repeated = salted.select(*on, salt).distinct().join(lookup, list(on))
     return salted.join(forget_partitioning(repeated, on), [*on, salt], how).drop(salt)
+
+
+class HotKeys(NamedTuple):
+    """The few values of an id column that would overload a task. Joins salt only these, and null.
+
+    Unlike ``join_salted`` this costs no shuffle, only one scan of the column beforehand.
+    """
+
+    column: str
+    ids: list[int]
+    salts: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "HotKeys":
+        """Find, with a sketch of bounded size, the ids that hold half a task's share or more."""
+        most = min(2 * _partition_count(rows), _MOST_HOT_KEYS)
+        sketch = F.expr(f"approx_top_k({column}, {most}, {64 * most})")
+        frequent, total = rows.where(F.isnotnull(column)).agg(sketch, F.count("*")).first()
+        ids = [id_ for id_, count in frequent if count * most >= total]
+        return cls(column, ids, _salt_count(rows))
+
+    def spread(self, rows: DataFrame, by: Column | str) -> DataFrame:
+        """Add ``SALT``, which deals the rows of a hot or null id out by the column ``by``."""
+        salt = F.when(self._is_hot() | F.isnull(self.column), F.pmod(F.hash(by), F.lit(self.salts)))
+        return rows.withColumn(SALT, salt.otherwise(0))
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Add ``SALT`` to the other side, whose hot rows are repeated for every salt."""
+        last = F.when(self._is_hot(), self.salts - 1).otherwise(0)
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, by: str, how: str = "inner") -> DataFrame:
+        """Join on the column. ``how`` may be any join that keeps no unmatched lookup rows."""
+        return self.spread(rows, by).join(self.repeat(lookup), [self.column, SALT], how).drop(SALT)
+
+    def _is_hot(self) -> Column:
+        return F.col(self.column).isin(self.ids)
+
+
+def _partition_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salt_count(rows: DataFrame) -> int:
+    """Several salts for each partition, because they are dealt to partitions by hash."""
+    return 8 * _partition_count(rows)

@@ -5,7 +5,7 @@ slices of even size instead, work on each slice alone, and carry one value acros
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -60,27 +60,37 @@ def position_within(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Number each group's rows from 1 in a unique ``order``."""
-    counted = _over_earlier_rows(rows, group, order, F.lit(1), F.sum)
-    position = F.coalesce("_before_slice", F.lit(0)) + F.coalesce("_in_slice", F.lit(0)) + 1
-    return counted.select(*rows.columns, position.alias(name))
+    counted = sums_before(rows, group, order, **{name: F.lit(1)})
+    return counted.withColumn(name, F.col(name) + 1)
+
+
+def sums_before(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **values: Column
+) -> DataFrame:
+    """Add the sum of each of ``values`` over the earlier rows of each row's group; 0 at first."""
+
+    def added(*parts: Column) -> Column:
+        return sum(map(F.zeroifnull, parts))
+
+    return _over_earlier_rows(rows, group, order, values, F.sum, added)
 
 
 def greatest_before(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:
     """Add the greatest ``value`` among the earlier rows of each row's group; null for the first."""
-    scanned = _over_earlier_rows(rows, group, order, value, F.max)
-    return scanned.select(*rows.columns, F.greatest("_before_slice", "_in_slice").alias(name))
+    return _over_earlier_rows(rows, group, order, {name: value}, F.max, F.greatest)
 
 
 def _over_earlier_rows(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[Column | str],
-    value: Column,
+    values: Mapping[str, Column],
     aggregate: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Aggregate a group's earlier rows in two parts, ``_in_slice`` and ``_before_slice``."""
+    """Aggregate a group's earlier rows in the row's own slice and before it, and combine both."""
     sliced = checkpoint(
         rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     )
@@ -89,11 +99,19 @@ def _over_earlier_rows(
     last_groups = sliced.groupBy("_slice").agg(F.max(F.struct(*group)).alias("last"))
     crossing = sliced.join(F.broadcast(last_groups.select("last.*")), list(group), "left_semi")
     earlier_slices = earlier_rows(group, "_slice")
-    carried = (
-        crossing.groupBy(*group, "_slice")
-        .agg(aggregate(value).alias("part"))
-        .select(*group, "_slice", aggregate("part").over(earlier_slices).alias("_before_slice"))
+    parts = crossing.groupBy(*group, "_slice").agg(
+        *(aggregate(value).alias(name) for name, value in values.items())
     )
+    before = F.struct(*(aggregate(name).over(earlier_slices).alias(name) for name in values))
+    carried = parts.select(*group, "_slice", before.alias("_before_slice"))
     in_slice = earlier_rows([*group, "_slice"], *order)
-    scanned = sliced.withColumn("_in_slice", aggregate(value).over(in_slice))
-    return scanned.join(F.broadcast(carried), [*group, "_slice"], "left")
+    within = F.struct(*(aggregate(values[name]).over(in_slice).alias(name) for name in values))
+    results = (
+        combine(F.col("_before_slice")[name], F.col("_in_slice")[name]).alias(name)
+        for name in values
+    )
+    return (
+        sliced.withColumn("_in_slice", within)
+        .join(F.broadcast(carried), [*group, "_slice"], "left")
+        .select(*rows.columns, *results)
+    )

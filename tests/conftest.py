@@ -23,6 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.warehouse.dir": str(folder),
+        "spark.checkpoint.dir": str(folder / "shared"),
         # A zone with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }

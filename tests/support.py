@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.sources.extracts import extract_path
 from reelmart.sources.schemas import SOURCE_SCHEMAS
@@ -63,6 +64,27 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(rows: DataFrame, at_least: int) -> float:
+    """Run a DataFrame; among its shuffles of ``at_least`` rows, the most that one task is dealt."""
+    rows.collect()
+    spark = rows.sparkSession
+    shares, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            shuffled = DataFrame(
+                spark._jsparkSession.internalCreateDataFrame(node.execute(), node.schema(), False),
+                spark,
+            )
+            sizes = [size for _, size in shuffled.groupBy(F.spark_partition_id()).count().collect()]
+            if sum(sizes) >= at_least:
+                shares.append(max(sizes) / sum(sizes))
+    return max(shares)
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
