@@ -13,7 +13,7 @@ FILM_TEXT = columns(film_id=ID, title=TEXT, description=TEXT)
 
 def open_mirror(spark: SparkSession, path: str, films: DataFrame) -> Table:
     """The stored mirror, which starts as the text of ``films`` if it does not exist yet."""
-    mirror = Table(spark, path, FILM_TEXT)
+    mirror = Table(spark, path, FILM_TEXT, order_by=["film_id"])
     if not mirror.exists():
         mirror.replace(films)
     return mirror

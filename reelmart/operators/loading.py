@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import forget_partitioning, join_summary
 from reelmart.operators.ordering import number_rows
 from reelmart.sources.scratch import checkpoint
 from reelmart.sources.tables import Table
@@ -25,7 +26,10 @@ class Changes(NamedTuple):
 
 def unseen(rows: DataFrame, table: Table, natural_key: str) -> DataFrame:
     """The rows whose natural key the table does not hold yet."""
-    return rows.join(table.read().select(natural_key).distinct(), natural_key, "left_anti")
+    if not table.state().parts:
+        return rows
+    known = table.read().select(natural_key).distinct()
+    return forget_partitioning(join_summary(rows, known, [natural_key], "left_anti"), [natural_key])
 
 
 def append_numbered(table: Table, rows: DataFrame, order: Sequence[str]) -> Changes:

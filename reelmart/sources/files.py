@@ -1,5 +1,6 @@
 """Small-file operations on whatever file system Spark itself reads: HDFS, object stores, local."""
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,12 +20,37 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes stored below a folder."""
-    file_system, location = locate(spark, folder)
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes stored in a file or below a folder."""
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
+def parquet_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each Parquet file at any depth below a folder, by its path from there."""
+    file_system, location = locate(spark, folder)
+    found = {}
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            below = parquet_files(spark, f"{folder}/{name}")
+            found |= {f"{name}/{path}": size for path, size in below.items()}
+        elif name.endswith(".parquet"):
+            found[name] = status.getLen()
+    return found
+
+
+def read_bytes(spark: SparkSession, path: str, start: int, count: int) -> bytes:
+    """Up to ``count`` bytes of a file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        stream.seek(start)
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)
@@ -36,7 +62,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is an error."""
+    """Create a small file that appears whole or not at all. An existing file is an error.
+
+    Of two writers at once only one succeeds on HDFS, where a rename never overwrites, and on a
+    mounted file system, where a link never does. Object stores give no such assurance.
+    """
     file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
@@ -44,5 +74,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    try:
+        if file_system.getUri().getScheme() == "file":
+            ends = map(file_system.makeQualified, (draft, location))
+            os.link(*(end.toUri().getPath() for end in ends))
+        elif file_system.exists(location) or not file_system.rename(draft, location):
+            raise FileExistsError(path)
+    finally:
+        file_system.delete(draft, False)

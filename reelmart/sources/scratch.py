@@ -3,6 +3,8 @@
 Intermediate results are kept there rather than on executors, so they survive the loss of one.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,14 +16,20 @@ from reelmart.sources import files
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's shared folder. Only a single-machine session may go without one."""
+    """The session's shared folder.
+
+    Only a single-machine session may go without one. It then gets a folder that lasts as long as
+    the process.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
+    own_folder = tempfile.mkdtemp(prefix="reelmart-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -1,6 +1,6 @@
 """Typed Parquet tables whose appends, replacements and merges commit whole or not at all."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -11,16 +11,25 @@ from pyspark.sql.types import StructType
 from reelmart.sources import files
 from reelmart.sources.commits import CommitLog, Releases
 from reelmart.sources.literals import no_rows
+from reelmart.sources.pruning import near_ids
 
-# Folders below this size are worth combining, once a table has more of them than the limit.
-SMALL_FOLDER_BYTES = 64 * 2**20
-SMALL_FOLDER_LIMIT = 64
+# Parts below this size are worth combining, once that many writes have left some behind.
+SMALL_PART_BYTES = 2**20
+SMALL_WRITE_LIMIT = 64
+# A file is the unit that a merge rewrites.
+ROWS_PER_FILE = 2_000_000
+
+# What commit files call the fields of ``TableState``.
+_STATE_NAMES = ("folders", "highest_key", "last_batch")
 
 
 class TableState(NamedTuple):
-    """What a commit records: the folders of rows with their bytes, and how far loads have got."""
+    """What a commit records: the bytes of each part, and how far loads have got.
+
+    A part is a folder of one write, or a single file once a merge has replaced others beside it.
+    """
 
-    folders: Mapping[str, int]
+    parts: Mapping[str, int]
     highest_key: int = 0
     last_batch: int = -1
 
@@ -29,7 +38,8 @@ class Table:
     """A folder of Parquet files with a declared schema.
 
     ``key`` names a surrogate key, whose highest value each commit records so that the next load
-    need not scan for it. ``partition_by`` names columns of few numbers, flags or plain words.
+    need not scan for it. ``partition_by`` names columns of few numbers, flags or plain words. Files
+    hold ranges of ``order_by``, by default of the key, so that a few ids are found in a few files.
 
     An instance sees the table as it stood when first used, plus its own commits.
     """
@@ -41,13 +51,16 @@ class Table:
         schema: StructType,
         key: str | None = None,
         partition_by: Sequence[str] = (),
+        order_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = key
         self.partition_by = tuple(partition_by)
+        self.order_by = tuple(order_by or ([key] if key else []))
         self.log = CommitLog(spark, path)
+        self._own_folders = set()
 
     def exists(self) -> bool:
         """Whether anything has been committed, if only an empty table."""
@@ -66,72 +79,115 @@ class Table:
         declared = self.schema.simpleString()
         if entry["schema"] != declared:
             raise ValueError(f"{self.path} holds {entry['schema']}, not {declared}")
-        return TableState(**entry["state"])
+        return TableState(*(entry["state"][name] for name in _STATE_NAMES))
 
     def read(self) -> DataFrame:
         """The rows committed so far. Later commits do not change the returned DataFrame."""
-        return self._read(self.state().folders)
+        return self._read(self.state().parts)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Add rows and return their number. ``batch`` records the stream batch they came from."""
-        return self._write(rows, (), batch)
+        """Add rows and return their number. ``batch`` records the stream batch they came from.
+
+        The rows are not shuffled, so they should already be partitioned by ranges of ``order_by``.
+        """
+        return self._write(rows, self.state().parts, batch)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> int:
         """Make ``rows``, which may be derived from this table, its whole content."""
-        return self._write(rows, self.state().folders, batch)
+        return self._write(self._in_ranges(rows), {}, batch)
 
     def merge(self, rows: DataFrame, on: str, removed: DataFrame | None = None) -> None:
-        """Insert or overwrite ``rows`` by the unique column ``on``, and drop ``removed``'s keys.
+        """Insert or overwrite ``rows`` by the unique id ``on``, and drop ``removed``'s ids.
 
-        Only folders that hold one of these keys are rewritten. Both inputs are read more than
-        once, so they should be cheap to read.
+        Both inputs are read more than once, so they should be cheap to read.
         """
         keys = rows.select(on) if removed is None else rows.select(on).union(removed.select(on))
-        touched = self._folders_holding(keys, on)
-        kept = self._read(touched).join(keys, on, "left_anti")
-        self._write(kept.unionByName(rows.select(self.schema.names)), touched)
-
-    def compact(self, limit: int = SMALL_FOLDER_LIMIT) -> None:
-        """Combine the small folders that frequent appends leave, if they exceed ``limit``."""
-        small = [name for name, size in self.state().folders.items() if size < SMALL_FOLDER_BYTES]
-        if len(small) > limit:
-            self._write(self._read(small), small)
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
+        new = rows.select(self.schema.names)
+        self.rewrite(keys, lambda stored: stored.join(keys, on, "left_anti").unionByName(new))
+
+    def rewrite(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: int | None = None
+    ) -> None:
+        """Replace the files that hold one of ``keys`` by what ``change`` makes of their rows.
+
+        All other files stay in place. The first column of ``keys`` must be an integer.
+        """
+        touched = self._files_holding(keys)
+        kept = dict(self.state().parts)
+        for folder in {name.rpartition("/")[0] for name in touched} & kept.keys():
+            del kept[folder]
+            beside = files.parquet_files(self.spark, f"{self.path}/{folder}")
+            kept |= {f"{folder}/{name}": size for name, size in beside.items()}
+        kept = {name: size for name, size in kept.items() if name not in touched}
+        self._write(self._in_ranges(change(self._read(touched))), kept, batch)
+
+    def compact(self, limit: int = SMALL_WRITE_LIMIT) -> None:
+        """Combine the small parts, in order, once more than ``limit`` writes have left some."""
+        parts = self.state().parts
+        large = {name: size for name, size in parts.items() if size >= SMALL_PART_BYTES}
+        small = parts.keys() - large.keys()
+        if len({name.partition("/")[0] for name in small}) > limit:
+            self._write(self._in_ranges(self._read(small)), large)
+
+    def purge(self) -> list[str]:
+        """Delete the superseded files that this instance wrote; return the paths of all others.
+
+        Readers that began before the last commit may fail afterwards. Files from earlier runs are
+        never deleted here, so that a wrong path cannot destroy anything.
+        """
+        parts, others = self.state().parts, []
+        for name in files.parquet_files(self.spark, self.path) if self.exists() else ():
+            if name in parts or name.rpartition("/")[0] in parts:
+                continue
+            if name.partition("/")[0] in self._own_folders:
+                file_system, own_file = files.locate(self.spark, f"{self.path}/{name}")
+                file_system.delete(own_file, False)
+            else:
+                others.append(f"{self.path}/{name}")
+        return others
+
+    def _read(self, parts: Collection[str]) -> DataFrame:
+        if not parts:
             return no_rows(self.spark, self.schema)
-        return self._scan(folders).select(self.schema.names)
+        return self._scan(parts).select(self.schema.names)
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
+    def _scan(self, parts: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return reader.parquet(*(f"{self.path}/{part}" for part in parts))
 
-    def _folders_holding(self, keys: DataFrame, on: str) -> set[str]:
-        """The names, out of those in the newest commit, of the folders with any of the keys."""
-        folders = self.state().folders
-        if not folders:
+    def _files_holding(self, keys: DataFrame) -> set[str]:
+        parts = self.state().parts
+        if not parts:
             return set()
-        depth = len(self.partition_by) + 1
-        below_table = F.substring_index("_metadata.file_path", "/", -depth - 1)
-        stored = self._scan(folders).select(on, F.substring_index(below_table, "/", depth))
-        return {row[0] for row in stored.join(keys, on, "left_semi").drop(on).distinct().collect()}
+        name = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 2)
+        nearby = self._scan(parts).where(near_ids(keys, keys.columns[0]))
+        holding = nearby.select(*keys.columns, name).join(keys, keys.columns, "left_semi")
+        return {row[0] for row in holding.drop(*keys.columns).distinct().collect()}
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(self.schema.names)
+        return rows.repartitionByRange(*self.order_by) if self.order_by else rows
 
-    def _write(self, rows: DataFrame, superseded: Collection[str], batch: int | None = None) -> int:
-        """Write rows to a new folder, and commit it in place of the ``superseded`` ones."""
+    def _write(self, rows: DataFrame, kept: Mapping[str, int], batch: int | None = None) -> int:
+        """Write rows to a new folder, and commit it together with the ``kept`` parts."""
         state = self.state()
         folder = f"write=w{uuid4().hex}"
+        self._own_folders.add(folder)
         written = Observation()
         highest_key = F.max(self.key or F.lit(0)).alias("highest_key")
         typed = rows.select(self.schema.names).to(self.schema)
         observed = typed.observe(written, F.count("*").alias("rows"), highest_key)
-        observed.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        if self.order_by:
+            observed = observed.sortWithinPartitions(*self.partition_by, *self.order_by)
+        writer = observed.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
 
-        folders = {name: size for name, size in state.folders.items() if name not in superseded}
+        parts = dict(kept)
         if written.get["rows"]:
             for name in self._partition_folders(folder):
-                folders[name] = files.size(self.spark, f"{self.path}/{name}")
+                parts[name] = files.size(self.spark, f"{self.path}/{name}")
         highest_key = max(state.highest_key, written.get["highest_key"] or 0)
-        self._commit(TableState(folders, highest_key, state.last_batch if batch is None else batch))
+        self._commit(TableState(parts, highest_key, state.last_batch if batch is None else batch))
         return written.get["rows"]
 
     def _partition_folders(self, folder: str) -> list[str]:
@@ -146,7 +202,8 @@ class Table:
         return folders
 
     def _commit(self, state: TableState) -> None:
-        self.log.commit({"schema": self.schema.simpleString(), "state": state._asdict()})
+        stored = dict(zip(_STATE_NAMES, state))
+        self.log.commit({"schema": self.schema.simpleString(), "state": stored})
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -1,7 +1,10 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.sources import tables
 from reelmart.sources.commits import Releases
+from reelmart.sources.pruning import near_ids
 from reelmart.sources.schemas import ID, TEXT, columns
 from reelmart.sources.tables import Table, read_stored, store
 from tests.support import values
@@ -55,15 +58,44 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(open_table, batch):
     assert open_table().state().highest_key == 12
 
 
-def test_merge_rewrites_only_the_folders_it_touches(open_table, batch):
+def test_merge_rewrites_only_the_files_it_touches(open_table, batch, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 2)
     table = open_table()
-    table.append(batch(8, 21))
-    before = set(table.state().folders)
+    table.append(batch(8, 21).coalesce(1))
+    before = set(table.read().inputFiles())
 
-    table.merge(batch(21, 22, "new"), "id", removed=batch(8, 8))
+    table.merge(batch(21, 22, "new"), "id", removed=batch(12, 12))
+    table.merge(batch(15, 15, "new"), "id")
 
-    assert values(open_table().read()) == values(batch(9, 20).union(batch(21, 22, "new")))
-    assert [name.split("/")[1] for name in before & set(table.state().folders)] == ["part=1"]
+    old = batch(8, 20).where("id NOT IN (12, 15)")
+    new = batch(21, 22, "new").union(batch(15, 15, "new"))
+    assert values(open_table().read()) == values(old.union(new))
+    assert (len(before), len(before & set(table.read().inputFiles()))) == (7, 4)
+
+
+def test_a_purge_deletes_only_superseded_files_of_its_own_run(open_table, batch, tmp_path):
+    open_table().append(batch(1, 1, "earlier run"))
+    table = open_table()
+    table.merge(batch(1, 1, "superseded"), "id")
+    table.merge(batch(1, 1, "live"), "id")
+
+    [left_over] = table.purge()
+
+    stored = map(str, tmp_path.rglob("*.parquet"))
+    notes = {path: pq.ParquetFile(path).read()["note"].to_pylist() for path in stored}
+    assert notes.pop(left_over) == ["earlier run"]
+    assert list(notes.values()) == [["live"]]
+
+
+def test_one_old_id_adds_only_its_own_range(spark):
+    ids = [-(2**63), 5, *range(900_000, 900_100), 2**63 - 1, None]
+    batch = spark.range(1).select(F.explode(F.lit(ids)).alias("id"))
+
+    condition = near_ids(batch, "id")
+
+    assert batch.where(condition).count() == len(ids) - 1
+    assert spark.range(10**6).where(condition).count() == 101
+    assert spark.range(9).where(near_ids(batch.limit(0), "id")).count() == 0
 
 
 def test_compaction_keeps_the_rows(open_table, batch):
@@ -73,7 +105,7 @@ def test_compaction_keeps_the_rows(open_table, batch):
 
     table.compact(limit=2)
 
-    assert len(table.state().folders) == 1
+    assert len(table.state().parts) == 1
     assert table.state().last_batch == 2
     assert values(open_table().read()) == values(batch(0, 2))
 
