@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.arrays import distinct_non_null
 from reelmart.functions.dates import days_between
 from reelmart.functions.money import MEASURE
-from reelmart.settings import LATE_FEE_PER_DAY, LOYAL_FROM, REGULAR_FROM
+from reelmart.settings import RULES, Rules
 
 # The loyalty segments as the dashboard names them, from most to least active.
 LOYAL, REGULAR, OCCASIONAL = "Fidèle", "Régulier", "Occasionnel"
@@ -19,17 +19,17 @@ def days_kept(as_of: date) -> Column:
     return days_between("rental_date", F.coalesce(F.to_date("return_date"), F.lit(as_of)))
 
 
-def late_fee(days: Column, allowed_days: Column) -> Column:
+def late_fee(days: Column, allowed_days: Column, rules: Rules = RULES) -> Column:
     """The flat daily fee for keeping a copy beyond its allowance; 0 if ``days`` is null."""
     days_over = F.greatest(days - allowed_days, F.lit(0))
-    return (days_over.cast("decimal(10,0)") * F.lit(LATE_FEE_PER_DAY)).cast(MEASURE)
+    return (days_over.cast("decimal(10,0)") * F.lit(rules.daily_fee)).cast(MEASURE)
 
 
-def segment(rental_count: Column) -> Column:
+def segment(rental_count: Column, rules: Rules = RULES) -> Column:
     """The loyalty segment that a lifetime number of rentals earns."""
     return (
-        F.when(rental_count >= LOYAL_FROM, LOYAL)
-        .when(rental_count >= REGULAR_FROM, REGULAR)
+        F.when(rental_count >= rules.loyal_from, LOYAL)
+        .when(rental_count >= rules.regular_from, REGULAR)
         .otherwise(OCCASIONAL)
     )
 

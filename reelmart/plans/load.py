@@ -1,12 +1,14 @@
 """The warehouse load."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.concurrency import side_by_side
-from reelmart.settings import AS_OF, CALENDAR, Calendar
+from reelmart.operators.loading import Changes
+from reelmart.settings import AS_OF, CALENDAR, RULES, Calendar, Rules
 from reelmart.sources.extracts import Source
 from reelmart.sources.literals import literal_rows
 from reelmart.warehouse.storage import Warehouse
@@ -24,6 +26,7 @@ def load_warehouse(
     as_of: date = AS_OF,
     calendar: Calendar = CALENDAR,
     refresh: bool = False,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Bring the warehouse up to date with the source, and report what each table received.
 
@@ -32,12 +35,15 @@ def load_warehouse(
     ``refresh``, stored facts also take in later returns and payments, and count there if revised.
     """
     side_by_side(warehouse.spark, [table.create for table in warehouse.tables().values()])
-    received = warehouse.load_dimensions(source, as_of, calendar)
+    received = warehouse.load_dimensions(source, as_of, calendar, rules)
     load_facts = warehouse.refresh_facts if refresh else warehouse.load_facts
-    received["fact_rental"] = load_facts(source, as_of)
-    report = [(name, *changes) for name, changes in received.items()]
-    for line in report:
+    received["fact_rental"] = load_facts(source, as_of, rules)
+    return report(warehouse.spark, received)
+
+
+def report(spark: SparkSession, received: Mapping[str, Changes]) -> DataFrame:
+    """Log and return what each table received: ``table_name``, ``inserted``, ``versioned``."""
+    lines = [(name, *changes) for name, changes in received.items()]
+    for line in lines:
         log.info("%s: %d inserted, %d versioned", *line)
-    return literal_rows(
-        warehouse.spark, report, "struct<table_name:string,inserted:bigint,versioned:bigint>"
-    )
+    return literal_rows(spark, lines, "struct<table_name:string,inserted:bigint,versioned:bigint>")

@@ -3,6 +3,7 @@
 No job reads the wall clock. Each takes an explicit day, so any run can be repeated later.
 """
 
+from calendar import monthrange
 from datetime import date
 from decimal import Decimal
 from typing import NamedTuple
@@ -14,15 +15,24 @@ class Calendar(NamedTuple):
     first_day: date
     last_day: date
 
+    def month_ends(self) -> tuple[date, ...]:
+        """The days in the range that end a month."""
+        first, last = map(date.toordinal, self)
+        days = map(date.fromordinal, range(first, last + 1))
+        return tuple(day for day in days if day.day == monthrange(day.year, day.month)[1])
+
+
+class Rules(NamedTuple):
+    """The fee for each late day, and the lifetime rentals at which each loyalty segment starts."""
+
+    daily_fee: Decimal = Decimal("1.00")
+    regular_from: int = 4
+    loyal_from: int = 10
+
 
 AS_OF = date(2007, 1, 15)
 CALENDAR = Calendar(date(2004, 1, 1), date(2006, 12, 31))
 REPORT_YEAR = 2005
 # The first and last of the monthly loads that a rebuilt customer history stands for.
 MONTHLY_LOADS = Calendar(date(2004, 2, 1), date(2007, 1, 1))
-
-LATE_FEE_PER_DAY = Decimal("1.00")
-
-# Lifetime rentals from which a customer belongs to each loyalty segment.
-REGULAR_FROM = 4
-LOYAL_FROM = 10
+RULES = Rules()

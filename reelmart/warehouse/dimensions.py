@@ -1,13 +1,11 @@
 """The rows that the source offers each dimension, before they get surrogate keys."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import DAY_NAMES, MONTH_NAMES, date_key, name_of
 from reelmart.functions.rentals import each_category, segment
-from reelmart.settings import Calendar
+from reelmart.settings import RULES, Calendar, Rules
 from reelmart.sources.entities import distinct_rentals, with_address
 from reelmart.sources.extracts import Source
 
@@ -35,12 +33,6 @@ def calendar_days(spark: SparkSession, calendar: Calendar) -> DataFrame:
     )
 
 
-def rental_years(source: Source) -> Calendar | None:
-    """The whole years from the first rental to the last, or None if there are no rentals."""
-    first, last = source.rentals.agg(F.min("rental_date"), F.max("rental_date")).first()
-    return Calendar(date(first.year, 1, 1), date(last.year, 12, 31)) if first else None
-
-
 def film_entries(films: DataFrame) -> DataFrame:
     """One row per film and category. A film without a category has none."""
     return films.select(
@@ -54,19 +46,19 @@ def film_entries(films: DataFrame) -> DataFrame:
     )
 
 
-def customer_snapshot(source: Source) -> DataFrame:
-    """Each customer with a known address, with their lifetime rentals, paid or not, and segment."""
+def customer_snapshot(source: Source, rules: Rules = RULES) -> DataFrame:
+    """Each customer with a known address, with their lifetime rentals and segment."""
+    located = with_address(source.customers, source)
+    customers = located.select("customer_id", *CUSTOMER_DETAILS, "city", "country")
+    return with_segment(customers, source, rules)
+
+
+def with_segment(customers: DataFrame, source: Source, rules: Rules) -> DataFrame:
+    """Add each customer's lifetime ``rental_count``, paid or not, and the ``segment`` it earns."""
     counts = distinct_rentals(source, "customer_id").groupBy("customer_id").count()
     rental_count = F.coalesce("count", F.lit(0))
     return (
-        with_address(source.customers, source)
-        .join(counts, "customer_id", "left")
-        .select(
-            "customer_id",
-            *CUSTOMER_DETAILS,
-            "city",
-            "country",
-            rental_count.alias("rental_count"),
-            segment(rental_count).alias("segment"),
-        )
+        customers.join(counts, "customer_id", "left")
+        .withColumns({"rental_count": rental_count, "segment": segment(rental_count, rules)})
+        .drop("count")
     )

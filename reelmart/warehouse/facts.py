@@ -1,12 +1,15 @@
 """From rentals and payments to facts.
 
 The grain is the payment: a rental paid twice gives two facts, each with the rental's full duration
-and late fee, and an unpaid rental gives none. Every join here adds at most one row to each row, and
-sits directly on shuffles, so adaptive execution can split the walk-in account or a hit film.
+and late fee, and an unpaid rental gives none. Rentals are shuffled three times at most: by id,
+which both drops resent rows and meets the payments, then by copy and by customer. A rental with
+very many payments is salted. The other two joins sit directly on shuffles, so adaptive execution
+can split the walk-in account or a hit film.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -16,20 +19,18 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import date_key
 from reelmart.functions.money import MEASURE, TOTAL, total
 from reelmart.functions.rentals import days_kept, late_fee
-from reelmart.operators.joins import join_summary
-from reelmart.sources.entities import (
-    distinct_payments,
-    distinct_rentals,
-    known_copies,
-    managed_stores,
-    with_address,
-)
+from reelmart.operators.joins import SALT, HotKeys, join_summary
+from reelmart.settings import RULES, Rules
+from reelmart.sources.entities import distinct_payments, known_copies, managed_stores, with_address
 from reelmart.sources.extracts import Source
+from reelmart.sources.pruning import near_ids
 from reelmart.warehouse.schemas import FACT_RENTAL
 
 FACT_ORDER = ("rental_id", "payment_id")
 RETURN_MEASURES = ("rental_duration", "late_fee", "is_returned")
 
+_RENTAL_COLUMNS = ("inventory_id", "customer_id", "rental_date", "return_date")
+
 
 class Lookups(NamedTuple):
     """The copies and customers that a fact may point to, with the columns each lends it."""
@@ -62,17 +63,39 @@ def source_lookups(source: Source) -> Lookups:
     )
 
 
+def rented_in(source: Source, year: int) -> Source:
+    """The source narrowed, by conditions that reach the scans, to one year's rentals.
+
+    Payments are narrowed by the ids of those rentals, since they can be dated in any year.
+    """
+    rented = F.col("rental_date")
+    rentals = source.rentals.where((rented >= date(year, 1, 1)) & (rented < date(year + 1, 1, 1)))
+    payments = source.payments.where(near_ids(rentals, "rental_id"))
+    return source.replace(rentals=rentals, payments=payments)
+
+
 def rental_rows(source: Source) -> DataFrame:
     """Each rental once, with the columns that its facts are made from."""
-    return distinct_rentals(source, "inventory_id", "customer_id", "rental_date", "return_date")
+    return _once_each(source.rentals, "rental_id")
+
 
+def paid_rentals(
+    source: Source, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Each rental once for each of its payments, whoever paid and whatever the amount.
 
-def payment_rows(source: Source) -> DataFrame:
-    """Each payment once, with the columns that its fact is made from."""
-    return distinct_payments(source, "rental_id", "amount")
+    ``narrow`` may drop rows by their ``rental_id`` before any other work is done on them.
+    """
+    hot = HotKeys.of(source.payments, "rental_id")
+    payments = source.payments.select("payment_id", "rental_id", F.col("amount").cast(MEASURE))
+    rentals = _once_each(hot.repeat(narrow(source.rentals)), "rental_id", SALT)
+    paid = hot.spread(narrow(payments).distinct(), "payment_id")
+    return paid.join(rentals, ["rental_id", SALT]).drop(SALT)
 
 
-def measured_rentals(rentals: DataFrame, copies: DataFrame, as_of: date) -> DataFrame:
+def measured_rentals(
+    rentals: DataFrame, copies: DataFrame, as_of: date, rules: Rules = RULES
+) -> DataFrame:
     """The rentals of the given copies, with their real duration and late fee."""
     days = days_kept(as_of)
     return rentals.join(copies, "inventory_id").withColumns(
@@ -80,40 +103,47 @@ def measured_rentals(rentals: DataFrame, copies: DataFrame, as_of: date) -> Data
             "date_key": date_key("rental_date"),
             "rental_year": F.year("rental_date"),
             "rental_duration": days.cast(MEASURE),
-            "late_fee": late_fee(days, F.col("allowed_days")),
+            "late_fee": late_fee(days, F.col("allowed_days"), rules),
             "count_rental": F.lit(1),
             "is_returned": F.col("return_date").isNotNull(),
         }
     )
 
 
-def loadable_rentals(rentals: DataFrame, lookups: Lookups, as_of: date) -> DataFrame:
-    """The rentals that become facts once they are paid, with all but the payment's columns."""
-    joined = measured_rentals(rentals, lookups.copies, as_of).join(lookups.customers, "customer_id")
+def loadable_rentals(
+    rentals: DataFrame, lookups: Lookups, as_of: date, rules: Rules = RULES
+) -> DataFrame:
+    """The rentals that the lookups admit, with those columns of a fact that they can fill."""
+    joined = _looked_up(rentals, lookups, as_of, rules)
     return joined.select([name for name in joined.columns if name in FACT_RENTAL.names])
 
 
-def per_payment(rentals: DataFrame, payments: DataFrame) -> DataFrame:
-    """Repeat each rental once for each of its payments, whoever paid and whatever the amount."""
-    paid = payments.select("payment_id", "rental_id", F.col("amount").cast(MEASURE))
-    return paid.join(rentals, "rental_id")
-
-
-def rental_facts(source: Source, lookups: Lookups, as_of: date) -> DataFrame:
+def rental_facts(source: Source, lookups: Lookups, as_of: date, rules: Rules = RULES) -> DataFrame:
     """All the facts that the source yields, still without their own surrogate key."""
-    return per_payment(loadable_rentals(rental_rows(source), lookups, as_of), payment_rows(source))
+    return loadable_rentals(paid_rentals(source), lookups, as_of, rules)
 
 
-def summed_facts(source: Source, lookups: Lookups, as_of: date) -> DataFrame:
+def summed_facts(source: Source, lookups: Lookups, as_of: date, rules: Rules = RULES) -> DataFrame:
     """The facts of each rental added up into one row, where ``count_rental`` is their number.
 
     Payments are summed before the join, so even a rental with very many of them is a single row.
     """
-    paid = payment_rows(source).groupBy("rental_id")
-    paid = paid.agg(total("amount").alias("amount"), F.count("*").alias("count_rental"))
-    rentals = loadable_rentals(rental_rows(source), lookups, as_of).drop("count_rental")
-    fees = (F.col("late_fee") * F.col("count_rental")).cast(TOTAL)
-    return rentals.join(paid, "rental_id").withColumn("late_fee", fees)
+    paid = distinct_payments(source, "rental_id", "amount").groupBy("rental_id")
+    paid = paid.agg(total("amount").alias("amount"), F.count("*").alias("payments"))
+    fees = (F.col("late_fee") * F.col("payments")).cast(TOTAL)
+    joined = _looked_up(rental_rows(source).join(paid, "rental_id"), lookups, as_of, rules)
+    summed = joined.withColumns({"late_fee": fees, "count_rental": F.col("payments")})
+    return summed.select([name for name in summed.columns if name in FACT_RENTAL.names])
+
+
+def _looked_up(rentals: DataFrame, lookups: Lookups, as_of: date, rules: Rules) -> DataFrame:
+    measured = measured_rentals(rentals, lookups.copies, as_of, rules)
+    return measured.join(lookups.customers, "customer_id")
+
+
+def _once_each(rentals: DataFrame, *keys: str) -> DataFrame:
+    """Resent rows are equal in every column. Grouping by the join keys alone saves a shuffle."""
+    return rentals.groupBy(*keys).agg(*(F.max(name).alias(name) for name in _RENTAL_COLUMNS))
 
 
 def _customer_lookup(customers: DataFrame) -> DataFrame:

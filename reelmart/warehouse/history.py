@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import month_number
 from reelmart.functions.rentals import LOYAL, OCCASIONAL, REGULAR
 from reelmart.operators.loading import Changes, append_numbered
-from reelmart.settings import LOYAL_FROM, REGULAR_FROM
+from reelmart.settings import RULES
 from reelmart.sources.entities import distinct_rentals, with_address
 from reelmart.sources.extracts import Source
 from reelmart.sources.tables import Table
@@ -30,7 +30,7 @@ def customers_on(source: Source, day: date) -> DataFrame:
 
 def backfill_customers(source: Source, table: Table, first_load: date, last_load: date) -> Changes:
     """Fill an empty customer dimension with the versions that monthly loads would have left."""
-    if table.state().folders:
+    if table.state().parts:
         raise ValueError(f"{table.path} already holds customers, and facts may point to them")
     versions = monthly_versions(source, first_load, last_load)
     return append_numbered(table, versions, ["date_from", "customer_id"])
@@ -121,7 +121,11 @@ def _segment_loads(source: Source, first_load: date) -> DataFrame:
         .withColumn("rentals", so_far)
         .groupBy("customer_id")
         .agg(
-            F.min(F.when(F.col("rentals") >= REGULAR_FROM, F.col("load"))).alias("regular_load"),
-            F.min(F.when(F.col("rentals") >= LOYAL_FROM, F.col("load"))).alias("loyal_load"),
+            _first_load_with(RULES.regular_from).alias("regular_load"),
+            _first_load_with(RULES.loyal_from).alias("loyal_load"),
         )
     )
+
+
+def _first_load_with(rentals: int) -> Column:
+    return F.min(F.when(F.col("rentals") >= rentals, F.col("load")))

@@ -4,33 +4,26 @@ Those that store a table take a ``warehouse_dir``; without one they use a new sc
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.loading import append_numbered
-from reelmart.settings import AS_OF, CALENDAR, MONTHLY_LOADS, Calendar
+from reelmart.plans.load import load_warehouse
+from reelmart.settings import AS_OF, CALENDAR, MONTHLY_LOADS, RULES, Calendar, Rules
 from reelmart.sources.entities import distinct_payments, known_copies
 from reelmart.sources.extracts import read_extracts
 from reelmart.sources.schemas import ID, INTEGER, columns
 from reelmart.sources.scratch import new_folder
 from reelmart.sources.tables import Table
-from reelmart.warehouse import dimensions, facts, history
+from reelmart.warehouse import corrections, dimensions, facts, history
 from reelmart.warehouse.storage import open_warehouse
 
 PAYMENT_KEYS = columns(payment_id=ID, rental_id=ID, batch_no=INTEGER, rental_key=ID)
 
 
-def dim_date_load(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Store a calendar of the whole years in which anything was rented, and return it."""
-    warehouse = open_warehouse(spark, warehouse_dir)
-    warehouse.load_dates(dimensions.rental_years(read_extracts(spark, source_dir)) or CALENDAR)
-    return warehouse.dim_date.read()
-
-
 def dim_film_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -49,9 +42,9 @@ def dim_store_load(
     return warehouse.dim_store.read()
 
 
-def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, source_dir: str, rules: Rules = RULES) -> DataFrame:
     """Every customer's location, lifetime rental count and loyalty segment."""
-    return dimensions.customer_snapshot(read_extracts(spark, source_dir))
+    return dimensions.customer_snapshot(read_extracts(spark, source_dir), rules)
 
 
 def dim_customer_backfill(
@@ -84,11 +77,13 @@ def surrogate_keys(
     return table.read()
 
 
-def paid_rental_measures(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def paid_rental_measures(
+    spark: SparkSession, source_dir: str, as_of: date = AS_OF, rules: Rules = RULES
+) -> DataFrame:
     """One row per payment of a rental, with the rental's real duration and late fee."""
     source = read_extracts(spark, source_dir)
-    rentals = facts.measured_rentals(facts.rental_rows(source), known_copies(source), as_of)
-    return facts.per_payment(rentals, facts.payment_rows(source)).select(
+    paid = facts.paid_rentals(source)
+    return facts.measured_rentals(paid, known_copies(source), as_of, rules).select(
         "payment_id",
         "rental_id",
         "inventory_id",
@@ -116,3 +111,19 @@ def fact_rental_load(
     warehouse.load_dimensions(source, as_of, CALENDAR)
     warehouse.load_facts(source, as_of)
     return warehouse.fact_rental.read().drop("customer_country", "rental_year")
+
+
+def warehouse_restate(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    old_rules: Rules = RULES,
+    new_rules: Rules = Rules(Decimal("1.50"), regular_from=6, loyal_from=20),
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Load under the old rules, restate under the new a day later, and show what changed."""
+    source, warehouse = read_extracts(spark, source_dir), open_warehouse(spark, warehouse_dir)
+    load_warehouse(source, warehouse, as_of, rules=old_rules)
+    before = warehouse.star()
+    corrections.restate(warehouse, source, new_rules, as_of + timedelta(days=1))
+    return corrections.restatement_effect(before, warehouse.star())

@@ -77,3 +77,27 @@ FACT_RENTAL = columns(
     customer_country=TEXT,
     rental_year=INTEGER,
 )
+
+PRIMARY_KEYS = {
+    "dim_date": "date_key",
+    "dim_film": "film_key",
+    "dim_customer": "customer_key",
+    "dim_store": "store_key",
+    "fact_rental": "rental_key",
+}
+
+# The tables as any warehouse of this shape has them, without the facts' own further columns.
+PUBLIC_SCHEMAS = {
+    "dim_date": DIM_DATE,
+    "dim_film": DIM_FILM,
+    "dim_customer": DIM_CUSTOMER,
+    "dim_store": DIM_STORE,
+    "fact_rental": FACT_RENTAL[: FACT_RENTAL.names.index("payment_id")],
+}
+
+# The value, as text, of a column that a delivered record omits. Others default to null.
+DEFAULTS = {
+    "dim_date": {"is_weekend": "false", "is_holiday": "false"},
+    "dim_customer": {"is_current": "true"},
+    "fact_rental": {"late_fee": "0", "count_rental": "1", "is_returned": "true"},
+}

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.settings import AS_OF, CALENDAR, Calendar
+from reelmart.settings import AS_OF, CALENDAR, RULES, Calendar, Rules
 from reelmart.sources.entities import managed_stores
 from reelmart.sources.extracts import Source
 from reelmart.warehouse.dimensions import calendar_days, customer_snapshot, film_entries
@@ -23,7 +23,9 @@ class Star(NamedTuple):
     fact_rental: DataFrame
 
 
-def live_star(source: Source, as_of: date = AS_OF, calendar: Calendar = CALENDAR) -> Star:
+def live_star(
+    source: Source, as_of: date = AS_OF, calendar: Calendar = CALENDAR, rules: Rules = RULES
+) -> Star:
     """What a first load would store, as lazy plans straight over the source.
 
     It answers a one-off question with only the columns and years that the question needs. Each
@@ -34,7 +36,7 @@ def live_star(source: Source, as_of: date = AS_OF, calendar: Calendar = CALENDAR
     return Star(
         dim_date=calendar_days(source.spark, calendar),
         dim_film=film_entries(source.films),
-        dim_customer=customer_snapshot(source).withColumns(only_version),
+        dim_customer=customer_snapshot(source, rules).withColumns(only_version),
         dim_store=managed_stores(source),
-        fact_rental=summed_facts(source, source_lookups(source), as_of),
+        fact_rental=summed_facts(source, source_lookups(source), as_of, rules),
     )

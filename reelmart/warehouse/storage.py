@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmart.concurrency import side_by_side
+from reelmart.operators.joins import join_summary
 from reelmart.operators.loading import Changes, append_numbered, keep_history, unseen, upsert
-from reelmart.settings import Calendar
+from reelmart.settings import RULES, Calendar, Rules
 from reelmart.sources.entities import managed_stores, with_address
 from reelmart.sources.extracts import Source
 from reelmart.sources.scratch import new_folder
@@ -64,9 +65,9 @@ class Warehouse:
         entries = dimensions.film_entries(unseen(films, self.dim_film, "film_id"))
         return append_numbered(self.dim_film, entries, ["film_id", "category"])
 
-    def load_customers(self, source: Source, as_of: date) -> Changes:
+    def load_customers(self, source: Source, as_of: date, rules: Rules = RULES) -> Changes:
         """Add unseen customers, and version those whose city, country or segment has changed."""
-        snapshot = dimensions.customer_snapshot(source).drop("rental_count")
+        snapshot = dimensions.customer_snapshot(source, rules).drop("rental_count")
         tracked = dimensions.TRACKED_CUSTOMER_COLUMNS
         return keep_history(self.dim_customer, snapshot, "customer_id", tracked, as_of)
 
@@ -76,13 +77,13 @@ class Warehouse:
         return append_numbered(self.dim_store, stores, ["store_id"])
 
     def load_dimensions(
-        self, source: Source, as_of: date, calendar: Calendar
+        self, source: Source, as_of: date, calendar: Calendar, rules: Rules = RULES
     ) -> dict[str, Changes]:
         """Load the four dimensions. They are computed side by side and committed in load order."""
         loads = {
             "dim_date": lambda: self.load_dates(calendar),
             "dim_film": lambda: self.load_films(source.films),
-            "dim_customer": lambda: self.load_customers(source, as_of),
+            "dim_customer": lambda: self.load_customers(source, as_of, rules),
             "dim_store": lambda: self.load_stores(source),
         }
         with ExitStack() as commits:
@@ -90,18 +91,18 @@ class Warehouse:
                 commits.enter_context(self.tables()[name].log.held())
             return dict(zip(loads, side_by_side(self.spark, loads.values())))
 
-    def load_facts(self, source: Source, as_of: date) -> Changes:
+    def load_facts(self, source: Source, as_of: date, rules: Rules = RULES) -> Changes:
         """Append the facts of rentals that have none yet.
 
         Rentals skipped earlier, for want of a payment or a dimension row, are tried again. Loaded
         rentals are frozen: their later returns and payments take ``refresh_facts``.
         """
-        pending = unseen(facts.rental_rows(source), self.fact_rental, "rental_id")
-        rentals = facts.loadable_rentals(pending, self.lookups(source), as_of)
-        rows = facts.per_payment(rentals, facts.payment_rows(source))
+        table = self.fact_rental
+        pending = facts.paid_rentals(source, lambda rows: unseen(rows, table, "rental_id"))
+        rows = facts.loadable_rentals(pending, self.lookups(source), as_of, rules)
         return append_numbered(self.fact_rental, rows, facts.FACT_ORDER)
 
-    def refresh_facts(self, source: Source, as_of: date) -> Changes:
+    def refresh_facts(self, source: Source, as_of: date, rules: Rules = RULES) -> Changes:
         """Add every unseen payment, and bring the duration and fee of stored facts up to date.
 
         It offers the facts that a first load would store now. So a customer who has left the source
@@ -109,9 +110,20 @@ class Warehouse:
         """
         copies, customers = self.lookups(source)
         present = customers.join(with_address(source.customers, source), "customer_id", "left_semi")
-        rows = facts.rental_facts(source, facts.Lookups(copies, present), as_of)
+        paid = facts.paid_rentals(source, self.without_adopted)
+        rows = facts.loadable_rentals(paid, facts.Lookups(copies, present), as_of, rules)
         return upsert(self.fact_rental, rows, "payment_id", facts.RETURN_MEASURES, facts.FACT_ORDER)
 
+    def without_adopted(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows of rentals that came from another warehouse.
+
+        Their facts name no payment, so loading by payment would store them a second time.
+        """
+        adopted = self.fact_rental.read().where("payment_id IS NULL").select("rental_id")
+        if adopted.isEmpty():
+            return rows
+        return join_summary(rows, adopted.distinct(), ["rental_id"], "left_anti")
+
     def _table(
         self, name: str, schema: StructType, key: str | None = None, partitions: Sequence[str] = ()
     ) -> Table:

@@ -1,12 +1,12 @@
+import re
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
-from reelmart.sources.scratch import materialize
+from reelmart.analytics.queries import revenue_monthly
+from reelmart.sources.extracts import read_extracts
 from reelmart.warehouse.facts import rental_facts, source_lookups
+from reelmart.warehouse.star import live_star
 from tests import small_chain
-from tests.builders import one_of_each
-from tests.support import AS_IF_LARGE, final_plan, settings, values
+from tests.support import AS_IF_LARGE, final_plan, sample_dir, settings, values
 
 
 def test_facts_of_the_small_chain(make_source):
@@ -24,26 +24,19 @@ def test_facts_of_the_small_chain(make_source):
     ]
 
 
-def test_a_hot_copy_customer_and_rental_are_each_split(spark, make_source):
-    source = make_source(**one_of_each(rentals=[{}], payments=[{}]))
-
-    def many(table, count, **hot_for_a_third):
-        rows = source.table(table).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(count))))
-        ids = {rows.columns[0]: F.xxhash64("n")}
-        for column, choices in hot_for_a_third.items():
-            chosen = F.when(F.col("n") % 3 == 0, 1).otherwise(F.col("n") % choices + 1)
-            ids[column] = F.xxhash64(chosen)
-        return materialize(rows.withColumns(ids).drop("n").repartition(8))
-
-    skewed = source.replace(
-        inventory=many("inventory", 500),
-        customers=many("customers", 500),
-        rentals=many("rentals", 40_000, inventory_id=500, customer_id=500),
-        payments=many("payments", 40_000, rental_id=500),
-    )
-    facts = rental_facts(skewed, source_lookups(skewed), small_chain.AS_OF)
+def test_the_years_days_and_rentals_reach_the_scans(spark):
+    plan = final_plan(revenue_monthly(spark, sample_dir("sf0.001"), year=2006))
+
+    assert "GreaterThanOrEqual(rental_date,2006-01-01T00:00), LessThan(rental_date,2007-01" in plan
+    assert "GreaterThanOrEqual(rental_id," in plan
+
+
+def test_rentals_are_shuffled_three_times_and_only_late_ones_meet_customers(spark):
     with settings(spark, AS_IF_LARGE):
-        plan = final_plan(facts.select("payment_id"))
+        facts = live_star(read_extracts(spark, sample_dir("sf0.001"))).fact_rental
+        plan = facts.where("late_fee > 0")._jdf.queryExecution().executedPlan().toString()
 
-    for key in ("inventory_id", "customer_id", "rental_id"):
-        assert f"(skew=true) [{key}" in plan
+    down_to_rentals = plan[: plan.index("rentals.parquet")]
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)", down_to_rentals)
+    assert keys == ["customer_id", "inventory_id", "rental_id"]
+    assert "> 0.00" in down_to_rentals.partition("Exchange hashpartitioning(customer_id")[2]

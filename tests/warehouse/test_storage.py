@@ -94,7 +94,7 @@ def test_loaded_rentals_are_frozen_and_skipped_ones_retried(warehouse, changed_s
 
 
 def test_refresh_revises_open_rentals_without_rewriting_returned_ones(warehouse, changed_source):
-    before = set(warehouse.fact_rental.state().folders)
+    before = set(warehouse.fact_rental.state().parts)
 
     assert warehouse.refresh_facts(changed_source, JULY) == Changes(inserted=2, changed=1)
     assert warehouse.refresh_facts(changed_source, JULY) == Changes()
@@ -106,7 +106,7 @@ def test_refresh_revises_open_rentals_without_rewriting_returned_ones(warehouse,
         (3, 3, fee, True),
         (4, 4, 0, True),
     ]
-    (kept,) = before & set(warehouse.fact_rental.state().folders)
+    (kept,) = before & set(warehouse.fact_rental.state().parts)
     assert kept.endswith("is_returned=true")
 
 
