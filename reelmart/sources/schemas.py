@@ -136,3 +136,28 @@ SOURCE_SCHEMAS = {
         last_update=MOMENT,
     ),
 }
+
+# What the streams read: the tables, and rentals told as separate check-out and return messages.
+FEED_SCHEMAS = {
+    **SOURCE_SCHEMAS,
+    "rental_messages": columns(
+        rental_id=ID,
+        rental_date=MOMENT,
+        inventory_id=ID,
+        customer_id=ID,
+        staff_id=ID,
+        return_date=MOMENT,
+    ),
+}
+
+# The value, as text, that the database gives a column which a new row omits. Others get null.
+SOURCE_DEFAULTS = {
+    "staff": {"active": "true"},
+    "customers": {"active": "true"},
+    "films": {
+        "rental_duration": "3",
+        "rental_rate": "4.99",
+        "replacement_cost": "19.99",
+        "rating": "G",
+    },
+}

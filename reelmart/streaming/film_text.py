@@ -35,4 +35,5 @@ def read_film_text(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _versions(spark: SparkSession, output_dir: str) -> RunningResult:
-    return RunningResult(Table(spark, output_dir, VERSIONED_TEXT), mirror.latest)
+    table = Table(spark, output_dir, VERSIONED_TEXT, order_by=["film_id"])
+    return RunningResult(table, mirror.latest)

@@ -4,10 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.sources.schemas import SOURCE_SCHEMAS
+from reelmart.session import STREAM_SETTINGS, unless_set
+from reelmart.sources.schemas import FEED_SCHEMAS
 from reelmart.sources.scratch import temporary_folder
 
 
@@ -15,7 +15,7 @@ def read_inbox(
     spark: SparkSession, inbox_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the Parquet files that arrive in ``<inbox_dir>/<table>``, with the declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    reader = spark.readStream.schema(FEED_SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{inbox_dir}/{table}")
 
 
@@ -24,12 +24,6 @@ def first_arrivals(stream: DataFrame, id_column: str, *columns: str) -> DataFram
     return stream.select(id_column, *columns).dropDuplicates([id_column])
 
 
-def within_id_range(stored: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
-    """The stored rows between a batch's lowest and highest id, so that older files are skipped."""
-    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
-    return stored.where(F.col(id_column).between(F.lit(lowest), F.lit(highest)))
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what each of its batches does to storage, and how to read the result.
@@ -46,19 +40,20 @@ class StreamJob:
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Resume from the saved progress, and keep running."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> None:
         """Resume from the saved progress, take in all that has arrived, and stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def result(self) -> DataFrame:
         """What the job has stored so far."""
         return self.read(self.rows.sparkSession, self.output_dir)
 
-    def _writer(self) -> DataStreamWriter:
+    def _start(self, **trigger) -> StreamingQuery:
         writer = self.rows.writeStream.option("checkpointLocation", f"{self.output_dir}/_progress")
-        return writer.foreachBatch(self._take_batch)
+        with unless_set(self.rows.sparkSession, STREAM_SETTINGS):
+            return writer.foreachBatch(self._take_batch).trigger(**trigger).start()
 
     def _take_batch(self, batch: DataFrame, number: int) -> None:
         # Writing the batch out runs its stateful steps exactly once. What follows is an ordinary

@@ -1,5 +1,10 @@
-"""Jobs on the stream of payments. The other tables are read once, when the job is set up."""
+"""Jobs on the stream of payments.
 
+The other tables are read once, when a job is set up. A payment for which they hold no loadable
+rental is counted in the log and stored, so that it can be explained or loaded later.
+"""
+
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +16,18 @@ from reelmart.functions.money import total
 from reelmart.operators.loading import append_numbered
 from reelmart.settings import AS_OF, CALENDAR
 from reelmart.sources.extracts import Source
-from reelmart.sources.schemas import COUNT, INTEGER, TEXT, columns
+from reelmart.sources.pruning import near_ids
+from reelmart.sources.schemas import COUNT, ID, INTEGER, TEXT, columns
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Table
-from reelmart.streaming.jobs import StreamJob, first_arrivals, within_id_range
+from reelmart.streaming.jobs import StreamJob, first_arrivals
 from reelmart.streaming.running import RunningResult
 from reelmart.warehouse import facts
 from reelmart.warehouse.storage import Warehouse
 
+log = logging.getLogger(__name__)
+
+SKIPPED_PAYMENTS = columns(payment_id=ID, rental_id=ID, amount=DecimalType(5, 2))
 MONTHLY_REVENUE = columns(
     year=INTEGER, month=INTEGER, category=TEXT, total_revenue=DecimalType(18, 2), nb_rentals=COUNT
 )
@@ -34,15 +43,15 @@ def fact_load(
     """
     table = warehouse.fact_rental
     warehouse.load_dimensions(source, as_of, CALENDAR)
-    rentals = _stored_by_id(
-        facts.loadable_rentals(facts.rental_rows(source), warehouse.lookups(source), as_of)
-    )
+    rentals = warehouse.without_adopted(facts.rental_rows(source))
+    rentals = _stored_by_id(facts.loadable_rentals(rentals, warehouse.lookups(source), as_of))
 
     def append(batch: DataFrame, number: int) -> None:
-        loaded = within_id_range(table.read(), batch, "payment_id")
+        loaded = table.read().where(near_ids(batch, "payment_id"))
         new = batch.distinct().join(loaded, "payment_id", "left_anti")
-        rows = facts.per_payment(within_id_range(rentals, batch, "rental_id"), new)
-        append_numbered(table, rows, facts.FACT_ORDER)
+        nearby = rentals.where(near_ids(batch, "rental_id"))
+        _set_aside(new, nearby, warehouse.path, number)
+        append_numbered(table, new.join(nearby, "rental_id"), facts.FACT_ORDER)
         table.compact()
 
     narrow = payments.select("payment_id", "rental_id", "amount")
@@ -66,7 +75,9 @@ def monthly_revenue(payments: DataFrame, source: Source, output_dir: str) -> Str
     totals = _totals(source.spark, output_dir)
 
     def add(batch: DataFrame, number: int) -> None:
-        paid = batch.join(within_id_range(rentals, batch, "rental_id"), "rental_id")
+        nearby = rentals.where(near_ids(batch, "rental_id"))
+        _set_aside(batch, nearby, output_dir, number)
+        paid = batch.join(nearby, "rental_id")
         measures = {"total_revenue": F.col("amount"), "nb_rentals": F.lit(1)}
         totals.add(paid.withColumns(measures).select(MONTHLY_REVENUE.names), number)
 
@@ -79,8 +90,26 @@ def read_monthly_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
     return _totals(spark, output_dir).read()
 
 
+def read_skipped(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The payments that the job with this output has passed over so far."""
+    return _skipped(spark, output_dir).read().distinct()
+
+
+def _skipped(spark: SparkSession, output_dir: str) -> Table:
+    return Table(spark, f"{output_dir}/skipped_payments", SKIPPED_PAYMENTS)
+
+
+def _set_aside(payments: DataFrame, rentals: DataFrame, output_dir: str, batch: int) -> None:
+    skipped = _skipped(rentals.sparkSession, output_dir)
+    if batch > skipped.state().last_batch:
+        count = skipped.append(payments.join(rentals, "rental_id", "left_anti"), batch)
+        log.info("batch %d: %d payments have no loadable rental", batch, count)
+        skipped.compact()
+
+
 def _totals(spark: SparkSession, output_dir: str) -> RunningResult:
-    return RunningResult(Table(spark, output_dir, MONTHLY_REVENUE), _sum_revenue)
+    table = Table(spark, output_dir, MONTHLY_REVENUE, order_by=["year", "month", "category"])
+    return RunningResult(table, _sum_revenue)
 
 
 def _stored_by_id(rentals: DataFrame) -> DataFrame:

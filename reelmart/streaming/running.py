@@ -5,34 +5,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reelmart.sources.tables import SMALL_FOLDER_BYTES, Table
+from reelmart.sources.scratch import materialize, temporary_folder
+from reelmart.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class RunningResult:
-    """A table and the rule that merges rows of the same key, in any order and grouping.
+    """A table with one row for each value of its ``order_by``, and the rule that keeps it so.
 
-    A small table is rewritten by every batch. Once it is larger than ``rewrite_up_to`` bytes, a
-    batch only appends its own rows and readers merge them, until ``max_parts`` have built up. The
-    cost of most batches then follows the size of the batch, not of the table.
+    ``merge`` combines rows of the same key, in any order and grouping. A batch rewrites only the
+    files that hold one of its keys.
     """
 
     table: Table
     merge: Callable[[DataFrame], DataFrame]
-    rewrite_up_to: int = SMALL_FOLDER_BYTES
-    max_parts: int = 32
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Merge a batch in, and record its number in the same commit. A replay is ignored."""
-        state = self.table.state()
-        if batch <= state.last_batch:
+        if batch <= self.table.state().last_batch:
             return
-        if sum(state.folders.values()) > self.rewrite_up_to and len(state.folders) < self.max_parts:
-            self.table.append(self.merge(rows), batch)
-        else:
-            self.table.replace(self.merge(self.table.read().unionByName(rows)), batch)
+        with temporary_folder(self.table.spark) as folder:
+            new = materialize(self.merge(rows), folder)
+            keys = new.select(*self.table.order_by)
+            self.table.rewrite(keys, lambda stored: self.merge(stored.unionByName(new)), batch)
+        self.table.compact()
 
     def read(self) -> DataFrame:
-        """The result so far, with one row per key."""
-        rows = self.table.read()
-        return self.merge(rows) if len(self.table.state().folders) > 1 else rows
+        """The result so far."""
+        return self.table.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelmart.functions.rentals import segment
-from reelmart.settings import LOYAL_FROM, REGULAR_FROM
+from reelmart.settings import RULES
 from reelmart.sources.schemas import COUNT, ID, MOMENT, columns
 from reelmart.sources.tables import Table
 from reelmart.streaming.jobs import StreamJob, first_arrivals
@@ -36,13 +36,14 @@ def read_customer_segments(spark: SparkSession, output_dir: str) -> DataFrame:
         "customer_id",
         "rental_count",
         segment(F.col("rental_count")).alias("segment"),
-        F.get("earliest", REGULAR_FROM - 1).alias("regular_since"),
-        F.get("earliest", LOYAL_FROM - 1).alias("loyal_since"),
+        F.get("earliest", RULES.regular_from - 1).alias("regular_since"),
+        F.get("earliest", RULES.loyal_from - 1).alias("loyal_since"),
     )
 
 
 def _stored_activity(spark: SparkSession, output_dir: str) -> RunningResult:
-    return RunningResult(Table(spark, output_dir, CUSTOMER_ACTIVITY), _merge_activity)
+    table = Table(spark, output_dir, CUSTOMER_ACTIVITY, order_by=["customer_id"])
+    return RunningResult(table, _merge_activity)
 
 
 def _activity(rentals: DataFrame) -> DataFrame:
@@ -52,14 +53,14 @@ def _activity(rentals: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rental_date"))
     earliest = (
         rentals.withColumn("place", place)
-        .where(F.col("place") <= LOYAL_FROM)
+        .where(F.col("place") <= RULES.loyal_from)
         .select("customer_id", F.array("rental_date").alias("earliest"))
     )
     return counts.unionByName(earliest, allowMissingColumns=True)
 
 
 def _merge_activity(rows: DataFrame) -> DataFrame:
-    earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, LOYAL_FROM)
+    earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, RULES.loyal_from)
     return rows.groupBy("customer_id").agg(
         F.sum("rental_count").alias("rental_count"), earliest.alias("earliest")
     )

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.sources.schemas import COUNT, DAY, ID, columns
+from reelmart.functions.dates import date_key, key_date
+from reelmart.sources.schemas import COUNT, ID, INTEGER, columns
 from reelmart.sources.tables import Table
 from reelmart.streaming.jobs import StreamJob, first_arrivals
 from reelmart.streaming.running import RunningResult
 
-STORE_MOVEMENTS = columns(store_id=ID, full_date=DAY, checkouts=COUNT, checkins=COUNT)
+STORE_MOVEMENTS = columns(date_key=INTEGER, store_id=ID, checkouts=COUNT, checkins=COUNT)
 
 
 def store_stock(rentals: DataFrame, inventory: DataFrame, output_dir: str) -> StreamJob:
@@ -28,26 +29,29 @@ def read_store_stock(spark: SparkSession, output_dir: str) -> DataFrame:
     These are summed on reading, so that a late record changes two stored days rather than every
     day after them.
     """
-    so_far = Window.partitionBy("store_id").orderBy("full_date")
+    so_far = Window.partitionBy("store_id").orderBy("date_key")
     outstanding = F.sum(F.col("checkouts") - F.col("checkins")).over(so_far)
-    return _stored_movements(spark, output_dir).read().withColumn("outstanding", outstanding)
+    day = key_date(F.col("date_key")).alias("full_date")
+    daily = _stored_movements(spark, output_dir).read()
+    return daily.select("store_id", day, "checkouts", "checkins", outstanding.alias("outstanding"))
 
 
 def _stored_movements(spark: SparkSession, output_dir: str) -> RunningResult:
-    return RunningResult(Table(spark, output_dir, STORE_MOVEMENTS), _sum_movements)
+    table = Table(spark, output_dir, STORE_MOVEMENTS, order_by=["date_key", "store_id"])
+    return RunningResult(table, _sum_movements)
 
 
 def _movements(rentals: DataFrame) -> DataFrame:
     moments = rentals.unpivot("store_id", ["rental_date", "return_date"], "event", "moment")
     return moments.where(F.col("moment").isNotNull()).select(
         "store_id",
-        F.to_date("moment").alias("full_date"),
+        date_key("moment").alias("date_key"),
         (F.col("event") == "rental_date").cast("bigint").alias("checkouts"),
         (F.col("event") == "return_date").cast("bigint").alias("checkins"),
     )
 
 
 def _sum_movements(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("store_id", "full_date").agg(
+    return rows.groupBy("date_key", "store_id").agg(
         F.sum("checkouts").alias("checkouts"), F.sum("checkins").alias("checkins")
     )

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import forget_partitioning, join_summary
+from reelmart.sources.pruning import near_ids
 from reelmart.sources.schemas import FLAG, ID, MOMENT, columns
 from reelmart.sources.tables import Table
-from reelmart.streaming.jobs import StreamJob, within_id_range
+from reelmart.streaming.jobs import StreamJob
 from reelmart.streaming.running import RunningResult
 
 TIME_TO_PAY = timedelta(hours=24)
@@ -26,14 +27,14 @@ VERDICTS = columns(**_RENTAL, settled=FLAG)
 def unpaid_rentals(rentals: DataFrame, payments: DataFrame, output_dir: str) -> StreamJob:
     """Keep the rentals that no payment so far settles. A late payment clears the flag."""
     spark = rentals.sparkSession
-    ledger = Table(spark, f"{output_dir}/ledger", LEDGER)
+    ledger = Table(spark, f"{output_dir}/ledger", LEDGER, order_by=["rental_id", "payment_date"])
     verdicts = _stored_verdicts(spark, output_dir)
 
     def decide(batch: DataFrame, number: int) -> None:
         if number > ledger.state().last_batch:
-            ledger.append(batch.distinct().orderBy("rental_id", "payment_date"), number)
+            ledger.append(batch.distinct().repartitionByRange(*ledger.order_by), number)
             ledger.compact()
-        nearby = within_id_range(ledger.read(), batch, "rental_id")
+        nearby = ledger.read().where(near_ids(batch, "rental_id"))
         mentioned = batch.select("rental_id").distinct()
         records = join_summary(nearby, mentioned, ["rental_id"], "left_semi")
         verdicts.add(_verdicts(forget_partitioning(records, ["rental_id"])), number)
@@ -50,7 +51,8 @@ def read_unpaid_rentals(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _stored_verdicts(spark: SparkSession, output_dir: str) -> RunningResult:
-    return RunningResult(Table(spark, f"{output_dir}/verdicts", VERDICTS), _merge_verdicts)
+    table = Table(spark, f"{output_dir}/verdicts", VERDICTS, order_by=["rental_id"])
+    return RunningResult(table, _merge_verdicts)
 
 
 def _verdicts(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelmart.sources.extracts import extract_path
-from reelmart.sources.schemas import SOURCE_SCHEMAS
+from reelmart.sources.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
 
 # The value of each required column that a test leaves out. Other ids are 1, the rest null.
 _DEFAULTS = {
@@ -47,7 +47,7 @@ def rows(columns: str, *values: tuple) -> list[dict]:
 
 def write_table(path: Path | str, table: str, records: list[dict]) -> None:
     """Write one Parquet file. Amounts and moments may be given as text."""
-    schema = to_arrow_schema(SOURCE_SCHEMAS[table])
+    schema = to_arrow_schema(FEED_SCHEMAS[table])
     filled = [{field.name: _value(field, record) for field in schema} for record in records]
     pq.write_table(pa.Table.from_pylist(filled, schema), path)
 

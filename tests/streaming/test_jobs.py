@@ -8,7 +8,7 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelmart.streaming import film_text, payments, segments, stock, unpaid
+from reelmart.streaming import film_text, ledger, payments, segments, stock, unpaid
 from reelmart.streaming.jobs import read_inbox
 from reelmart.warehouse.storage import Warehouse
 from tests import small_chain
@@ -61,6 +61,7 @@ def test_each_payment_becomes_one_fact(spark, deliver, make_source, output):
         (4, 2, 3, 0),
         (5, 3, 3, 4),
     ]
+    assert values(payments.read_skipped(spark, output)) == [(6, 6, Decimal("0.99"))]
 
 
 def test_late_payments_correct_past_months_once(deliver, make_source, output):
@@ -142,3 +143,20 @@ def test_an_older_edit_neither_overwrites_nor_revives(deliver, make_source, outp
         (3, "ALPHA"),
         (4, "NEW"),
     ]
+
+
+def test_returns_and_payments_wait_for_their_check_out(deliver, make_source, output):
+    source = make_source(**small_chain.TABLES)
+    told = "rental_id rental_date inventory_id customer_id return_date"
+    returned = rows(told, (1, None, None, None, "2005-06-06"))
+    checked_out = rows(told, (1, "2005-06-01", 1, 2, None), (2, "2005-08-30", 3, 1, None))
+    paid = rows("payment_id rental_id amount", (1, 1, "2.99"), (2, 1, "-1.00"), (3, None, "9.99"))
+
+    def job(messages, payment_stream):
+        return ledger.rental_ledger(messages, payment_stream, source, output, small_chain.AS_OF)
+
+    assert values(deliver(job, rental_messages=returned, payments=paid[:1])) == []
+    assert values(deliver(job, rental_messages=checked_out * 2, payments=paid)) == [
+        (1, 2, 1, 1, 2, Decimal("1.99"), True, 5, 2),
+        (2, 1, 3, 2, 0, 0, False, 2, 0),
+    ]

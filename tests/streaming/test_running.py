@@ -1,24 +1,20 @@
 from pyspark.sql import functions as F
 
+from reelmart.sources import tables
 from reelmart.sources.schemas import COUNT, ID, columns
-from reelmart.sources.tables import Table
 from reelmart.streaming.running import RunningResult
 from tests.support import values
 
 
-def test_a_large_result_appends_parts_and_folds_them_now_and_then(spark, tmp_path):
-    table = Table(spark, str(tmp_path), columns(id=ID, seen=COUNT))
-    result = RunningResult(
-        table,
-        lambda rows: rows.groupBy("id").agg(F.sum("seen").alias("seen")),
-        rewrite_up_to=0,
-        max_parts=3,
-    )
-    parts = []
+def test_each_batch_is_merged_into_the_files_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 10)
+    table = tables.Table(spark, str(tmp_path), columns(id=ID, seen=COUNT), order_by=["id"])
+    result = RunningResult(table, lambda rows: rows.groupBy("id").agg(F.sum("seen").alias("seen")))
+    result.add(spark.range(100).withColumn("seen", F.lit(1)), 0)
+    before = set(table.read().inputFiles())
 
-    for number in (0, 1, 1, 2, 3):
-        result.add(spark.range(2).withColumn("seen", F.lit(1)), number)
-        parts.append(len(table.state().folders))
-        assert values(result.read()) == [(0, number + 1), (1, number + 1)]
+    for number in (1, 1, 2):
+        result.add(spark.range(99, 101).withColumn("seen", F.lit(1)), number)
 
-    assert parts == [1, 2, 2, 3, 1]
+    assert values(table.read()) == [*((n, 1) for n in range(99)), (99, 3), (100, 2)]
+    assert len(before - set(table.read().inputFiles())) == 1
