@@ -1,77 +1,186 @@
 """Typed tables from a SQL data dump, which is read as text and never executed.
 
-A dump holds ``INSERT INTO table VALUES (...),(...);`` statements with values in column order,
-mixed with blank lines, ``--`` comments and session statements such as ``SET`` or ``COMMIT``. Line
-breaks inside text are escaped, so Spark can split the files between statements.
+A dump holds ``INSERT INTO table [(columns)] VALUES (...),(...);`` statements, mixed with comments
+and session statements such as ``SET`` or ``COMMIT``. Names and keywords may be in any case, and
+lines may end in LF or CRLF. Spark splits the files where a line ends in a semicolon, so text must
+escape a line break that follows one. Whatever cannot be read is an error: no row is ever passed
+over.
 """
 
-from collections.abc import Mapping
+import re
+from collections import defaultdict
+from collections.abc import Collection, Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from reelmart.sources import files
+from reelmart.sources.scratch import new_folder
+
+# The entry of a field's metadata that holds the SQL literal for when an insert omits the column.
+DEFAULT_LITERAL = "default_literal"
 
 # The quantifiers are possessive, so matching needs no stack however long a text or a statement is.
 _QUOTED = r"'[^'\\]*+(?:(?:\\.|'')[^'\\]*+)*+'"
-_VALUE = rf"(?s:{_QUOTED}|[-+.\w]++)"
-_HEAD = r"\A\s*+(?i:INSERT\s++INTO)\s++`?(\w++)`?\s*+(?i:VALUES)\s*+"
-_SESSION = r"(?i:(?:SET|USE|COMMIT|LOCK TABLES|UNLOCK TABLES)\b|/\*!)[^;]*+;"
-_NO_DATA = rf"\A\s*+(?:--|(?:{_SESSION})?\s*+\z)"
+_NUMBER = r"[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+"
+_HEX = r"0x\p{XDigit}*+|[xX]'\p{XDigit}*+'"
+_VALUE = rf"(?s:{_QUOTED}|{_HEX}|{_NUMBER}|(?i:NULL|TRUE|FALSE|DEFAULT))"
+_ROW = rf"\(\s*+{_VALUE}(?:\s*+,\s*+{_VALUE})*+\s*+\)"
+_NAME = r"[`\"]?+\w++[`\"]?+"
+_HEAD = (
+    rf"\A(?i:INSERT\s++INTO)\s++(?:{_NAME}\.)?+({_NAME})\s*+"
+    rf"(?:\(\s*+({_NAME}(?:\s*+,\s*+{_NAME})*+)\s*+\)\s*+)?+(?i:VALUES)\s*+"
+)
+_INSERT = rf"{_HEAD}({_ROW}(?:\s*+,\s*+{_ROW})*+)\s*+;\z"
+_COMMENTS = r"(?:\s++|(?:--|#)[^\n]*+|/\*(?s:.*?)\*/)*+"
+# The next statement up to its semicolon or, if it has none, all that is left.
+_STATEMENT = rf"(?s)\G{_COMMENTS}((?:[^';]++|{_QUOTED})*+;|.*+)"
+_NO_DATA = r"\A(?:(?i:SET|USE|BEGIN|START|COMMIT|LOCK|UNLOCK)\b(?!(?is:.*\bINSERT\s))[^;]*+;|;?+)\z"
 
 # The backslash escapes that stand for a control character. Any other stands for itself.
 _ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "b": "\b", "0": "\0", "Z": "\x1a"}
 
+# Bytes read from the end of a file to learn its line endings, and that it is complete.
+_TAIL_BYTES = 4 << 20
+_COMPRESSED = (".gz", ".bz2", ".zst", ".lz4", ".snappy", ".deflate")
+
 
 def read_dump(
-    spark: SparkSession, path: str, schemas: Mapping[str, StructType], multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schemas: Mapping[str, StructType],
+    multiline: bool = False,
+    skipped: Collection[str] = (),
 ) -> dict[str, DataFrame]:
-    """The declared tables of a dump. Reading one fails on any statement that makes no sense.
+    """The declared tables of a dump, which is scanned once, now.
 
-    Each line is one statement, unless ``multiline`` lets a statement run on to a line that ends in
-    a semicolon. Inserts into other tables are passed over.
+    Each statement is on one line, unless ``multiline``. An insert into an undeclared table is an
+    error unless the table is listed as ``skipped``. An omitted column takes its default, or else
+    null. A value of the wrong type, or null in a column that is not nullable, fails the read of its
+    table.
     """
-    statements = _statements(spark, path, multiline)
-    return {table: _typed_rows(statements, table, schema) for table, schema in schemas.items()}
+    declared = {table.lower(): schema for table, schema in schemas.items()}
+    rows = _rows(_statements(spark, path, multiline), declared, [name.lower() for name in skipped])
+    folder = new_folder(spark, "dump")
+    rows.write.partitionBy("table").parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    return {
+        table: _typed_rows(stored.where(F.col("table") == table.lower()), schema)
+        for table, schema in schemas.items()
+    }
 
 
 def _statements(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    text = F.col("value")
+    def records(paths: str | list[str], separator: str | None) -> DataFrame:
+        text = F.concat("value", F.lit(";")) if separator else F.col("value")
+        read = spark.read.text(paths, lineSep=separator, recursiveFileLookup=True)
+        return read.select(text.alias("text"), F.col("_metadata.file_path").alias("file"))
+
+    texts = records(path, None)
     if multiline:
-        uncommented = F.regexp_replace(text, r"\A(?:\s++|--[^\n]*+)*+", "")
-        text = F.regexp_replace(uncommented, r"([^;\s])\z", "$1;")
+        by_separator = defaultdict(list)
+        for file in map(unquote, texts.inputFiles()):
+            by_separator[_separator(spark, file)].append(file)
+        groups = (records(paths, separator) for separator, paths in by_separator.items())
+        texts = reduce(DataFrame.union, groups, texts.limit(0))
+    statement = F.explode(F.regexp_extract_all("text", F.lit(_STATEMENT), 1)).alias("statement")
+    return texts.select("file", statement).where(~F.col("statement").rlike(_NO_DATA))
+
+
+def _separator(spark: SparkSession, file: str) -> str:
+    """How most statements of a file end. Those that end the other way are told apart afterwards.
+
+    Spark cannot tell whether a file's last statement had its semicolon, so that is checked here.
+    """
+    if file.endswith(_COMPRESSED):
+        raise ValueError(f"bad dump file {file}: decompress a dump whose statements span lines")
+    tail = files.read_bytes(spark, file, max(0, files.size(spark, file) - _TAIL_BYTES), _TAIL_BYTES)
+    uncommented = re.sub(rb"(?m)(^|(?<=;))[ \t]*((--|#).*|/\*.*\*/\s*$)", b"", tail).rstrip()
+    if uncommented and not uncommented.endswith(b";") and not tail.rstrip().endswith(b");"):
+        raise ValueError(f"bad dump file {file}: its last statement is cut short")
+    return max((";\n", ";\r\n"), key=lambda ending: tail.count(ending.encode()))
+
+
+def _rows(statements: DataFrame, schemas: dict[str, StructType], skipped: list[str]) -> DataFrame:
+    """Each row's ``table``, its ``values`` as written, and the declared columns' ``places``."""
+    statement, table = F.col("statement"), F.col("table")
+
+    def names(group: int) -> Column:
+        written = F.lower(F.regexp_extract(statement, _HEAD, group))
+        return F.regexp_extract_all(written, F.lit(r"\w+"), 0)
+
+    declared = F.coalesce(
+        *(F.when(table == name, F.lit([*map(str.lower, schemas[name].names)])) for name in schemas)
+    )
+    body = F.regexp_extract(statement, _INSERT, 3)
+    parsed = statements.withColumns(
+        {"table": F.get(names(1), 0), "listed": names(2), "body": body}
+    ).withColumn("declared", declared)
+    listed = F.when(F.size("listed") > 0, F.col("listed")).otherwise(F.col("declared"))
+    rows = (
+        F.when(F.col("body") == "", _failure("expected an insert of rows of values", statement))
+        .when(table.isin(skipped), F.array())
+        .when(F.isnull("declared"), _failure("the table is not declared", statement))
+        .when(
+            F.size(F.array_intersect(listed, "declared")) < F.size(listed),
+            _failure("a column is repeated or not declared", statement),
+        )
+        .otherwise(F.regexp_extract_all("body", F.lit(_ROW), 0))
+    )
+    places = F.transform("declared", lambda name: F.array_position(listed, name).cast("int") - 1)
+    # The one-element generator has the layout worked out once for a statement, not for each row.
+    layout = F.struct(places.alias("places"), F.size(listed).alias("width"), rows.alias("rows"))
+    values = F.regexp_extract_all("row", F.lit(_VALUE), 0).alias("values")
+    miscounted = _failure("a row has too many or too few values", F.col("row"))
+    counted = F.when(F.size("values") == F.col("width"), F.col("values")).otherwise(miscounted)
     return (
-        spark.read.text(path, lineSep=";\n" if multiline else None, recursiveFileLookup=True)
-        .select(text.alias("statement"), F.col("_metadata.file_path").alias("file"))
-        .where(~F.col("statement").rlike(_NO_DATA))
+        parsed.select("file", "table", F.inline(F.array(layout)))
+        .select("file", "table", "places", "width", F.explode("rows").alias("row"))
+        .select("*", values)
+        .select("file", "places", counted.alias("values"), "table")
     )
 
 
-def _typed_rows(statements: DataFrame, table: str, schema: StructType) -> DataFrame:
-    """Check each statement's whole shape in one pass, then cut out its values in a second."""
-    statement, width = F.col("statement"), len(schema)
-    row = rf"\(\s*+{_VALUE}(?:\s*+,\s*+{_VALUE}){{{width - 1}}}+\s*+\)\s*+"
-    well_formed = statement.rlike(rf"{_HEAD}{row}(?:,\s*+{row})*+;\s*+\z")
-    values = F.regexp_extract_all(F.substr(statement, F.instr(statement, "(")), F.lit(_VALUE), 0)
-    unreadable = _failure(f"expected an insert of rows of {width} values", statement)
-    row_starts = F.sequence(F.lit(1), F.size("values"), F.lit(width))
-    return (
-        statements.where(F.regexp_extract(statement, _HEAD, 1).isin(table, ""))
-        .select("file", F.when(well_formed, values).otherwise(unreadable).alias("values"))
-        .select("file", "values", F.explode(row_starts).alias("start"))
-        .select("file", F.slice("values", F.col("start"), width).alias("row"))
-        .select(*(_typed(F.col("row")[index], column) for index, column in enumerate(schema)))
+def _typed_rows(rows: DataFrame, schema: StructType) -> DataFrame:
+    def literal(index: int, column: StructField) -> Column:
+        written = F.get("values", F.col("places")[index])
+        given = F.when(~_is_keyword(written, "DEFAULT"), written)
+        return F.coalesce(given, F.lit(column.metadata.get(DEFAULT_LITERAL, "NULL")))
+
+    literals = F.array(*(literal(index, column) for index, column in enumerate(schema)))
+    return rows.select("file", F.explode(F.array(literals)).alias("row")).select(
+        *(_typed(F.col("row")[index], column) for index, column in enumerate(schema))
     )
 
 
 def _typed(value: Column, column: StructField) -> Column:
-    inside_quotes = value.substr(F.lit(2), F.length(value) - 2)
-    if isinstance(column.dataType, (StringType, BinaryType)):
-        inside_quotes = _unescaped(inside_quotes)
-    typed = F.when(value.startswith("'"), inside_quotes).otherwise(value).try_cast(column.dataType)
-    if isinstance(column.dataType, BinaryType):
-        typed = F.when(value.startswith("0x"), F.unhex(F.substr(value, F.lit(3)))).otherwise(typed)
-    problem = f"{column.name} must be {column.dataType.simpleString()}"
-    return F.when(value != "NULL", F.coalesce(typed, _failure(problem, value))).alias(column.name)
+    kind, is_quoted = column.dataType, value.startswith("'")
+    content = value.substr(F.lit(2), F.length(value) - 2)
+    if isinstance(kind, (StringType, BinaryType)):
+        digits = F.regexp_replace(value, r"\A0x|\A[xX]'|'\z", "")
+        text = F.when(is_quoted, _unescaped(content).cast(kind))
+        typed = text.when(value.rlike(r"\A0?[xX]"), F.unhex(digits).cast(kind))
+    elif isinstance(kind, (NumericType, BooleanType)):
+        typed = F.when(is_quoted, content).otherwise(value).try_cast(kind)
+    else:
+        typed = F.when(is_quoted, content).try_cast(kind)
+    checked = F.coalesce(typed, _failure(f"{column.name} must be {kind.simpleString()}", value))
+    is_null = _is_keyword(value, "NULL") & F.lit(column.nullable)
+    return F.when(~is_null, checked).alias(column.name)
+
+
+def _is_keyword(value: Column, keyword: str) -> Column:
+    return (F.octet_length(value) == len(keyword)) & (F.upper(value) == keyword)
 
 
 def _unescaped(text: Column) -> Column:

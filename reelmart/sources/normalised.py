@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from reelmart.sources.extracts import Source
 from reelmart.sources.literals import no_rows
 from reelmart.sources.schemas import ID, INTEGER, MOMENT, SOURCE_SCHEMAS, TEXT, columns
+from reelmart.sources.scratch import materialize
 
 # The extracts that equal one database table, and that table's name.
 UNCHANGED_TABLES = {
@@ -51,46 +52,68 @@ DATABASE_SCHEMAS = {
 }
 
 
-def flattened(spark: SparkSession, read: Callable[[str], DataFrame]) -> Source:
-    """The extracts of a database whose tables ``read`` opens by name.
+def flattened(
+    spark: SparkSession, read: Callable[[str], DataFrame]
+) -> tuple[Source, dict[str, DataFrame]]:
+    """The extracts of a database whose tables ``read`` opens by name, and its orphaned rows.
 
-    The database keeps no record of edits, so the customer history and film changes are empty.
+    A row whose lookup is missing has no name to carry. It is set aside under its database table's
+    name, as it was delivered and with a ``reason``. The database keeps no record of edits, so the
+    customer history and film changes are empty.
     """
-    derived = {"addresses": _addresses, "staff": _staff, "films": _films}
+    screened = {"address": _addresses(read), "film_category": _film_categories(read)}
+    screened = {table: materialize(rows) for table, rows in screened.items()}
+    sound = F.isnull("reason")
+    screened["film"] = materialize(_films(read, screened["film_category"].where(sound)))
+    derived = {
+        "addresses": screened["address"].where(sound),
+        "films": screened["film"].where(sound).withColumnRenamed("length", "length_minutes"),
+        "staff": read("staff").withColumnRenamed("password", "password_hash"),
+    }
 
     def extract(name: str) -> DataFrame:
         if name in UNCHANGED_TABLES:
             return read(UNCHANGED_TABLES[name])
         if name in derived:
-            return derived[name](read).select(SOURCE_SCHEMAS[name].names)
+            return derived[name].select(SOURCE_SCHEMAS[name].names)
         return no_rows(spark, SOURCE_SCHEMAS[name])
 
-    return Source(spark, extract)
+    orphans = {
+        table: rows.where(~sound).select(*DATABASE_SCHEMAS[table].names, "reason")
+        for table, rows in screened.items()
+    }
+    return Source(spark, extract), orphans
 
 
 def _addresses(read: Callable[[str], DataFrame]) -> DataFrame:
-    places = read("city").join(read("country"), "country_id").select("city_id", "city", "country")
-    return read("address").join(places, "city_id")
+    places = read("city").join(read("country"), "country_id", "left")
+    reason = F.when(F.isnull("city"), "unknown_city").when(F.isnull("country"), "unknown_country")
+    located = read("address").join(places.select("city_id", "city", "country"), "city_id", "left")
+    return located.withColumn("reason", reason)
 
 
-def _staff(read: Callable[[str], DataFrame]) -> DataFrame:
-    return read("staff").withColumnRenamed("password", "password_hash")
+def _film_categories(read: Callable[[str], DataFrame]) -> DataFrame:
+    films = read("film").select("film_id", F.lit(True).alias("has_film"))
+    reason = F.when(F.isnull("has_film"), "unknown_film").when(F.isnull("name"), "unknown_category")
+    return (
+        read("film_category")
+        .join(read("category").select("category_id", "name"), "category_id", "left")
+        .join(films, "film_id", "left")
+        .withColumn("reason", reason)
+    )
 
 
-def _films(read: Callable[[str], DataFrame]) -> DataFrame:
+def _films(read: Callable[[str], DataFrame], film_categories: DataFrame) -> DataFrame:
     languages = read("language").select("language_id", "name")
-    categories = (
-        read("film_category")
-        .join(read("category"), "category_id")
-        .groupBy("film_id")
-        .agg(F.array_sort(F.collect_set("name")).alias("names"))
-    )
+    names = F.array_sort(F.collect_set("name")).alias("names")
     original = languages.toDF("original_language_id", "original_language_name")
+    lacks_original = F.isnotnull("original_language_id") & F.isnull("original_language_name")
+    reason = F.when(F.isnull("language_name"), "unknown_language")
     return (
         read("film")
-        .join(categories, "film_id", "left")
-        .join(languages.toDF("language_id", "language_name"), "language_id")
+        .join(film_categories.groupBy("film_id").agg(names), "film_id", "left")
+        .join(languages.toDF("language_id", "language_name"), "language_id", "left")
         .join(original, "original_language_id", "left")
-        .withColumnRenamed("length", "length_minutes")
         .withColumn("categories", F.coalesce("names", F.array()))
+        .withColumn("reason", reason.when(lacks_original, "unknown_original_language"))
     )

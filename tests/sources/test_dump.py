@@ -2,11 +2,13 @@
 
 from datetime import datetime
 from decimal import Decimal
+from itertools import cycle
 
 import pytest
 from pyspark.sql.types import BinaryType, DecimalType
 
 from reelmart.sources.dump import read_dump
+from reelmart.sources.schema_script import read_schemas
 from reelmart.sources.schemas import FLAG, ID, MOMENT, TEXT, columns
 from tests.support import values
 
@@ -17,7 +19,8 @@ NOTES = columns(id=ID, note=TEXT)
 def load(spark, tmp_path):
     def read(text, schema=NOTES, multiline=False):
         (tmp_path / "dump.sql").write_bytes(text.encode())
-        return values(read_dump(spark, str(tmp_path), {"notes": schema}, multiline)["notes"])
+        tables = read_dump(spark, str(tmp_path), {"notes": schema}, multiline, skipped=["Others"])
+        return values(tables["notes"])
 
     return read
 
@@ -66,13 +69,46 @@ def test_comments_session_statements_and_other_tables_are_passed_over(load):
     assert load(dump) == [(1, "a")]
 
 
-def test_statements_may_span_lines(load):
-    dump = (
-        "--\n-- Notes\n--\n\nSET AUTOCOMMIT=0;\nINSERT INTO notes VALUES (1,'a;'),\n(2,'b');\n"
-        "COMMIT;\n\n-- More\nINSERT INTO notes VALUES\n(3,'c');"
+@pytest.mark.parametrize("endings", [["\n"], ["\r\n"], ["\r\n", "\n"]])
+def test_statements_may_span_lines(load, endings):
+    lines = (
+        "INSERT INTO others VALUES (1);", "--", "-- Notes;", "", "SET AUTOCOMMIT=0;",
+        "INSERT INTO NOTES VALUES (1,'a;'),", "(2,null); -- it's two", "COMMIT;", "/* More */",
+        "insert into shop.notes", "(`Note`, id) values",
+        "('c',3); INSERT INTO notes (id) VALUES (4);",
     )
+    dump = "".join(line + ending for line, ending in zip(lines, cycle(endings)))
+
+    assert load(dump, multiline=True) == [(1, "a;"), (2, None), (3, "c"), (4, None)]
+
+
+def test_a_file_cut_between_two_rows_fails(load):
+    with pytest.raises(ValueError, match="cut short"):
+        load("INSERT INTO notes VALUES (1,'a');\nINSERT INTO notes VALUES\n(2,'b')", multiline=True)
+
+
+def test_a_schema_script_gives_types_and_defaults(spark, load, tmp_path_factory):
+    script = tmp_path_factory.mktemp("schema") / "schema.sql"
+    script.write_text("""
+        DROP SCHEMA IF EXISTS shop; -- it's gone
+        CREATE TABLE `Notes` (
+          id INT UNSIGNED NOT NULL AUTO_INCREMENT,
+          kind ENUM('a,b', 'NOT NULL') DEFAULT 'a,b' COMMENT 'default; (none',
+          rate DECIMAL(4, 2) NOT NULL default 4.99,
+          PRIMARY KEY (id), CONSTRAINT fk FOREIGN KEY (id) REFERENCES others (id)
+        ) ENGINE=InnoDB;
+        CREATE VIEW kinds AS SELECT kind FROM notes;""")
+
+    schema = read_schemas(spark, str(script))["notes"]
 
-    assert load(dump, multiline=True) == [(1, "a;"), (2, "b"), (3, "c")]
+    assert schema.simpleString() == "struct<id:bigint,kind:string,rate:decimal(4,2)>"
+    dump = "INSERT INTO notes (id) VALUES (1);\nINSERT INTO notes VALUES (2,NULL,DEFAULT);"
+    assert load(dump, schema) == [(1, "a,b", Decimal("4.99")), (2, None, Decimal("4.99"))]
+    with pytest.raises(Exception, match="id must be bigint"):
+        load("INSERT INTO notes (kind) VALUES ('a,b');", schema)
+    script.write_text("CREATE TABLE notes (id SERIAL);")
+    with pytest.raises(ValueError, match="unknown type SERIAL"):
+        read_schemas(spark, str(script))
 
 
 @pytest.mark.parametrize(
@@ -85,6 +121,11 @@ def test_statements_may_span_lines(load):
         "INSERT INTO notes VALUES (1,'a',2,'b');",
         "INSERT INTO notes VALUES (1,'a'); DROP TABLE notes;",
         "INSERT INTO notes VALUES ('one','a');",
+        "INSERT INTO notes VALUES (1,oops);",
+        "INSERT INTO nots VALUES (1,'a');",
+        "INSERT INTO others VALUES (1,'cut sho",
+        "INSERT INTO notes (id, colour) VALUES (1,'a');",
+        "INSERT INTO notes (id, id) VALUES (1,2);",
     ],
 )
 def test_an_unreadable_statement_fails_and_names_its_file(load, statement):
