@@ -1,25 +1,19 @@
 """Typing the film records that editors submit as JSON, and rejecting what the catalogue forbids."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.functions.text import comma_separated
-from reelmart.quality.rules import domain_breaches
-from reelmart.sources.schemas import SOURCE_SCHEMAS
+from reelmart.quality import conform as records
+from reelmart.quality.rules import domain_breaches, required_columns
+from reelmart.sources.schemas import SOURCE_DEFAULTS, SOURCE_SCHEMAS
 
-# The members of a submission, each with the catalogue's default for when it is omitted.
-DEFAULTS = {
-    "release_year": None,
-    "rental_duration": "3",
-    "rental_rate": "4.99",
-    "replacement_cost": "19.99",
-    "rating": "G",
-    "special_features": None,
-}
-NUMBERS = ("release_year", "rental_duration", "rental_rate", "replacement_cost")
-REQUIRED = ("rental_duration", "rental_rate", "replacement_cost")
-
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The members of a submission, in the order in which they are judged.
+MEMBERS = (
+    "release_year", "rental_duration", "rental_rate", "replacement_cost", "rating",
+    "special_features",
+)
 
 
 def conform(changes: DataFrame) -> DataFrame:
@@ -28,59 +22,24 @@ def conform(changes: DataFrame) -> DataFrame:
     Omitted members take their defaults, while explicit nulls stay null. Numbers may be quoted and
     round half up. A rejected record keeps its raw text and has none of the typed fields.
     """
-    submitted = changes.where(F.col("op").isin("insert", "update")).distinct()
-    texts = F.struct(*(_member(name).alias(name) for name in DEFAULTS))
-    typed = (
-        _with_members(submitted)
-        .withColumn("texts", texts)
-        .withColumns({name: _typed(name) for name in DEFAULTS})
+    typed = records.conform(
+        changes.where(F.col("op").isin("insert", "update")).distinct(),
+        F.coalesce("other_fields", F.lit("{}")),
+        StructType([SOURCE_SCHEMAS["films"][name] for name in MEMBERS]),
+        SOURCE_DEFAULTS["films"],
+        required_columns("films"),
     )
+    outside_domain = domain_breaches("films")
     problems = {
-        "json": F.col("members").isNull(),
+        "json": F.array_contains("invalid", "json"),
         "title": F.col("title").isNull(),
-        **_field_problems(),
+        **{n: F.array_contains("invalid", n) | outside_domain.get(n, False) for n in MEMBERS},
     }
     reason = F.coalesce(*(F.when(problem, name) for name, problem in problems.items()))
     features = F.sort_array(F.array_distinct(comma_separated(F.col("special_features"))))
     accepted = F.col("reject_reason").isNull()
     return typed.withColumns({"reject_reason": reason, "special_features": features}).select(
         *changes.columns,
-        *(F.when(accepted, F.col(name)).alias(name) for name in DEFAULTS),
+        *(F.when(accepted, F.col(name)).alias(name) for name in MEMBERS),
         "reject_reason",
     )
-
-
-def _with_members(submitted: DataFrame) -> DataFrame:
-    """Add the ``members`` of each submission as text, or null if it is not one JSON object.
-
-    Spark's parser stops after the first value and overlooks what follows. So the submission is
-    parsed inside a list, and counts only if the very next element is the marker put after it.
-    """
-    text = F.coalesce("other_fields", F.lit("{}"))
-    marker = F.xxhash64(text).cast("string")
-    listed = F.format_string('[%s,{"marker":"%s"}]', text, marker)
-    parsed = F.from_json(listed, "array<map<string,string>>", _STRICT_JSON)
-    members = F.when(F.get("parsed", 1)["marker"] == marker, F.get("parsed", 0))
-    return submitted.withColumn("parsed", parsed).withColumn("members", members)
-
-
-def _member(name: str) -> Column:
-    members = F.col("members")
-    return F.when(F.map_contains_key(members, name), members[name]).otherwise(F.lit(DEFAULTS[name]))
-
-
-def _typed(name: str) -> Column:
-    text = F.col("texts")[name]
-    if name not in NUMBERS:
-        return text
-    declared = SOURCE_SCHEMAS["films"][name].dataType
-    return text.try_cast(f"decimal(18,{getattr(declared, 'scale', 0)})").try_cast(declared)
-
-
-def _field_problems() -> dict[str, Column]:
-    outside_domain = domain_breaches("films")
-    problems = {}
-    for name in DEFAULTS:
-        needs_value = F.lit(name in REQUIRED) | F.col("texts")[name].isNotNull()
-        problems[name] = (needs_value & F.col(name).isNull()) | outside_domain.get(name, False)
-    return problems

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import month_start
 from reelmart.functions.money import total
 from reelmart.functions.rentals import main_category
+from reelmart.operators.joins import HotKeys
 from reelmart.quality.checks import finding
 from reelmart.sources.entities import (
     distinct_payments,
@@ -17,14 +18,10 @@ from reelmart.sources.entities import (
 )
 from reelmart.sources.extracts import Source
 from reelmart.sources.scratch import materialize
+from reelmart.warehouse.schemas import PRIMARY_KEYS
 from reelmart.warehouse.star import Star
 
-DIMENSION_KEYS = {
-    "dim_date": "date_key",
-    "dim_film": "film_key",
-    "dim_customer": "customer_key",
-    "dim_store": "store_key",
-}
+DIMENSION_KEYS = {name: key for name, key in PRIMARY_KEYS.items() if name != "fact_rental"}
 LOADED = "loaded"
 
 
@@ -56,7 +53,7 @@ def warehouse_links(star: Star) -> DataFrame:
     for name, key in DIMENSION_KEYS.items():
         dangling = facts_by(key).join(tables[name], key, "left_anti")
         findings.append(finding(dangling, "fact_rental", key, violations=count))
-    for name, key in {**DIMENSION_KEYS, "fact_rental": "rental_key"}.items():
+    for name, key in PRIMARY_KEYS.items():
         per_key = tables[name].groupBy(key).count()
         findings.append(finding(per_key, name, "primary_key", violations=count - 1))
     return reduce(DataFrame.union, findings)
@@ -104,15 +101,13 @@ def payment_outcomes(source: Source) -> DataFrame:
         "no_store": "has_store",
     }
     reasons = (F.when(F.col(needed).isNull(), reason) for reason, needed in needs.items())
-    rentals = (
-        distinct_rentals(source, "inventory_id", "customer_id")
-        .join(copies, "inventory_id", "left")
-        .join(customers, "customer_id", "left")
-        .select("rental_id", F.coalesce(*reasons, F.lit(LOADED)).alias("outcome"))
-    )
+    hot_customers = HotKeys.of(source.rentals, "customer_id")
+    rentals = distinct_rentals(source, "inventory_id", "customer_id")
+    rentals = rentals.join(copies, "inventory_id", "left")
+    rentals = hot_customers.join(rentals, customers, "rental_id", "left")
+    outcomes = rentals.select("rental_id", F.coalesce(*reasons, F.lit(LOADED)).alias("outcome"))
+    payments = distinct_payments(source, "rental_id", "payment_date", "amount")
+    hot_rentals = HotKeys.of(source.payments, "rental_id")
+    matched = hot_rentals.join(payments, outcomes, "payment_id", "left")
     unmatched = F.when(F.col("rental_id").isNull(), "no_rental").otherwise("unknown_rental")
-    return (
-        distinct_payments(source, "rental_id", "payment_date", "amount")
-        .join(rentals, "rental_id", "left")
-        .withColumn("outcome", F.coalesce("outcome", unmatched))
-    )
+    return matched.withColumn("outcome", F.coalesce("outcome", unmatched))

@@ -1,16 +1,25 @@
 """Counting breaches of the source's constraints. Every rule gets a row, even with no breach."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_summary
-from reelmart.quality.rules import FOREIGN_KEYS, UNIQUE_KEYS, domain_breaches, id_column
+from reelmart.concurrency import side_by_side
+from reelmart.operators.joins import SALT, HotKeys
+from reelmart.quality.rules import (
+    FOREIGN_KEYS,
+    LOOKUP_KEYS,
+    UNIQUE_KEYS,
+    domain_breaches,
+    id_column,
+    required_columns,
+)
 from reelmart.sources.extracts import Source
 from reelmart.sources.literals import literal_rows
-from reelmart.sources.schemas import SOURCE_SCHEMAS
+from reelmart.sources.schemas import SOURCE_SCHEMAS, TEXT
+from reelmart.sources.scratch import materialize
 
 
 def finding(rows: DataFrame, table: str, rule: str, **counts: Column) -> DataFrame:
@@ -19,9 +28,32 @@ def finding(rows: DataFrame, table: str, rule: str, **counts: Column) -> DataFra
     return rows.agg(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), *sums)
 
 
-def known_ids(source: Source, table: str, name: str) -> DataFrame:
-    """The distinct ids that a table was delivered with, in a column of the given name."""
-    return source.table(table).select(F.col(id_column(table)).alias(name)).distinct()
+def broken_references(source: Source, table: str, *columns: Column | str) -> DataFrame:
+    """The given columns of a table's rows, once for each ``rule`` by which they point at nothing.
+
+    Only the distinct references meet their parents. The few that have none are stored, so that
+    Spark knows their size and needs no shuffle to find their rows; if they are many, hot ones are
+    salted.
+    """
+    parents = FOREIGN_KEYS[table]
+    by_rule = F.create_map(*(part for column in parents for part in (F.lit(column), column)))
+    references = source.table(table).select(*columns, F.explode(by_rule).alias("rule", "parent_id"))
+    references = references.where(F.isnotnull("parent_id"))
+    present = (
+        source.table(parent).select(F.lit(column), id_column(parent), F.lit(True))
+        for column, parent in parents.items()
+    )
+    wanted = references.select("rule", "parent_id", F.lit(False).alias("found"))
+    absent = materialize(
+        reduce(DataFrame.union, present, wanted)
+        .groupBy("rule", "parent_id")
+        .agg(F.bool_or("found").alias("found"))
+        .where(~F.col("found"))
+    )
+    hot = HotKeys.of(references, "parent_id")
+    salted = hot.spread(references, F.struct(*references.columns))
+    broken = salted.join(hot.repeat(absent), ["rule", "parent_id", SALT], "left_semi")
+    return broken.drop("parent_id", SALT)
 
 
 def unique_keys(source: Source) -> DataFrame:
@@ -29,7 +61,8 @@ def unique_keys(source: Source) -> DataFrame:
     findings = []
     for table, keys in UNIQUE_KEYS.items():
         key_columns = dict.fromkeys(column for key in keys for column in key)
-        variants = source.table(table).groupBy(*key_columns, _fingerprint(table)).count()
+        rows = source.table(table)
+        variants = rows.groupBy(*key_columns, _fingerprint(rows)).count()
         findings += [_key_finding(variants, table, key) for key in keys]
     return reduce(DataFrame.union, findings)
 
@@ -37,7 +70,9 @@ def unique_keys(source: Source) -> DataFrame:
 def foreign_keys(source: Source) -> DataFrame:
     """The distinct rows whose reference points at nothing. Null references pass."""
     rules = [(table, column) for table, columns in FOREIGN_KEYS.items() for column in columns]
-    orphans = reduce(DataFrame.union, [_orphans(source, *rule) for rule in rules]).distinct()
+    searches = [partial(_orphans, source, table) for table in FOREIGN_KEYS]
+    by_table = side_by_side(source.spark, searches)
+    orphans = reduce(DataFrame.union, by_table).distinct()
     every_rule = literal_rows(source.spark, rules, "struct<table_name:string,rule:string>")
     return (
         orphans.unionByName(every_rule, allowMissingColumns=True)
@@ -46,6 +81,29 @@ def foreign_keys(source: Source) -> DataFrame:
     )
 
 
+def lookup_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each reference in ``LOOKUP_KEYS``: the rows that make it, and those without a parent.
+
+    ``tables`` are those of the normalised database. Null references are not ``checked``.
+    """
+
+    def counted(table: str, column: str, parent: str) -> DataFrame:
+        present = tables[parent].selectExpr(f"{parent}_id AS {column}", "true AS found").distinct()
+        uses = tables[table].where(F.isnotnull(column)).groupBy(column).count()
+        absent = F.isnull("found").cast("int")
+        rows = F.col("count")
+        counts = {"checked": rows, "violations": absent * rows, "missing_parents": absent}
+        return finding(uses.join(present, column, "left"), table, column, **counts)
+
+    rules = [(table, *key) for table, keys in LOOKUP_KEYS.items() for key in keys.items()]
+    return reduce(DataFrame.union, [counted(*rule) for rule in rules])
+
+
+def required_fields(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each required column: the table's distinct rows, and those where it is null or blank."""
+    return reduce(DataFrame.union, [_missing_values(name, rows) for name, rows in tables.items()])
+
+
 def domains(source: Source) -> DataFrame:
     """The distinct rows whose value breaks a column's list, range, length or requirement."""
     breaches = {table: domain_breaches(table) for table in SOURCE_SCHEMAS}
@@ -59,24 +117,40 @@ def _key_finding(variants: DataFrame, table: str, key: Sequence[str]) -> DataFra
     return finding(per_key, table, ",".join(key), **surplus)
 
 
-def _fingerprint(table: str) -> Column:
+def _fingerprint(rows: DataFrame) -> Column:
     """A 64-bit hash that stands in for a whole row in shuffles.
 
     It is only compared between rows with the same id, so collisions do not grow with the table.
     The hash function skips nulls, so the places of the nulls are hashed too.
     """
-    names = SOURCE_SCHEMAS[table].names
-    return F.xxhash64(*names, *map(F.isnull, names)).alias("fingerprint")
-
-
-def _orphans(source: Source, table: str, column: str) -> DataFrame:
-    references = source.table(table).select(
-        F.col(column).alias("parent_id"), F.col(id_column(table)).alias("id"), _fingerprint(table)
+    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("fingerprint")
+
+
+def _orphans(source: Source, table: str) -> DataFrame:
+    identity = F.col(id_column(table)).alias("id"), _fingerprint(source.table(table))
+    return broken_references(source, table, *identity).withColumn("table_name", F.lit(table))
+
+
+def _missing_values(table: str, rows: DataFrame) -> DataFrame:
+    """Rows are told apart by id and fingerprint, so only these and the flags are shuffled."""
+    required = required_columns(table)
+    flags = {}
+    for name in required:
+        flags[f"null_{name}"] = F.isnull(name)
+        is_text = rows.schema[name].dataType == TEXT
+        flags[f"blank_{name}"] = F.trim(name) == "" if is_text else F.lit(False)
+    flagged = rows.select(rows[0], _fingerprint(rows), *(flags[name].alias(name) for name in flags))
+    findings = (
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(name).alias("rule"),
+            F.count("*").alias("checked"),
+            F.count_if(f"null_{name}").alias("violations"),
+            F.count_if(f"blank_{name}").alias("blanks"),
+        )
+        for name in required
     )
-    parents = known_ids(source, FOREIGN_KEYS[table][column], "parent_id")
-    not_null = references.where(F.col("parent_id").isNotNull())
-    orphans = join_summary(not_null, parents, ["parent_id"], "left_anti")
-    return orphans.withColumns({"table_name": F.lit(table), "rule": F.lit(column)})
+    return flagged.distinct().agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
 def _domain_findings(source: Source, table: str, breaches: dict[str, Column]) -> DataFrame:

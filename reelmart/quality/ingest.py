@@ -8,9 +8,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from reelmart.concurrency import side_by_side
 from reelmart.functions.arrays import distinct_non_null
-from reelmart.operators.joins import join_summary
-from reelmart.quality.checks import known_ids
-from reelmart.quality.rules import FOREIGN_KEYS, domain_breaches
+from reelmart.quality.checks import broken_references
+from reelmart.quality.rules import FOREIGN_KEYS, domain_breaches, id_column
 from reelmart.quality.screening import screened_table, store_screened
 from reelmart.sources.extracts import ExtractError, Source
 from reelmart.sources.schemas import COUNT, SOURCE_SCHEMAS, TEXT, columns
@@ -49,11 +48,13 @@ def screen(source: Source, table: str) -> DataFrame:
     names = SOURCE_SCHEMAS[table].names
     rows = source.table(table).groupBy(*names).agg(F.count("*").alias("times_sent"))
     breaches = domain_breaches(table)
-    for column, parent in FOREIGN_KEYS.get(table, {}).items():
-        found = f"found_{column}"
-        parents = known_ids(source, parent, column).withColumn(found, F.lit(True))
-        rows = join_summary(rows, parents, [column], "left")
-        breaches[column] = F.col(column).isNotNull() & F.col(found).isNull()
+    if references := FOREIGN_KEYS.get(table):
+        # Whole rows meet their broken references by their own id, never by a hot or null reference.
+        links = F.struct(*dict.fromkeys([id_column(table), *references])).alias("links")
+        orphans = broken_references(source, table, links).groupBy("links")
+        rules = orphans.agg(F.collect_set("rule").alias("orphaned"))
+        rows = rows.select("*", links).join(rules, "links", "left")
+        breaches |= {column: F.array_contains("orphaned", column) for column in references}
     broken = F.array(*(F.when(breach, rule) for rule, breach in breaches.items()))
     return rows.select(*names, "times_sent", distinct_non_null(broken).alias("broken_rules"))
 

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.plans.load import load_warehouse
 from reelmart.quality import audit, checks, ingest
 from reelmart.sources.extracts import read_extracts, read_verified_extracts
 from reelmart.sources.scratch import output_path
 from reelmart.sources.tables import store
+from reelmart.warehouse.storage import open_warehouse
 
 
 def source_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,6 +31,20 @@ def check_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.domains(read_extracts(spark, source_dir))
 
 
+def check_required_fields(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Nulls and blanks in the required columns of the extracts, and of the warehouse.
+
+    Without a ``warehouse_dir``, the extracts are first loaded into a new one.
+    """
+    source, warehouse = read_extracts(spark, source_dir), open_warehouse(spark, warehouse_dir)
+    if not warehouse_dir:
+        load_warehouse(source, warehouse)
+    extracts = {table: source.table(table) for table in ingest.INGESTED_TABLES}
+    return checks.required_fields(extracts | warehouse.star()._asdict())
+
+
 def revenue_reconciliation(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:

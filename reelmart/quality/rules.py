@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import comma_separated
 from reelmart.sources import schemas
+from reelmart.warehouse.schemas import PUBLIC_SCHEMAS
 
 # Each table's primary key, followed by its other unique keys.
 UNIQUE_KEYS = {
@@ -33,6 +34,30 @@ FOREIGN_KEYS = {
     "payments": {"customer_id": "customers", "staff_id": "staff", "rental_id": "rentals"},
 }
 
+# The references of the normalised database that involve its lookup tables, which extracts lack.
+LOOKUP_KEYS = {
+    "address": {"city_id": "city"},
+    "city": {"country_id": "country"},
+    "film": {"language_id": "language", "original_language_id": "language"},
+    "film_category": {"film_id": "film", "category_id": "category"},
+}
+
+# The columns of the source and the warehouse that may be null. All others are required.
+OPTIONAL_COLUMNS = {
+    "addresses": ("address2", "postal_code"),
+    "staff": ("picture", "email", "password_hash"),
+    "customers": ("email", "last_update"),
+    "films": (
+        "description", "release_year", "original_language_name", "length_minutes", "rating",
+        "special_features", "categories",
+    ),
+    "rentals": ("return_date",),
+    "payments": ("rental_id", "last_update"),
+    "dim_film": ("release_year",),
+    "dim_store": ("district",),
+    "dim_customer": ("email", "date_to"),
+}
+
 # The greatest length of each text column, in code points.
 TEXT_LENGTHS = {
     "films": {"title": 255},
@@ -48,6 +73,12 @@ def id_column(table: str) -> str:
     return UNIQUE_KEYS[table][0][0]
 
 
+def required_columns(table: str) -> list[str]:
+    """The columns of an operational or warehouse table that must not be null."""
+    declared = (schemas.SOURCE_SCHEMAS | PUBLIC_SCHEMAS)[table].names
+    return [name for name in declared if name not in OPTIONAL_COLUMNS.get(table, ())]
+
+
 def domain_breaches(table: str) -> dict[str, Column]:
     """For each constrained column of a table, a condition that holds where its value is wrong."""
     lengths = TEXT_LENGTHS.get(table, {})
