@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.catalogue import feed, listings, mirror, search
+from reelmart.catalogue import cascade, feed, listings, mirror, search
 from reelmart.quality.screening import store_screened
-from reelmart.sources.extracts import read_extracts
+from reelmart.sources.commits import Releases
+from reelmart.sources.extracts import land_extract, read_extracts
 from reelmart.sources.scratch import output_path
 
 SEARCH_TERMS = ("harbor", "émigré", "carousel")
@@ -59,4 +60,26 @@ def film_feed_conform(
     records = feed.conform(read_extracts(spark, source_dir).film_changes)
     path = output_path(spark, output_dir, "film_feed")
     stored = store_screened(records, F.col("reject_reason").isNotNull(), path)
-    return stored.select("seq", "film_id", *feed.DEFAULTS, "reject_reason")
+    return stored.select("seq", "film_id", *feed.MEMBERS, "reject_reason")
+
+
+def film_key_cascade(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Follow each copy and credit through the renumberings, and count the deletes that it refuses.
+
+    The updated tables and the refused deletes are published together. Each run starts from the
+    extracts and replaces the last, so no change is applied twice and a late one takes its place.
+    """
+    source = read_extracts(spark, source_dir)
+    referring = {"inventory": source.inventory, "film_actors": source.film_actors}
+    tables, refused = cascade.cascade(source.film_changes, referring)
+    with Releases(spark, output_path(spark, output_dir, "cascaded")).publish() as folder:
+        land_extract(refused, folder, "refused_deletes")
+        stored = {name: land_extract(rows, folder, name) for name, rows in tables.items()}
+    shown = ("original_film_id", "film_id", "renumberings", "refused_deletes")
+    copies, credits = (
+        rows.select(F.lit(name).alias("table_name"), rows[0].alias("row_id"), *shown)
+        for name, rows in stored.items()
+    )
+    return copies.union(credits)
