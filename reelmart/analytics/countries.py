@@ -4,11 +4,12 @@ The dashboard counts only facts whose customer version is still current, so a cu
 rentals leave these reports when they move or change segment. ``historical_revenue`` shows both.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.analytics.measures import added_up, nb_rentals, total_revenue
+from reelmart.analytics.measures import added_up, nb_rentals, total_late_fees, total_revenue
 from reelmart.functions.money import MEASURE, or_zero, total
+from reelmart.operators.joins import forget_partitioning
 from reelmart.operators.summaries import fill_grid, ordered_list, overall, position
 from reelmart.warehouse.star import Star
 
@@ -16,10 +17,11 @@ CHARTED_COUNTRIES = 20
 LISTED_COUNTRIES = 15
 
 
-def revenue(star: Star) -> DataFrame:
-    """Revenue, rentals and the exact number of renting customers for each country."""
-    versions = _still_current(_by_version(star), star).groupBy("country")
-    return versions.agg(*added_up("total_revenue"), F.count("*").alias("nb_customers"))
+def revenue(star: Star, current_only: bool = True) -> DataFrame:
+    """Revenue, rentals and the exact number of renting customer versions for each country."""
+    versions = _still_current(_by_version(star), star) if current_only else _by_version(star)
+    customers = F.count("*").alias("nb_customers")
+    return versions.groupBy(_country()).agg(*added_up("total_revenue"), customers)
 
 
 def leaderboard(by_country: DataFrame, charted: int = CHARTED_COUNTRIES) -> DataFrame:
@@ -36,7 +38,7 @@ def historical_revenue(star: Star) -> DataFrame:
     status = star.dim_customer.select("customer_key", "is_current")
     versions = _by_version(star).join(status, "customer_key")
     current = F.col("is_current")
-    return versions.groupBy(F.col("customer_country").alias("country")).agg(
+    return versions.groupBy(_country()).agg(
         *added_up("total_revenue"),
         F.count("*").alias("nb_versions"),
         or_zero(F.sum(F.when(current, F.col("total_revenue")))).alias("current_revenue"),
@@ -44,10 +46,38 @@ def historical_revenue(star: Star) -> DataFrame:
     )
 
 
-def category_cells(star: Star) -> DataFrame:
-    """Rentals and revenue for each country and category with facts."""
-    facts = _still_current(star.fact_rental, star)
-    return facts.groupBy("country", "category").agg(nb_rentals(), total_revenue())
+def category_cells(star: Star, current_only: bool = True) -> DataFrame:
+    """Rentals and revenue for each country and category with facts.
+
+    Without ``current_only``, facts of closed versions count too, under the country of that time.
+    """
+    if not current_only:
+        return star.fact_rental.groupBy(_country(), "category").agg(nb_rentals(), total_revenue())
+    versions = _still_current(_by_version(star, "category"), star)
+    return versions.groupBy(_country(), "category").agg(*reversed(added_up("total_revenue")))
+
+
+def historical_cells(star: Star) -> DataFrame:
+    """All facts by their own version's country and category, with what an audit asks of them.
+
+    ``adopted`` counts facts that came from another warehouse, ``unreturned`` those of copies that
+    were still out when loaded, and ``current_rentals`` those that the dashboard shows.
+    """
+    by_origin = F.isnull("payment_id").alias("is_adopted")
+    versions = _by_version(star, "category", "is_returned", by_origin)
+    status = star.dim_customer.select("customer_key", "is_current")
+    conditions = {
+        "adopted": F.col("is_adopted"),
+        "unreturned": ~F.col("is_returned"),
+        "current_rentals": F.col("is_current"),
+    }
+    counts = (
+        F.sum(F.when(holds, F.col("facts")).otherwise(0)).alias(name)
+        for name, holds in conditions.items()
+    )
+    *amounts, rentals = added_up("total_revenue", "total_late_fees")
+    cells = versions.join(status, "customer_key").groupBy(_country(), "category")
+    return cells.agg(rentals, *amounts, *counts)
 
 
 def top_categories(cells: DataFrame) -> DataFrame:
@@ -121,15 +151,21 @@ def association(cells: DataFrame) -> DataFrame:
     )
 
 
-def _by_version(star: Star) -> DataFrame:
-    versions = star.fact_rental.groupBy("customer_key", "customer_country")
-    return versions.agg(total_revenue(), nb_rentals())
+def _by_version(star: Star, *more: Column | str) -> DataFrame:
+    """Facts summed first, so that the walk-in account brings only a few rows to a join."""
+    facts = forget_partitioning(star.fact_rental, ["customer_key"])
+    return facts.groupBy("customer_key", "customer_country", *more).agg(
+        total_revenue(), total_late_fees(), nb_rentals(), F.count("*").alias("facts")
+    )
 
 
-def _still_current(rows: DataFrame, star: Star) -> DataFrame:
+def _still_current(versions: DataFrame, star: Star) -> DataFrame:
     closed_versions = star.dim_customer.where(~F.col("is_current"))
-    current = rows.join(closed_versions, "customer_key", "left_anti")
-    return current.withColumnRenamed("customer_country", "country")
+    return versions.join(closed_versions, "customer_key", "left_anti")
+
+
+def _country() -> Column:
+    return F.col("customer_country").alias("country")
 
 
 def _rentals_grid(cells: DataFrame) -> DataFrame:

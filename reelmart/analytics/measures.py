@@ -1,11 +1,22 @@
 """The measures of the fact table, and the headline figures."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.money import total
+from reelmart.functions.money import or_zero, total
+from reelmart.warehouse.schemas import PRIMARY_KEYS
 from reelmart.warehouse.star import Star
 
+# The natural id of each dimension's rows, and the column that describes them.
+_MEMBERS = {
+    "dim_date": ("date_key", "day_name"),
+    "dim_film": ("film_id", "title"),
+    "dim_customer": ("customer_id", "segment"),
+    "dim_store": ("store_id", "manager_name"),
+}
+
 
 def total_revenue() -> Column:
     """The amounts paid, refunds included. Late fees are not revenue."""
@@ -41,3 +52,22 @@ def headline_figures(star: Star) -> DataFrame:
             "total_stores": star.dim_store.agg(F.count("*")).scalar(),
         }
     )
+
+
+def totals_by_member(star: Star) -> DataFrame:
+    """The totals of the facts that bear each dimension row's key, to compare copies of a star."""
+    amounts = ("total_revenue", "total_late_fees")
+
+    def of(table: str, natural_id: str, label: str) -> DataFrame:
+        members, key = getattr(star, table), PRIMARY_KEYS[table]
+        totals = star.fact_rental.groupBy(key).agg(nb_rentals(), total_revenue(), total_late_fees())
+        return members.join(totals, key, "left").select(
+            F.lit(table).alias("table_name"),
+            F.col(natural_id).cast("long").alias("natural_id"),
+            (F.col("category") if "category" in members.columns else F.lit("")).alias("category"),
+            F.col(label).alias("label"),
+            F.zeroifnull("nb_rentals").alias("nb_rentals"),
+            *(or_zero(name).alias(name) for name in amounts),
+        )
+
+    return reduce(DataFrame.union, (of(table, *columns) for table, columns in _MEMBERS.items()))

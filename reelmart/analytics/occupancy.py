@@ -4,6 +4,9 @@ A catalogue entry is a film in one of its categories. Facts count under a film's
 only, so its other entries always show as never rented.
 """
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from reelmart.analytics.measures import added_up, nb_rentals
 from reelmart.functions.dates import date_key, key_date
 from reelmart.functions.money import PERCENT, percent
 from reelmart.operators.summaries import position
+from reelmart.settings import Calendar
+from reelmart.warehouse.dimensions import calendar_days
 from reelmart.warehouse.star import Star
 
 RECENT_MONTHS = 3
@@ -37,17 +42,63 @@ def daily_rentals(star: Star) -> DataFrame:
     return star.fact_rental.groupBy("film_id", "category", "date_key").agg(nb_rentals())
 
 
-def recent(star: Star, daily: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
-    """Each entry's ``daily_rentals`` in the months up to the latest rental of any film."""
-    first_key = daily.agg(date_key(F.add_months(key_date(F.max("date_key")), -months))).scalar()
+def recent(
+    star: Star, daily: DataFrame, months: int = RECENT_MONTHS, anchor: date | None = None
+) -> DataFrame:
+    """Each entry's ``daily_rentals`` in the months up to ``anchor``, or to the latest of all."""
+    last_day = F.lit(anchor) if anchor else daily.agg(key_date(F.max("date_key"))).scalar()
+    period = date_key(F.add_months(last_day, -months)), date_key(last_day)
     usage = (
-        daily.where(F.col("date_key") >= first_key)
+        daily.where(F.col("date_key").between(*period))
         .groupBy("film_id", "category")
         .agg(*added_up(), F.max("date_key").alias("last_key"))
     )
     return _entries(star, usage)
 
 
+def trend(star: Star, anchors: Sequence[date], months: int = RECENT_MONTHS) -> DataFrame:
+    """For each anchor and category, the entries by when they were rented as seen from that day.
+
+    An entry is ``in_use`` if it was rented in the ``months`` up to the anchor, ``gone_idle`` if
+    only before, and otherwise ``not_yet_rented``. Facts are not repeated for each anchor. Each
+    stands for the run of anchors whose period holds its day, and an entry has at most two runs per
+    anchor.
+    """
+    if not anchors or months < 0:
+        raise ValueError("a trend needs an anchor, and a period that is not negative")
+    ends, day = F.lit(sorted(set(anchors))), F.col("full_date")
+    before_all_periods = min(anchors) - timedelta(days=31 * months + 1)
+    run = F.struct(
+        F.size(F.filter(ends, lambda end: end < day)).alias("first"),
+        F.size(F.filter(ends, lambda end: F.add_months(end, -months) <= day)).alias("end"),
+    )
+    days = calendar_days(star.dim_film.sparkSession, Calendar(before_all_periods, max(anchors)))
+    clamped = F.greatest("date_key", date_key(F.lit(before_all_periods)))
+    usage = (
+        star.fact_rental.withColumn("date_key", clamped)
+        .join(F.broadcast(days.select("date_key", run.alias("run"))), "date_key")
+        .select("film_id", "category", "run.*")
+        .distinct()
+        .groupBy("film_id", "category")
+        .agg(F.collect_list(F.struct("first", "end")).alias("runs"), F.min("first").alias("first"))
+    )
+    place = F.col("place")
+    in_use = F.exists("runs", lambda own: (own["first"] <= place) & (place < own["end"]))
+    rented = F.count_if(F.col("first") <= place)
+    return (
+        star.dim_film.join(usage, ["film_id", "category"], "left")
+        .select("category", "runs", "first", F.posexplode(ends).alias("place", "anchor"))
+        .withColumn("used", in_use)
+        .groupBy("anchor", "category")
+        .agg(
+            F.count("*").alias("total"),
+            F.count_if("used").alias("in_use"),
+            (rented - F.count_if("used")).alias("gone_idle"),
+            (F.count("*") - rented).alias("not_yet_rented"),
+        )
+    )
+
+
 def counts_by_category(entries: DataFrame) -> DataFrame:
     """The rented and the never rented entries of each category."""
     unrented = F.col("times_rented") == 0

@@ -4,14 +4,18 @@ The answers are those of a freshly loaded warehouse. To ask a stored warehouse i
 ``Warehouse.star()`` to the functions that these queries call.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.analytics import countries, late_fees, measures, occupancy, revenue
-from reelmart.settings import MONTHLY_LOADS, REPORT_YEAR
+from reelmart.settings import CALENDAR, MONTHLY_LOADS, REPORT_YEAR
 from reelmart.sources.extracts import read_extracts
 from reelmart.sources.scratch import materialize, output_path
 from reelmart.sources.tables import store
+from reelmart.warehouse.facts import rented_in
 from reelmart.warehouse.history import monthly_versions
 from reelmart.warehouse.star import Star, live_star
 
@@ -164,11 +168,25 @@ def never_rented_films(
 
 
 def occupancy_recent(
-    spark: SparkSession, source_dir: str, months: int = occupancy.RECENT_MONTHS
+    spark: SparkSession,
+    source_dir: str,
+    months: int = occupancy.RECENT_MONTHS,
+    anchor: date | None = None,
 ) -> DataFrame:
-    """How often each catalogue entry was rented in the last months of the data."""
+    """How often each entry was rented in the months up to a day, or up to the last rental."""
     star = _star(spark, source_dir)
-    return occupancy.recent(star, materialize(occupancy.daily_rentals(star)), months)
+    daily = occupancy.daily_rentals(star)
+    return occupancy.recent(star, daily if anchor else materialize(daily), months, anchor)
+
+
+def occupancy_trend(
+    spark: SparkSession,
+    source_dir: str,
+    anchors: Sequence[date] = CALENDAR.month_ends(),
+    months: int = occupancy.RECENT_MONTHS,
+) -> DataFrame:
+    """How much of each category is in use, has gone idle or is yet to be rented, at each anchor."""
+    return occupancy.trend(_star(spark, source_dir), anchors, months)
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -176,8 +194,10 @@ def _star(spark: SparkSession, source_dir: str) -> Star:
 
 
 def _monthly(spark: SparkSession, source_dir: str, year: int) -> DataFrame:
-    return revenue.monthly_by_category(_star(spark, source_dir), year)
+    source = rented_in(read_extracts(spark, source_dir), year)
+    return revenue.monthly_by_category(live_star(source), year)
 
 
 def _cells(spark: SparkSession, source_dir: str) -> DataFrame:
-    return countries.category_cells(_star(spark, source_dir))
+    # After a first load every version is current, so there are no closed ones to look for.
+    return countries.category_cells(_star(spark, source_dir), current_only=False)

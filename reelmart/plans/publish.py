@@ -15,6 +15,7 @@ from reelmart.functions.money import TOTAL, or_zero
 from reelmart.operators.summaries import ordered_list
 from reelmart.settings import REPORT_YEAR
 from reelmart.sources.commits import Releases
+from reelmart.sources.scratch import checkpoint
 from reelmart.warehouse.star import Star
 
 # For each endpoint: the member that lists its records, unless each line is one, and the figure of
@@ -86,7 +87,7 @@ def _country_category(star: Star) -> DataFrame:
 
 
 def _occupancy(star: Star) -> DataFrame:
-    entries = occupancy.all_time(star)
+    entries = checkpoint(occupancy.all_time(star).drop("last_rental_date", "status"))
     counts = occupancy.counts_by_category(entries)
     lists = {
         "never_films": occupancy.first_unrented(entries),

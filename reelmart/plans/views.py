@@ -16,7 +16,16 @@ from reelmart.warehouse.star import Star
 
 Parameters = Mapping[str, Any] | Sequence[Any] | None
 
-# Each routine picks rows from a view. Spark turns a call per row into one join with that view.
+
+def _posted_before(unit: str) -> str:
+    """What a customer ran up before the ``unit`` of the moment, within the next longer unit."""
+    period, moment = accounts.period_and_moment(unit, "effective + INTERVAL 1 MICROSECOND")
+    steps = f"balance_steps_by_{unit} WHERE customer_id = customer AND period = {period}"
+    return f"total_before((SELECT first(steps) FROM {steps}), {moment})"
+
+
+# Each routine picks rows from views by equal keys alone, so Spark turns a call per row into plain
+# joins with those views. Any other comparison with an argument would pair all rows with all calls.
 _ROUTINES = (
     """inventory_in_stock(copy BIGINT) RETURNS BOOLEAN RETURN
        coalesce((SELECT min(in_stock) FROM shelf_status WHERE inventory_id = copy), true)""",
@@ -28,13 +37,26 @@ _ROUTINES = (
     """film_not_in_stock(film BIGINT, store BIGINT) RETURNS TABLE (inventory_id BIGINT) RETURN
        SELECT inventory_id FROM shelf_status
        WHERE film_id = film AND store_id = store AND NOT in_stock""",
-    """get_customer_balance(customer BIGINT, effective TIMESTAMP_NTZ) RETURNS DECIMAL(18, 2) RETURN
-       SELECT coalesce(sum(coalesce(rent_fees + overdue_fees, -payments)), 0) FROM account_postings
-       WHERE customer_id = customer AND posted_at <= effective""",
+    """total_before(
+           steps STRUCT<moments: ARRAY<BIGINT>, totals: ARRAY<DECIMAL(18, 2)>>, moment BIGINT
+       ) RETURNS DECIMAL(18, 2) RETURN coalesce(get(
+           steps.totals,
+           int(array_position(sort_array(array_append(steps.moments, moment)), moment)) - 2
+       ), 0)""",
+    f"""get_customer_balance(customer BIGINT, effective TIMESTAMP_NTZ) RETURNS DECIMAL(18, 2) RETURN
+        {" + ".join(map(_posted_before, accounts.STEP_UNITS))}""",
     """rewards_report(min_purchases INT, min_amount DECIMAL(18, 2)) RETURNS TABLE RETURN
-       SELECT customers.* FROM customers JOIN last_month_spending USING (customer_id)
-       WHERE purchases > min_purchases AND amount > min_amount
-         AND min_purchases > 0 AND min_amount > 0""",
+       SELECT customers.*, count_rewardees
+       FROM customers
+       JOIN last_month_spending USING (customer_id)
+       JOIN (
+           SELECT count(*) AS count_rewardees, max(true) AS qualifies FROM last_month_spending
+           WHERE purchases > min_purchases AND amount > min_amount
+       ) ON qualifies = (purchases > min_purchases AND amount > min_amount)
+       UNION ALL
+       SELECT *, NULL FROM customers
+       WHERE if(min_purchases > 0 AND min_amount > 0, false,
+                raise_error('both reward thresholds must be above zero'))""",
 )
 
 
@@ -66,6 +88,7 @@ def expose_source(source: Source, as_of: date = AS_OF) -> None:
         shelf_status=stock.shelf_status(source),
         copy_holders=stock.holders(source),
         account_postings=accounts.postings(source),
+        **{f"balance_steps_by_{by}": rows for by, rows in accounts.balance_steps(source).items()},
         last_month_spending=accounts.last_month_spending(source, as_of),
     )
     for routine in _ROUTINES:

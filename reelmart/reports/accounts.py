@@ -14,12 +14,20 @@ from reelmart.functions.dates import days_between, month_start
 from reelmart.functions.money import MEASURE, TOTAL, or_zero
 from reelmart.functions.rentals import days_kept, late_fee
 from reelmart.functions.text import full_name
+from reelmart.operators.joins import HotKeys
+from reelmart.operators.ordering import sums_before
 from reelmart.sources.entities import distinct_payments, film_rentals
 from reelmart.sources.extracts import Source
 
 # A copy counts as lost once it is overdue by more than this many times its allowance.
 LOST_AFTER_ALLOWANCES = 2
 
+# The greatest age in days of each bracket of unpaid charges. Older ones are "due_over_90".
+AGE_BRACKETS = {"due_0_30": 30, "due_31_60": 60, "due_61_90": 90}
+# The units in which ``balance_steps`` are kept, each with the unit that one list of steps spans.
+STEP_UNITS = {"day": None, "minute": "day", "microsecond": "minute"}
+
+_OLDEST_BRACKET = "due_over_90"
 _POSTINGS = ("rent_fees", "overdue_fees", "payments")
 
 
@@ -40,6 +48,77 @@ def balances(source: Source, effective: datetime) -> DataFrame:
     )
 
 
+def balance_steps(source: Source) -> dict[str, DataFrame]:
+    """By unit, each customer's running total for each ``period``, as lists of moments and totals.
+
+    A balance at any moment is three lookups: the days before, that day's minutes before, and that
+    minute's postings. Even for the walk-in account, no list holds more than one such period's
+    steps.
+    """
+    change = F.coalesce(F.col("rent_fees") + F.col("overdue_fees"), -F.col("payments"))
+    by_moment = postings(source).groupBy("customer_id", "posted_at")
+    changes = by_moment.agg(F.sum(change).alias("change"))
+    so_far = F.sum("change").over(Window.partitionBy("customer_id", "period").orderBy("moment"))
+    listed = F.sort_array(F.collect_list(F.struct("moment", "total")))
+    steps = F.struct(listed["moment"].alias("moments"), listed["total"].alias("totals"))
+
+    def by(unit: str) -> DataFrame:
+        period, moment = map(F.expr, period_and_moment(unit, "posted_at"))
+        return (
+            changes.groupBy("customer_id", period.alias("period"), moment.alias("moment"))
+            .agg(F.sum("change").alias("change"))
+            .withColumn("total", so_far.cast(TOTAL))
+            .groupBy("customer_id", "period")
+            .agg(steps.alias("steps"))
+        )
+
+    return {unit: by(unit) for unit in STEP_UNITS}
+
+
+def period_and_moment(unit: str, timestamp: str) -> tuple[str, str]:
+    """SQL for the list of ``balance_steps`` that a timestamp falls in, and for its place there."""
+    return tuple(
+        f"timestampdiff({span}, TIMESTAMP_NTZ '0001-01-01', {timestamp})" if span else "0L"
+        for span in (STEP_UNITS[unit], unit)
+    )
+
+
+def aged_receivables(source: Source, effective: datetime) -> DataFrame:
+    """Every customer's balance at a moment, split by the age of the rentals still unpaid.
+
+    Payments settle the oldest charges first, whichever rental they name. What no bracket explains,
+    such as credit, is ``unallocated``. The running sum is taken in slices, so the walk-in account
+    never passes through one task.
+    """
+    moment = F.lit(effective.isoformat()).cast("timestamp_ntz")
+    charge = F.col("rent_fees") + F.col("overdue_fees")
+    # Payments have no charge date, which sorts them before all charges.
+    entries = postings(source).where(F.col("posted_at") <= moment).select(
+        "customer_id",
+        F.when(charge.isNotNull(), F.col("posted_at")).alias("charged_at"),
+        "posting_id",
+        F.coalesce(charge, -F.col("payments")).alias("change"),
+    )
+    change, age = F.col("change"), days_between("charged_at", moment)
+    running = sums_before(entries, ["customer_id"], ["charged_at", "posting_id"], owed=change)
+    unpaid = F.greatest(F.least(F.col("owed") + change, change), F.lit(0))
+    younger = (F.when(age <= days, name) for name, days in AGE_BRACKETS.items())
+    bracket = F.coalesce(*younger, F.lit(_OLDEST_BRACKET))
+    brackets = [*AGE_BRACKETS, _OLDEST_BRACKET]
+    is_due = F.isnotnull("charged_at") & (unpaid > 0)
+    sums = running.groupBy("customer_id").agg(
+        F.sum(change).alias("balance"),
+        *(F.sum(F.when(is_due & (bracket == name), unpaid)).alias(name) for name in brackets),
+        F.min(F.when(is_due, F.to_date("charged_at"))).alias("oldest_unpaid_date"),
+    )
+    return source.customers.join(sums, "customer_id", "left").select(
+        "customer_id",
+        *(or_zero(name).alias(name) for name in ("balance", *brackets)),
+        (or_zero("balance") - sum(map(or_zero, brackets))).cast(TOTAL).alias("unallocated"),
+        "oldest_unpaid_date",
+    )
+
+
 def monthly_statements(source: Source) -> DataFrame:
     """Each customer's charges, payments and closing balance for every month with activity."""
     months = (
@@ -63,6 +142,7 @@ def postings(source: Source) -> DataFrame:
         film_rentals(source, "customer_id", "rental_date", "return_date")
         .select(
             "customer_id",
+            F.col("rental_id").alias("posting_id"),
             F.col("rental_date").alias("posted_at"),
             F.col("rental_rate").alias("rent_fees"),
             overdue_fees.alias("overdue_fees"),
@@ -73,8 +153,8 @@ def postings(source: Source) -> DataFrame:
         "customer_id",
         F.col("payment_date").alias("posted_at"),
         F.col("amount").alias("payments"),
-    )
-    return charges.unionByName(payments.drop("payment_id"), allowMissingColumns=True)
+    ).withColumnRenamed("payment_id", "posting_id")
+    return charges.unionByName(payments, allowMissingColumns=True)
 
 
 def last_month_spending(source: Source, as_of: date) -> DataFrame:
@@ -129,20 +209,18 @@ def overdue_calls(source: Source, as_of: date) -> DataFrame:
         "customer_id", full_name().alias("name"), "phone"
     )
     days, allowed = days_kept(as_of), F.col("allowed_days")
-    return (
-        film_rentals(source, "customer_id", "rental_date", "return_date")
-        .where(F.col("return_date").isNull() & (days > allowed))
-        .join(contacts, "customer_id", "left")
-        .select(
-            "rental_id",
-            "store_id",
-            "customer_id",
-            "name",
-            "phone",
-            "title",
-            (days - allowed).alias("overdue_days"),
-            late_fee(days, allowed).alias("late_fee"),
-        )
+    is_out = F.isnull("return_date")
+    rentals = film_rentals(source, "customer_id", "rental_date", "return_date")
+    hot = HotKeys.of(source.rentals.where(is_out), "customer_id")
+    return hot.join(rentals.where(is_out & (days > allowed)), contacts, "rental_id", "left").select(
+        "rental_id",
+        "store_id",
+        "customer_id",
+        "name",
+        "phone",
+        "title",
+        (days - allowed).alias("overdue_days"),
+        late_fee(days, allowed).alias("late_fee"),
     )
 
 

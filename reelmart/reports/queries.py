@@ -3,7 +3,7 @@
 Each answers for every customer, copy or store at once. Filter the result to ask about one.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,13 @@ def customer_balance(
     return accounts.balances(read_extracts(spark, source_dir), effective)
 
 
+def receivables_aging(
+    spark: SparkSession, source_dir: str, effective: datetime = datetime.combine(AS_OF, time())
+) -> DataFrame:
+    """What every customer owes at a given moment, by the age of the rentals still unpaid."""
+    return accounts.aged_receivables(read_extracts(spark, source_dir), effective)
+
+
 def customer_monthly_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer's charges, payments and closing balance, month by month."""
     return accounts.monthly_statements(read_extracts(spark, source_dir))

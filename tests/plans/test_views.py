@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -58,7 +59,24 @@ def test_counter_routines(spark, make_source):
         "SELECT * FROM film_not_in_stock(1, 1)": [(1,)],
         "SELECT get_customer_balance(1, TIMESTAMP_NTZ '2005-09-01')": [(Decimal("5.98"),)],
         "SELECT get_customer_balance(3, TIMESTAMP_NTZ '2005-09-01')": [(0,)],
-        "SELECT customer_id FROM rewards_report(2, 5)": [(2,)],
+        "SELECT customer_id, count_rewardees FROM rewards_report(2, 5)": [(2, 1)],
     }
 
     assert {question: values(spark.sql(question)) for question in answers} == answers
+    with pytest.raises(Exception, match="above zero"):
+        spark.sql("SELECT * FROM rewards_report(0, 20)").collect()
+
+
+def test_a_balance_for_every_rental_needs_only_equality_joins(spark, messy_dir):
+    expose_source(read_extracts(spark, messy_dir))
+    question = "SELECT rental_id, {} AS balance FROM rentals r"
+    plainly = f"""(
+        SELECT coalesce(sum(rent + overdue - paid), 0)::DECIMAL(18, 2)
+        FROM ({definition("account_postings")}) p
+        WHERE p.customer_id = r.customer_id AND posted_at <= rental_date
+    )"""
+
+    balances = spark.sql(question.format("get_customer_balance(customer_id, rental_date)"))
+
+    assert assert_same_rows(balances, duck(messy_dir), question.format(plainly))
+    assert not re.search("Cartesian|NestedLoop", final_plan(balances))
