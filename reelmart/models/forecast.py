@@ -43,7 +43,7 @@ def forecast(
         .groupBy("store_id", "week")
         .agg(F.sum("amount").alias("revenue"))
     )
-    past = takings.where(F.col("week").between(-_WEEKS_PER_YEAR - _LEVEL_WEEKS, -1))
+    past = takings.where(F.col("week") < 0)
     chain = dict(past.groupBy("week").agg(F.sum("revenue").cast("double")).collect())
 
     weighted = F.sum(F.col("revenue") * F.pow(2.0, F.col("week") / _HALF_LIFE_WEEKS))

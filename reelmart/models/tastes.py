@@ -1,69 +1,87 @@
 """Grouping customers by the mix of categories they rent."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import join_summary
+from reelmart.operators.ordering import number_rows
 from reelmart.sources.entities import film_rentals
 from reelmart.sources.extracts import Source
+from reelmart.sources.schemas import columns
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import store
 
 CLUSTERS = 8
 MIN_RENTALS = 4
-MAX_CATEGORIES = 10_000
 
 
 def cluster(source: Source, output_dir: str, clusters: int = CLUSTERS) -> DataFrame:
     """Assign customers with enough rentals to k-means clusters of their category shares.
 
-    Each cluster's size and mean profile are stored in ``output_dir``.
+    Profiles are sparse vectors, so there may be any number of categories. Each cluster's size and
+    its mean share of every category that it rents are stored in ``output_dir``.
     """
-    profiles = materialize(_profiles(source))
-    categories = _categories(profiles)
-    counts = (F.coalesce(F.col("rentals")[name], F.lit(0)) for name in categories)
-    shares = [count / F.col("rental_count") for count in counts]
-    assigned = _assign(profiles, F.array(*shares).cast("array<double>"), clusters)
-    means = F.array(*(F.avg(share) for share in shares)).cast("array<double>")
-    summary = assigned.groupBy("cluster_id").agg(
-        F.count("*").alias("size"),
-        F.map_from_arrays(F.lit(categories).cast("array<string>"), means).alias("mean_profile"),
-    )
-    store(summary, f"{output_dir}/clusters")
+    counts = materialize(_rentals_by_category(source))
+    index, dimensions = number_rows(counts.select("category").distinct(), ["category"], "index", 0)
+    profiles = materialize(_profiles(join_summary(counts, index, ["category"])))
+    assigned = _assign(profiles, dimensions, clusters)
+    store(_summary(assigned), f"{output_dir}/clusters")
     return assigned.select("customer_id", "rental_count", "cluster_id")
 
 
-def _assign(profiles: DataFrame, point: Column, clusters: int) -> DataFrame:
+def _rentals_by_category(source: Source) -> DataFrame:
+    return (
+        film_rentals(source, "customer_id")
+        .where(F.col("category").isNotNull())
+        .groupBy("customer_id", "category")
+        .count()
+        .join(source.customers.select("customer_id"), "customer_id")
+    )
+
+
+def _profiles(counts: DataFrame) -> DataFrame:
+    """Each customer's ``rental_count``, and their ``shares`` in the order of the categories."""
+    entries = F.sort_array(F.collect_list(F.struct("index", "category", "count")))
+    shares = F.transform(
+        "entries",
+        lambda e: e.withField("share", e["count"] / F.col("rental_count")).dropFields("count"),
+    )
+    return (
+        counts.groupBy("customer_id")
+        .agg(F.sum("count").alias("rental_count"), entries.alias("entries"))
+        .where(F.col("rental_count") >= MIN_RENTALS)
+        .select("customer_id", "rental_count", shares.alias("shares"))
+    )
+
+
+def _assign(profiles: DataFrame, dimensions: int, clusters: int) -> DataFrame:
     """Add each profile's ``cluster_id``. k-means needs two different points to start from."""
-    (varied,) = profiles.agg(F.min(point) != F.max(point)).first()
+    (varied,) = profiles.agg(F.min("shares") != F.max("shares")).first()
     if not varied:
         return profiles.withColumn("cluster_id", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(point))
+    point = _sparse_vector(dimensions, F.col("shares.index"), F.col("shares.share"))
+    points = profiles.withColumn("features", point)
     learner = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=1, predictionCol="cluster_id")
     return learner.fit(points).transform(points)
 
 
-def _categories(profiles: DataFrame) -> list[str]:
-    """The dimensions of a profile. Too many for k-means to make sense of is an error."""
-    names = profiles.select(F.explode(F.map_keys("rentals"))).distinct().take(MAX_CATEGORIES + 1)
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"cannot cluster on more than {MAX_CATEGORIES} categories")
-    return sorted(name for (name,) in names)
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function for this, but reads a vector from JSON with its stored fields."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), columns(vector=VectorUDT()))["vector"]
 
 
-def _profiles(source: Source) -> DataFrame:
-    """Each customer's ``rentals`` per category, and their sum."""
+def _summary(assigned: DataFrame) -> DataFrame:
+    sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("size"))
+    means = F.collect_list(F.struct("category", F.col("shares") / F.col("size")))
     return (
-        film_rentals(source, "customer_id")
-        .where(F.col("category").isNotNull())
-        .groupBy("customer_id", "category")
-        .count()
-        .groupBy("customer_id")
-        .agg(
-            F.sum("count").alias("rental_count"),
-            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("rentals"),
-        )
-        .where(F.col("rental_count") >= MIN_RENTALS)
-        .join(source.customers.select("customer_id"), "customer_id")
+        assigned.select("cluster_id", F.inline("shares"))
+        .groupBy("cluster_id", "category")
+        .agg(F.sum("share").alias("shares"))
+        .join(sizes, "cluster_id")
+        .groupBy("cluster_id", "size")
+        .agg(F.map_from_entries(F.sort_array(means)).alias("mean_profile"))
     )

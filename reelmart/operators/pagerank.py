@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import join_summary, with_group_totals
 from reelmart.sources.scratch import materialize, materialize_measuring
 
-# A pool pays the receivers of a group, a single node, or every node.
-_OF_GROUP, _OF_NODE, _OF_ALL = range(3)
+# A pool pays the receivers of a group, or a single node.
+_OF_GROUP, _OF_NODE = range(2)
 # Up to this many receivers are cheaper to pay one by one, because such payments add up by node.
 _FEW_RECEIVERS = 4
 # Steps that run as one query, and so share the shuffles of the pools.
@@ -32,41 +32,50 @@ def pagerank(
     Each ``group`` adds weight 1 from each of its distinct senders to each of its distinct receivers
     other than the sender itself. A node without outgoing weight spreads its score over all nodes.
 
-    Once no score moves by more than a fraction of the least score, (1 - damping) / N, every score
-    is within that fraction of its limit, which is the condition for stopping.
+    What all nodes get alike is one number, summed while a query writes its scores. Whatever that
+    number is, the limit is a multiple of the ranks. Once no score moves by more than a fraction of
+    it, every score is within that fraction of its limit, and dividing by their sum at most doubles
+    the error.
     """
     audiences = materialize(with_group_totals(receivers, ["group"], F.count("*").alias("reach")))
     links = materialize(_links(senders, audiences))
     weights = links.groupBy("node").agg(F.sum("weight").alias("weight"))
-    nodes, size, weight = materialize_measuring(
-        nodes.join(weights, "node", "left").fillna({"weight": 0}), F.count("*"), F.sum("weight")
+    is_dead_end = F.col("weight") == 0
+    nodes, size, weight, dead_ends = materialize_measuring(
+        nodes.join(weights, "node", "left").fillna({"weight": 0}),
+        F.count("*"),
+        F.sum("weight"),
+        F.count_if(is_dead_end),
     )
     if not size:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    inflows = materialize(_inflows(nodes, links, size))
+    inflows = materialize(_inflows(nodes, links))
     outflows = materialize(_outflows(nodes, audiences))
-    least_score = (1 - damping) / size
 
-    def step(scores: DataFrame) -> DataFrame:
+    def step(scores: DataFrame, for_all: float) -> DataFrame:
         pooled = (
             join_summary(inflows, scores, ["node"])
             .groupBy("kind", "pool")
             .agg(F.sum(F.col("score") * F.col("share")).alias("content"))
         )
         received = join_summary(outflows, pooled, ["kind", "pool"]).groupBy("node")
-        return received.agg((least_score + damping * F.sum("content")).alias("score"))
+        return received.agg((for_all + damping * F.sum("content")).alias("score"))
 
     # Well-linked nodes end up with high scores, so starting them there saves steps.
     scores = nodes.select("node", ((F.col("weight") + 1) / (weight + size)).alias("score"))
+    total, stranded = 1.0, dead_ends / (weight + size)
     movement = F.max(F.abs(F.col("score") - F.col("before")) - F.col("score") * _NOISE)
+    sums = F.sum("score"), F.sum(F.when(is_dead_end, F.col("score")).otherwise(0.0))
     while True:
+        for_all = ((1 - damping) * total + damping * stranded) / size
         for _ in range(_STEPS_PER_QUERY - 1):
-            scores = step(scores)
-        compared = step(scores).join(scores.toDF("node", "before"), "node")
-        compared, moved = materialize_measuring(compared, movement)
-        scores = compared.drop("before")
-        if moved <= relative_error * least_score:
-            return scores
+            scores = step(scores, for_all)
+        before = scores.toDF("node", "before").join(nodes, "node")
+        compared = step(scores, for_all).join(before, "node")
+        compared, moved, total, stranded = materialize_measuring(compared, movement, *sums)
+        scores = compared.select("node", "score")
+        if moved <= for_all * relative_error / (2 + relative_error):
+            return scores.select("node", (F.col("score") / total).alias("score"))
 
 
 def _pool(kind: int, owner: Column) -> tuple[Column, Column]:
@@ -93,21 +102,18 @@ def _links(senders: DataFrame, audiences: DataFrame) -> DataFrame:
     )
 
 
-def _inflows(nodes: DataFrame, links: DataFrame, size: int) -> DataFrame:
+def _inflows(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The ``share`` of its score that each node pays into each pool."""
     weight = F.col("weight")
     linked = links.drop("weight").join(nodes.where(weight > 0), "node")
-    spread = F.when(weight == 0, 1 / size).otherwise(0.0)
+    # Paying nothing into its own pool keeps a node that no link leads to among the scores.
     return linked.select("kind", "pool", "node", (F.col("times") / weight).alias("share")).union(
-        nodes.select(*_pool(_OF_ALL, F.lit(0)), "node", spread)
+        nodes.select(*_pool(_OF_NODE, F.col("node")), "node", F.lit(0.0))
     )
 
 
 def _outflows(nodes: DataFrame, audiences: DataFrame) -> DataFrame:
     """The nodes that each pool pays."""
     many = audiences.where(F.col("reach") > _FEW_RECEIVERS)
-    return (
-        many.select(*_pool(_OF_GROUP, F.col("group")), "node")
-        .union(nodes.select(*_pool(_OF_NODE, F.col("node")), "node"))
-        .union(nodes.select(*_pool(_OF_ALL, F.lit(0)), "node"))
-    )
+    own = nodes.select(*_pool(_OF_NODE, F.col("node")), "node")
+    return many.select(*_pool(_OF_GROUP, F.col("group")), "node").union(own)

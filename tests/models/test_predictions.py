@@ -155,3 +155,19 @@ def test_models_without_any_history_fall_back_to_even_odds(make_source, tmp_path
 
     assert values(late_returns.predict(source, CUT_OFF, AS_OF, str(tmp_path))) == [(2, True, 0.5)]
     assert values(churn.predict(source, CUT_OFF, str(tmp_path))) == [(1, 1, False, 0.5)]
+
+
+def test_takings_of_any_age_earn_a_store_a_share(make_source, tmp_path):
+    source = make_source(
+        stores=rows("store_id", (1,), (2,)),
+        inventory=rows("inventory_id store_id", (1, 1), (2, 2)),
+        rentals=rows("rental_id inventory_id", (1, 1), (2, 2)),
+        payments=rows(
+            "payment_id rental_id payment_date", (1, 1, "2004-06-01"), (2, 2, "2006-11-01")
+        ),
+    )
+
+    found = forecast.forecast(source, FIRST_FORECAST_WEEK, str(tmp_path), weeks=1)
+
+    (_, old), (_, recent) = values(found, "store_id", "forecast_revenue")
+    assert 0 < old < recent / 100

@@ -94,7 +94,8 @@ def test_clusters_are_tight_and_settled(spark, tmp_path):
     assert own.sum() <= 0.7 * ((points - points.mean(axis=0)) ** 2).sum()
     for row in read_stored(spark, f"{tmp_path}/tastes/clusters").collect():
         assert row.size == (cluster == row.cluster_id).sum()
-        assert row.mean_profile == pytest.approx(dict(zip(categories, means[row.cluster_id])))
+        profile = [row.mean_profile.get(name, 0) for name in categories]
+        assert profile == pytest.approx(means[row.cluster_id])
 
 
 @pytest.mark.parametrize("customers", [1, 3])
@@ -111,3 +112,17 @@ def test_equal_mixes_share_a_cluster_however_few_customers(make_source, tmp_path
     assigned = [row[2] for row in values(tastes.cluster(source, str(tmp_path)))]
 
     assert [cluster == assigned[0] for cluster in assigned] == [True, True, False][:customers]
+
+
+def test_there_may_be_very_many_categories(make_source, tmp_path):
+    ids = range(10_500)
+    source = make_source(
+        customers=rows("customer_id", (0,), (1,), (2,)),
+        films=rows("film_id categories", *((n, [f"Category {n}"]) for n in ids)),
+        inventory=rows("inventory_id film_id", *((n, n) for n in ids)),
+        rentals=rows("rental_id customer_id inventory_id", *((n, n % 3, n) for n in ids)),
+    )
+
+    assigned = values(tastes.cluster(source, str(tmp_path)), "cluster_id", "rental_count")
+
+    assert assigned == [(0, 3500), (1, 3500), (2, 3500)]
