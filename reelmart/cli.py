@@ -10,30 +10,34 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans import publish, transfer, views
-from reelmart.plans.load import LOAD_INPUTS, load_warehouse
+from reelmart.plans.load import LOAD_INPUTS, load_warehouse, report
 from reelmart.quality import audit, ingest
 from reelmart.registry import all_queries
 from reelmart.session import build_session
-from reelmart.settings import AS_OF, CALENDAR, REPORT_YEAR, Calendar
+from reelmart.settings import AS_OF, CALENDAR, REPORT_YEAR, RULES, Calendar, Rules
 from reelmart.sources.database import Database
 from reelmart.sources.extracts import read_extracts, read_verified_extracts
-from reelmart.streaming import film_text, payments, segments, stock, unpaid
+from reelmart.streaming import film_text, ledger, payments, segments, stock, unpaid
 from reelmart.streaming.jobs import read_inbox
+from reelmart.warehouse import adoption, corrections
 from reelmart.warehouse.star import Star
 from reelmart.warehouse.storage import Warehouse
 
 log = logging.getLogger(__name__)
 
-STREAMS = ("facts", "revenue", "segments", "stock", "unpaid", "film-text")
+STREAMS = ("facts", "revenue", "segments", "stock", "unpaid", "ledger", "film-text")
 
-# How the text of a query parameter is read, by the type of the parameter's default.
-_READERS: dict[type, Callable[[str], object]] = {
+# How the text of a query parameter is read, by the parameter's declared type.
+_READERS: dict[object, Callable[[str], object]] = {
     int: int,
     Decimal: Decimal,
     date: date.fromisoformat,
+    date | None: date.fromisoformat,
     datetime: datetime.fromisoformat,
-    tuple: lambda text: text.split(","),
+    Sequence[str]: lambda text: text.split(","),
+    Sequence[date]: lambda text: list(map(date.fromisoformat, text.split(","))),
     Calendar: lambda text: Calendar(*map(date.fromisoformat, text.split(","))),
+    Rules: lambda text: Rules(Decimal(text.split(",")[0]), *map(int, text.split(",")[1:])),
 }
 
 
@@ -62,7 +66,12 @@ def _import_database(spark: SparkSession, options: Namespace) -> None:
 
 def _import_dump(spark: SparkSession, options: Namespace) -> None:
     """Land a SQL dump of the operational database as a new folder of extracts."""
-    transfer.import_dump(spark, options.dump, options.extracts, options.multiline)
+    transfer.import_dump(spark, options.dump, options.extracts, options.multiline, options.skip)
+
+
+def _restore(spark: SparkSession, options: Namespace) -> None:
+    """Land the tables of a SQL schema script and data script as they declare them."""
+    transfer.restore_scripts(spark, options.schema, options.dump, options.extracts)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -78,7 +87,30 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     else:
         source = read_verified_extracts(spark, options.extracts, LOAD_INPUTS)
     warehouse = Warehouse(spark, options.warehouse)
-    return load_warehouse(source, warehouse, options.as_of, options.calendar, options.refresh)
+    return load_warehouse(
+        source, warehouse, options.as_of, options.calendar, options.refresh, options.rules
+    )
+
+
+def _adopt(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take over another warehouse's tables, delivered as JSON Lines, with their keys."""
+    return report(spark, adoption.adopt(Warehouse(spark, options.warehouse), options.records))
+
+
+def _restate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Apply a changed daily fee and changed loyalty thresholds to a warehouse."""
+    warehouse, source = _stored(spark, options.warehouse), read_extracts(spark, options.extracts)
+    return report(spark, corrections.restate(warehouse, source, options.rules, options.as_of))
+
+
+def _erase(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Erase customers deleted at the source, and list the old files that are left to remove."""
+    deleted = corrections.deleted_customers(read_extracts(spark, options.extracts))
+    warehouse = _stored(spark, options.warehouse)
+    changes, left_over = corrections.erase(warehouse, deleted, options.as_of)
+    for path in left_over:
+        log.warning("remove %s", path)
+    return report(spark, {"dim_customer": changes})
 
 
 def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -92,11 +124,10 @@ def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
     return audit.warehouse_links(_stored_star(spark, options.warehouse))
 
 
-def _export(spark: SparkSession, options: Namespace) -> None:
-    """Append new facts to the database named by REELMART_TARGET_URL."""
+def _export(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Bring the five tables in the database named by REELMART_TARGET_URL up to date."""
     database = Database.from_environment(spark, "REELMART_TARGET", connections=options.connections)
-    added = transfer.export_facts(_stored_star(spark, options.warehouse).fact_rental, database)
-    log.info("%d facts exported", added)
+    return report(spark, transfer.export_star(_stored_star(spark, options.warehouse), database))
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -116,7 +147,7 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     if unknown:
         raise ValueError(f"{options.name} has no parameter {', '.join(unknown)}")
     values = {
-        name: _READERS.get(type(declared[name].default), str)(text) for name, text in options.set
+        name: _READERS.get(declared[name].annotation, str)(text) for name, text in options.set
     }
     return query(spark, options.extracts, **values)
 
@@ -140,6 +171,9 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
             job = stock.store_stock(arriving("rentals"), source.inventory, target)
         case "unpaid":
             job = unpaid.unpaid_rentals(arriving("rentals"), arriving("payments"), target)
+        case "ledger":
+            feeds = arriving("rental_messages"), arriving("payments")
+            job = ledger.rental_ledger(*feeds, source, target, options.as_of)
         case _:
             job = film_text.film_text_sync(arriving("film_changes"), source.films, target)
     if options.every:
@@ -150,10 +184,14 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _stored_star(spark: SparkSession, path: str) -> Star:
+    return _stored(spark, path).star()
+
+
+def _stored(spark: SparkSession, path: str) -> Warehouse:
     warehouse = Warehouse(spark, path)
     if not warehouse.fact_rental.exists():
         raise FileNotFoundError(f"there is no warehouse at {path}")
-    return warehouse.star()
+    return warehouse
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -165,6 +203,8 @@ def _parser() -> ArgumentParser:
     flags = {
         "--as-of": {"type": date.fromisoformat, "default": AS_OF, "help": "the day of the run"},
         "--calendar": {"type": _READERS[Calendar], "default": CALENDAR, "metavar": "FIRST,LAST"},
+        "--rules": {"type": _READERS[Rules], "default": RULES, "metavar": "FEE,REGULAR,LOYAL"},
+        "--skip": {"action": "append", "default": [], "help": "pass over this table's rows"},
         "--year": {"type": int, "default": REPORT_YEAR, "help": "the year of monthly revenue"},
         "--connections": {"type": int, "default": 8, "help": "connections per table"},
         "--multiline": {"action": "store_true", "help": "statements may span lines"},
@@ -188,9 +228,13 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(argument, **flags.get(argument, {}))
 
     command("import-database", _import_database, "extracts --connections")
-    command("import-dump", _import_dump, "dump extracts --multiline")
+    command("import-dump", _import_dump, "dump extracts --multiline --skip")
+    command("restore", _restore, "schema dump extracts")
     command("ingest", _ingest, "extracts ingested")
-    command("load", _load, "extracts warehouse --as-of --calendar --refresh --ingested")
+    command("load", _load, "extracts warehouse --as-of --calendar --refresh --ingested --rules")
+    command("adopt", _adopt, "records warehouse")
+    command("restate", _restate, "extracts warehouse --as-of --rules")
+    command("erase", _erase, "extracts warehouse --as-of")
     command("publish", _publish, "warehouse answers --year")
     command("audit", _audit, "warehouse")
     command("export", _export, "warehouse --connections")
