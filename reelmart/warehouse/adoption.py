@@ -45,7 +45,9 @@ def adopt(warehouse: Warehouse, folder: str) -> dict[str, Changes]:
 
 def _checked(warehouse: Warehouse, folder: str, table: str, schema: StructType) -> DataFrame:
     lines = warehouse.spark.read.text(f"{folder}/{table}").where(F.trim("value") != "")
-    typed = conform(lines, F.col("value"), schema, DEFAULTS.get(table, {}), required_columns(table))
+    # The source allows a film without a rating, and loads store it for the checks to report.
+    required = set(required_columns(table)) - {"rating"}
+    typed = conform(lines, F.col("value"), schema, DEFAULTS.get(table, {}), required)
     rows, invalid, example = materialize_measuring(
         typed.drop("value"), F.count_if(F.size("invalid") > 0), F.max(F.get("invalid", 0))
     )
