@@ -29,6 +29,8 @@ _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _WHOLE_WORD = 0
 # A task sends its counts on when it holds this many distinct words.
 _HELD_WORDS = 150_000
+# Words that are cut into n-grams at once.
+_WORDS_AT_ONCE = 40_000
 _MOST_LANGUAGES = 10_000
 
 
@@ -148,8 +150,7 @@ def _as_model(entries: pa.Table) -> LanguageModel:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch], longest_ngram: int) -> Iterator[list]:
-    for language, counts in _count_words(batches):
-        words, weights = list(counts), np.fromiter(counts.values(), np.int64)
+    for language, words, weights in _in_portions(_count_words(batches)):
         for order in range(longest_ngram + 1):
             owners, keys = _feature_keys(words, order)
             distinct = pa.array(keys).dictionary_encode()
@@ -157,6 +158,14 @@ def _count_features(batches: Iterator[pa.RecordBatch], longest_ngram: int) -> It
             yield [[language] * len(sums), np.full(len(sums), order), distinct.dictionary, sums]
 
 
+def _in_portions(counted: Iterator[tuple[str, Counter]]) -> Iterator[tuple[str, list, np.ndarray]]:
+    for language, counts in counted:
+        words, weights = list(counts), np.fromiter(counts.values(), np.int64)
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            portion = slice(start, start + _WORDS_AT_ONCE)
+            yield language, words[portion], weights[portion]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Counter]]:
     held = defaultdict(Counter)
     for batch in batches:
