@@ -70,20 +70,23 @@ class Spots:
         return sorted_sets(mix(chains), owners, len(texts))
 
 
-def fingerprint(
-    docs: DataFrame, text: str = "text", name: str = "fingerprint", spots: Spots = Spots()
-) -> DataFrame:
-    """Add the column ``name``: all signatures of the whole text, as hex joined by spaces.
+def fingerprint(docs: DataFrame, spots: Spots = Spots(), **texts: str) -> DataFrame:
+    """Add the ``fingerprint`` of ``text``: all of its signatures, as hex joined by spaces.
 
     It depends on nothing but the text, and ignores case, spacing and punctuation next to words. A
-    text that is null or has only white space has the empty fingerprint.
+    text that is null or has only white space has the empty fingerprint. Other columns are given as
+    ``result_name="text column"``, and share one pass and one Python worker.
     """
+    texts = texts or {"fingerprint": "text"}
 
-    def as_hex(texts: pa.Array) -> list[list[str]]:
-        sets = spots.signatures(texts).to_numpy(zero_copy_only=False)
-        return [[hashes.astype(">i8").tobytes().hex(" ", _HEX_DIGITS // 2) for hashes in sets]]
+    def as_hex(part: pa.StructArray) -> list[pa.Array]:
+        every = pa.concat_arrays(part.flatten()).dictionary_encode()
+        sets = spots.signatures(every.dictionary).to_numpy(zero_copy_only=False)
+        prints = pa.array([own.astype(">i8").tobytes().hex(" ", _HEX_DIGITS // 2) for own in sets])
+        return list(map(prints.take, np.split(every.indices.to_numpy(), len(texts))))
 
-    return with_computed(docs, text_or_empty(text), f"`{name}` string", as_hex)
+    source = F.struct(*(text_or_empty(text).alias(name) for name, text in texts.items()))
+    return with_computed(docs, source, ", ".join(f"`{name}` string" for name in texts), as_hex)
 
 
 def signature_count(fingerprints: Column) -> Column:

@@ -23,6 +23,8 @@ from reelmart.sources.scratch import new_folder
 # to about this many bytes or list elements. A longer value is a slice of its own.
 SLICE_SIZE = 2 << 20
 
+# A batch is held several times over, in the JVM and in Python, so it should be a few slices only.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts = WeakSet()
 
@@ -34,7 +36,7 @@ def with_computed(
 
     Only ``source`` travels to Python, and nothing is shuffled.
     """
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
@@ -53,7 +55,7 @@ def map_batches(
     rows: DataFrame, schema: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]]
 ) -> DataFrame:
     """Turn each partition's batches into batches of ``schema``, each given as its columns."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(
         lambda batches: (_as_batch(columns, arrow_schema) for columns in compute(batches)), schema
@@ -61,18 +63,31 @@ def map_batches(
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists into runs of about ``SLICE_SIZE``."""
-    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    run = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_SIZE
+    """Cut texts, lists or structs of them into runs of about ``SLICE_SIZE``."""
+    run = np.cumsum(_sizes(values), dtype=np.int64) // SLICE_SIZE
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return (slice(*bounds) for bounds in pairwise([*starts, len(values)]))
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(values.type):
+        return sum(map(_sizes, values.flatten()))
+    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy()
+
+
 def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
     return pa.record_batch(arrays, schema=schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make a session fit for these tasks. A batch size that the deployment has set stays."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_SIZE)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library. One that runs from an archive has been shipped already."""
     context = spark.sparkContext

@@ -60,7 +60,7 @@ def test_families_chains_and_borderline_pairs_equal_brute_force(spark):
 def test_the_exact_join_alone_misses_no_link(spark, monkeypatch):
     monkeypatch.setattr(set_links, "_BLOCK_SIZE", 8)
     chance = random.Random(3)
-    universe = [chance.getrandbits(64) - 2**63 for _ in range(24)]
+    universe = [chance.getrandbits(64) - 2**63 for _ in range(19)]
     sets = {node: set(chance.sample(universe, chance.randint(1, 15))) for node in range(300)}
     table = spark.createDataFrame(
         [(node, len(tokens), list(tokens)) for node, tokens in sets.items()],

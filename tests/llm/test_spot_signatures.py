@@ -39,7 +39,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark):
     respelled = text.upper().replace(" ", ",\n")
     pairs = [*((n, text, other) for n, other in enumerate([*others, respelled])), (9, "", None)]
     rows = spark.createDataFrame(pairs, "id int, a string, b string")
-    printed = fingerprint(fingerprint(rows.coalesce(1), "a", "a"), "b", "b")
+    printed = fingerprint(rows.coalesce(1), a="a", b="b")
 
     def likenesses(percent):
         return by_id(printed.withColumn("like", likeness(F.col("a"), F.col("b"), percent)), "like")
