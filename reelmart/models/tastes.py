@@ -63,8 +63,9 @@ def _assign(profiles: DataFrame, dimensions: int, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster_id", F.lit(0))
     point = _sparse_vector(dimensions, F.col("shares.index"), F.col("shares.share"))
     points = profiles.withColumn("features", point)
-    learner = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=1, predictionCol="cluster_id")
-    return learner.fit(points).transform(points)
+    # The block solver, which Spark would pick for many categories, fails on fewer points than k.
+    learner = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=1, solver="row")
+    return learner.setPredictionCol("cluster_id").fit(points).transform(points)
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
