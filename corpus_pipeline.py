@@ -30,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the corpus's languages, and drop documents that are not clearly in one of them.
 
     A text that is null or has no letter goes. A missing ``lang`` is filled in; a given one stays.
+    The languages are those of ``lang``, so some documents must have one.
     """
     identified = language.identify(_beside_text(docs), language.train(docs))
     document = F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred"))
