@@ -30,6 +30,7 @@ STREAMS = ("facts", "revenue", "segments", "stock", "unpaid", "ledger", "film-te
 # How the text of a query parameter is read, by the parameter's declared type.
 _READERS: dict[object, Callable[[str], object]] = {
     int: int,
+    int | None: int,
     Decimal: Decimal,
     date: date.fromisoformat,
     date | None: date.fromisoformat,
