@@ -35,6 +35,8 @@ _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 # How far below the rarest piece a unigram model scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
+# About a million words. Searching a word costs some fifty times as much as looking it up.
+_MEMO_BYTES = 150 << 20
 
 _WORD = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
 
@@ -98,7 +100,7 @@ class _Codec:
         self._by_word = SPACE_MARK in self._ids and all(map(_WORD.fullmatch, self._ids))
         self._stops = "".join(stop for stop in ".,;:!?" if stop in self._ids)
         self._spanned = {left + right for piece in self._ids for left, right in pairwise(piece)}
-        self._memo = WordMemo(lambda words: map(self._packed_ids, words))
+        self._memo = WordMemo(lambda words: map(self._packed_ids, words), _MEMO_BYTES)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         split = _WORD.findall if self._by_word else lambda text: [text]

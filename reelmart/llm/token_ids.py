@@ -32,6 +32,9 @@ _BEYOND_LATIN = "[^!-~¡-ɏ]"
 _UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
 _BYTE_SPELLINGS = dict(zip(_UNPRINTABLE_BYTES, count(0x100)))
 
+# Modest, because a worker keeps its memo while it runs a pipeline's other stages.
+_MEMO_BYTES = 56 << 20
+
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
@@ -67,7 +70,7 @@ class _ByWord:
         self._tokenizer = tokenizer
         unusual = [_BEYOND_LATIN, *map(re.escape, added_tokens)]
         self._is_unusual = re.compile("|".join(unusual)).search
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(self._encode_words, _MEMO_BYTES)
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         return self._memo.encode(split_at_spaces(texts).cut(self._parts), len(texts))

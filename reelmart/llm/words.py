@@ -46,11 +46,10 @@ class WordMemo:
     When it is full it forgets the newest quarter, because frequent words are met early.
     """
 
-    CAPACITY_BYTES = 56 << 20
     _ENTRY_OVERHEAD = 130
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], capacity_bytes: int):
+        self._encode_words, self._capacity = encode_words, capacity_bytes
         self._known, self._size = {}, 0
 
     def encode(self, words: Words, count: int) -> list[bytes]:
@@ -61,8 +60,8 @@ class WordMemo:
         known.update(zip(unseen, encoded, strict=True))
         by_code = pa.array(list(map(known.__getitem__, words.distinct)), pa.binary())
         self._size += sum(map(len, chain(unseen, encoded))) + self._ENTRY_OVERHEAD * len(unseen)
-        if self._size > self.CAPACITY_BYTES:
-            while self._size > self.CAPACITY_BYTES * 3 // 4:
+        if self._size > self._capacity:
+            while self._size > self._capacity * 3 // 4:
                 word, value = known.popitem()
                 self._size -= len(word) + len(value) + self._ENTRY_OVERHEAD
         offsets = np.searchsorted(words.owners, np.arange(count + 1)).astype(np.int32)

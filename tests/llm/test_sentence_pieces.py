@@ -94,9 +94,8 @@ def test_a_text_that_cannot_come_back_is_flagged(spark):
     assert by_id(encode(documents(spark, ["a b", "a▁b"]), MODEL), "round_trip") == [True, False]
 
 
-def test_a_full_memo_forgets_words_but_not_results(monkeypatch):
-    monkeypatch.setattr(WordMemo, "CAPACITY_BYTES", 1000)
-    memo = WordMemo(lambda words: [word.upper().encode() for word in words])
+def test_a_full_memo_forgets_words_but_not_results():
+    memo = WordMemo(lambda words: [word.upper().encode() for word in words], 1000)
 
     for text in [prose(40, seed) for seed in range(5)] * 2:
         words = split_at_spaces(pa.array([text, ""]))
