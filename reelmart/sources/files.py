@@ -65,7 +65,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error.
 
     Of two writers at once only one succeeds on HDFS, where a rename never overwrites, and on a
-    mounted file system, where a link never does. Object stores give no such assurance.
+    mounted file system with hard links, which never do. Object stores give no such assurance.
     """
     file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
@@ -75,10 +75,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     try:
-        if file_system.getUri().getScheme() == "file":
-            ends = map(file_system.makeQualified, (draft, location))
-            os.link(*(end.toUri().getPath() for end in ends))
-        elif file_system.exists(location) or not file_system.rename(draft, location):
+        if _linked(file_system, draft, location):
+            return
+        if file_system.exists(location) or not file_system.rename(draft, location):
             raise FileExistsError(path)
     finally:
         file_system.delete(draft, False)
+
+
+def _linked(file_system, draft, location) -> bool:
+    """Try to give a local file a second name. It fails if that is taken, or links are unknown."""
+    if file_system.getUri().getScheme() != "file":
+        return False
+    try:
+        os.link(*(file_system.makeQualified(end).toUri().getPath() for end in (draft, location)))
+    except OSError:
+        return False
+    return True

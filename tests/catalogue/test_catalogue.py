@@ -82,7 +82,7 @@ def test_submissions_get_defaults_or_their_first_problem(make_source):
     records = feed.conform(changes)
 
     assert dict(values(records, "other_fields", "reject_reason")) == reasons
-    assert values(records.select(*feed.DEFAULTS).distinct()) == [
+    assert values(records.select(*feed.MEMBERS).distinct()) == [
         (None,) * 6,
         (None, 3, Decimal("3.00"), Decimal("19.99"), None, ("Trailers",)),
     ]
