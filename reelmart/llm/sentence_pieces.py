@@ -10,7 +10,6 @@ vocabulary and the text normaliser.
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 from math import inf
 from pathlib import Path
@@ -26,6 +25,7 @@ from reelmart.llm.columns import text_or_empty
 from reelmart.llm.tasks import with_computed
 from reelmart.llm.viterbi import StreamingViterbi
 from reelmart.llm.words import WordMemo, Words
+from reelmart.llm.worker_memory import kept_while_used
 
 SPACE_MARK = "▁"
 
@@ -147,7 +147,7 @@ class _Codec:
         return 0.0 if symbols[-1] == piece else -inf
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def _codec(model: bytes) -> _Codec:
     """A worker keeps its codec, and the words that it has met, from task to task."""
     return _Codec(model)

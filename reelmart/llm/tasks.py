@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmart.llm.columns import unpack, unused_name
+from reelmart.llm.worker_memory import task_memory
 from reelmart.sources import files
 from reelmart.sources.scratch import new_folder
 
@@ -42,9 +43,10 @@ def with_computed(
 
     @F.arrow_udf(result_type)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for part in slices(values):
-                yield _as_batch(compute(values[part]), arrow_schema).to_struct_array()
+        with task_memory():
+            for values in batches:
+                for part in slices(values):
+                    yield _as_batch(compute(values[part]), arrow_schema).to_struct_array()
 
     # Behind a generator, the function is not run a second time for a filter on its result.
     result = unused_name()
@@ -57,9 +59,13 @@ def map_batches(
     """Turn each partition's batches into batches of ``schema``, each given as its columns."""
     _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(
-        lambda batches: (_as_batch(columns, arrow_schema) for columns in compute(batches)), schema
-    )
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with task_memory():
+            for columns in compute(batches):
+                yield _as_batch(columns, arrow_schema)
+
+    return rows.mapInArrow(mapped, schema)
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
@@ -84,7 +90,7 @@ def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 def _prepare(spark: SparkSession) -> None:
     """Make a session fit for these tasks. A batch size that the deployment has set stays."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_SIZE)
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_SIZE)
     _ship_library(spark)
 
 

@@ -5,7 +5,6 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 from itertools import count
 
 import pyarrow as pa
@@ -13,6 +12,7 @@ import regex
 from tokenizers import Tokenizer
 
 from reelmart.llm.words import WordMemo, split_at_spaces
+from reelmart.llm.worker_memory import kept_while_used
 
 # The steps of a tokenizer that lower-cases, splits at white space and discards it.
 _NORMALISERS = [
@@ -32,11 +32,11 @@ _BEYOND_LATIN = "[^!-~¡-ɏ]"
 _UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
 _BYTE_SPELLINGS = dict(zip(_UNPRINTABLE_BYTES, count(0x100)))
 
-# Modest, because a worker keeps its memo while it runs a pipeline's other stages.
+# Modest, because tokenising comes last in a pipeline, when the executor's heap is at its largest.
 _MEMO_BYTES = 56 << 20
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
     """From texts to their ids as 32-bit integers, with no special tokens added.
 
