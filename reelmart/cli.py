@@ -163,11 +163,13 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     match options.name:
         case "facts":
             warehouse = Warehouse(spark, target)
-            job = payments.fact_load(arriving("payments"), source, warehouse, options.as_of)
+            job = payments.fact_load(
+                arriving("payments"), source, warehouse, options.as_of, options.rules
+            )
         case "revenue":
             job = payments.monthly_revenue(arriving("payments"), source, target)
         case "segments":
-            job = segments.customer_segments(arriving("rentals"), target)
+            job = segments.customer_segments(arriving("rentals"), target, options.rules)
         case "stock":
             job = stock.store_stock(arriving("rentals"), source.inventory, target)
         case "unpaid":
@@ -241,5 +243,5 @@ def _parser() -> ArgumentParser:
     command("export", _export, "warehouse --connections")
     command("sql", _sql, "statement --warehouse --extracts --as-of --set")
     command("query", _query, "extracts --set", sorted(all_queries()))
-    command("stream", _stream, "extracts inbox target --as-of --every", STREAMS)
+    command("stream", _stream, "extracts inbox target --as-of --every --rules", STREAMS)
     return parser

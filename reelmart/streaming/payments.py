@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType
 from reelmart.functions.dates import key_date
 from reelmart.functions.money import total
 from reelmart.operators.loading import append_numbered
-from reelmart.settings import AS_OF, CALENDAR
+from reelmart.settings import AS_OF, CALENDAR, RULES, Rules
 from reelmart.sources.extracts import Source
 from reelmart.sources.pruning import near_ids
 from reelmart.sources.schemas import COUNT, ID, INTEGER, TEXT, columns
@@ -34,17 +34,23 @@ MONTHLY_REVENUE = columns(
 
 
 def fact_load(
-    payments: DataFrame, source: Source, warehouse: Warehouse, as_of: date = AS_OF
+    payments: DataFrame,
+    source: Source,
+    warehouse: Warehouse,
+    as_of: date = AS_OF,
+    rules: Rules = RULES,
 ) -> StreamJob:
     """Bring the dimensions up to date, then append one fact for each payment that arrives.
 
     The fact table is its own record of what has been loaded, so the stream keeps no state, and it
-    can carry on from a batch load.
+    can carry on from a batch load. Give it the ``rules`` of that load, so that fees and segments
+    mean the same in old and new rows.
     """
     table = warehouse.fact_rental
-    warehouse.load_dimensions(source, as_of, CALENDAR)
+    warehouse.load_dimensions(source, as_of, CALENDAR, rules)
+    lookups = warehouse.lookups(source)
     rentals = warehouse.without_adopted(facts.rental_rows(source))
-    rentals = _stored_by_id(facts.loadable_rentals(rentals, warehouse.lookups(source), as_of))
+    rentals = _stored_by_id(facts.loadable_rentals(rentals, lookups, as_of, rules))
 
     def append(batch: DataFrame, number: int) -> None:
         loaded = table.read().where(near_ids(batch, "payment_id"))

@@ -1,11 +1,13 @@
 """Loyalty segments, kept current from the stream of rentals."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelmart.functions.rentals import segment
-from reelmart.settings import RULES
+from reelmart.settings import RULES, Rules
 from reelmart.sources.schemas import COUNT, ID, MOMENT, columns
 from reelmart.sources.tables import Table
 from reelmart.streaming.jobs import StreamJob, first_arrivals
@@ -14,53 +16,57 @@ from reelmart.streaming.running import RunningResult
 CUSTOMER_ACTIVITY = columns(customer_id=ID, rental_count=COUNT, earliest=ArrayType(MOMENT))
 
 
-def customer_segments(rentals: DataFrame, output_dir: str) -> StreamJob:
+def customer_segments(rentals: DataFrame, output_dir: str, rules: Rules = RULES) -> StreamJob:
     """Keep each customer's segment, and the moments at which they reached each tier.
 
     A late rental can move those moments earlier, so a customer's earliest rental dates are stored,
     as many as the top tier takes. Even the walk-in account is no more than that and a count.
+    Raising the top tier is an error if it needs dates that this output has already let go.
     """
-    activity = _stored_activity(rentals.sparkSession, output_dir)
+    activity = _stored_activity(rentals.sparkSession, output_dir, rules)
 
     def add(batch: DataFrame, number: int) -> None:
-        activity.add(_activity(batch), number)
+        activity.add(_activity(batch, rules), number)
 
     new_rentals = first_arrivals(rentals, "rental_id", "customer_id", "rental_date")
-    return StreamJob(new_rentals, add, read_customer_segments, output_dir)
+    return StreamJob(new_rentals, add, partial(read_customer_segments, rules=rules), output_dir)
 
 
-def read_customer_segments(spark: SparkSession, output_dir: str) -> DataFrame:
+def read_customer_segments(spark: SparkSession, output_dir: str, rules: Rules = RULES) -> DataFrame:
     """The segments that ``customer_segments`` has stored so far."""
-    activity = _stored_activity(spark, output_dir).read()
+    activity = _stored_activity(spark, output_dir, rules).read()
     return activity.select(
         "customer_id",
         "rental_count",
-        segment(F.col("rental_count")).alias("segment"),
-        F.get("earliest", RULES.regular_from - 1).alias("regular_since"),
-        F.get("earliest", RULES.loyal_from - 1).alias("loyal_since"),
+        segment(F.col("rental_count"), rules).alias("segment"),
+        F.get("earliest", rules.regular_from - 1).alias("regular_since"),
+        F.get("earliest", rules.loyal_from - 1).alias("loyal_since"),
     )
 
 
-def _stored_activity(spark: SparkSession, output_dir: str) -> RunningResult:
+def _stored_activity(spark: SparkSession, output_dir: str, rules: Rules) -> RunningResult:
     table = Table(spark, output_dir, CUSTOMER_ACTIVITY, order_by=["customer_id"])
-    return RunningResult(table, _merge_activity)
+    needed = F.least("rental_count", F.lit(rules.loyal_from))
+    if not table.read().where(F.size("earliest") < needed).isEmpty():
+        raise ValueError(f"{output_dir} was kept for a lower top tier; start a new output")
+    return RunningResult(table, partial(_merge_activity, rules=rules))
 
 
-def _activity(rentals: DataFrame) -> DataFrame:
+def _activity(rentals: DataFrame, rules: Rules) -> DataFrame:
     """A row with each customer's count, and a row for each of their earliest rentals."""
     counts = rentals.groupBy("customer_id").agg(F.count("*").alias("rental_count"))
     # Spark applies a limit on a row number before the shuffle, so no customer's rentals gather.
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rental_date"))
     earliest = (
         rentals.withColumn("place", place)
-        .where(F.col("place") <= RULES.loyal_from)
+        .where(F.col("place") <= rules.loyal_from)
         .select("customer_id", F.array("rental_date").alias("earliest"))
     )
     return counts.unionByName(earliest, allowMissingColumns=True)
 
 
-def _merge_activity(rows: DataFrame) -> DataFrame:
-    earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, RULES.loyal_from)
+def _merge_activity(rows: DataFrame, rules: Rules) -> DataFrame:
+    earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, rules.loyal_from)
     return rows.groupBy("customer_id").agg(
         F.sum("rental_count").alias("rental_count"), earliest.alias("earliest")
     )

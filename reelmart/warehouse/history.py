@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import month_number
 from reelmart.functions.rentals import LOYAL, OCCASIONAL, REGULAR
 from reelmart.operators.loading import Changes, append_numbered
-from reelmart.settings import RULES
+from reelmart.settings import RULES, Rules
 from reelmart.sources.entities import distinct_rentals, with_address
 from reelmart.sources.extracts import Source
 from reelmart.sources.tables import Table
@@ -28,15 +28,19 @@ def customers_on(source: Source, day: date) -> DataFrame:
     return accounts.where(F.col("create_date") < day)
 
 
-def backfill_customers(source: Source, table: Table, first_load: date, last_load: date) -> Changes:
+def backfill_customers(
+    source: Source, table: Table, first_load: date, last_load: date, rules: Rules = RULES
+) -> Changes:
     """Fill an empty customer dimension with the versions that monthly loads would have left."""
     if table.state().parts:
         raise ValueError(f"{table.path} already holds customers, and facts may point to them")
-    versions = monthly_versions(source, first_load, last_load)
+    versions = monthly_versions(source, first_load, last_load, rules)
     return append_numbered(table, versions, ["date_from", "customer_id"])
 
 
-def monthly_versions(source: Source, first_load: date, last_load: date) -> DataFrame:
+def monthly_versions(
+    source: Source, first_load: date, last_load: date, rules: Rules = RULES
+) -> DataFrame:
     """The versions left by a load on the first day of each month from ``first_load`` on.
 
     The loads are not replayed. A version can open only at the first load that sees one of the
@@ -47,7 +51,7 @@ def monthly_versions(source: Source, first_load: date, last_load: date) -> DataF
         raise ValueError("monthly loads run on the first day of a month")
     last = _last_load_by(F.lit(last_load), first_load)
     spans = _account_spans(source, first_load, last).join(
-        _segment_loads(source, first_load), "customer_id", "left"
+        _segment_loads(source, first_load, rules), "customer_id", "left"
     )
     load = F.col("load")
     candidates = F.array_distinct(F.array("from_load", "regular_load", "loyal_load"))
@@ -110,7 +114,7 @@ def _account_spans(source: Source, first_load: date, last: Column) -> DataFrame:
     return with_address(spans.withColumn("to_load", F.least("to_load", last)), source)
 
 
-def _segment_loads(source: Source, first_load: date) -> DataFrame:
+def _segment_loads(source: Source, first_load: date, rules: Rules) -> DataFrame:
     """The first load at which each customer counts as regular, and as loyal."""
     counted_from = (_last_load_by("rental_date", first_load) + 1).alias("load")
     so_far = F.sum("count").over(Window.partitionBy("customer_id").orderBy("load"))
@@ -121,8 +125,8 @@ def _segment_loads(source: Source, first_load: date) -> DataFrame:
         .withColumn("rentals", so_far)
         .groupBy("customer_id")
         .agg(
-            _first_load_with(RULES.regular_from).alias("regular_load"),
-            _first_load_with(RULES.loyal_from).alias("loyal_load"),
+            _first_load_with(rules.regular_from).alias("regular_load"),
+            _first_load_with(rules.loyal_from).alias("loyal_load"),
         )
     )
 

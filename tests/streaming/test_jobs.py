@@ -8,6 +8,7 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelmart.settings import Rules
 from reelmart.streaming import film_text, ledger, payments, segments, stock, unpaid
 from reelmart.streaming.jobs import read_inbox
 from reelmart.warehouse.storage import Warehouse
@@ -64,6 +65,18 @@ def test_each_payment_becomes_one_fact(spark, deliver, make_source, output):
     assert values(payments.read_skipped(spark, output)) == [(6, 6, Decimal("0.99"))]
 
 
+def test_streamed_facts_charge_the_given_fee(spark, deliver, make_source, output):
+    source, rules = make_source(**small_chain.TABLES), Rules(daily_fee=Decimal("2.50"))
+
+    def job(stream):
+        warehouse = Warehouse(spark, output)
+        return payments.fact_load(stream, source, warehouse, small_chain.AS_OF, rules)
+
+    facts = deliver(job, payments=small_chain.TABLES["payments"][3:])
+
+    assert values(facts, "payment_id", "late_fee") == [(4, 10), (5, Decimal("17.50"))]
+
+
 def test_late_payments_correct_past_months_once(deliver, make_source, output):
     source, paid = make_source(**small_chain.TABLES), small_chain.TABLES["payments"]
 
@@ -94,6 +107,19 @@ def test_late_rentals_move_a_tier_earlier(deliver, output):
     ]
 
 
+def test_streamed_tiers_follow_the_given_thresholds(spark, deliver, output):
+    def job(stream):
+        return segments.customer_segments(stream, output, Rules(regular_from=2, loyal_from=3))
+
+    rentals = rows("rental_id rental_date", *((day, datetime(2005, 6, day)) for day in range(1, 5)))
+
+    assert values(deliver(job, rentals=rentals)) == [
+        (1, 4, "Fidèle", datetime(2005, 6, 2), datetime(2005, 6, 3))
+    ]
+    with pytest.raises(ValueError, match="lower top tier"):
+        segments.read_customer_segments(spark, output, Rules(regular_from=2, loyal_from=4))
+
+
 def test_a_late_rental_changes_every_later_days_stock(deliver, make_source, output):
     inventory = make_source(inventory=[{}]).inventory
     columns = "rental_id inventory_id rental_date return_date"

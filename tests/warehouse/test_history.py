@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.settings import RULES, Rules
 from reelmart.sources.extracts import read_extracts
 from reelmart.warehouse.history import backfill_customers, customers_on
 from reelmart.warehouse.storage import open_warehouse
@@ -34,16 +35,17 @@ def test_a_past_account_is_the_first_row_replaced_since(make_source):
     ]
 
 
-def test_backfill_equals_the_loads_it_stands_for(spark, messy_dir):
+@pytest.mark.parametrize("rules", [RULES, Rules(regular_from=2, loyal_from=5)])
+def test_backfill_equals_the_loads_it_stands_for(spark, messy_dir, rules):
     source = read_extracts(spark, messy_dir)
     days = [date(2005, 11, 1), date(2005, 12, 1), date(2006, 1, 1), date(2006, 2, 1)]
     replayed, backfilled = open_warehouse(spark), open_warehouse(spark).dim_customer
     for day in days:
         rentals = source.rentals.where(F.col("rental_date") < day)
         then = source.replace(customers=customers_on(source, day), rentals=rentals)
-        replayed.load_customers(then, day)
+        replayed.load_customers(then, day, rules)
 
-    backfill_customers(source, backfilled, days[0], days[-1])
+    backfill_customers(source, backfilled, days[0], days[-1], rules)
 
     assert backfilled.read().where("NOT is_current").count() > 0
     assert values(backfilled.read()) == values(replayed.dim_customer.read())
