@@ -1,13 +1,14 @@
 """Find near-duplicate embeddings: the components of the links in an NN-descent graph.
 
 Equal vectors are one node. A component in which some list is saturated may hold more links than its
-lists do, so its links are counted exactly instead. Recall is then audited against brute force, and
-the search goes on with more seeds until it passes.
+lists do, so it is compared exactly with all vectors around it, merged with those that it is linked
+to, and counted exactly. Recall is then audited against brute force, and the search goes on with
+more seeds until it passes.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from math import acos, cos
+from math import acos, cos, pi
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -100,12 +101,102 @@ def _linked_nodes(nodes: DataFrame, graph: DataFrame, threshold: float) -> DataF
         .agg(F.sum("copies").alias("listed"))
     )
     linked = materialize(merge(listed.withColumn("component", F.col("node")), edges))
+    members, member_count = _dense_members(nodes, graph, linked)
+    if not member_count:
+        return linked.withColumnRenamed("listed", "links")
+
+    unchecked, checked_count = members, 0
+    while checked_count < member_count:
+        crossing = _crossing_links(unchecked, nodes, linked, threshold)
+        if crossing.isEmpty():
+            break
+        reached = crossing.select(F.col("b").alias("node")).distinct()
+        widened = linked.join(reached, "node", "full")
+        widened = widened.withColumn("component", F.coalesce("component", "node"))
+        linked = materialize(merge(widened, crossing))
+        checked, checked_count = members, member_count
+        members, member_count = _dense_members(nodes, graph, linked)
+        unchecked = members.join(checked, "node", "left_anti")
+    counted = linked.join(_count_exactly(members, threshold), "node", "left")
+    return materialize(counted.withColumn("links", F.coalesce("links", "listed")).drop("listed"))
+
+
+def _dense_members(nodes: DataFrame, graph: DataFrame, linked: DataFrame) -> tuple[DataFrame, int]:
+    """The nodes of components with a saturated list, and their number.
+
+    ``closeness`` is the cosine with the centre, the node that the component is named after.
+    """
     saturated = graph.where("saturated").select("node")
     dense = linked.join(saturated, "node", "left_semi").select("component").distinct()
     centres = dense.join(nodes.select("node", "vector").toDF("component", "centre"), "component")
     members = join_summary(linked, centres, ["component"]).join(nodes, "node")
-    counted = linked.join(_count_exactly(members, threshold), "node", "left")
-    return materialize(counted.withColumn("links", F.coalesce("links", "listed")).drop("listed"))
+    closeness = _cosine(F.col("vector"), F.col("centre")).alias("closeness")
+    return materialize_measuring(
+        members.select("component", "node", "copies", "vector", closeness), F.count("*")
+    )
+
+
+def _crossing_links(
+    members: DataFrame, nodes: DataFrame, linked: DataFrame, threshold: float
+) -> DataFrame:
+    """Every pair of a member's component ``a`` and another, ``b``, that the member is linked to.
+
+    By the triangle inequality, only a vector within the members' radius plus the threshold's angle
+    of their centre can be linked to one of them. Just those are compared with the members.
+    """
+    radius = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.min("closeness"))))
+    # The margin keeps rounding from ruling out a link.
+    bar = F.cos(F.least(radius + acos(threshold), F.lit(pi))) - 1e-5
+    vectors = nodes.select(F.size("vector").alias("group"), "node", "vector")
+    bars = members.groupBy(F.col("component").alias("node")).agg(bar.alias("bar"))
+    component = F.coalesce("component", "node")
+    outsiders = materialize(
+        _close_pairs(vectors.join(bars, "node"), vectors)
+        .toDF("group", "node")
+        .join(linked, "node", "left")
+        .where(component != F.col("group"))
+        .join(nodes, "node")
+        .select("group", component.alias("node"), "vector")
+    )
+    if outsiders.isEmpty():
+        return outsiders.select("group", "node").toDF("a", "b")
+    insiders = members.select(
+        F.col("component").alias("group"),
+        F.col("component").alias("node"),
+        "vector",
+        F.lit(threshold).alias("bar"),
+    )
+    return materialize(_close_pairs(insiders, outsiders).distinct())
+
+
+def _close_pairs(askers: DataFrame, others: DataFrame) -> DataFrame:
+    """Pair an asker's ``node`` with each other's in its ``group`` whose cosine meets its ``bar``.
+
+    Both sides are dealt into blocks, and each pair of blocks is compared by itself.
+    """
+    asks = F.col("asks")
+    rows = askers.withColumn("asks", F.lit(True)).unionByName(
+        others.withColumns({"asks": F.lit(False), "bar": F.lit(0.0)})
+    )
+    sized = with_group_totals(
+        rows,
+        ["group"],
+        F.ceil(F.count_if(asks) / _BLOCK_SIZE).alias("lefts"),
+        F.ceil(F.count_if(~asks) / _BLOCK_SIZE).alias("rights"),
+    )
+
+    def blocks(is_own_side: Column, count: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("vector"), count))
+        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), count - 1)))
+
+    tiles = (
+        sized.where(F.least("lefts", "rights") > 0)
+        .withColumn("left", blocks(asks, F.col("lefts")))
+        .withColumn("right", blocks(~asks, F.col("rights")))
+        .drop("lefts", "rights")
+    )
+    keys = ["group", "left", "right"]
+    return vector_kernels.map_groups(tiles, keys, "a long, b long", vector_kernels.close_pairs)
 
 
 def _count_exactly(members: DataFrame, threshold: float) -> DataFrame:
@@ -116,10 +207,10 @@ def _count_exactly(members: DataFrame, threshold: float) -> DataFrame:
     compared with the rest of their component block by block, each pair of blocks as a task of its
     own.
     """
-    in_core = _cosine(F.col("vector"), F.col("centre")) > cos(acos(threshold) / 2) + 1e-9
+    in_core = F.col("closeness") > cos(acos(threshold) / 2) + 1e-9
     is_core, blocks = F.col("core"), F.col("fringe_blocks") + F.col("core_blocks")
     sized = with_group_totals(
-        materialize(members.select("component", "node", "copies", "vector", in_core.alias("core"))),
+        members.withColumn("core", in_core),
         ["component"],
         F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
         F.ceil(F.count_if(is_core) / _BLOCK_SIZE).alias("core_blocks"),
@@ -144,7 +235,7 @@ def _count_exactly(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _cosine(left: Column, right: Column) -> Column:
-    """The cosine of two vectors, or 0 if their lengths are too extreme to square."""
+    """The cosine of two vectors, or -1 if their lengths are too extreme to square."""
 
     def dot(first: Column, second: Column) -> Column:
         products = F.zip_with(first, second, lambda x, y: x.cast("double") * y)
@@ -152,7 +243,7 @@ def _cosine(left: Column, right: Column) -> Column:
 
     squares = dot(left, left), dot(right, right)
     ordinary = (F.least(*squares) > 1e-150) & (F.greatest(*squares) < 1e150)
-    return F.when(ordinary, dot(left, right) / F.sqrt(squares[0] * squares[1])).otherwise(0.0)
+    return F.when(ordinary, dot(left, right) / F.sqrt(squares[0] * squares[1])).otherwise(-1.0)
 
 
 def _true_link_counts(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:

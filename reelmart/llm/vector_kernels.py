@@ -92,6 +92,18 @@ def count_links(tile: Group, threshold: float) -> list[np.ndarray]:
     return [tile["node"], counts]
 
 
+def close_pairs(tile: Group) -> list[np.ndarray]:
+    """The distinct pairs of a ``node`` that ``asks`` and another that meets its ``bar``."""
+    rows, asks = units(tile["vector"]), tile["asks"]
+    own, other = np.nonzero(rows[asks] @ rows[~asks].T >= tile["bar"][asks, None])
+    askers, asker_codes = np.unique(tile["node"][asks], return_inverse=True)
+    others, other_codes = np.unique(tile["node"][~asks], return_inverse=True)
+    close = np.zeros((len(askers), len(others)), bool)
+    close[asker_codes[own], other_codes[other]] = True
+    own, other = np.nonzero(close)
+    return [askers[own], others[other]]
+
+
 @lru_cache(maxsize=4)
 def _planes(dimension: int, partitions: range, planes: int) -> np.ndarray:
     return np.hstack(

@@ -46,6 +46,36 @@ def test_tight_loose_and_repeated_clusters_equal_brute_force(spark, monkeypatch)
     assert values(result) == expected
 
 
+def arc(*angles_and_sizes: tuple[float, int]) -> np.ndarray:
+    """Groups of close copies along one great circle."""
+    angles = np.repeat(*zip(*angles_and_sizes))
+    vectors = np.random.default_rng(0).normal(0, 1e-4, (len(angles), 32))
+    vectors[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    return vectors.astype(np.float32)
+
+
+def test_groups_linked_by_neither_strongest_nor_weakest_links_equal_brute_force(spark):
+    vectors = arc(*((angle, 30) for angle in np.arccos([1, 0.91, 0.95, 0.91]).cumsum()))
+
+    result = embeddings.near_duplicates(table(spark, vectors))
+
+    counts = links_of(vectors).sum(axis=1)
+    assert values(result) == [(n, count, 0, n == 0, 1) for n, count in enumerate(counts)]
+
+
+def test_a_dense_component_takes_in_a_chain_that_no_list_holds(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "_BLOCK_SIZE", 2)
+    vectors = arc((0, 5), (0.4, 1), (0.8, 1), (-0.6, 1), (3, 1))
+    nodes = table(spark, vectors).toDF("node", "vector").withColumn("copies", F.lit(1))
+    schema = "node long, other long, cosine double, saturated boolean"
+    graph = materialize(spark.createDataFrame([(n, 0, 1.0, True) for n in range(1, 5)], schema))
+
+    linked = embeddings._linked_nodes(nodes, graph, 0.9)
+
+    counts = links_of(vectors).sum(axis=1)
+    assert values(linked, "node", "component", "links") == [(n, 0, counts[n]) for n in range(7)]
+
+
 def test_descent_finds_links_that_the_seeds_miss_and_enlarges_full_lists(spark):
     vectors = clusters(*[(20, 0.2)] * 30)
     nodes = table(spark, vectors).toDF("node", "vector").withColumn("first_id", F.col("node"))
