@@ -25,6 +25,8 @@ from reelmart.sources.scratch import materialize
 UNDETERMINED = "und"
 
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+# These scripts put no space between words, and a pair of their letters is already telling.
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 # Features are grouped by order: the length of an n-gram, or this value for whole words.
 _WHOLE_WORD = 0
 # A task sends its counts on when it holds this many distinct words.
@@ -40,6 +42,15 @@ class _Features(NamedTuple):
     keys: np.ndarray
     languages: np.ndarray
     gains: np.ndarray
+    repeated: np.ndarray
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each key, the place of its first entry and the number of its entries."""
+        # Searching in ascending order is much kinder to the cache.
+        ascending, (first, end) = np.argsort(keys), np.empty((2, len(keys)), np.int64)
+        first[ascending] = np.searchsorted(self.keys, keys[ascending])
+        end[ascending] = np.searchsorted(self.keys, keys[ascending], "right")
+        return first, end - first
 
 
 @dataclass(frozen=True)
@@ -48,6 +59,7 @@ class LanguageModel:
 
     languages: list[str]
     features: dict[int, _Features]
+    longest_ngram: int = 5
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text, and the confidence in it."""
@@ -55,7 +67,7 @@ class LanguageModel:
         if not self.languages:
             return [UNDETERMINED] * count, np.zeros(count)
         words = find_lower_case(texts, _WORD)
-        gains, known = self._word_gains(words.distinct)
+        gains, known = self._word_gains(words.distinct), self._known(words.distinct)
         totals = np.column_stack(
             [np.bincount(words.owners, gain[words.codes], count) for gain in gains]
         )
@@ -67,21 +79,40 @@ class LanguageModel:
         best = np.where(lengths > 0, totals.argmax(axis=1), len(self.languages))
         return names[best].tolist(), known_share / np.exp(evidence).sum(axis=1)
 
-    def _word_gains(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A language-by-word matrix of gains, and which words had any known feature."""
+    def _word_gains(self, words: list[str]) -> np.ndarray:
+        """A language-by-word matrix of gains."""
         gains = np.zeros((len(self.languages), len(words)))
-        known = np.zeros(len(words), bool)
+        scored = np.zeros(len(words), bool)
         for order in sorted(self.features, key=lambda order: (order != _WHOLE_WORD, -order)):
-            table, unseen = self.features[order], np.flatnonzero(~known)
+            table, unseen = self.features[order], np.flatnonzero(~scored)
             owners, keys = _feature_keys([words[index] for index in unseen], order)
-            first = np.searchsorted(table.keys, keys)
-            entries = np.searchsorted(table.keys, keys, "right") - first
+            first, entries = table.find(keys)
             found = np.bincount(unseen[owners[entries > 0]], minlength=len(words))
             feature, entry = expand(first, entries)
             word = unseen[owners[feature]]
             np.add.at(gains, (table.languages[entry], word), table.gains[entry] / found[word])
-            known |= found > 0
-        return gains, known
+            scored |= found > 0
+        return gains
+
+    def _known(self, words: list[str]) -> np.ndarray:
+        """Which words some language has met more than once, whole or by one of the longest n-grams.
+
+        Short n-grams match any text in the same alphabet, and what was met only once may come from
+        the very text that is being judged.
+        """
+        known = np.zeros(len(words), bool)
+
+        def look_up(order: int, asked: np.ndarray) -> None:
+            if table := self.features.get(order):
+                owners, keys = _feature_keys([words[index] for index in asked], order)
+                feature, entry = expand(*table.find(keys))
+                known[asked[owners[feature[table.repeated[entry]]]]] = True
+
+        for order in (_WHOLE_WORD, self.longest_ngram):
+            look_up(order, np.flatnonzero(~known))
+        phrases = [index for index in np.flatnonzero(~known) if _UNSPACED.search(words[index])]
+        look_up(2, np.array(phrases, np.int64))
+        return known
 
 
 def train(
@@ -117,25 +148,27 @@ def train(
         return LanguageModel([], {})
     entries = (
         counts.join(F.broadcast(docs.sparkSession.createDataFrame(tables)), ["language", "order"])
-        .select("language", "order", "key", (F.col("count") / F.col("total")).alias("frequency"))
+        .withColumn("frequency", F.col("count") / F.col("total"))
+        .select("language", "order", "key", "frequency", (F.col("count") > 1).alias("repeated"))
         .where(F.col("frequency") >= len(tables) / max_entries)
     )
-    return _as_model(entries.toArrow())
+    return _as_model(entries.toArrow(), longest_ngram)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, judging by every word of the text.
 
-    The score is the best language's share of the likelihood, times the share of words of which the
-    model knows anything. A tie goes to the first language by name. A text that is null or has no
-    letter is ``und`` with score 0, as is every text if the model has learned no language.
+    The score is the best language's share of the likelihood, times the share of known words: those
+    met more than once in training, whole or by one of the longest n-grams. A tie goes to the first
+    language by name. A text that is null or has no letter is ``und`` with score 0, as is every text
+    if the model has learned no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double"
     return with_computed(docs, text_or_empty(text), schema, lambda part: shared.value.predict(part))
 
 
-def _as_model(entries: pa.Table) -> LanguageModel:
+def _as_model(entries: pa.Table, longest_ngram: int) -> LanguageModel:
     languages = pc.unique(entries["language"]).sort()
     features = {}
     for order in pc.unique(entries["order"]).to_pylist():
@@ -145,8 +178,9 @@ def _as_model(entries: pa.Table) -> LanguageModel:
             table["key"].to_numpy(),
             pc.index_in(table["language"], languages).to_numpy(),
             np.log(frequencies / (frequencies.min() / 2)).astype(np.float32),
+            table["repeated"].to_numpy(),
         )
-    return LanguageModel(languages.to_pylist(), features)
+    return LanguageModel(languages.to_pylist(), features, longest_ngram)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch], longest_ngram: int) -> Iterator[list]:

@@ -69,6 +69,15 @@ def test_unseen_words_whole_texts_and_foreign_scripts(spark, training):
     assert by_id(identified, "score")[1:] == [pytest.approx(1), 0, 0]
 
 
+def test_new_phrases_of_a_script_without_spaces_are_known(spark):
+    # The phrases are made up for the test.
+    docs = spark.createDataFrame([("霧の灯が見える。港の灯が消える。", "ja")], "text string, lang string")
+
+    names, scores = language.train(docs.coalesce(1)).predict(pa.array(["山の灯は遠い"]))
+
+    assert (names, scores.tolist()) == (["ja"], [1])
+
+
 def test_the_model_keeps_to_its_bound(training):
     model = language.train(training, max_entries=900)
 

@@ -1,3 +1,6 @@
+import random
+from string import ascii_lowercase
+
 import pytest
 
 import corpus_pipeline
@@ -53,5 +56,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, write_corpus):
     }
 
 
+def test_latin_script_in_no_learned_language_goes_and_clean_documents_stay(spark, write_corpus):
+    clean = [(n, prose(120, n), "en" if n < 20 else None) for n in range(30)]
+    # The unlearned language and the wrongly labelled random letters are made up for the test.
+    chance = random.Random(1)
+    letters = " ".join("".join(chance.choices(ascii_lowercase, k=6)) for _ in range(250))
+    foreign = [(100, prose(250, 1, "sy vel pau gri zan tuk"), None), (101, letters, "en")]
+    folder = write_corpus(clean + foreign, [])
+    docs = read_table(spark, folder, "documents")
+
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+
+    assert values(kept, "doc_id", "lang") == [(key, "en") for key, *_ in clean]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([], [])).collect() == []
