@@ -2,8 +2,8 @@
 
 A credential has up to three parts: who signs in, the secret, and where. Some patterns are telling
 enough to be reported alone. Others, such as a user name, a URL or forty letters and digits, are
-reported only if a complementary part stands in the same scope and within reach: an identifier or
-endpoint needs a secret, and a secret needs an identifier or endpoint.
+reported only if a complementary part stands anywhere in the same scope: an identifier or endpoint
+needs a secret, and a secret needs an identifier or endpoint.
 """
 
 from codecs import BOM_UTF32_BE
@@ -64,21 +64,19 @@ RULES = (
 _SCOPE_BREAK = Rule("scope", None, False, r"\n[ \t\r]*(?:\n|\[[^\]\n]{1,80}\])")
 
 
-def scan(docs: DataFrame, text: str = "text", reach: int = 256) -> DataFrame:
+def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``spans``, the reported parts of the whole text, by start and then in rule order.
 
     A span has ``start``, ``kind``, ``role``, ``strong``, ``value_start`` and ``end``, in code
     points from 0 with the end exclusive, and ``linked``: whether a complementary part lies in its
-    scope, at most ``reach`` code points away. Spans of different kinds may overlap, but a weak one
-    is left out if a strong one has the same value. A null or empty text has no spans. ``doc_id``
-    only spreads copies of a text over tasks, so it may be null or repeated.
+    scope, however far away. Spans of different kinds may overlap, but a weak one is left out if a
+    strong one has the same value. A null or empty text has no spans. ``doc_id`` only spreads copies
+    of a text over tasks, so it may be null or repeated.
     """
-    return _with_spans(docs, text, reach, "spans")
+    return _with_spans(docs, text, "spans")
 
 
-def redact(
-    docs: DataFrame, text: str = "text", reach: int = 256, placeholder: str = "[REDACTED]"
-) -> DataFrame:
+def redact(docs: DataFrame, text: str = "text", placeholder: str = "[REDACTED]") -> DataFrame:
     """The same rows and columns, with the values of reported secrets and identifiers replaced.
 
     Values that overlap or touch become one placeholder. Any other text stays as it is, even if
@@ -88,11 +86,11 @@ def redact(
     private = F.filter(spans, lambda span: span.role != ENDPOINT)
     values = F.sort_array(F.transform(private, lambda span: F.array(span.value_start, span.end)))
     cleaned = F.when(F.size(private) > 0, _replaced(F.col(text), values, placeholder))
-    scanned = _with_spans(docs, text, reach, spans)
+    scanned = _with_spans(docs, text, spans)
     return scanned.withColumn(text, cleaned.otherwise(F.col(text))).drop(spans)
 
 
-def _with_spans(docs: DataFrame, text: str, reach: int, name: str) -> DataFrame:
+def _with_spans(docs: DataFrame, text: str, name: str) -> DataFrame:
     key, found = unused_name(), unused_name()
     keyed = docs.withColumn(key, F.struct(F.xxhash64("doc_id"), F.xxhash64(text_or_empty(text))))
     texts = keyed.select(F.col(key).alias("doc"), text_or_empty(text).alias("text"))
@@ -101,8 +99,7 @@ def _with_spans(docs: DataFrame, text: str, reach: int, name: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", *fields)))
     has_strong_twin = F.max("strong").over(Window.partitionBy("doc", "value_start", "end"))
     spans = (
-        parts.join(_linked(parts, reach), ["doc", "rule", "start"], "left")
-        .fillna(False, "linked")
+        parts.withColumn("linked", _has_complement())
         .withColumn("reported", F.col("strong") | (F.col("linked") & ~has_strong_twin))
         .where("reported")
         .groupBy(F.col("doc").alias(key))
@@ -165,31 +162,22 @@ def _match_lengths(text: Column, rule: Rule) -> Column:
     return F.when(cued & text.rlike(rule.pattern), lengths).otherwise(F.array())
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """The parts that have a complementary part nearby.
+def _has_complement() -> Column:
+    """Whether a part's scope holds a complementary part.
 
-    The interval join is an equality join on cells of ``reach`` code points. Matches of one rule do
-    not overlap, so a cell holds a bounded number of parts however many the document has.
+    A value cannot vouch for itself, as the hex digits in a host name would, so the other value must
+    lie wholly before or after it. The scope's earliest end and latest start tell that without
+    pairing any parts.
     """
+    scope, is_secret = Window.partitionBy("doc", "scope"), F.col("role") == SECRET
 
-    def in_cells(side: DataFrame, margin: int) -> DataFrame:
-        first, last = F.col("start") - margin, F.col("end") + margin
-        cells = F.sequence(F.floor(first / reach), F.floor(last / reach))
-        return side.withColumn("cell", F.explode(cells))
-
-    is_secret = F.col("role") == SECRET
-    own = in_cells(parts.withColumn("needs_secret", ~is_secret), reach).alias("own")
-    other = in_cells(parts.withColumn("needs_secret", is_secret), 0).alias("other")
-    keys = ("doc", "scope", "cell", "needs_secret")
-    together = [F.col(f"own.{name}") == F.col(f"other.{name}") for name in keys]
-    near = [
-        F.col("other.start") <= F.col("own.end") + reach,
-        F.col("own.start") <= F.col("other.end") + reach,
-    ]
-    # A value cannot vouch for itself, as the hex digits in a host name would.
-    apart = F.greatest("own.value_start", "other.value_start") >= F.least("own.end", "other.end")
-    linked = own.join(other, [*together, *near, apart], "left_semi")
-    return linked.select("doc", "rule", "start", F.lit(True).alias("linked")).distinct()
+    def any_apart(wanted: Column) -> Column:
+        first_end = F.min(F.when(wanted, F.col("end"))).over(scope)
+        last_start = F.max(F.when(wanted, F.col("value_start"))).over(scope)
+        return (first_end <= F.col("value_start")) | (last_start >= F.col("end"))
+
+    found = F.when(is_secret, any_apart(~is_secret)).otherwise(any_apart(is_secret))
+    return F.coalesce(found, F.lit(False))
 
 
 def _replaced(text: Column, ranges: Column, placeholder: str) -> Column:

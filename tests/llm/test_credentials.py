@@ -51,11 +51,11 @@ def test_standalone_spans_equal_plain_regular_expressions(spark, tmp_path):
     assert all(sum(row[f"n_{kind}"] for row in rows[:-1]) for kind, *_ in STANDALONE)
 
 
-def test_weak_parts_need_a_complement_in_scope_and_in_reach(spark):
+def test_weak_parts_need_a_complement_in_scope(spark):
     cases = {
         f"{ACCESS_ID}\n{SECRET_KEY}": [("access", True), ("key", True)],
         f"{ACCESS_ID}{' ' * 256}{SECRET_KEY}": [("access", True), ("key", True)],
-        f"{ACCESS_ID}{' ' * 257}{SECRET_KEY}": [("access", False)],
+        f"{ACCESS_ID}{' ' * 257}{SECRET_KEY}": [("access", True), ("key", True)],
         f"{ACCESS_ID}\n \r\n{SECRET_KEY}": [("access", False)],
         f"{ACCESS_ID}\n[other]\n{SECRET_KEY}": [("access", False)],
         f"{SECRET_KEY} pwd=abc": [],
@@ -72,6 +72,19 @@ def test_weak_parts_need_a_complement_in_scope_and_in_reach(spark):
     assert dict(zip(cases, ([(s.kind, s.linked) for s in spans] for spans in found))) == cases
 
 
+def test_parts_far_apart_in_one_scope_are_redacted(spark):
+    comments = "; a remark\n" * 2000
+    cases = {
+        f"{ACCESS_ID}\n{comments}{SECRET_KEY}": f"#\n{comments}#",
+        f"pwd=a!c\n{comments}user=ann": f"pwd=#\n{comments}user=#",
+        f"{ACCESS_ID}\n{comments}\n{SECRET_KEY}": f"#\n{comments}\n{SECRET_KEY}",
+    }
+
+    redacted = redact(documents(spark, cases), placeholder="#")
+
+    assert by_id(redacted, "text") == list(cases.values())
+
+
 def test_redaction_replaces_values_and_nothing_else(spark):
     cases = {
         f'﻿\U0001f600 token = "{"ab12" * 8}"﻿ é': '﻿\U0001f600 token = "#"﻿ é',
