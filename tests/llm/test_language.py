@@ -8,8 +8,8 @@ import pytest
 from reelmart.llm import language
 from reelmart.llm.corpus import read_table
 from reelmart.llm.queries import predicted_languages
-from tests.llm.support import by_id, documents, prose
-from tests.support import sample_dir
+from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose
+from tests.support import sample_dir, values
 
 # Made-up languages that share some of their syllables.
 SYLLABLES = {"aa": "ka lo mi ner ust ob", "bb": "ka zé qui ner wa ob", "cc": "ñu lo ft zé yy ust"}
@@ -86,6 +86,19 @@ def test_the_model_keeps_to_its_bound(training):
     assert model.predict(texts)[0] == list(SYLLABLES)
 
 
+@pytest.mark.parametrize("max_entries", [1, 900])
+def test_scores_do_not_depend_on_how_much_is_held_in_memory(spark, training, labelled, max_entries):
+    seen = sorted({word for text, _ in labelled for word in text.split()})
+    mixed = [prose(9, seed, " ".join(SYLLABLES.values()) + " xq") for seed in range(50)]
+    docs = documents(spark, [*seen, *mixed, *mixed, *AWKWARD_TEXTS])
+
+    bounded = language.identify(docs, language.train(training, max_entries=max_entries))
+
+    whole = language.identify(docs, language.train(training))
+    assert bounded.columns == whole.columns
+    assert values(bounded) == [(*row, pytest.approx(score)) for *row, score in values(whole)]
+
+
 def test_nothing_is_identified_without_training_text(spark, training):
     identified = language.identify(documents(spark, ["words"]), language.train(training.limit(0)))
 
