@@ -6,14 +6,18 @@ Intermediate results are kept there rather than on executors, so they survive th
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelmart.sources import files
 
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's shared folder.
@@ -55,6 +59,25 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(made, True)
 
 
+def releasing_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and then remove all that it materialized on the way.
+
+    The operator's first argument must be a DataFrame.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        with temporary_folder(rows.sparkSession) as folder:
+            outer = _steps_folder.set(folder)
+            try:
+                result = operator(rows, *arguments, **options)
+            finally:
+                _steps_folder.reset(outer)
+            return materialize(result)
+
+    return run
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and fix them as they are. The quickest way to keep rows read whole."""
     context = rows.sparkSession.sparkContext
@@ -69,7 +92,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
     Unlike with a checkpoint, later steps read only the columns they need and know the true size.
     """
-    spark = rows.sparkSession
+    spark, folder = rows.sparkSession, folder or _steps_folder.get()
     path = f"{folder}/{uuid4().hex}" if folder else new_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

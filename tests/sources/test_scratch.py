@@ -1,9 +1,12 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 from unittest.mock import Mock
 
 import pytest
 
 from reelmart.sources import files
-from reelmart.sources.scratch import materialize, scratch_root, temporary_folder
+from reelmart.sources.scratch import materialize, releasing_steps, scratch_root, temporary_folder
 
 
 def session(master: str, setting: str | None) -> Mock:
@@ -31,3 +34,18 @@ def test_a_temporary_folder_takes_only_itself_away(spark):
 
     assert files.list_names(spark, folder) == []
     assert kept.count() == 3
+
+
+def test_an_operator_leaves_only_its_result_behind(spark):
+    steps = []
+
+    @releasing_steps
+    def doubled(rows, times):
+        steps.append(materialize(rows.selectExpr("2 * id AS id")))
+        return steps[-1] if times == 1 else doubled(steps[-1], times - 1)
+
+    result = doubled(spark.range(1, 3), 2)
+
+    assert sorted(row.id for row in result.collect()) == [4, 8]
+    step_files = [Path(urlparse(name).path) for step in steps for name in step.inputFiles()]
+    assert step_files and not any(map(Path.exists, step_files))
