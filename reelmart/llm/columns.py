@@ -1,5 +1,6 @@
 """Conventions for the columns that the operators read and add."""
 
+from string import ascii_lowercase, ascii_uppercase
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,13 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A text with A to Z lower-cased and all other letters as they are."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    letter_by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with a caller's column."""
     return f"_working_{uuid4().int}"
