@@ -6,17 +6,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm import (
+    alignment,
     credentials,
     embeddings,
     language,
     licenses,
+    lines,
     minhash,
     packing,
     quality,
     sentence_pieces,
+    spelling,
     warc,
 )
-from reelmart.llm.corpus import MIN_QUALITY, PIECE_MODEL, WORD_TOKENIZER, read_table, tokenizer_file
+from reelmart.llm.columns import text_or_empty
+from reelmart.llm.corpus import (
+    BYTE_TOKENIZER,
+    MIN_QUALITY,
+    PIECE_MODEL,
+    WORD_TOKENIZER,
+    read_table,
+    tokenizer_file,
+)
 from reelmart.llm.nn_descent import Descent
 from reelmart.settings import AS_OF
 from reelmart.sources.scratch import output_path
@@ -108,6 +119,31 @@ def near_duplicate_embeddings(
     return embeddings.near_duplicates(vectors, Descent(threshold))
 
 
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each word of the corpus, with the commoner spelling that it may be a variant of."""
+    words = spelling.occurrences(read_table(spark, source_dir, "documents"))
+    return spelling.group_variants(spelling.vocabulary(words))
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each document's lines are repeated elsewhere and go, and a digest of the rest."""
+    cleaned = lines.drop_repeated(read_table(spark, source_dir, "documents"))
+    digest = F.sha2(text_or_empty("text"), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def token_alignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each document's two tokenisations correspond, and how usual its links are."""
+    docs = read_table(spark, source_dir, "documents")
+    aligned = alignment.align(docs, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL))
+    sizes = (F.size(f"{side}_ids").cast("long").alias(f"n_{side}") for side in "ab")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    described = aligned.select("doc_id", *sizes, "n_groups", "links", digest.alias("groups_sha256"))
+    return alignment.weigh_links(described).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document's id puts it in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

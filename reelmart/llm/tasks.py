@@ -31,7 +31,11 @@ _supplied_contexts = WeakSet()
 
 
 def with_computed(
-    rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Sequence]
+    rows: DataFrame,
+    source: Column,
+    schema: str,
+    compute: Callable[[pa.Array], Sequence],
+    slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from a slice of ``source`` values.
 
@@ -45,7 +49,7 @@ def with_computed(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with task_memory():
             for values in batches:
-                for part in slices(values):
+                for part in slices(values, slice_size):
                     yield _as_batch(compute(values[part]), arrow_schema).to_struct_array()
 
     # Behind a generator, the function is not run a second time for a filter on its result.
@@ -68,9 +72,9 @@ def map_batches(
     return rows.mapInArrow(mapped, schema)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts, lists or structs of them into runs of about ``SLICE_SIZE``."""
-    run = np.cumsum(_sizes(values), dtype=np.int64) // SLICE_SIZE
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Cut texts, lists or structs of them into runs of about ``size``."""
+    run = np.cumsum(_sizes(values), dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return (slice(*bounds) for bounds in pairwise([*starts, len(values)]))
 

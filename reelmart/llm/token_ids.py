@@ -30,7 +30,7 @@ _BEYOND_LATIN = "[^!-~¡-ɏ]"
 
 # A byte-level vocabulary spells printable bytes as themselves, and the others from U+0100 on.
 _UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
-_BYTE_SPELLINGS = dict(zip(_UNPRINTABLE_BYTES, count(0x100)))
+BYTE_SPELLINGS = dict(zip(_UNPRINTABLE_BYTES, count(0x100)))
 
 # Modest, because tokenising comes last in a pipeline, when the executor's heap is at its largest.
 _MEMO_BYTES = 56 << 20
@@ -91,7 +91,7 @@ class _ByWord:
                 yield _whole(self._tokenizer, word)
                 continue
             if not word.isascii():
-                word = word.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+                word = word.encode().decode("latin-1").translate(BYTE_SPELLINGS)
             yield array("I", [token.id for token in tokenize(word)]).tobytes()
 
 
