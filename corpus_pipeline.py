@@ -3,8 +3,13 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables,
 and works on all that the stage before it kept. Its result is written as Parquet and read back, so a
 lost executor costs part of one stage at most.
+
+Every stage reads texts whole, however long, and gives no rows for an empty table. All but the last
+pass on the columns that they are given, whatever their names.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +23,15 @@ from reelmart.llm.corpus import (
 )
 from reelmart.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop those that the network rejects."""
+    """Learn from the labelled documents, and drop those that the network rejects.
+
+    A null text is scored as an empty one, a score exactly at the bar stays, and repeated rows stay
+    or go together. Without any label, every document stays.
+    """
     network = quality.train(docs, read_table(spark, sf_dir, "labels"))
     scored = quality.score(_beside_text(docs), network)
     return scored.where(F.col("score") >= MIN_QUALITY).select("document.*")
@@ -29,28 +40,45 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages, and drop documents that are not clearly in one of them.
 
-    A text that is null or has no letter goes. A missing ``lang`` is filled in; a given one stays.
-    The languages are those of ``lang``, so some documents must have one.
+    A text that is null or has no letter goes, and repeated rows stay or go together. A missing
+    ``lang`` is filled in, on a tie with the first language by name; a given one stays. If no text
+    has a ``lang`` there is nothing to judge by: all texts with a letter stay, with a warning.
     """
-    identified = language.identify(_beside_text(docs), language.train(docs))
+    model = language.train(docs)
+    if not model.languages:
+        log.warning("no text has a lang to learn from, so no language is rejected")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = language.identify(_beside_text(docs), model)
     document = F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred"))
     accepted = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return accepted.select(document.alias("document")).select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each group of exact or near copies."""
+    """Keep the document with the smallest id in each group of exact or near copies.
+
+    Of rows that share an id, one stays. Rows without an id or without words are copies of nothing.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and bring ``n_chars`` up to date. No document goes."""
-    length = F.coalesce(F.length("text"), "n_chars").cast("long")
-    return credentials.redact(docs).withColumn("n_chars", length)
+    """Replace credentials by a placeholder, and bring ``n_chars`` up to date if there is one.
+
+    No document goes, repeated or not, and a null text stays null with the length that it had.
+    """
+    redacted = credentials.redact(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece, with its ids, a place in a sequence."""
+    """Tokenise the documents, and give each piece, with its ids, a place in a sequence.
+
+    A null or empty text is one piece that holds the end id. Every row is packed, even if its id is
+    null or repeated. Pieces of one length are interchangeable, and take their places in any order.
+    """
     pieces = packing.cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 

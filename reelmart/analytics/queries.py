@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.analytics import countries, late_fees, measures, occupancy, revenue
+from reelmart.analytics import countries, late_fees, measures, occupancy, revenue, spellings
 from reelmart.settings import CALENDAR, MONTHLY_LOADS, REPORT_YEAR
 from reelmart.sources.extracts import read_extracts
 from reelmart.sources.scratch import materialize, output_path
@@ -98,9 +98,17 @@ def store_late_fees(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_fees.store_pages(materialize(top_late_fees(spark, source_dir)))
 
 
-def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue, rentals and renting customers for each country, highest revenue first."""
-    return countries.revenue(_star(spark, source_dir)).orderBy(F.desc("total_revenue"), "country")
+def revenue_by_country(
+    spark: SparkSession, source_dir: str, collation: str | None = None
+) -> DataFrame:
+    """Revenue, rentals and renting customers for each country, highest revenue first.
+
+    Countries are compared exactly, or by a ``collation`` such as UNICODE_CI_AI.
+    """
+    star = _star(spark, source_dir)
+    exact = countries.revenue(star)
+    totals = spellings.merge_alike(exact, star, collation) if collation else exact
+    return totals.orderBy(F.desc("total_revenue"), "country")
 
 
 def country_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,9 +116,17 @@ def country_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return countries.leaderboard(countries.revenue(_star(spark, source_dir)))
 
 
-def country_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rentals and revenue for each pairing of customer country and film category."""
-    return _cells(spark, source_dir).orderBy("country", F.desc("nb_rentals"), "category")
+def country_category(
+    spark: SparkSession, source_dir: str, collation: str | None = None
+) -> DataFrame:
+    """Rentals and revenue for each pairing of customer country and film category.
+
+    Both are compared exactly, or by a ``collation`` such as UNICODE_CI_AI.
+    """
+    cells = _cells(spark, source_dir)
+    if collation:
+        cells = spellings.merge_alike(cells, _star(spark, source_dir), collation)
+    return cells.orderBy("country", F.desc("nb_rentals"), "category")
 
 
 def country_top_category(spark: SparkSession, source_dir: str) -> DataFrame:

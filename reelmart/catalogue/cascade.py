@@ -30,9 +30,7 @@ def cascade(
     row also gets its ``original_film_id``, the ``renumberings`` that moved it, and the number of
     ``refused_deletes`` of an id while it held that id.
     """
-    held = reduce(DataFrame.union, (rows.select("film_id") for rows in referring.values()))
-    events = materialize(_timelines(changes, held.distinct()))
-    fates = _follow(_first_steps(events))
+    events, fates = _events_and_fates(changes, referring)
     outcomes = fates.where(F.isnull("seq")).select("film_id", "last_id", "moves", "refusals")
 
     def updated(rows: DataFrame) -> DataFrame:
@@ -45,12 +43,26 @@ def cascade(
         moved = joined.withColumns({**added, "film_id": F.coalesce("last_id", "film_id")})
         return moved.select(*rows.columns, *added)
 
+    return {name: updated(rows) for name, rows in referring.items()}, _refused(events, fates)
+
+
+def refused_deletes(changes: DataFrame, referring: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``seq`` and ``film_id`` of just the deletes that ``cascade`` refuses."""
+    return _refused(*_events_and_fates(changes, referring))
+
+
+def _events_and_fates(
+    changes: DataFrame, referring: Mapping[str, DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    held = reduce(DataFrame.union, (rows.select("film_id") for rows in referring.values()))
+    events = materialize(_timelines(changes, held.distinct()))
+    return events, _follow(_first_steps(events))
+
+
+def _refused(events: DataFrame, fates: DataFrame) -> DataFrame:
     occupied = fates.where("occupied").groupBy(*_STAY).agg(F.min("deletes").alias("unopposed"))
-    refused = join_summary(events.where(F.col("event") == _DELETE), occupied, _STAY).where(
-        F.col("deletes") >= F.col("unopposed")
-    )
-    tables = {name: updated(rows) for name, rows in referring.items()}
-    return tables, refused.select("seq", "film_id")
+    deletes = join_summary(events.where(F.col("event") == _DELETE), occupied, _STAY)
+    return deletes.where(F.col("deletes") >= F.col("unopposed")).select("seq", "film_id")
 
 
 def _timelines(changes: DataFrame, held: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Typing the film records that editors submit as JSON, and rejecting what the catalogue forbids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,10 +36,14 @@ def conform(changes: DataFrame) -> DataFrame:
         **{n: F.array_contains("invalid", n) | outside_domain.get(n, False) for n in MEMBERS},
     }
     reason = F.coalesce(*(F.when(problem, name) for name, problem in problems.items()))
-    features = F.sort_array(F.array_distinct(comma_separated(F.col("special_features"))))
     accepted = F.col("reject_reason").isNull()
-    return typed.withColumns({"reject_reason": reason, "special_features": features}).select(
+    return typed.withColumns({"reject_reason": reason, "special_features": feature_list()}).select(
         *changes.columns,
         *(F.when(accepted, F.col(name)).alias(name) for name in MEMBERS),
         "reject_reason",
     )
+
+
+def feature_list() -> Column:
+    """The distinct values of the comma-separated ``special_features``, sorted."""
+    return F.sort_array(F.array_distinct(comma_separated(F.col("special_features"))))

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.catalogue import cascade, feed, listings, mirror, search
+from reelmart.catalogue.edits import Catalogue
+from reelmart.catalogue.text_index import TextIndex
 from reelmart.quality.screening import store_screened
 from reelmart.sources.commits import Releases
-from reelmart.sources.extracts import land_extract, read_extracts
+from reelmart.sources.extracts import Source, land_extract, read_extracts
 from reelmart.sources.scratch import output_path
 
 SEARCH_TERMS = ("harbor", "émigré", "carousel")
+SEARCH_PHRASES = ("near the harbor", "the café", "Lantern-lit cut", "Part II", "carousel")
 
 
 def film_list(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,6 +56,32 @@ def film_search_relevance(
     return search.relevance(read_extracts(spark, source_dir).films, terms)
 
 
+def film_phrase_search(
+    spark: SparkSession,
+    source_dir: str,
+    phrases: Sequence[str] = SEARCH_PHRASES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Index the catalogue, and find phrases in it before and after its pending edits."""
+    source = read_extracts(spark, source_dir)
+    index = TextIndex(spark, output_path(spark, output_dir, "text_index"))
+    index.build(source.films)
+    before = index.search(phrases).select(F.lit("before").alias("stage"), "*")
+    index.update(source.film_changes)
+    return before.union(index.search(phrases).select(F.lit("after"), "*"))
+
+
+def catalogue_edit_apply(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the pending edits into the stored catalogue, and return its films."""
+    source = read_extracts(spark, source_dir)
+    catalogue = Catalogue(spark, output_path(spark, output_dir, "catalogue"))
+    catalogue.start_from(source.films)
+    catalogue.apply(source.film_changes, _referring_to_films(source))
+    return catalogue.films.read()
+
+
 def film_feed_conform(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -72,8 +101,7 @@ def film_key_cascade(
     extracts and replaces the last, so no change is applied twice and a late one takes its place.
     """
     source = read_extracts(spark, source_dir)
-    referring = {"inventory": source.inventory, "film_actors": source.film_actors}
-    tables, refused = cascade.cascade(source.film_changes, referring)
+    tables, refused = cascade.cascade(source.film_changes, _referring_to_films(source))
     with Releases(spark, output_path(spark, output_dir, "cascaded")).publish() as folder:
         land_extract(refused, folder, "refused_deletes")
         stored = {name: land_extract(rows, folder, name) for name, rows in tables.items()}
@@ -83,3 +111,7 @@ def film_key_cascade(
         for name, rows in stored.items()
     )
     return copies.union(credits)
+
+
+def _referring_to_films(source: Source) -> dict[str, DataFrame]:
+    return {"inventory": source.inventory, "film_actors": source.film_actors}

@@ -9,17 +9,23 @@ from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans import publish, transfer, views
+from reelmart.catalogue.text_index import TextIndex
+from reelmart.plans import capture, publish, transfer, views
+from reelmart.plans.deliveries import DeliveryLoad
 from reelmart.plans.load import LOAD_INPUTS, load_warehouse, report
-from reelmart.quality import audit, ingest
+from reelmart.plans.refresh import StoredReports
+from reelmart.quality import audit, ingest, purge
 from reelmart.registry import all_queries
+from reelmart.reports.settlement import MatchedTables
 from reelmart.session import build_session
 from reelmart.settings import AS_OF, CALENDAR, REPORT_YEAR, RULES, Calendar, Rules
 from reelmart.sources.database import Database
 from reelmart.sources.extracts import read_extracts, read_verified_extracts
+from reelmart.sources.schema_script import RESTORED_AT
 from reelmart.streaming import film_text, ledger, payments, segments, stock, unpaid
 from reelmart.streaming.jobs import read_inbox
 from reelmart.warehouse import adoption, corrections
+from reelmart.warehouse.drill_through import LOOKUPS, FactFinder
 from reelmart.warehouse.star import Star
 from reelmart.warehouse.storage import Warehouse
 
@@ -72,7 +78,7 @@ def _import_dump(spark: SparkSession, options: Namespace) -> None:
 
 def _restore(spark: SparkSession, options: Namespace) -> None:
     """Land the tables of a SQL schema script and data script as they declare them."""
-    transfer.restore_scripts(spark, options.schema, options.dump, options.extracts)
+    transfer.restore_scripts(spark, options.schema, options.dump, options.extracts, options.at)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -93,6 +99,70 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+def _deliver(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load a numbered delivery of new rows, and retry the backlog. A repeat changes nothing."""
+    delivery = read_verified_extracts(spark, options.extracts, LOAD_INPUTS)
+    loads = DeliveryLoad(Warehouse(spark, options.warehouse))
+    return loads.load(options.number, delivery, options.as_of, options.calendar, options.rules)
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Bring the stored headline figures and country reports up to date from what has changed."""
+    reports = StoredReports(_stored(spark, options.warehouse))
+    reports.refresh(options.rebuild)
+    return reports.read()
+
+
+def _snapshot(spark: SparkSession, options: Namespace) -> None:
+    """Store the tables that a load reads, with the hashes that capture compares."""
+    source = read_verified_extracts(spark, options.extracts, LOAD_INPUTS)
+    tables = {table: source.table(table) for table in LOAD_INPUTS}
+    capture.store_snapshot(spark, tables, options.snapshot)
+
+
+def _capture(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the inserts, updates and deletes between two snapshots."""
+    return capture.capture_changes(spark, options.old, options.new, options.feed)
+
+
+def _purge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy the extracts without the rows that a Parquet table of table_name and row_id names."""
+    source = read_verified_extracts(spark, options.extracts, ingest.INGESTED_TABLES)
+    tables = {table: source.table(table) for table in ingest.INGESTED_TABLES}
+    return purge.purge(tables, spark.read.parquet(options.requests), options.purged)
+
+
+def _index(spark: SparkSession, options: Namespace) -> None:
+    """Build the catalogue's text index if there is none, and take in the extracts' film changes."""
+    source, index = read_extracts(spark, options.extracts), TextIndex(spark, options.index)
+    if not index.exists():
+        index.build(source.films)
+    log.info("%d film ids changed", index.update(source.film_changes))
+
+
+def _search(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Find words and phrases in a text index."""
+    return TextIndex(spark, options.index).search(options.phrases)
+
+
+def _arrange(spark: SparkSession, options: Namespace) -> None:
+    """Store a warehouse's facts ready for lookups by customer, film and store."""
+    FactFinder(spark, options.arranged).arrange(_stored_star(spark, options.warehouse))
+
+
+def _find(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fetch the arranged facts of one customer, film or store."""
+    return FactFinder(spark, options.arranged).find(options.name, options.id).facts
+
+
+def _settle(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Tell which stored rentals are paid in full. With --extracts, store them anew first."""
+    tables = MatchedTables(spark, options.matched)
+    if options.extracts:
+        tables.store(read_extracts(spark, options.extracts))
+    return tables.settlement(options.rules)
+
+
 def _adopt(spark: SparkSession, options: Namespace) -> DataFrame:
     """Take over another warehouse's tables, delivered as JSON Lines, with their keys."""
     return report(spark, adoption.adopt(Warehouse(spark, options.warehouse), options.records))
@@ -105,12 +175,14 @@ def _restate(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _erase(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Erase customers deleted at the source, and list the old files that are left to remove."""
+    """Erase customers deleted at the source. It fails while old files are left to remove."""
     deleted = corrections.deleted_customers(read_extracts(spark, options.extracts))
     warehouse = _stored(spark, options.warehouse)
     changes, left_over = corrections.erase(warehouse, deleted, options.as_of)
     for path in left_over:
         log.warning("remove %s", path)
+    if left_over:
+        raise RuntimeError(f"the erasure is unfinished until {len(left_over)} files are removed")
     return report(spark, {"dim_customer": changes})
 
 
@@ -207,6 +279,11 @@ def _parser() -> ArgumentParser:
         "--as-of": {"type": date.fromisoformat, "default": AS_OF, "help": "the day of the run"},
         "--calendar": {"type": _READERS[Calendar], "default": CALENDAR, "metavar": "FIRST,LAST"},
         "--rules": {"type": _READERS[Rules], "default": RULES, "metavar": "FEE,REGULAR,LOYAL"},
+        "--at": {"type": _READERS[datetime], "default": RESTORED_AT, "help": "the time of the run"},
+        "--rebuild": {"action": "store_true", "help": "start again from all facts"},
+        "number": {"type": int},
+        "id": {"type": int},
+        "phrases": {"nargs": "+"},
         "--skip": {"action": "append", "default": [], "help": "pass over this table's rows"},
         "--year": {"type": int, "default": REPORT_YEAR, "help": "the year of monthly revenue"},
         "--connections": {"type": int, "default": 8, "help": "connections per table"},
@@ -232,9 +309,19 @@ def _parser() -> ArgumentParser:
 
     command("import-database", _import_database, "extracts --connections")
     command("import-dump", _import_dump, "dump extracts --multiline --skip")
-    command("restore", _restore, "schema dump extracts")
+    command("restore", _restore, "schema dump extracts --at")
     command("ingest", _ingest, "extracts ingested")
     command("load", _load, "extracts warehouse --as-of --calendar --refresh --ingested --rules")
+    command("deliver", _deliver, "number extracts warehouse --as-of --calendar --rules")
+    command("refresh", _refresh, "warehouse --rebuild")
+    command("snapshot", _snapshot, "extracts snapshot")
+    command("capture", _capture, "old new feed")
+    command("purge", _purge, "extracts requests purged")
+    command("index", _index, "extracts index")
+    command("search", _search, "index phrases")
+    command("arrange", _arrange, "warehouse arranged")
+    command("find", _find, "id arranged", LOOKUPS)
+    command("settle", _settle, "matched --extracts --rules")
     command("adopt", _adopt, "records warehouse")
     command("restate", _restate, "extracts warehouse --as-of --rules")
     command("erase", _erase, "extracts warehouse --as-of")

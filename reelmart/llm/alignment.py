@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.columns import text_or_empty, unpack, unused_name
 from reelmart.llm.tasks import map_batches, with_computed
-from reelmart.llm.token_pairing import Side, Vocabulary, links, pair_tokens
+from reelmart.llm.token_pairing import Pairing, Side, Vocabulary, links
 from reelmart.llm.worker_memory import kept_while_used
 from reelmart.sources.scratch import materialize, releasing_steps
 
@@ -51,8 +51,8 @@ def align(
     )
 
     def aligned(texts: pa.Array) -> list:
-        first, second, labels = _tokenizers(*files.value)
-        a, b = pair_tokens(texts, first, second)
+        pairing, labels = _tokenizers(*files.value)
+        a, b = pairing.pair(texts)
         owners, *linked = links(a, b)
         count = len(texts)
         pairs = [_lists(values, owners, count) for values in linked]
@@ -128,11 +128,12 @@ def weigh_links(aligned: DataFrame, held_pairs: int = 2_000_000) -> DataFrame:
 
 
 @kept_while_used
-def _tokenizers(definition: str, model: bytes) -> tuple[Vocabulary, Vocabulary, pa.Array]:
+def _tokenizers(definition: str, model: bytes) -> tuple[Pairing, pa.Array]:
     """Both vocabularies, and every id as text before each of the marks that can follow it."""
     first, second = Vocabulary.of_byte_bpe(definition), Vocabulary.of_sentence_pieces(model)
     ids = range(max(len(first.sizes), len(second.sizes)))
-    return first, second, pa.array([f"{id_}{mark}" for id_ in ids for mark in (",", "|", ";", "")])
+    labels = pa.array([f"{id_}{mark}" for id_ in ids for mark in (",", "|", ";", "")])
+    return Pairing(first, second), labels
 
 
 def _notation(a: Side, b: Side, labels: pa.Array, count: int) -> pa.Array:

@@ -51,17 +51,17 @@ RULES = (
     _setting("assign", SECRET, True, "password|passwd|secret|token|api_?key", r"[\w+/.=-]+", 6),
     Rule("access", IDENTIFIER, True, "AKIA[A-Z0-9]{16,}", ("AKIA",)),
     Rule("hex", SECRET, True, "[0-9a-f]{24,}"),
-    Rule("url_password", SECRET, True, r"://[^\s:/@]{1,256}:([^\s/@]{1,256})(?=@)", ("://",), 1),
+    Rule("url_password", SECRET, True, r"://[^\s:/@]*+:([^\s/@]++)(?=@)", ("://",), 1),
     _setting("user", IDENTIFIER, False, _WHOLE("user|user_?name|login|client_?id"), r"[\w.@+-]+"),
     _setting("passcode", SECRET, False, _WHOLE("password|passwd|pass|pwd|pin"), r"[^\s\"',;]+", 3),
     # The cues of a bare key are those of the parts that can vouch for it.
     Rule("key", SECRET, False, f"(?<!{_BASE64}){_BASE64}{{40}}(?!{_BASE64})", (":", "=", "AKIA")),
-    Rule("url", ENDPOINT, False, r"://(?:[^\s/@]{1,513}@)?([\w.-]+(?::\d+)?)", ("://",), 1),
+    Rule("url", ENDPOINT, False, r"://(?:[^\s/@]++@)?([\w.-]+(?::\d+)?)", ("://",), 1),
     _setting("host", ENDPOINT, False, _WHOLE("host|server|endpoint"), r"[\w.-]++(?::\d+)?(?!:/)"),
 )
 
 # A blank line or a section header ends a scope.
-_SCOPE_BREAK = Rule("scope", None, False, r"\n[ \t\r]*(?:\n|\[[^\]\n]{1,80}\])")
+_SCOPE_BREAK = Rule("scope", None, False, r"\n[ \t\r]*+(?:\n|\[[^\]\n]++\])")
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -71,7 +71,8 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     points from 0 with the end exclusive, and ``linked``: whether a complementary part lies in its
     scope, however far away. Spans of different kinds may overlap, but a weak one is left out if a
     strong one has the same value. A null or empty text has no spans. ``doc_id`` only spreads copies
-    of a text over tasks, so it may be null or repeated.
+    of a text over tasks, so it may be null or repeated. No part has a greatest length. A column
+    named ``spans`` is replaced, and an empty table gives no rows.
     """
     return _with_spans(docs, text, "spans")
 

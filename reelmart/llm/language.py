@@ -7,23 +7,21 @@ unseen word scores the mean over its longest n-grams that any language knows.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import accumulate, compress
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.columns import text_or_empty, unpack, unused_name
+from reelmart.llm.columns import text_or_empty
+from reelmart.llm.sampling import whole_texts
 from reelmart.llm.tasks import map_batches, slices, with_computed
-from reelmart.llm.words import Words, expand, find_lower_case, hash_words, mix
-from reelmart.operators.joins import join_summary
-from reelmart.sources.scratch import materialize
+from reelmart.llm.words import expand, find_lower_case, hash_words, mix
+from reelmart.llm.worker_memory import task_memory
 
 UNDETERMINED = "und"
 
@@ -36,10 +34,6 @@ _WHOLE_WORD = 0
 _HELD_WORDS = 150_000
 # Words that are cut into n-grams at once.
 _WORDS_AT_ONCE = 40_000
-_MOST_LANGUAGES = 10_000
-# The columns of a model's entry. A slot is a language's place in a tally.
-_ENTRY = ("order", "key", "slot", "gain", "repeated")
-_PREDICTION = "lang_pred string, score double"
 
 
 class _Features(NamedTuple):
@@ -61,64 +55,30 @@ class _Features(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The words and n-grams of each language, by order.
-
-    ``features`` are held in memory. If that is not all, ``stored`` has every entry of the
-    ``stored_orders``. A *tally* is a gain for each language, then the numbers of known words and of
-    all words. A text's tally is the sum of its words'.
-    """
+    """The words and n-grams of each language, by order."""
 
     languages: list[str]
     features: dict[int, _Features]
     longest_ngram: int = 5
-    stored_orders: tuple[int, ...] = ()
-    stored: DataFrame | None = None
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text, and the confidence in it, by ``features`` alone.
-
-        ``identify`` also consults the stored entries.
-        """
+        """The likeliest language of each text, and the confidence in it."""
         count = len(texts)
         if not self.languages:
             return [UNDETERMINED] * count, np.zeros(count)
         words = find_lower_case(texts, _WORD)
-        return self.judge(_sum_by_text(self._tallies(words.distinct), words, count))
 
-    def judge(self, tallies: np.ndarray) -> tuple[list[str], np.ndarray]:
-        """The likeliest language, and the confidence in it, for each text's tally."""
-        totals, known, lengths = tallies[:, :-2], tallies[:, -2], tallies[:, -1]
+        def by_text(by_word: np.ndarray) -> np.ndarray:
+            return np.bincount(words.owners, by_word[words.codes], count)
+
+        totals = np.column_stack(list(map(by_text, self._word_gains(words.distinct))))
+        lengths = np.bincount(words.owners, minlength=count)
+        known_share = by_text(self._known(words.distinct)) / lengths.clip(1)
         # The words of a text are not independent, so evidence grows with the root of their number.
         evidence = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(lengths.clip(1))[:, None]
         names = np.array([*self.languages, UNDETERMINED], object)
         best = np.where(lengths > 0, totals.argmax(axis=1), len(self.languages))
-        return names[best].tolist(), known / lengths.clip(1) / np.exp(evidence).sum(axis=1)
-
-    def tally_held_words(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """For each text, the tally of the words that ``features`` settle, and its other words."""
-        words = find_lower_case(texts, _WORD)
-        distinct, held = pa.array(words.distinct, pa.string()), np.zeros(len(words.distinct), bool)
-        if table := self.features.get(_WHOLE_WORD):
-            held = table.find(_feature_keys(words.distinct, _WHOLE_WORD)[1])[1] > 0
-        tallies = np.zeros((len(self.languages) + 2, len(held)))
-        tallies[:, held] = self._tallies(list(compress(words.distinct, held)))
-        # A held word that seems unknown may yet be known by a stored n-gram.
-        settled = tallies[-2] > 0
-        tallies[:, ~settled] = 0
-        left = ~settled[words.codes]
-        offsets = np.searchsorted(words.owners[left], np.arange(len(texts) + 1)).astype(np.int32)
-        others = pa.ListArray.from_arrays(offsets, distinct.take(words.codes[left]))
-        return _as_lists(_sum_by_text(tallies, words, len(texts))), others
-
-    def tally_other_words(self, words: pa.Array, entries: pa.ListArray) -> pa.Array:
-        """The tally of each of those other words, given the stored entries that it matches."""
-        matched = pa.Table.from_struct_array(entries.flatten())
-        distinct = matched.group_by(matched.column_names, use_threads=False).aggregate([])
-        model = replace(self, features=self.features | _as_features(distinct))
-        return _as_lists(model._tallies(words.to_pylist()).T)
-
-    def _tallies(self, words: list[str]) -> np.ndarray:
-        return np.vstack([self._word_gains(words), self._known(words), np.ones(len(words))])
+        return names[best].tolist(), known_share / np.exp(evidence).sum(axis=1)
 
     def _word_gains(self, words: list[str]) -> np.ndarray:
         """A language-by-word matrix of gains."""
@@ -156,58 +116,37 @@ class LanguageModel:
         return known
 
 
+@task_memory()
 def train(
     docs: DataFrame,
     text: str = "text",
     language: str = "lang",
     longest_ngram: int = 5,
-    max_entries: int = 2_000_000,
+    max_documents: int = 16_000,
+    max_bytes: int = 32 << 20,
 ) -> LanguageModel:
-    """Count the words and n-grams of every row that has a text and a language.
+    """Count every word and n-gram in a bounded sample of the rows with a text and a language.
 
-    No feature is dropped. At most ``max_entries`` are held in memory: all if they fit, or else the
-    shortest n-grams and the commonest words. The rest stay in the shared folder, where ``identify``
-    joins them, so its results do not depend on that bound. Repeated rows count repeatedly.
+    The sample is chosen by hash: at most ``max_documents`` whole texts and ``max_bytes`` of them,
+    shared equally among the languages. That also bounds the model, from which nothing is pruned.
+    Repeated rows count once. With nothing to learn from, the model has no languages.
     """
     labelled = docs.select(
         F.col(language).cast("string").alias("language"), text_or_empty(text).alias("text")
-    ).where(F.col("language").isNotNull())
+    ).where(F.col("language").isNotNull() & (F.col("text") != ""))
     partial_counts = map_batches(
-        labelled,
+        whole_texts(labelled, max_documents, max_bytes, F.col("language")),
         "language string, order int, key long, count long",
         lambda batches: _count_features(batches, longest_ngram),
     )
-    counts = materialize(
-        partial_counts.groupBy("language", "order", "key").agg(F.sum("count").alias("count"))
-    )
-    most_tables = _MOST_LANGUAGES * (longest_ngram + 1)
-    totals = counts.groupBy("language", "order").agg(
-        F.sum("count").alias("total"),
-        F.count("*").alias("size"),
-        (F.min("count") / F.sum("count")).alias("rarest"),
-    )
-    tables = totals.limit(most_tables + 1).toArrow()
-    if len(tables) > most_tables:
-        raise ValueError(f"column {language} holds more than {_MOST_LANGUAGES} languages")
-    if not len(tables):
-        return LanguageModel([], {})
-    languages = pc.unique(tables["language"]).sort()
-    orders = tables.group_by("order").aggregate([("size", "sum"), ("rarest", "min")])
-    tables = tables.append_column("slot", pc.index_in(tables["language"], languages))
-    scales = F.broadcast(docs.sparkSession.createDataFrame(tables.join(orders, "order")))
-    gain = F.log(F.col("count") / F.col("total") / (F.col("rarest_min") / 2)).cast("float")
-    entries = counts.join(scales, ["language", "order"]).withColumns(
-        {"gain": gain, "repeated": F.col("count") > 1}
-    )
-    sizes = dict(zip(orders["order"].to_pylist(), orders["size_sum"].to_pylist()))
-    held, stored_orders = _held_entries(entries, sizes, max_entries)
-    return LanguageModel(
-        languages.to_pylist(),
-        _as_features(held.select(*_ENTRY).toArrow()),
-        longest_ngram,
-        stored_orders,
-        entries.where(F.col("order").isin(*stored_orders)) if stored_orders else None,
-    )
+    grouped = partial_counts.groupBy("language", "order", "key")
+    counts = grouped.agg(F.sum("count").alias("count")).toArrow()
+    languages = pc.unique(counts["language"]).sort()
+    features = {
+        order: _as_features(counts.filter(pc.equal(counts["order"], order)), languages)
+        for order in pc.unique(counts["order"]).to_pylist()
+    }
+    return LanguageModel(languages.to_pylist(), features, longest_ngram)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -216,114 +155,21 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     The score is the best language's share of the likelihood, times the share of known words: those
     met more than once in training, whole or by one of the longest n-grams. A tie goes to the first
     language by name. A text that is null or has no letter is ``und`` with score 0, as is every text
-    if the model has learned no language.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model, stored=None))
-    source = text_or_empty(text)
-    if model.stored is None:
-        return with_computed(docs, source, _PREDICTION, lambda part: shared.value.predict(part))
-
-    key, found = unused_name(), unused_name()
-    keyed = docs.withColumn(key, F.unhex(F.md5(source)))
-    texts = keyed.select(F.col(key).alias("doc"), source.alias("text"))
-    judged = with_computed(
-        _joined_tallies(texts, shared, model.stored),
-        F.col("tally"),
-        _PREDICTION,
-        lambda part: shared.value.judge(part.flatten().to_numpy().reshape(len(part), -1)),
-    )
-    predictions = judged.select("doc", F.struct("lang_pred", "score")).toDF(key, found)
-    return unpack(join_summary(keyed, predictions, [key], "left").drop(key), found)
-
-
-def _held_entries(
-    entries: DataFrame, sizes: dict[int, int], max_entries: int
-) -> tuple[DataFrame, tuple[int, ...]]:
-    """The entries to hold in memory, and the orders that they do not cover in full.
-
-    If not all fit, whole orders of n-grams take up to half the room. A word is held with its
-    entries in all languages, or not at all.
+    if the model has learned no language. Nothing is shuffled. Each row is judged on its own,
+    repeated or not, columns with these two names are replaced, and an empty table gives no rows.
     """
-    if sum(sizes.values()) <= max_entries:
-        return entries, ()
-    ngrams = sorted(sizes.keys() - {_WHOLE_WORD})
-    needed = accumulate(sizes[order] for order in ngrams)
-    whole = [order for order, size in zip(ngrams, needed) if size <= max_entries // 2]
-    room = max_entries - sum(sizes[order] for order in whole)
-
-    level = F.floor(4 * F.log2(F.sum("count").over(Window.partitionBy("key"))))
-    words = entries.where(F.col("order") == _WHOLE_WORD).withColumn("level", level)
-    levels, level_sizes = zip(*sorted(words.groupBy("level").count().collect(), reverse=True))
-    common = [level for level, size in zip(levels, accumulate(level_sizes)) if size <= room]
-    held = words.where(F.col("level").isin(common)).drop("level")
-    stored_orders = (_WHOLE_WORD, *ngrams[len(whole) :])
-    return held.union(entries.where(F.col("order").isin(whole))), stored_orders
-
-
-def _joined_tallies(texts: DataFrame, shared: Broadcast, stored: DataFrame) -> DataFrame:
-    """The ``tally`` of each distinct ``doc``. Only the words that are not held are shuffled."""
-    begun = with_computed(
-        texts,
-        F.col("text"),
-        "tally array<double>, others array<string>",
-        lambda part: shared.value.tally_held_words(part),
-    )
-    begun = materialize(begun.drop("text").dropDuplicates(["doc"]))
-    uses = begun.select("doc", F.explode("others").alias("word"))
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            words = batch["word"].to_pylist()
-            for order in shared.value.stored_orders:
-                owners, keys = _feature_keys(words, order)
-                # Only its own row carries a word, so a long one is not repeated for each n-gram.
-                word = batch["word"] if order == _WHOLE_WORD else pa.nulls(len(keys), pa.string())
-                yield [batch["id"].take(owners), word, np.full(len(keys), order), keys]
-
-    word_id = F.xxhash64("word").alias("id")
-    distinct = uses.select("word").distinct().select(word_id, "word")
-    entry = F.when(F.col("slot").isNotNull(), F.struct(*_ENTRY))
-    matched = (
-        map_batches(distinct, "id long, word string, order int, key long", features)
-        .join(stored.select(*_ENTRY), ["order", "key"], "left")
-        .repartition("id")
-        .groupBy("id")
-        .agg(F.max("word").alias("word"), F.collect_list(entry).alias("entries"))
-    )
-    by_word = with_computed(
-        matched,
-        F.struct("word", "entries"),
-        "tally array<double>",
-        lambda part: [shared.value.tally_other_words(*part.flatten())],
-    )
-    terms = F.posexplode("tally").alias("slot", "value")
-    return (
-        join_summary(uses.select("doc", word_id), by_word.select("id", "tally"), ["id"])
-        .select("doc", terms)
-        .where(F.col("value") != 0)
-        .union(begun.select("doc", terms))
-        .groupBy("doc", "slot")
-        .agg(F.sum("value").alias("value"))
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "value")))["value"].alias("tally"))
-    )
-
-
-def _sum_by_text(tallies: np.ndarray, words: Words, count: int) -> np.ndarray:
-    return np.column_stack([np.bincount(words.owners, row[words.codes], count) for row in tallies])
-
-
-def _as_lists(rows: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
-    return pa.ListArray.from_arrays(offsets, rows.astype(np.float64).ravel())
-
-
-def _as_features(entries: pa.Table) -> dict[int, _Features]:
-    features = {}
-    for order in pc.unique(entries["order"]).to_pylist():
-        table = entries.filter(pc.equal(entries["order"], order)).sort_by("key")
-        features[order] = _Features(*(table[name].to_numpy() for name in _ENTRY[1:]))
-    return features
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    schema = "lang_pred string, score double"
+    return with_computed(docs, text_or_empty(text), schema, lambda part: shared.value.predict(part))
+
+
+def _as_features(counts: pa.Table, languages: pa.Array) -> _Features:
+    """An absent entry is taken to be half as frequent as the rarest one of its order."""
+    table = counts.sort_by([("key", "ascending"), ("language", "ascending")])
+    slots, uses = pc.index_in(table["language"], languages).to_numpy(), table["count"].to_numpy()
+    frequencies = uses / np.bincount(slots, uses)[slots]
+    gains = np.log(2 * frequencies / frequencies.min()).astype(np.float32)
+    return _Features(table["key"].to_numpy(), slots, gains, uses > 1)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch], longest_ngram: int) -> Iterator[list]:

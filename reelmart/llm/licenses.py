@@ -7,6 +7,7 @@ cannot tell a harmless difference from another version number or an added "not".
 """
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -25,7 +26,7 @@ from reelmart.llm.tasks import with_computed
 # Stems of the words that mark a candidate block.
 _CUE = re.compile(
     r"(?i)licen[cs]|copyright|rights|permi(?:ssion|tted)|warrant|liab(?:le|ility)|damages"
-    r"|redistribut|public\s+domain"
+    r"|redistribut|public\W+domain"
 )
 # Words that change which licence is meant, so that no match may add or lack one.
 _DECISIVE_WORDS = frozenset(
@@ -33,6 +34,11 @@ _DECISIVE_WORDS = frozenset(
     "commercial advertising endorse".split()
 )
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+# A denial reaches to the end of its clause. A line that starts with a capital begins a new one.
+_DENIAL = re.compile(r"(?i)\b(?:not|cannot|never|neither|nor|none|nothing|no)\b|n['’]t\b")
+_CLAUSE_END = re.compile(
+    r"[;!?]|\.(?!\w)|\n[^\w\n]*(?=[A-Z\n])|(?i:\b(?:and|but|except|unless|instead|only)\b)"
+)
 # A template is a winner if it saves this share of what it saves on its own wording.
 _WINNING_SHARE = 0.3
 # Templates up to this many characters are notices; longer ones are licence texts.
@@ -45,7 +51,7 @@ _PARAMETERS = zstandard.ZstdCompressionParameters(
 
 _SCHEMA = """findings array<struct<
     license: string, start: long, end: long, saved_bytes: int, similarity: double,
-    missing_words: array<string>, added_words: array<string>
+    missing_words: array<string>, added_words: array<string>, negated: boolean
 >>"""
 
 
@@ -58,9 +64,13 @@ def scan(
     """Add ``findings``, in text order, and ``licenses``, their distinct licences sorted.
 
     A finding gives the licence, its span in code points (end exclusive), the bytes that its
-    template saved, and how the wording differs. Findings do not overlap: the template that explains
-    most words wins, then the one that saves most, then the one listed first. The whole text is
-    searched; a null or empty one has empty lists.
+    template saved, and how the wording differs. It is ``negated``, and left out of ``licenses``, if
+    its clause denies it, as in "not released under". Findings do not overlap: the template that
+    explains most words wins, then the one that saves most, then the one listed first.
+
+    The whole text is searched, however it is padded; a null or empty one has empty lists. Each row
+    is scanned on its own, repeated or not, columns with these two names are replaced, and an empty
+    table gives no rows.
     """
     templates = tuple(templates)
     _scanners(templates, min_similarity)
@@ -71,7 +81,8 @@ def scan(
         return [[_findings(own.as_py(), scanners) if cue else [] for own, cue in zip(texts, cued)]]
 
     found = with_computed(docs, text_or_empty(text), _SCHEMA, findings)
-    return found.withColumn("licenses", F.array_sort(F.array_distinct("findings.license")))
+    affirmed = F.filter("findings", lambda finding: ~finding["negated"])["license"]
+    return found.withColumn("licenses", F.array_sort(F.array_distinct(affirmed)))
 
 
 class _Finding(NamedTuple):
@@ -82,6 +93,7 @@ class _Finding(NamedTuple):
     similarity: float
     missing_words: list[str]
     added_words: list[str]
+    negated: bool = False
 
 
 class _Wording:
@@ -125,26 +137,27 @@ class _Scanner:
         self._plain = zstandard.ZstdCompressor(compression_params=_PARAMETERS)
         self._wordings = [_Wording(template, self._plain) for template in templates]
         self._min_similarity = min_similarity
-        # Both are doubled to leave room for comment markers and indentation.
-        self._reach = 2 * max(len(gap) for _, text in templates for gap in _CUE.split(text))
-        self._overlap = 2 * max(len(text) for _, text in templates)
+        # Both are counted in words, and doubled to leave room for added ones.
+        gaps = (gap for _, text in templates for gap in _CUE.split(text))
+        self._reach = 2 * max(len(_WORD.findall(gap)) for gap in gaps)
+        self._overlap = 2 * max(len(wording.words) for wording in self._wordings)
 
-    def matches(self, text: str) -> Iterator[tuple[int, _Finding]]:
+    def matches(self, words: list[re.Match], cues: list[int]) -> Iterator[tuple[int, _Finding]]:
         """Every confirmed occurrence, after the net number of words that it explains."""
-        for block in self._blocks(text):
-            yield from self._matches_in(block)
+        for block in self._blocks(cues):
+            yield from self._matches_in(words[block])
 
-    def _blocks(self, text: str) -> Iterator[list[re.Match]]:
+    def _blocks(self, cues: list[int]) -> Iterator[slice]:
         """The words around the cues. A long stretch is cut so that each template fits one part."""
         stretches = []
-        for cue in _CUE.finditer(text):
-            if stretches and cue.start() - self._reach <= stretches[-1][1]:
-                stretches[-1][1] = cue.end() + self._reach
+        for cue in cues:
+            if stretches and cue - self._reach <= stretches[-1][1]:
+                stretches[-1][1] = cue + 1 + self._reach
             else:
-                stretches.append([max(0, cue.start() - self._reach), cue.end() + self._reach])
+                stretches.append([max(0, cue - self._reach), cue + 1 + self._reach])
         for start, end in stretches:
             for first in range(start, max(start + 1, end - self._overlap), self._overlap):
-                yield list(_WORD.finditer(text, first, min(end, first + 2 * self._overlap)))
+                yield slice(first, min(end, first + 2 * self._overlap))
 
     def _matches_in(self, block: list[re.Match]) -> Iterator[tuple[int, _Finding]]:
         """The confirmed occurrences of the winning templates, those that save most first."""
@@ -188,13 +201,26 @@ def _scanners(templates: Sequence[Template], min_similarity: float) -> list[_Sca
 
 
 def _findings(text: str, scanners: Sequence[_Scanner]) -> list[_Finding]:
-    matches = [match for scanner in scanners for match in scanner.matches(text)]
+    words = list(_WORD.finditer(text))
+    cues = [bisect_right(words, cue.start(), key=re.Match.start) - 1 for cue in _CUE.finditer(text)]
+    return _chosen(text, [match for scanner in scanners for match in scanner.matches(words, cues)])
+
+
+def _chosen(text: str, matches: list[tuple[int, _Finding]]) -> list[_Finding]:
+    """The best matches that do not overlap, in text order, each marked if its clause denies it."""
     taken, findings = bytearray(len(text)), []
     for _, finding in sorted(matches, key=lambda match: -match[0]):
         if 1 not in taken[finding.start : finding.end]:
             taken[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
             findings.append(finding)
-    return sorted(findings, key=lambda finding: finding.start)
+    marked, read, denied = [], 0, False
+    for finding in sorted(findings, key=lambda finding: finding.start):
+        for clause_end in _CLAUSE_END.finditer(text, read, finding.start + 1):
+            read, denied = clause_end.end(), False
+        denied = denied or bool(_DENIAL.search(text, read, finding.start))
+        marked.append(finding._replace(negated=denied))
+        read = finding.end
+    return marked
 
 
 def _spellings(words: Iterable[re.Match]) -> list[str]:

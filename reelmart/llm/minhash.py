@@ -22,7 +22,8 @@ from reelmart.llm.set_links import connect_rest, connect_stars
 from reelmart.llm.tasks import with_computed
 from reelmart.llm.words import expand, hash_words, mix, sorted_sets, split_at_spaces
 from reelmart.operators.joins import join_salted, join_summary
-from reelmart.sources.scratch import materialize
+from reelmart.operators.membership import split_by_filter
+from reelmart.sources.scratch import materialize, releasing_steps
 
 BINS_PER_BAND = 6
 # The chance that two documents exactly at the threshold share no bucket. It falls quickly above it.
@@ -32,6 +33,7 @@ MISS_PROBABILITY = 1e-6
 _TEXTS_AT_ONCE = 4096
 
 
+@releasing_steps
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """For each row ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``, and no other column.
 
@@ -41,7 +43,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     smallest id that links lead to. The document with that id is ``kept``.
 
     A text that is null or has no words is linked with nothing. So is a row with a null id, which is
-    kept and has a null component. Rows that share an id are each judged by their own text.
+    kept and has a null component. Rows that share an id are each judged by their own text. An
+    empty table gives no rows.
     """
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     bands = bands_for(percent)
@@ -78,17 +81,26 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     """The documents that ``near_duplicates`` keeps, with all their columns.
 
     Of rows that share a kept id, one stays, chosen by a hash of its text. Rows without an id stay.
+    The ids that are dropped or repeated are found on narrow rows, and the documents that a filter
+    of those ids clears are not shuffled at all.
     """
-    kept = near_duplicates(docs, percent, width).where("kept").select("doc_id").distinct()
+    contested = materialize(
+        near_duplicates(docs, percent, width)
+        .where(F.isnotnull("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+        .where("rows > 1 OR NOT kept")
+    )
+    doubtful, clear = split_by_filter(docs, contested, "doc_id")
     row = unused_name()
-    identified = (
-        docs.where(F.col("doc_id").isNotNull())
+    settled = (
+        doubtful.where(F.isnotnull("doc_id"))
         .groupBy("doc_id")
         .agg(F.min_by(F.struct("*"), F.xxhash64(text_or_empty("text"))).alias(row))
-        .join(kept, "doc_id", "left_semi")
+        .join(contested.where("NOT kept"), "doc_id", "left_anti")
         .select(f"{row}.*")
     )
-    return identified.union(docs.where(F.col("doc_id").isNull()))
+    return clear.union(settled).union(doubtful.where(F.isnull("doc_id")))
 
 
 def bands_for(percent: int) -> int:
@@ -164,10 +176,11 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame
         sets = shingle_sets(part, width)
         return [sets, _digests(sets)]
 
-    wanted = candidates.select("node", "digest", F.col("first_id").alias("doc_id"))
+    wanted = materialize(candidates.select("node", "digest", F.col("first_id").alias("doc_id")))
+    likely, _ = split_by_filter(texts, wanted, "doc_id")
     schema = "tokens array<long>, own_digest binary"
     return materialize(
-        with_computed(texts.join(wanted, "doc_id"), F.col("text"), schema, shingle)
+        with_computed(likely.join(wanted, "doc_id"), F.col("text"), schema, shingle)
         .where(F.col("own_digest") == F.col("digest"))
         .select("node", F.size("tokens").cast("long").alias("size"), "tokens")
         .dropDuplicates(["node"])

@@ -5,58 +5,55 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of, fit
+from reelmart.llm.byte_network import ByteNetwork, chunks_of, fit
 from reelmart.llm.columns import text_or_empty
+from reelmart.llm.sampling import whole_texts
 from reelmart.llm.tasks import with_computed
+from reelmart.llm.worker_memory import task_memory
+from reelmart.sources.scratch import materialize, temporary_folder
 
 
+@task_memory()
 def train(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "quality",
     max_documents: int = 8000,
-    max_chunks: int = 16,
+    max_bytes: int = 32 << 20,
     steps: int = 800,
     seed: int = 0,
 ) -> ByteNetwork:
     """Fit the network to the documents whose ``doc_id`` has a label of 0 or 1.
 
-    The sample is bounded: at most ``max_documents``, chosen by a hash of their id, each as at most
-    ``max_chunks`` chunks spread evenly over its whole text. That is 25 MB by default. Other labels
-    and null ids are ignored, several labels of one id are averaged, and repeated rows count once.
-    With nothing to learn from, the network scores every text 0.5.
+    The sample is chosen by hash: at most ``max_documents`` whole texts and ``max_bytes`` of them.
+    Each step may draw any chunk of any of them. Other labels and null ids are ignored, several
+    labels of one id are averaged, and repeated rows count once. With nothing to learn from, the
+    network scores every text 0.5.
     """
-    draw = F.xxhash64("doc_id", F.lit(seed))
     chosen = (
         labels.select("doc_id", F.col(label).cast("double").alias("label"))
         .where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(draw)
+        .orderBy(F.xxhash64("doc_id", F.lit(seed)))
         .limit(max_documents)
     )
-
-    def spread_chunks(texts: pa.Array) -> list[list[bytes]]:
-        chunked = map(chunks_of, texts.to_pylist())
-        return [[_evenly(chunks, max_chunks).tobytes() for chunks in chunked]]
-
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = (
-        with_computed(labelled, _utf8("text"), "chunks binary", spread_chunks)
-        .select("doc_id", "chunks", "label")
-        .distinct()
-        .orderBy(draw, "chunks")
-        .take(max_documents)
-    )
-    texts = [np.frombuffer(row.chunks, np.uint8).reshape(-1, CHUNK_BYTES) for row in sample]
-    return fit(texts, np.array([row.label for row in sample]), steps, seed)
+    encoded = docs.select("doc_id", _utf8("text").alias("text"))
+    labelled = encoded.join(F.broadcast(chosen), "doc_id")
+    with temporary_folder(docs.sparkSession) as folder:
+        sample = whole_texts(materialize(labelled, folder), max_documents, max_bytes)
+        rows = sorted(sample.toLocalIterator())
+    texts = [chunks_of(row.text) for row in rows]
+    return fit(texts, np.array([row.label for row in rows]), steps, seed)
 
 
 def score(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1, from every byte of the text.
 
-    A null text counts as empty, and an empty text is scored as one chunk of padding.
+    A null text counts as empty, and an empty text is scored as one chunk of padding. Each row is
+    scored on its own, repeated or not, a column named ``score`` is replaced, and an empty table
+    gives no rows.
     """
 
     def probabilities(texts: pa.Array) -> list[np.ndarray]:
@@ -67,7 +64,3 @@ def score(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataFram
 
 def _utf8(text: str):
     return text_or_empty(text).cast("binary")
-
-
-def _evenly(chunks: np.ndarray, most: int) -> np.ndarray:
-    return chunks[np.linspace(0, len(chunks) - 1, min(most, len(chunks))).round().astype(int)]

@@ -63,10 +63,17 @@ def connect_rest(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are linked. The centre of a large star meets its members block by block."""
+    pairs = materialize(pairs)
     left, right = (sets.select("node", "tokens").toDF(end, f"{end}_tokens") for end in "ab")
+    blocks = F.col("blocks")
+    by_centre = pairs.groupBy("a").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("blocks"))
+    dealt = join_summary(pairs, by_centre, ["a"]).withColumn("block", F.pmod(F.hash("b"), blocks))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    centres = left.join(by_centre, "a").withColumn("block", every_block)
     shared = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long")
     both = F.size("a_tokens").cast("long") + F.size("b_tokens")
-    compared = pairs.join(left, "a").join(right, "b")
+    compared = dealt.join(right, "b").join(centres, ["a", "block"])
     linked = compared.where(_enough(shared, both, percent))
     return materialize(linked.select(*pairs.columns))
 

@@ -4,7 +4,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,9 @@ from reelmart.llm.token_ids import BYTE_SPELLINGS
 from reelmart.llm.words import WordMemo, Words, expand
 
 _SPACE_MARK = "▁"
-_MEMO_BYTES = 64 << 20
+_MEMO_BYTES = 128 << 20
+# In the memo, this ends one tokenizer's ids for a word, and the other's follow.
+_TURN = -1
 # The first bytes, in UTF-8, of all white space beyond ASCII, and of the space mark.
 _TWO_BYTE_SPACE_LEAD, _THREE_BYTE_SPACE_LEADS = 0xC2, (0xE1, 0xE2, 0xE3)
 
@@ -31,16 +33,12 @@ class Side(NamedTuple):
 
 
 class Vocabulary:
-    """A tokenizer that encodes each distinct word once, and the bytes that its ids stand for."""
+    """How a tokenizer encodes a list of words, and the bytes that its ids stand for."""
 
-    def __init__(
-        self, spellings: list[bytes], encode: Callable[[list[str]], Iterable[Sequence[int]]]
-    ):
+    def __init__(self, spellings: list[bytes], encode: Callable[[list[str]], Iterable[list[int]]]):
         self.spellings = pa.array(spellings, pa.binary())
         self.sizes = pc.binary_length(self.spellings).to_numpy().astype(np.int64)
-        self._memo = WordMemo(
-            lambda words: (array("i", ids).tobytes() for ids in encode(words)), _MEMO_BYTES
-        )
+        self.encode = encode
 
     @classmethod
     def of_byte_bpe(cls, definition: str) -> "Vocabulary":
@@ -59,7 +57,7 @@ class Vocabulary:
         entries = (tokenizer.id_to_token(id_) or "" for id_ in range(tokenizer.get_vocab_size()))
         spellings = [entry.translate(as_latin).encode("latin-1", "replace") for entry in entries]
 
-        def encode(words: list[str]) -> Iterable[Sequence[int]]:
+        def encode(words: list[str]) -> Iterable[list[int]]:
             return (one.ids for one in tokenizer.encode_batch_fast(words, add_special_tokens=False))
 
         return cls(spellings, encode)
@@ -77,41 +75,56 @@ class Vocabulary:
                 return bytes.fromhex(piece.removeprefix("<0x").removesuffix(">"))
             return piece.replace(_SPACE_MARK, " ").encode()
 
-        def encode(words: list[str]) -> Iterable[Sequence[int]]:
+        def encode(words: list[str]) -> Iterable[list[int]]:
             return processor.encode([word[1:] for word in words], num_threads=1) if words else ()
 
         return cls([spelling(*entry) for entry in enumerate(pieces)], encode)
 
-    def encode(self, words: Words, count: int) -> pa.ListArray:
-        """The ids of each of ``count`` texts."""
-        encoded = self._memo.encode(words, count)
-        ids = np.frombuffer(b"".join(encoded), np.int32)
-        offsets = np.cumsum([0, *map(len, encoded)]) // ids.itemsize
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
-
     def spell(self, ids: pa.ListArray) -> pa.Array:
         """The joined bytes of each list of ids."""
         spelled = pa.ListArray.from_arrays(ids.offsets, self.spellings.take(ids.values))
         return pc.binary_join(spelled, b"")
 
 
-def pair_tokens(texts: pa.Array, first: Vocabulary, second: Vocabulary) -> tuple[Side, Side]:
-    """Both tokenizers' tokens for a space followed by each text, with the groups that they form.
-
-    A text has no tokens if it is empty, or if either tokenizer's bytes do not spell it.
-    """
-    texts = texts.cast(pa.string())
-    spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
-    words, vocabularies = _spaced_words(spaced), (first, second)
-    encoded = [vocabulary.encode(words, len(texts)) for vocabulary in vocabularies]
-    spelled = (vocabulary.spell(ids) for vocabulary, ids in zip(vocabularies, encoded))
-    exact = pc.and_(*(pc.equal(each, spaced.cast(pa.binary())) for each in spelled))
-    usable = np.flatnonzero(exact.to_numpy(zero_copy_only=False))
-    encoded = [lists.filter(exact) for lists in encoded]
-    ids = [lists.flatten().to_numpy() for lists in encoded]
-    owners = [np.repeat(usable, pc.list_value_length(lists).to_numpy()) for lists in encoded]
-    groups = coalesce(first.sizes[ids[0]], second.sizes[ids[1]])
-    return tuple(map(Side, ids, owners, groups))
+class Pairing:
+    """Two tokenizers that share one memo, so that each distinct word is looked up only once."""
+
+    def __init__(self, first: Vocabulary, second: Vocabulary):
+        self.vocabularies = (first, second)
+        self._memo = WordMemo(self._encode_words, _MEMO_BYTES)
+
+    def pair(self, texts: pa.Array) -> tuple[Side, Side]:
+        """Both tokenizers' tokens for a space followed by each text, with their groups.
+
+        A text has no tokens if it is empty, or if either tokenizer's bytes do not spell it.
+        """
+        texts = texts.cast(pa.string())
+        spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
+        encoded = self._encode(spaced)
+        spelled = map(Vocabulary.spell, self.vocabularies, encoded)
+        exact = pc.and_(*(pc.equal(each, spaced.cast(pa.binary())) for each in spelled))
+        usable = np.flatnonzero(exact.to_numpy(zero_copy_only=False))
+        encoded = [lists.filter(exact) for lists in encoded]
+        ids = [lists.flatten().to_numpy() for lists in encoded]
+        owners = [np.repeat(usable, pc.list_value_length(lists).to_numpy()) for lists in encoded]
+        groups = coalesce(*(each.sizes[own] for each, own in zip(self.vocabularies, ids)))
+        return tuple(map(Side, ids, owners, groups))
+
+    def _encode(self, texts: pa.Array) -> list[pa.ListArray]:
+        encoded = self._memo.encode(_spaced_words(texts), len(texts))
+        mixed = np.frombuffer(b"".join(encoded), np.int32)
+        bounds = np.cumsum([0, *map(len, encoded)]) // mixed.itemsize
+        is_turn = mixed == _TURN
+        is_second = np.logical_xor.accumulate(is_turn)
+        sides = (np.flatnonzero(own & ~is_turn) for own in (~is_second, is_second))
+        return [
+            pa.ListArray.from_arrays(places.searchsorted(bounds).astype(np.int32), mixed[places])
+            for places in sides
+        ]
+
+    def _encode_words(self, words: list[str]) -> Iterable[bytes]:
+        both = zip(*(vocabulary.encode(words) for vocabulary in self.vocabularies))
+        return (array("i", [*first, _TURN, *second, _TURN]).tobytes() for first, second in both)
 
 
 def coalesce(first_sizes: np.ndarray, second_sizes: np.ndarray) -> list[np.ndarray]:

@@ -6,10 +6,21 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.sources.pruning import near_ids
+
 _BITS_PER_KEY = 4
 _BIT_INDEX_WIDTH = 6
 
 
+def among(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose integer ``key`` is in a batch, which must be cheap to read.
+
+    Ranges of the batch's keys reach the scan, and a filter keeps most other rows out of the join.
+    """
+    likely, _ = split_by_filter(stored.where(near_ids(batch, key)), batch, key)
+    return likely.join(batch.select(key), key, "left_semi")
+
+
 def split_by_filter(
     rows: DataFrame, members: DataFrame, key: str, words: int = 1 << 20
 ) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.analytics import spellings
+from reelmart.operators.collation import BASE_LETTERS
 from reelmart.plans import publish, views
 from reelmart.plans.load import LOAD_INPUTS, load_warehouse
 from reelmart.settings import AS_OF, CALENDAR, REPORT_YEAR, Calendar
@@ -73,6 +75,16 @@ def warehouse_sql(
     return views.ask_warehouse(star, REVENUE_BY_RATING_AND_SEGMENT, days)
 
 
+def spelling_variant_totals(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    collation: str = BASE_LETTERS,
+) -> DataFrame:
+    """Load the warehouse, and total its facts by names that differ only in case and accents."""
+    return spellings.variant_totals(_loaded_star(spark, source_dir, warehouse_dir, AS_OF), collation)
+
+
 def operations_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ask the operational views, in SQL, where the active holders of each store's copies live."""
     source = read_extracts(spark, source_dir)

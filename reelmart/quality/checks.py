@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.concurrency import side_by_side
+from reelmart.operators.collation import comparable
 from reelmart.operators.joins import SALT, HotKeys
 from reelmart.quality.rules import (
     FOREIGN_KEYS,
@@ -56,13 +57,22 @@ def broken_references(source: Source, table: str, *columns: Column | str) -> Dat
     return broken.drop("parent_id", SALT)
 
 
-def unique_keys(source: Source) -> DataFrame:
-    """The surplus rows of each key: all as ``violations``, those that differ as ``conflicts``."""
+def unique_keys(
+    source: Source,
+    collation: str | None = None,
+    declared: Mapping[str, Sequence[Sequence[str]]] = UNIQUE_KEYS,
+) -> DataFrame:
+    """The surplus rows of each key: all as ``violations``, those that differ as ``conflicts``.
+
+    Text, in keys and other columns alike, is compared exactly or else by the ``collation``.
+    """
     findings = []
-    for table, keys in UNIQUE_KEYS.items():
-        key_columns = dict.fromkeys(column for key in keys for column in key)
+    for table, keys in declared.items():
         rows = source.table(table)
-        variants = rows.groupBy(*key_columns, _fingerprint(rows)).count()
+        texts = [name for name, kind in rows.dtypes if collation and kind == "string"]
+        grouping = dict.fromkeys([*(column for key in keys for column in key), *texts])
+        collated = rows.withColumns({name: comparable(name, collation) for name in texts})
+        variants = collated.groupBy(*grouping, _fingerprint(rows.drop(*texts))).count()
         findings += [_key_finding(variants, table, key) for key in keys]
     return reduce(DataFrame.union, findings)
 

@@ -46,6 +46,11 @@ def conform(
     )
 
 
+def with_named_members(rows: DataFrame, record: Column) -> DataFrame:
+    """Add ``named``, the members that a JSON object has, even if they are null."""
+    return _with_members(rows, record).withColumn("named", F.map_keys("members")).drop("members")
+
+
 def _with_members(rows: DataFrame, record: Column) -> DataFrame:
     """Add the ``members`` of each record as text, or null if it is not one JSON object.
 

@@ -1,9 +1,11 @@
 """The data quality jobs, run on a folder of extracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.load import load_warehouse
-from reelmart.quality import audit, checks, ingest
+from reelmart.quality import audit, checks, ingest, purge
 from reelmart.sources.extracts import read_extracts, read_verified_extracts
 from reelmart.sources.scratch import output_path
 from reelmart.sources.tables import store
@@ -16,9 +18,11 @@ def source_ingest(spark: SparkSession, source_dir: str, output_dir: str | None =
     return ingest.ingest(source, output_path(spark, output_dir, "ingested"))
 
 
-def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Breaches of every primary and unique key."""
-    return checks.unique_keys(read_extracts(spark, source_dir))
+def check_unique_keys(
+    spark: SparkSession, source_dir: str, collation: str | None = None
+) -> DataFrame:
+    """Breaches of every primary and unique key. Without a ``collation``, text compares exactly."""
+    return checks.unique_keys(read_extracts(spark, source_dir), collation)
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,3 +56,16 @@ def revenue_reconciliation(
     by_month, left_out = audit.reconcile(read_extracts(spark, source_dir))
     store(left_out, output_path(spark, output_dir, "payments_left_out"))
     return by_month
+
+
+def source_purge(
+    spark: SparkSession,
+    source_dir: str,
+    returned_before: date = date(2005, 1, 1),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the tables without closing stores, old rentals and unused records, as keys allow."""
+    source = read_extracts(spark, source_dir)
+    tables = {table: source.table(table) for table in ingest.INGESTED_TABLES}
+    requests = purge.retention_requests(source, returned_before)
+    return purge.purge(tables, requests, output_path(spark, output_dir, "purged"))

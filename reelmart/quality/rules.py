@@ -1,5 +1,7 @@
 """The constraints that the operational database declares and its extracts cannot enforce."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,30 @@ LOOKUP_KEYS = {
     "film_category": {"film_id": "film", "category_id": "category"},
 }
 
+# What deleting a row does if another refers to it: it is refused, or the reference becomes null.
+RESTRICT, SET_NULL = "restrict", "set null"
+
+
+class Reference(NamedTuple):
+    """A column that holds the first column of a ``parent`` table."""
+
+    table: str
+    column: str
+    parent: str
+    on_delete: str = RESTRICT
+
+
+def _declared(keys: dict[str, dict[str, str]]) -> tuple[Reference, ...]:
+    # A payment outlives its rental. No other row outlives what it refers to.
+    return tuple(
+        Reference(table, column, parent, SET_NULL if parent == "rentals" else RESTRICT)
+        for table, parents in keys.items()
+        for column, parent in parents.items()
+    )
+
+
+REFERENCES, LOOKUP_REFERENCES = _declared(FOREIGN_KEYS), _declared(LOOKUP_KEYS)
+
 # The columns of the source and the warehouse that may be null. All others are required.
 OPTIONAL_COLUMNS = {
     "addresses": ("address2", "postal_code"),

@@ -9,8 +9,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.reports import accounts, directories, sales, stock
+from reelmart.reports.settlement import MatchedTables
 from reelmart.settings import AS_OF, CALENDAR, Calendar
 from reelmart.sources.extracts import read_extracts
+from reelmart.sources.scratch import output_path
 
 
 def customer_list(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,6 +65,15 @@ def customer_monthly_statement(spark: SparkSession, source_dir: str) -> DataFram
     return accounts.monthly_statements(read_extracts(spark, source_dir))
 
 
+def rental_settlement(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store rentals and payments side by side, and tell whether and when each was paid in full."""
+    tables = MatchedTables(spark, output_path(spark, output_dir, "matched"))
+    tables.store(read_extracts(spark, source_dir))
+    return tables.settlement()
+
+
 def replacement_charges(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The rentals overdue long enough to owe the film's replacement cost."""
     return accounts.lost_copy_charges(read_extracts(spark, source_dir), as_of)

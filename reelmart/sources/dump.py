@@ -2,9 +2,8 @@
 
 A dump holds ``INSERT INTO table [(columns)] VALUES (...),(...);`` statements, mixed with comments
 and session statements such as ``SET`` or ``COMMIT``. Names and keywords may be in any case, and
-lines may end in LF or CRLF. Spark splits the files where a line ends in a semicolon, so text must
-escape a line break that follows one. Whatever cannot be read is an error: no row is ever passed
-over.
+lines may end in LF or CRLF. Spark splits the files where a line ends in a semicolon. Whatever
+cannot be read is an error: no row is ever passed over.
 """
 
 import re
@@ -26,15 +25,15 @@ from pyspark.sql.types import (
 
 from reelmart.sources import files
 from reelmart.sources.scratch import new_folder
+from reelmart.sources.statements import QUOTED, mended, without_comments
 
 # The entry of a field's metadata that holds the SQL literal for when an insert omits the column.
 DEFAULT_LITERAL = "default_literal"
 
 # The quantifiers are possessive, so matching needs no stack however long a text or a statement is.
-_QUOTED = r"'[^'\\]*+(?:(?:\\.|'')[^'\\]*+)*+'"
 _NUMBER = r"[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+"
 _HEX = r"0x\p{XDigit}*+|[xX]'\p{XDigit}*+'"
-_VALUE = rf"(?s:{_QUOTED}|{_HEX}|{_NUMBER}|(?i:NULL|TRUE|FALSE|DEFAULT))"
+_VALUE = rf"(?s:{QUOTED}|{_HEX}|{_NUMBER}|(?i:NULL|TRUE|FALSE|DEFAULT))"
 _ROW = rf"\(\s*+{_VALUE}(?:\s*+,\s*+{_VALUE})*+\s*+\)"
 _NAME = r"[`\"]?+\w++[`\"]?+"
 _HEAD = (
@@ -42,9 +41,8 @@ _HEAD = (
     rf"(?:\(\s*+({_NAME}(?:\s*+,\s*+{_NAME})*+)\s*+\)\s*+)?+(?i:VALUES)\s*+"
 )
 _INSERT = rf"{_HEAD}({_ROW}(?:\s*+,\s*+{_ROW})*+)\s*+;\z"
-_COMMENTS = r"(?:\s++|(?:--|#)[^\n]*+|/\*(?s:.*?)\*/)*+"
 # The next statement up to its semicolon or, if it has none, all that is left.
-_STATEMENT = rf"(?s)\G{_COMMENTS}((?:[^';]++|{_QUOTED})*+;|.*+)"
+_STATEMENT = rf"(?s)\G\s*+((?:[^';]++|{QUOTED})*+;|.*+)"
 _NO_DATA = r"\A(?:(?i:SET|USE|BEGIN|START|COMMIT|LOCK|UNLOCK)\b(?!(?is:.*\bINSERT\s))[^;]*+;|;?+)\z"
 
 # The backslash escapes that stand for a control character. Any other stands for itself.
@@ -62,7 +60,7 @@ def read_dump(
     multiline: bool = False,
     skipped: Collection[str] = (),
 ) -> dict[str, DataFrame]:
-    """The declared tables of a dump, which is scanned once, now.
+    """The declared tables of a dump, which is read now.
 
     Each statement is on one line, unless ``multiline``. An insert into an undeclared table is an
     error unless the table is listed as ``skipped``. An omitted column takes its default, or else
@@ -82,9 +80,10 @@ def read_dump(
 
 def _statements(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     def records(paths: str | list[str], separator: str | None) -> DataFrame:
-        text = F.concat("value", F.lit(";")) if separator else F.col("value")
+        text = F.concat("value", F.lit(separator or "")).alias("text")
         read = spark.read.text(paths, lineSep=separator, recursiveFileLookup=True)
-        return read.select(text.alias("text"), F.col("_metadata.file_path").alias("file"))
+        places = read.select(text, "_metadata.file_path", "_metadata.file_block_start")
+        return places.toDF("text", "file", "block")
 
     texts = records(path, None)
     if multiline:
@@ -92,8 +91,9 @@ def _statements(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
         for file in map(unquote, texts.inputFiles()):
             by_separator[_separator(spark, file)].append(file)
         groups = (records(paths, separator) for separator, paths in by_separator.items())
-        texts = reduce(DataFrame.union, groups, texts.limit(0))
-    statement = F.explode(F.regexp_extract_all("text", F.lit(_STATEMENT), 1)).alias("statement")
+        texts = mended(reduce(DataFrame.union, groups, texts.limit(0)))
+    statements = F.regexp_extract_all(without_comments(F.col("text")), F.lit(_STATEMENT), 1)
+    statement = F.explode(statements).alias("statement")
     return texts.select("file", statement).where(~F.col("statement").rlike(_NO_DATA))
 
 

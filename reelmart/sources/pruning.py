@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 _MOST_RANGES = 32
 # A gap of fewer ids than this would not skip a page, let alone a file.
-_NARROWEST_GAP = 1000
+NARROWEST_GAP = 1000
 _CELLS_PER_DOUBLING = 16
 
 
-def near_ids(batch: DataFrame, column: str) -> Column:
+def near_ids(batch: DataFrame, column: str, narrowest_gap: int = NARROWEST_GAP) -> Column:
     """A condition on ``column`` that holds for all of a batch's ids and that scans can push down.
 
     It is a few ranges, cut at the widest gaps, so one old id adds a range of its own rather than
@@ -28,7 +28,7 @@ def near_ids(batch: DataFrame, column: str) -> Column:
         return F.lit(False)
     gaps = sorted((low - high, high, low) for (_, high), (low, _) in pairwise(cells))
     widest = gaps[1 - _MOST_RANGES :]
-    cuts = [end for width, *ends in widest if width > _NARROWEST_GAP for end in ends]
+    cuts = [end for width, *ends in widest if width > narrowest_gap for end in ends]
     bounds = sorted([cells[0][0], *cuts, cells[-1][1]])
     ranges = zip(bounds[::2], bounds[1::2])
     conditions = (f"{column} >= {low}L AND {column} <= {high}L" for low, high in ranges)

@@ -5,10 +5,12 @@ of tables and not with their rows, so it is read whole.
 """
 
 import re
+from datetime import datetime, time
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import BinaryType, DataType, DecimalType, DoubleType, StructField, StructType
 
+from reelmart.settings import AS_OF
 from reelmart.sources.dump import DEFAULT_LITERAL
 from reelmart.sources.schemas import DAY, FLAG, ID, INTEGER, MOMENT, TEXT
 
@@ -34,12 +36,18 @@ _CONSTRAINT = re.compile(
 )
 _COLUMN = re.compile(r"[`\"]?(\w+)[`\"]?\s+(\w+)\s*(?:\(\s*(\d+)\s*(?:,\s*(\d+)\s*)?\))?(.*)", re.S)
 _OPTION = re.compile(rf"(?is){_QUOTED}|\b(UNSIGNED|NOT\s+NULL)\b|\bDEFAULT\s+({_QUOTED}|\S+)")
+_CLOCK = re.compile(r"(?i)\(?(CURRENT_TIMESTAMP|CURRENT_DATE|LOCALTIME(STAMP)?|NOW)(\(\d?\))?\)?")
 
+RESTORED_AT = datetime.combine(AS_OF, time())
 
-def read_schemas(spark: SparkSession, path: str) -> dict[str, StructType]:
+
+def read_schemas(
+    spark: SparkSession, path: str, restored_at: datetime = RESTORED_AT
+) -> dict[str, StructType]:
     """The tables of the script files at ``path``, with table and column names in lower case.
 
-    Session statements, views, indexes and routines are passed over. Anything else is an error.
+    Session statements, views, indexes and routines are passed over. Anything else is an error. A
+    default that reads the clock, such as CURRENT_TIMESTAMP, stands for ``restored_at``.
     """
     schemas = {}
     for (script,) in spark.read.text(path, wholetext=True, recursiveFileLookup=True).collect():
@@ -47,7 +55,7 @@ def read_schemas(spark: SparkSession, path: str) -> dict[str, StructType]:
         for statement in _split(plain, ";"):
             if table := _TABLE.match(statement):
                 columns = [part for part in _split(table[2], ",") if not _CONSTRAINT.match(part)]
-                schemas[table[1].lower()] = StructType(list(map(_column, columns)))
+                schemas[table[1].lower()] = StructType([_column(c, restored_at) for c in columns])
             elif not _NO_TABLE.match(statement):
                 raise ValueError(f"bad schema script: cannot read {statement[:200]}")
     if not schemas:
@@ -68,13 +76,14 @@ def _split(text: str, separator: str) -> list[str]:
     return [*parts, text[start:].strip()]
 
 
-def _column(definition: str) -> StructField:
+def _column(definition: str, now: datetime) -> StructField:
     if not (column := _COLUMN.match(definition)):
         raise ValueError(f"bad schema script: cannot read the column {definition[:200]}")
     name, type_name, precision, scale, rest = column.groups()
     options = _OPTION.findall(rest)
     flags = {" ".join(flag.upper().split()) for flag, _ in options}
-    metadata = {DEFAULT_LITERAL: default for _, default in options if default}
+    defaults = (f"'{now}'" if _CLOCK.fullmatch(text) else text for _, text in options if text)
+    metadata = {DEFAULT_LITERAL: default for default in defaults}
     if type_name.upper() in ("DECIMAL", "NUMERIC"):
         kind = DecimalType(int(precision or 10), int(scale or 0))
     else:

@@ -59,6 +59,17 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(made, True)
 
 
+@contextmanager
+def released_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, when a block ends, all that it has materialized."""
+    with temporary_folder(spark) as folder:
+        outer = _steps_folder.set(folder)
+        try:
+            yield
+        finally:
+            _steps_folder.reset(outer)
+
+
 def releasing_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator store its result and then remove all that it materialized on the way.
 
@@ -67,13 +78,9 @@ def releasing_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFra
 
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        with temporary_folder(rows.sparkSession) as folder:
-            outer = _steps_folder.set(folder)
-            try:
-                result = operator(rows, *arguments, **options)
-            finally:
-                _steps_folder.reset(outer)
-            return materialize(result)
+        outside = _steps_folder.get() or new_folder(rows.sparkSession, "result")
+        with released_steps(rows.sparkSession):
+            return materialize(operator(rows, *arguments, **options), outside)
 
     return run
 

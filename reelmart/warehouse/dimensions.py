@@ -46,16 +46,24 @@ def film_entries(films: DataFrame) -> DataFrame:
     )
 
 
-def customer_snapshot(source: Source, rules: Rules = RULES) -> DataFrame:
+def customer_snapshot(
+    source: Source, rules: Rules = RULES, counts: DataFrame | None = None
+) -> DataFrame:
     """Each customer with a known address, with their lifetime rentals and segment."""
     located = with_address(source.customers, source)
     customers = located.select("customer_id", *CUSTOMER_DETAILS, "city", "country")
-    return with_segment(customers, source, rules)
+    return with_segment(customers, source, rules, counts)
 
 
-def with_segment(customers: DataFrame, source: Source, rules: Rules) -> DataFrame:
-    """Add each customer's lifetime ``rental_count``, paid or not, and the ``segment`` it earns."""
-    counts = distinct_rentals(source, "customer_id").groupBy("customer_id").count()
+def with_segment(
+    customers: DataFrame, source: Source, rules: Rules, counts: DataFrame | None = None
+) -> DataFrame:
+    """Add each customer's lifetime ``rental_count``, paid or not, and the ``segment`` it earns.
+
+    If the source does not hold all rentals, ``counts`` gives the ``count`` of each ``customer_id``.
+    """
+    if counts is None:
+        counts = distinct_rentals(source, "customer_id").groupBy("customer_id").count()
     rental_count = F.coalesce("count", F.lit(0))
     return (
         customers.join(counts, "customer_id", "left")

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import date_key
@@ -43,14 +43,16 @@ def stored_lookups(
     source: Source, dim_film: DataFrame, dim_customer: DataFrame, dim_store: DataFrame
 ) -> Lookups:
     """Point facts at a film's main category, the store, and the customer's current version."""
-    films = dim_film.groupBy("film_id").agg(
-        F.max("category").alias("category"), F.max_by("film_key", "category").alias("film_key")
-    )
-    stores = dim_store.select("store_id", "store_key")
-    copies = known_copies(source).drop("category").join(stores, "store_id")
-    return Lookups(
-        join_summary(copies, films, ["film_id"]), _customer_lookup(dim_customer.where("is_current"))
-    )
+    return _keyed(known_copies(source).drop("category"), dim_film, dim_customer, dim_store)
+
+
+def dimension_lookups(
+    inventory: DataFrame, dim_film: DataFrame, dim_customer: DataFrame, dim_store: DataFrame
+) -> Lookups:
+    """As ``stored_lookups``, for a load without the whole catalogue: allowances are the stored."""
+    copies = inventory.select("inventory_id", "film_id", "store_id")
+    allowance = F.max("rental_duration").alias("allowed_days")
+    return _keyed(copies, dim_film, dim_customer, dim_store, allowance)
 
 
 def source_lookups(source: Source) -> Lookups:
@@ -97,8 +99,13 @@ def measured_rentals(
     rentals: DataFrame, copies: DataFrame, as_of: date, rules: Rules = RULES
 ) -> DataFrame:
     """The rentals of the given copies, with their real duration and late fee."""
+    return with_measures(rentals.join(copies, "inventory_id"), as_of, rules)
+
+
+def with_measures(rentals: DataFrame, as_of: date, rules: Rules = RULES) -> DataFrame:
+    """Add the real duration and late fee to rentals that have their ``allowed_days``."""
     days = days_kept(as_of)
-    return rentals.join(copies, "inventory_id").withColumns(
+    return rentals.withColumns(
         {
             "date_key": date_key("rental_date"),
             "rental_year": F.year("rental_date"),
@@ -110,6 +117,27 @@ def measured_rentals(
     )
 
 
+def payment_measures(measured: DataFrame) -> DataFrame:
+    """Measured, paid rentals with the columns that their extract has."""
+    return measured.select(
+        "payment_id",
+        "rental_id",
+        "inventory_id",
+        "rental_date",
+        "return_date",
+        "customer_id",
+        "store_id",
+        "film_id",
+        F.col("allowed_days").alias("std_duration"),
+        "rental_rate",
+        "amount",
+        "is_returned",
+        "rental_duration",
+        "late_fee",
+        "count_rental",
+    )
+
+
 def loadable_rentals(
     rentals: DataFrame, lookups: Lookups, as_of: date, rules: Rules = RULES
 ) -> DataFrame:
@@ -136,6 +164,21 @@ def summed_facts(source: Source, lookups: Lookups, as_of: date, rules: Rules = R
     return summed.select([name for name in summed.columns if name in FACT_RENTAL.names])
 
 
+def _keyed(
+    copies: DataFrame,
+    dim_film: DataFrame,
+    dim_customer: DataFrame,
+    dim_store: DataFrame,
+    *film_terms: Column,
+) -> Lookups:
+    main = F.max("category").alias("category"), F.max_by("film_key", "category").alias("film_key")
+    films = dim_film.groupBy("film_id").agg(*main, *film_terms)
+    copies = copies.join(dim_store.select("store_id", "store_key"), "store_id")
+    return Lookups(
+        join_summary(copies, films, ["film_id"]), _customer_lookup(dim_customer.where("is_current"))
+    )
+
+
 def _looked_up(rentals: DataFrame, lookups: Lookups, as_of: date, rules: Rules) -> DataFrame:
     measured = measured_rentals(rentals, lookups.copies, as_of, rules)
     return measured.join(lookups.customers, "customer_id")

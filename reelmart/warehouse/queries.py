@@ -83,23 +83,7 @@ def paid_rental_measures(
     """One row per payment of a rental, with the rental's real duration and late fee."""
     source = read_extracts(spark, source_dir)
     paid = facts.paid_rentals(source)
-    return facts.measured_rentals(paid, known_copies(source), as_of, rules).select(
-        "payment_id",
-        "rental_id",
-        "inventory_id",
-        "rental_date",
-        "return_date",
-        "customer_id",
-        "store_id",
-        "film_id",
-        F.col("allowed_days").alias("std_duration"),
-        "rental_rate",
-        "amount",
-        "is_returned",
-        "rental_duration",
-        "late_fee",
-        "count_rental",
-    )
+    return facts.payment_measures(facts.measured_rentals(paid, known_copies(source), as_of, rules))
 
 
 def fact_rental_load(

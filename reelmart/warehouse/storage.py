@@ -51,9 +51,11 @@ class Warehouse:
 
     def lookups(self, source: Source) -> facts.Lookups:
         """The stored dimension rows that new facts are to point to."""
-        return facts.stored_lookups(
-            source, self.dim_film.read(), self.dim_customer.read(), self.dim_store.read()
-        )
+        return facts.stored_lookups(source, *self.keyed_dimensions())
+
+    def keyed_dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The stored films, customers and stores."""
+        return self.dim_film.read(), self.dim_customer.read(), self.dim_store.read()
 
     def load_dates(self, calendar: Calendar) -> Changes:
         """Add the days of the calendar that are missing."""
@@ -65,9 +67,11 @@ class Warehouse:
         entries = dimensions.film_entries(unseen(films, self.dim_film, "film_id"))
         return append_numbered(self.dim_film, entries, ["film_id", "category"])
 
-    def load_customers(self, source: Source, as_of: date, rules: Rules = RULES) -> Changes:
+    def load_customers(
+        self, source: Source, as_of: date, rules: Rules = RULES, counts: DataFrame | None = None
+    ) -> Changes:
         """Add unseen customers, and version those whose city, country or segment has changed."""
-        snapshot = dimensions.customer_snapshot(source, rules).drop("rental_count")
+        snapshot = dimensions.customer_snapshot(source, rules, counts).drop("rental_count")
         tracked = dimensions.TRACKED_CUSTOMER_COLUMNS
         return keep_history(self.dim_customer, snapshot, "customer_id", tracked, as_of)
 
@@ -77,13 +81,21 @@ class Warehouse:
         return append_numbered(self.dim_store, stores, ["store_id"])
 
     def load_dimensions(
-        self, source: Source, as_of: date, calendar: Calendar, rules: Rules = RULES
+        self,
+        source: Source,
+        as_of: date,
+        calendar: Calendar,
+        rules: Rules = RULES,
+        rental_counts: DataFrame | None = None,
     ) -> dict[str, Changes]:
-        """Load the four dimensions. They are computed side by side and committed in load order."""
+        """Load the four dimensions. They are computed side by side and committed in load order.
+
+        See ``dimensions.with_segment`` for ``rental_counts``.
+        """
         loads = {
             "dim_date": lambda: self.load_dates(calendar),
             "dim_film": lambda: self.load_films(source.films),
-            "dim_customer": lambda: self.load_customers(source, as_of, rules),
+            "dim_customer": lambda: self.load_customers(source, as_of, rules, rental_counts),
             "dim_store": lambda: self.load_stores(source),
         }
         with ExitStack() as commits:

@@ -92,6 +92,9 @@ def test_redaction_replaces_values_and_nothing_else(spark):
         f"{ACCESS_ID}{'ab' * 12}.": "#.",
         f"secret=x-{'ab' * 12}-y-{'cd' * 12}-z, done": "secret=#, done",
         "see postgres://ann:s3cr3t@db.example.org/shop": "see postgres://ann:#@db.example.org/shop",
+        f"https://{'u' * 600}:{'Zq9-' * 1250}@example.org/": f"https://{'u' * 600}:#@example.org/",
+        f"redis://:s3cr3t@cache {'://x:y' * 5000}": f"redis://:#@cache {'://x:y' * 5000}",
+        f"user=ann\n[{'section ' * 99}]\npwd=a!c": f"user=ann\n[{'section ' * 99}]\npwd=a!c",
         **{text: text for text in AWKWARD_TEXTS},
         "a" * 3001: "#",
     }

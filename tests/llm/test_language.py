@@ -8,8 +8,9 @@ import pytest
 from reelmart.llm import language
 from reelmart.llm.corpus import read_table
 from reelmart.llm.queries import predicted_languages
+from reelmart.llm.words import hash_words
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose
-from tests.support import sample_dir, values
+from tests.support import final_plan, sample_dir, values
 
 # Made-up languages that share some of their syllables.
 SYLLABLES = {"aa": "ka lo mi ner ust ob", "bb": "ka zé qui ner wa ob", "cc": "ñu lo ft zé yy ust"}
@@ -78,25 +79,29 @@ def test_new_phrases_of_a_script_without_spaces_are_known(spark):
     assert (names, scores.tolist()) == (["ja"], [1])
 
 
-def test_the_model_keeps_to_its_bound(training):
-    model = language.train(training, max_entries=900)
+@pytest.mark.parametrize("bound", [{"max_documents": 8}, {"max_bytes": 8800}])
+def test_a_bounded_model_knows_a_few_whole_texts_of_each_language(training, labelled, bound):
+    model = language.train(training, **bound)
 
-    assert 0 < sum(len(table.keys) for table in model.features.values()) <= 900
+    words = model.features[0]
+    for slot, name in enumerate(SYLLABLES):
+        learned = set(words.keys[words.languages == slot].view("uint64"))
+        by_text = [set(hash_words(text.split())) for text, own in labelled if own == name]
+        whole = [own for own in by_text if own <= learned]
+        assert 0 < len(whole) <= 2 and learned == set().union(*whole)
     texts = pa.array([prose(60, 99, parts) for parts in SYLLABLES.values()])
     assert model.predict(texts)[0] == list(SYLLABLES)
 
 
-@pytest.mark.parametrize("max_entries", [1, 900])
-def test_scores_do_not_depend_on_how_much_is_held_in_memory(spark, training, labelled, max_entries):
-    seen = sorted({word for text, _ in labelled for word in text.split()})
+def test_scores_need_no_shuffle_and_do_not_depend_on_repeats_or_layout(spark, training):
     mixed = [prose(9, seed, " ".join(SYLLABLES.values()) + " xq") for seed in range(50)]
-    docs = documents(spark, [*seen, *mixed, *mixed, *AWKWARD_TEXTS])
+    docs = documents(spark, [*mixed, *mixed, *AWKWARD_TEXTS])
+    repeated = training.union(training.where("lang = 'aa'")).repartition(5)
 
-    bounded = language.identify(docs, language.train(training, max_entries=max_entries))
+    once, again = (language.train(rows, max_documents=8) for rows in (training, repeated))
 
-    whole = language.identify(docs, language.train(training))
-    assert bounded.columns == whole.columns
-    assert values(bounded) == [(*row, pytest.approx(score)) for *row, score in values(whole)]
+    assert values(language.identify(docs, once)) == values(language.identify(docs, again))
+    assert "Exchange" not in final_plan(language.identify(docs, once))
 
 
 def test_nothing_is_identified_without_training_text(spark, training):

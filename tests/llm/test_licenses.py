@@ -1,12 +1,14 @@
+import random
 import textwrap
 
 import pytest
 
+from reelmart.llm import licenses
 from reelmart.llm.corpus import read_table
 from reelmart.llm.license_templates import TEMPLATES, Template
 from reelmart.llm.licenses import scan
 from reelmart.llm.queries import license_findings
-from tests.llm.support import by_id, documents, prose
+from tests.llm.support import by_id, documents, edited, prose
 from tests.support import sample_dir
 
 MIT = TEMPLATES[0].wording
@@ -56,6 +58,43 @@ def test_wording_that_means_something_else_is_not_confirmed(spark):
     assert by_id(scan(documents(spark, texts)), "licenses") == [[]] * len(texts)
 
 
+def test_a_denied_notice_is_marked_and_names_no_licence(spark):
+    cases = {
+        "This work is not released under the MIT License.": ([True], []),
+        "It isn't\n * offered under the ISC License or under the MIT License": ([True, True], []),
+        "Never under the ISC License, but under the MIT License.": ([True, False], ["MIT"]),
+        "Do not use this file except under the MIT License.": ([False], ["MIT"]),
+        "This is not a toy. Released under the MIT License.": ([False], ["MIT"]),
+        "No refunds\nReleased under the MIT License": ([False], ["MIT"]),
+    }
+
+    found = scan(documents(spark, cases)).orderBy("doc_id").select("findings.negated", "licenses")
+
+    assert dict(zip(cases, map(tuple, found.collect()))) == cases
+
+
+def test_padded_and_edited_texts_equal_an_alignment_of_every_template(spark):
+    chance = random.Random(4)
+
+    def mixed(seed):
+        wordings = [template.wording for template in (TEMPLATES[0], *chance.sample(TEMPLATES, 3))]
+        changed = (edited(text, len(text) // chance.choice([60, 400]), seed) for text in wordings)
+        joined = " ".join(f"{prose(chance.randrange(90), seed)}. {text}." for text in changed)
+        return f"\n{' ' * 130 * (seed % 3)}* ".join(textwrap.wrap(joined, 25))
+
+    def aligned_whole(text):
+        words, scanner = list(licenses._WORD.finditer(text)), licenses._Scanner(TEMPLATES, 0.9)
+        every = [found for each in scanner._wordings for found in scanner._confirm(each, words, 0)]
+        return [finding[:3] for finding in licenses._chosen(text, every)]
+
+    texts = list(map(mixed, range(24)))
+
+    found = by_id(scan(documents(spark, texts)), "findings")
+
+    assert [[finding[:3] for finding in own] for own in found] == list(map(aligned_whole, texts))
+    assert sum(own[0].license == "MIT" for own in found[2::3]) >= 2
+
+
 def test_own_templates_are_used_and_a_tie_goes_to_the_first(spark):
     wording = "shared under the harbour licence for sailors"
     templates = [Template("First", wording), Template("Second", wording)]

@@ -70,5 +70,20 @@ def test_latin_script_in_no_learned_language_goes_and_clean_documents_stay(spark
     assert values(kept, "doc_id", "lang") == [(key, "en") for key, *_ in clean]
 
 
+def test_a_corpus_without_labels_languages_or_lengths_keeps_its_texts(spark, write_corpus, caplog):
+    texts = [(n, prose(60, n), None) for n in range(4)]
+    folder = write_corpus([*texts, (9, None, None)], [])
+    clashing = "document label language lang_pred kept rows node spans doc piece length ids".split()
+    docs = read_table(spark, folder, "documents").drop("n_chars")
+    docs = kept = docs.selectExpr("*", *(f"'own' AS {name}" for name in clashing))
+
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = materialize(stage(spark, kept, folder))
+
+    assert values(kept) == values(docs.where("text IS NOT NULL"))
+    assert "no text has a lang" in caplog.text
+    assert corpus_pipeline.pack_sequences(spark, kept, folder).count() == len(texts)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([], [])).collect() == []

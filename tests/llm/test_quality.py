@@ -26,6 +26,39 @@ def test_chunks_hold_every_run_of_bytes(size):
     assert runs(text) <= set().union(*(runs(chunk.tobytes()) for chunk in chunks_of(text)))
 
 
+def test_scores_equal_a_network_of_plain_loops(spark):
+    random = np.random.default_rng(1)
+    shapes = (weights.shape for weights in ByteNetwork.untrained(random))
+    network = ByteNetwork(*(random.normal(0, 0.3, shape) for shape in shapes))
+    texts = [None, "", "é", prose(36, 1), prose(200, 2), junk(90, 3)]
+
+    def chunk_logit(chunk):
+        runs = (chunk[at : at + FILTER_WIDTH] for at in range(STRIDE))
+        windows = [np.concatenate([network.embedding[byte] for byte in run]) for run in runs]
+        pooled = [max(window @ weights for window in windows) for weights in network.filters.T]
+        units = zip(network.hidden.T, network.hidden_bias, network.output)
+        return sum(max(pooled @ weights + bias, 0) * output for weights, bias, output in units)
+
+    def plain_score(text):
+        data = (text or "").encode().ljust(CHUNK_BYTES, b"\xff")
+        starts = [*range(0, len(data) - CHUNK_BYTES, STRIDE), len(data) - CHUNK_BYTES]
+        logit = np.mean([chunk_logit(data[at : at + CHUNK_BYTES]) for at in starts])
+        return 1 / (1 + np.exp(-logit - network.output_bias[0]))
+
+    scores = by_id(quality.score(documents(spark, texts), network), "score")
+
+    assert scores == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_training_can_draw_every_chunk_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit", lambda texts, *_: texts)
+    text, labels = prose(30_000, 1), spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+
+    (offered,) = quality.train(documents(spark, [text]), labels)
+
+    assert np.array_equal(offered, chunks_of(text.encode()))
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     shapes = (weights.shape for weights in ByteNetwork.untrained(random))

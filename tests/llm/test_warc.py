@@ -11,7 +11,7 @@ from reelmart.llm import warc
 from reelmart.llm.queries import archived_pages
 from reelmart.llm.warc_format import Archive, member
 from tests.llm.support import AWKWARD_TEXTS, prose
-from tests.support import assert_same_rows, sample_dir
+from tests.support import assert_same_rows, sample_dir, values
 
 NOON = datetime(2020, 5, 17, 12)
 PAGES = "page_id long, url string, html string, digest string"
@@ -24,6 +24,26 @@ def odd_pages() -> list[tuple]:
     return [*rows, rows[9], rows[-3], (None, None, "é" * 50, None)]
 
 
+def test_only_large_payloads_revisit_the_page_with_the_smallest_id(spark, tmp_path):
+    large, small = "é" * 50, "x" * 99
+    htmls = {7: large, 3: large, 5: large, 1: small, 2: small, 4: None, 6: "", 8: f"{large}!"}
+    pages = spark.createDataFrame([(key, None, html, None) for key, html in htmls.items()], PAGES)
+
+    warc.write_pages(pages, f"{tmp_path}/archives", NOON)
+
+    described = warc.describe_pages(warc.read_records(spark, f"{tmp_path}/archives"))
+    assert values(described, "page_id", "payload_bytes", "record_type", "refers_to") == [
+        (1, 99, "response", None),
+        (2, 99, "response", None),
+        (3, 100, "response", None),
+        (4, 0, "response", None),
+        (5, 100, "revisit", 3),
+        (6, 0, "response", None),
+        (7, 100, "revisit", 3),
+        (8, 101, "response", None),
+    ]
+
+
 def read_in_ranges(content: bytes, width: int) -> list[bytes]:
     return [
         record.block

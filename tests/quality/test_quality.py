@@ -8,6 +8,42 @@ from tests.builders import one_of_each, rows
 from tests.support import values
 
 
+def test_lookup_keys_count_rows_and_distinct_absent_parents(spark):
+    def table(columns, *records):
+        return spark.sql(f"SELECT * FROM VALUES {', '.join(records)} AS t({columns})")
+
+    tables = {
+        "country": table("country_id", "(1)"),
+        "city": table("city_id, country_id", "(1, 1)", "(2, 9)"),
+        "address": table("city_id", "(1)", "(2)", "(7)", "(7)", "(8)"),
+        "language": table("language_id", "(1)", "(1)"),
+        "film": table("film_id, language_id, original_language_id", "(1, 1, NULL)", "(2, 1, 5)"),
+        "category": table("category_id", "(1)"),
+        "film_category": table("film_id, category_id", "(2, 1)", "(3, 1)"),
+    }
+
+    assert values(checks.lookup_keys(tables)) == [
+        ("address", "city_id", 5, 3, 2),
+        ("city", "country_id", 2, 1, 1),
+        ("film", "language_id", 2, 0, 0),
+        ("film", "original_language_id", 1, 1, 1),
+        ("film_category", "category_id", 2, 0, 0),
+        ("film_category", "film_id", 2, 1, 1),
+    ]
+
+
+def test_required_fields_count_nulls_and_blanks_of_distinct_rows(make_source):
+    names = [(1, None, "LEE"), (1, None, "LEE"), (2, "", "  "), (3, None, "\t"), (4, "ANN", "")]
+    actors = make_source(actors=rows("actor_id first_name last_name", *names)).actors
+
+    assert values(checks.required_fields({"actors": actors})) == [
+        ("actors", "actor_id", 4, 0, 0),
+        ("actors", "first_name", 4, 2, 1),
+        ("actors", "last_name", 4, 0, 2),
+        ("actors", "last_update", 4, 0, 0),
+    ]
+
+
 def test_rows_that_differ_only_in_where_a_null_stands_conflict(make_source):
     addresses = rows("address2 postal_code", (None, "7"), (None, "7"), ("7", None))
     source = make_source(addresses=addresses)

@@ -10,7 +10,7 @@ from pyspark.sql.types import BinaryType, DecimalType
 from reelmart.sources.dump import read_dump
 from reelmart.sources.schema_script import read_schemas
 from reelmart.sources.schemas import FLAG, ID, MOMENT, TEXT, columns
-from tests.support import values
+from tests.support import settings, values
 
 NOTES = columns(id=ID, note=TEXT)
 
@@ -82,6 +82,36 @@ def test_statements_may_span_lines(load, endings):
     assert load(dump, multiline=True) == [(1, "a;"), (2, None), (3, "c"), (4, None)]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_comments_and_text_may_hold_semicolons_at_any_cut_between_tasks(spark, load, ending):
+    def inserts(n):
+        return (
+            f"/* It's off;\nINSERT INTO notes VALUES (-1,'off');\nall of it;\n*/\n"
+            f"INSERT INTO notes VALUES ({n},'a;\n/* b;\nc;\n'), -- one's;\n"
+            f"# more\n({n + 1} /* two's; */,'*/ -- #');\nINSERT INTO notes VALUES ({n + 2},NULL);\n"
+        )
+
+    dump = "".join(map(inserts, range(0, 60, 3))).replace("\n", ending)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "250"}):
+        loaded = load(dump, multiline=True)
+
+    texts = ["a;\n/* b;\nc;\n".replace("\n", ending), "*/ -- #", None]
+    assert loaded == list(enumerate(texts * 20))
+
+
+def test_a_default_that_reads_the_clock_is_the_time_of_the_restore(spark, load, tmp_path_factory):
+    script, moment = tmp_path_factory.mktemp("schema") / "schema.sql", datetime(2006, 2, 15, 4, 34)
+    script.write_text("""CREATE TABLE notes (id INT, day DATE DEFAULT (CURRENT_DATE),
+        made DATETIME DEFAULT now(), at TIMESTAMP NOT NULL DEFAULT CURRENT_TIMESTAMP
+        ON UPDATE CURRENT_TIMESTAMP, note TEXT DEFAULT 'NOW()');""")
+
+    schema = read_schemas(spark, str(script), moment)["notes"]
+    loaded = load("INSERT INTO notes (id) VALUES (1);", schema)
+
+    assert loaded == [(1, moment.date(), moment, moment, "NOW()")]
+
+
 def test_a_file_cut_between_two_rows_fails(load):
     with pytest.raises(ValueError, match="cut short"):
         load("INSERT INTO notes VALUES (1,'a');\nINSERT INTO notes VALUES\n(2,'b')", multiline=True)

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from reelmart.cli import main
@@ -32,6 +34,38 @@ def test_from_extracts_to_answers(spark, extracts, database, tmp_path, monkeypat
     assert "revenue-by-country" in capsys.readouterr().out
 
 
+def test_from_a_delivery_to_lookups(spark, extracts, tmp_path):
+    def result(*arguments, column):
+        output = tmp_path / f"{arguments[0]}-result"
+        assert run("--output", output, *arguments) == 0
+        return [value for (value,) in values(spark.read.parquet(str(output)), column)]
+
+    warehouse, arranged, index, old = (tmp_path / name for name in ("w", "a", "i", "o"))
+
+    assert run("deliver", 1, extracts, warehouse) == run("arrange", warehouse, arranged) == 0
+    assert run("index", extracts, index) == run("snapshot", extracts, old) == 0
+
+    assert max(result("refresh", warehouse, column="nb_rentals")) == 5
+    assert result("find", "film_id", 2, arranged, column="payment_id") == [2, 3, 4]
+    assert result("search", index, "beta", "Gamma", column="film_id") == [2, 3]
+    assert set(result("capture", old, old, tmp_path / "feed", column="differing_ranges")) == {0}
+    assert "unpaid" in result("settle", tmp_path / "m", "--extracts", extracts, column="status")
+
+
+def test_an_erasure_fails_until_the_old_files_are_gone(extracts, tmp_path, caplog):
+    deleted = [{"customer_id": 3, "op": "delete", "replaced_at": "2006-01-01"}]
+    remaining = {"customers": small_chain.TABLES["customers"][:2], "customer_history": deleted}
+    later = write_extracts(tmp_path / "later", **small_chain.TABLES | remaining)
+    assert run("load", extracts, tmp_path / "warehouse") == 0
+
+    assert run("erase", later, tmp_path / "warehouse") == 1
+
+    for message in caplog.messages:
+        if message.startswith(f"remove {tmp_path}"):
+            Path(message.removeprefix("remove ")).unlink()
+    assert run("erase", later, tmp_path / "warehouse") == 0
+
+
 def test_query_parameters_are_typed(spark, extracts, tmp_path):
     parameters = ("--set", "as_of=2005-07-15", "--set", "min_purchases=1", "--set", "min_amount=5")
 

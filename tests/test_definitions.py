@@ -15,6 +15,7 @@ WITHOUT_DEFINITION = {
     "actor_separation",
     "approx_active_customers",
     "approx_duration_quantiles",
+    "catalogue_edit_apply",
     "customer_churn_model",
     "customer_households",
     "customer_taste_clusters",
