@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_summary, with_group_totals
-from reelmart.sources.scratch import materialize, materialize_measuring, new_folder
+from reelmart.sources.scratch import LoopState, materialize, materialize_measuring, new_folder
 
 # The distances at which a search rewrites its memberships without the nodes it has left behind.
 _PRUNING_DISTANCES = (5, 20, 80, 320)
@@ -26,9 +26,10 @@ def components(members: DataFrame) -> DataFrame:
     """
     stars = with_group_totals(members, ["group"], F.min("node").alias("root"))
     links = stars.where(F.col("node") != F.col("root")).select("node", "root").distinct()
-    links, moved = materialize_measuring(links, F.count("*"))
+    state = LoopState()
+    links, moved = state.advance(links, F.count("*"))
     while moved:
-        links, moved = materialize_measuring(_small_star(_large_star(links)), F.count_if("moved"))
+        links, moved = state.advance(_small_star(_large_star(links)), F.count_if("moved"))
     return links.select("node", "root")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_summary, with_group_totals
-from reelmart.sources.scratch import materialize, materialize_measuring
+from reelmart.sources.scratch import LoopState, materialize, materialize_measuring
 
 # A pool pays the receivers of a group, or a single node.
 _OF_GROUP, _OF_NODE = range(2)
@@ -66,13 +66,14 @@ def pagerank(
     total, stranded = 1.0, dead_ends / (weight + size)
     movement = F.max(F.abs(F.col("score") - F.col("before")) - F.col("score") * _NOISE)
     sums = F.sum("score"), F.sum(F.when(is_dead_end, F.col("score")).otherwise(0.0))
+    state = LoopState()
     while True:
         for_all = ((1 - damping) * total + damping * stranded) / size
         for _ in range(_STEPS_PER_QUERY - 1):
             scores = step(scores, for_all)
         before = scores.toDF("node", "before").join(nodes, "node")
         compared = step(scores, for_all).join(before, "node")
-        compared, moved, total, stranded = materialize_measuring(compared, movement, *sums)
+        compared, moved, total, stranded = state.advance(compared, movement, *sums)
         scores = compared.select("node", "score")
         if moved <= for_all * relative_error / (2 + relative_error):
             return scores.select("node", (F.col("score") / total).alias("score"))

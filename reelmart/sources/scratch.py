@@ -112,3 +112,21 @@ def materialize_measuring(rows: DataFrame, *aggregates: Column, folder: str | No
     named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
     stored = materialize(rows.observe(measured, *named), folder)
     return stored, *(measured.get[name] for name in names)
+
+
+class LoopState:
+    """Materializes the successive states of a loop, and removes each once the next is written."""
+
+    def __init__(self):
+        self._folder = None
+
+    def advance(self, rows: DataFrame, *aggregates: Column) -> tuple:
+        """As ``materialize_measuring``. The state before can no longer be read afterwards."""
+        spark, earlier = rows.sparkSession, self._folder
+        steps = _steps_folder.get()
+        self._folder = f"{steps}/{uuid4().hex}" if steps else new_folder(spark, "state")
+        state = materialize_measuring(rows, *aggregates, folder=self._folder)
+        if earlier:
+            file_system, made = files.locate(spark, earlier)
+            file_system.delete(made, True)
+        return state

@@ -1,12 +1,18 @@
 from pathlib import Path
-from urllib.parse import urlparse
-
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.sources import files
-from reelmart.sources.scratch import materialize, releasing_steps, scratch_root, temporary_folder
+from reelmart.sources.scratch import (
+    LoopState,
+    materialize,
+    releasing_steps,
+    scratch_root,
+    temporary_folder,
+)
 
 
 def session(master: str, setting: str | None) -> Mock:
@@ -49,3 +55,13 @@ def test_an_operator_leaves_only_its_result_behind(spark):
     assert sorted(row.id for row in result.collect()) == [4, 8]
     step_files = [Path(urlparse(name).path) for step in steps for name in step.inputFiles()]
     assert step_files and not any(map(Path.exists, step_files))
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = LoopState()
+    first, _ = state.advance(spark.range(3), F.count("*"))
+
+    second, total = state.advance(first.selectExpr("id + 1 AS id"), F.sum("id"))
+
+    assert (second.count(), total) == (3, 6)
+    assert not any(Path(urlparse(name).path).exists() for name in first.inputFiles())

@@ -2,9 +2,11 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +87,22 @@ def largest_task_share(rows: DataFrame, at_least: int) -> float:
     return max(shares)
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that a block's stages have ``shuffled`` and ``read``, by the time it ends."""
+    context, group, counted = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counted
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        counted.update(shuffled=attempt.shuffleWriteRecords(), read=attempt.inputRecords())
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
