@@ -7,6 +7,7 @@ each is compared with the bucket's centre only. Buckets that these stars leave i
 are finished by an exact join, so no link within a bucket is lost.
 """
 
+from functools import partial
 from math import ceil, log
 
 import numpy as np
@@ -14,11 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from reelmart.llm.classes import with_component_id
 from reelmart.llm.columns import text_or_empty, unused_name
-from reelmart.llm.set_links import connect_rest, connect_stars
+from reelmart.llm.set_links import connect_rest, connect_stars, digests, full_sets
 from reelmart.llm.tasks import with_computed
 from reelmart.llm.words import expand, hash_words, mix, sorted_sets, split_at_spaces
 from reelmart.operators.joins import join_salted, join_summary
@@ -51,7 +51,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
 
     def sketch(part: pa.Array) -> list:
         sets = shingle_sets(part, width)
-        return [pc.list_value_length(sets).to_numpy(), _digests(sets), _buckets(sets, bands)]
+        return [pc.list_value_length(sets).to_numpy(), digests(sets), _buckets(sets, bands)]
 
     schema = "n_shingles long, digest binary, buckets array<long>"
     sketches = materialize(with_computed(texts, F.col("text"), schema, sketch).drop("text"))
@@ -64,7 +64,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     )
 
     members = _shared_buckets(nodes)
-    sets = _full_sets(texts, nodes.join(members, "node", "left_semi"), width)
+    candidates = nodes.join(members, "node", "left_semi")
+    sets = full_sets(texts, candidates, partial(shingle_sets, width=width))
     linked = connect_stars(members, sets, percent)
     linked = connect_rest(linked, sets.join(_unsettled(members, linked), "node"), percent)
 
@@ -159,34 +160,12 @@ def _buckets(sets: pa.ListArray, bands: int) -> list[np.ndarray]:
     return buckets
 
 
-def _digests(sets: pa.ListArray) -> list[bytes]:
-    return [xxh3_128_digest(tokens) for tokens in sets.to_numpy(zero_copy_only=False)]
-
-
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
     return materialize(join_summary(members, sizes.where(F.col("bucket_size") > 1), ["bucket"]))
 
 
-def _full_sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
-    """Shingle the candidates again. Sets are larger than texts, so the others' are never stored."""
-
-    def shingle(part: pa.Array) -> list:
-        sets = shingle_sets(part, width)
-        return [sets, _digests(sets)]
-
-    wanted = materialize(candidates.select("node", "digest", F.col("first_id").alias("doc_id")))
-    likely, _ = split_by_filter(texts, wanted, "doc_id")
-    schema = "tokens array<long>, own_digest binary"
-    return materialize(
-        with_computed(likely.join(wanted, "doc_id"), F.col("text"), schema, shingle)
-        .where(F.col("own_digest") == F.col("digest"))
-        .select("node", F.size("tokens").cast("long").alias("size"), "tokens")
-        .dropDuplicates(["node"])
-    )
-
-
 def _unsettled(members: DataFrame, linked: DataFrame) -> DataFrame:
     """The nodes of buckets that hold a pair which is neither connected nor compared."""
     placed = members.where(F.col("bucket_size") > 2).join(linked, "node")

@@ -4,13 +4,18 @@ A table of sets has ``node``, ``size`` and ``tokens``, the distinct hashes. Two
 ``100 * intersection >= percent * union``, and every link is confirmed on the full sets.
 """
 
+from collections.abc import Callable
 from math import log
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from reelmart.llm.classes import merge
+from reelmart.llm.tasks import with_computed
 from reelmart.operators.joins import join_summary, with_group_totals
+from reelmart.operators.membership import split_by_filter
 from reelmart.sources.scratch import materialize
 
 _BITMAP_WORDS = [f"bits_{index}" for index in range(8)]
@@ -30,6 +35,34 @@ def lengths_allow(size: Column, other_size: Column, percent: int) -> Column:
     ).cast("long")
 
 
+def digests(sets: pa.ListArray) -> list[bytes]:
+    """A 128-bit hash of each sorted set, by which equal sets become one node."""
+    return [xxh3_128_digest(tokens) for tokens in sets.to_numpy(zero_copy_only=False)]
+
+
+def full_sets(
+    texts: DataFrame, candidates: DataFrame, make_sets: Callable[[pa.Array], pa.ListArray]
+) -> DataFrame:
+    """Make the sets of some nodes again, from the text of their ``first_id`` and ``digest``.
+
+    Sets are about as large as texts, so those of other nodes are never stored.
+    """
+
+    def remake(part: pa.Array) -> list:
+        sets = make_sets(part)
+        return [sets, digests(sets)]
+
+    wanted = materialize(candidates.select("node", "digest", F.col("first_id").alias("doc_id")))
+    likely, _ = split_by_filter(texts, wanted, "doc_id")
+    schema = "tokens array<long>, own_digest binary"
+    return materialize(
+        with_computed(likely.join(wanted, "doc_id"), F.col("text"), schema, remake)
+        .where(F.col("own_digest") == F.col("digest"))
+        .select("node", F.size("tokens").cast("long").alias("size"), "tokens")
+        .dropDuplicates(["node"])
+    )
+
+
 def connect_stars(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare each member of a bucket with the bucket's centre; return ``node`` and ``component``.
 

@@ -11,17 +11,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.classes import with_component_id
-from reelmart.llm.columns import text_or_empty
-from reelmart.llm.set_links import connect_rest, connect_stars, length_class, lengths_allow
+from reelmart.llm.columns import text_or_empty, unused_name
+from reelmart.llm.set_links import (
+    connect_rest,
+    connect_stars,
+    digests,
+    full_sets,
+    length_class,
+    lengths_allow,
+)
 from reelmart.llm.tasks import with_computed
-from reelmart.llm.words import find_lower_case, hash_words, mix, sorted_sets
+from reelmart.llm.words import expand, find_lower_case, hash_words, mix, sorted_sets
 from reelmart.operators.joins import join_salted, with_group_totals
-from reelmart.sources.scratch import materialize
+from reelmart.operators.membership import split_by_filter
+from reelmart.sources.scratch import materialize, releasing_steps
 
 # Articles, prepositions, conjunctions and auxiliaries of English, French, German and Spanish.
 COMMON_WORDS = frozenset(
@@ -35,6 +44,8 @@ COMMON_WORDS = frozenset(
 
 _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+|^[^\p{L}\p{M}\p{N}]+$")
 _HEX_DIGITS = 16
+# A prefix is lengthened by one signature in this many, so that a few chance matches do not pass.
+_PREFIX_SURPLUS = 5
 
 
 @dataclass(frozen=True)
@@ -75,7 +86,8 @@ def fingerprint(docs: DataFrame, spots: Spots = Spots(), **texts: str) -> DataFr
 
     It depends on nothing but the text, and ignores case, spacing and punctuation next to words. A
     text that is null or has only white space has the empty fingerprint. Other columns are given as
-    ``result_name="text column"``, and share one pass and one Python worker.
+    ``result_name="text column"``, and share one pass and one Python worker. Repeated rows all stay,
+    columns with the results' names are replaced, and an empty table gives no rows.
     """
     texts = texts or {"fingerprint": "text"}
 
@@ -106,6 +118,17 @@ def likeness(left: Column, right: Column, percent: int = 0) -> Column:
     return F.when(left == right, 1.0).when(lengths_allow(*sizes, percent), jaccard).otherwise(0.0)
 
 
+def compare(docs: DataFrame, percent: int = 0, spots: Spots = Spots(), **others: str) -> DataFrame:
+    """Add the ``fingerprint`` of ``text``, and compare it with other texts of the same row.
+
+    Each ``name="text column"`` adds ``name_fingerprint``, and their ``likeness`` as ``near_name``.
+    """
+    names = {f"{name}_fingerprint": text for name, text in others.items()}
+    own = F.col("fingerprint")
+    near = {f"near_{name}": likeness(own, F.col(f"{name}_fingerprint"), percent) for name in others}
+    return fingerprint(docs, spots, fingerprint="text", **names).withColumns(near)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, spots: Spots = Spots()) -> DataFrame:
     """For each row only ``doc_id``, ``n_signatures``, ``component_id`` and ``kept``.
 
@@ -113,35 +136,90 @@ def near_duplicates(docs: DataFrame, percent: int = 80, spots: Spots = Spots())
     id that links lead to, and that document is kept. No link is missed: sets are partitioned by
     length, and within neighbouring partitions an inverted index is pruned by bounds on the
     similarity. An empty fingerprint is linked with nothing, nor is a row with a null id, whose
-    component is null. Rows that share an id are each judged by their own text.
+    component is null. Rows that share an id are each judged by their own text, and an empty table
+    gives no rows.
     """
-    printed = materialize(
-        fingerprint(docs.select("doc_id", "text"), spots=spots).select(
-            "doc_id",
-            "fingerprint",
-            signature_count(F.col("fingerprint")).alias("size"),
-            F.unhex(F.sha2("fingerprint", 256)).alias("digest"),
-        )
-    )
+    return _classes(docs, percent, spots).drop("variant")
+
+
+def with_classes(docs: DataFrame, percent: int = 80, spots: Spots = Spots()) -> DataFrame:
+    """The same rows with the ``component_id`` and ``kept`` of ``near_duplicates``.
+
+    Columns with these names are replaced. Nearly none of the kept rows are shuffled.
+    """
+    row, component = unused_name(), unused_name()
+    dropped = _classes(docs, percent, spots).where("NOT kept")
+    named = dropped.select(F.struct("doc_id", "variant"), "component_id").toDF(row, component)
+    doubtful, clear = split_by_filter(docs, dropped, "doc_id")
+    keyed = doubtful.withColumn(row, F.struct("doc_id", _variant()))
+    judged = keyed.join(named.distinct(), row, "left")
+    results = {"component_id": F.coalesce(component, "doc_id"), "kept": F.isnull(component)}
+    rows = judged.drop(row).union(clear.withColumn(component, F.lit(None)))
+    return rows.withColumns(results).drop(component)
+
+
+@releasing_steps
+def _classes(docs: DataFrame, percent: int, spots: Spots) -> DataFrame:
+    def sketch(part: pa.Array) -> list:
+        sets = spots.signatures(part)
+        sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
+        lengths = sizes * (100 - percent) // 100 - (-sizes // _PREFIX_SURPLUS)
+        lengths = np.minimum(lengths, sizes)
+        _, places = expand(sets.offsets.to_numpy()[:-1], lengths)
+        offsets = np.append(0, lengths.cumsum()).astype(np.int32)
+        return [sizes, digests(sets), pa.ListArray.from_arrays(offsets, sets.values.take(places))]
+
+    texts = docs.select("doc_id", text_or_empty("text").alias("text"))
+    numbered = texts.select("*", _variant(), F.monotonically_increasing_id().alias("serial"))
+    schema = "size long, digest binary, prefix array<long>"
+    sketches = materialize(with_computed(numbered, F.col("text"), schema, sketch).drop("text"))
     takes_part = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    tokens = F.transform(F.split(F.first("fingerprint"), " "), lambda spot: F.xxhash64(spot))
-    sets = materialize(
-        printed.where(takes_part)
-        .groupBy("digest", "size")
-        .agg(F.min("doc_id").alias("first_id"), tokens.alias("tokens"))
+    nodes = materialize(
+        _screened(sketches.where(takes_part), percent)
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("first_id"), F.bool_or("may_link").alias("may_link"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+
+    sets = full_sets(texts, nodes.where("may_link"), spots.signatures)
     families = connect_stars(_likely_families(sets, percent), sets, percent)
     linked = connect_rest(families, sets, percent)
-    named = with_component_id(sets, linked).select("digest", "component_id")
+    named = with_component_id(nodes, linked).select("digest", "component_id")
     component_id = F.when(takes_part, F.col("component_id")).otherwise(F.col("doc_id"))
     return (
-        join_salted(printed, named, ["digest"], "doc_id", "left")
-        .select("doc_id", F.col("size").alias("n_signatures"), component_id.alias("component_id"))
+        join_salted(sketches.drop("prefix"), named, ["digest"], "doc_id", "left")
+        .withColumns({"n_signatures": F.col("size"), "component_id": component_id})
+        .select("doc_id", "variant", "n_signatures", "component_id")
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 
+def _screened(sketches: DataFrame, percent: int) -> DataFrame:
+    """Tell from each set's ``prefix``, its least hashes, whether it ``may_link`` to any other.
+
+    Linked sets share one of their first signatures, and one more for each that both prefixes are
+    lengthened by (Wang et al., "Can We Beat the Prefix Filtering?", 2012). Too many that no other
+    prefix has therefore rule a set out, before any pair is formed.
+    """
+    unshared = (
+        sketches.select("serial", F.explode("prefix").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("holders"), F.min("serial").alias("serial"))
+        .where("holders = 1")
+        .groupBy("serial")
+        .count()
+    )
+    needed = F.ceil(F.col("size") * percent / (100 * _PREFIX_SURPLUS))
+    rows = sketches.select("serial", "doc_id", "digest", (F.size("prefix") - needed).alias("spare"))
+    may_link = F.zeroifnull("count") <= F.col("spare")
+    return rows.join(unshared, "serial", "left").withColumn("may_link", may_link)
+
+
+def _variant() -> Column:
+    """What tells apart the rows that share an id."""
+    return F.xxhash64(text_or_empty("text")).alias("variant")
+
+
 def _likely_families(sets: DataFrame, percent: int) -> DataFrame:
     """Buckets of sets with like length and the same least or greatest hash.
 

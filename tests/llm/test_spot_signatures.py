@@ -4,7 +4,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelmart.llm.spot_signatures import Spots, fingerprint, likeness, near_duplicates
+from reelmart.llm.ring import with_next_text
+from reelmart.llm.spot_signatures import (
+    Spots,
+    compare,
+    fingerprint,
+    likeness,
+    near_duplicates,
+    with_classes,
+)
 from tests.llm.support import alike, by_id, documents, edited, prose, smallest_reachable
 from tests.support import values
 
@@ -70,3 +78,32 @@ def test_classes_equal_brute_force(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_sets_exactly_at_the_threshold_survive_the_screening(spark):
+    texts = [" ".join(f"w{n}x{place}" for place in range(5 * n)) for n in range(1, 30)]
+    texts += [" ".join(text.split()[len(text.split()) // 5 :]) for text in texts]
+    rows = [*enumerate(texts), (29, "another text with the same id"), (None, texts[0]), (90, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("kept", F.lit("own"))
+
+    result = with_classes(docs.coalesce(2))
+
+    expected = [(n, text, n < 29, n % 29) for n, text in enumerate(texts)]
+    expected += [(*row, True, row[0]) for row in rows[len(texts) :]]
+    assert sorted(values(result), key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("count", [0, 1, 8])
+def test_each_text_is_compared_with_the_next_in_a_ring(spark, count):
+    ids = [None, -(2**63), 5, 5, 7, 2**62 + 1, 2**62 + 3, 2**63 - 1][:count]
+    texts = ["the sea is wide", "the sea is", "a", "a tale", None, "", "é" * 9999, "the sea"][:count]
+    docs = spark.createDataFrame(zip(ids, texts), "doc_id long, text string").coalesce(2)
+
+    result = compare(with_next_text(docs.withColumn("range", F.lit("own"))), next="next_text")
+
+    following = [text or "" for text in texts[1:] + texts[:1]]
+    assert values(result, "doc_id", "text", "next_text") == list(zip(ids, texts, following))
+    for row in result.collect():
+        a, b = plain_signatures(row.text or ""), plain_signatures(row.next_text)
+        assert row.near_next == pytest.approx(1 if a == b else len(a & b) / len(a | b))
+        assert row.range == "own"
