@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's, and other helpers shared by the tests."""
 
+import json
 import math
 import os
 from collections import Counter
@@ -88,19 +89,25 @@ def largest_task_share(rows: DataFrame, at_least: int) -> float:
 
 
 @contextmanager
-def counting_rows(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that a block's stages have ``shuffled`` and ``read``, by the time it ends."""
-    context, group, counted = spark.sparkContext, uuid4().hex, Counter()
-    context.setLocalProperty("spark.jobGroup.id", group)
+def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Once a block ends, tell from an event log in ``folder`` how many rows it ``shuffled``."""
+    context, jvm, name, counted = spark._jsc.sc(), spark._jvm, uuid4().hex, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.addSparkListener(log)
     try:
         yield counted
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    for stage in {stage for job in jobs for stage in job.stageIds}:
-        attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
-        counted.update(shuffled=attempt.shuffleWriteRecords(), read=attempt.inputRecords())
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with open(folder / name, encoding="utf-8") as events:
+        for metrics in filter(None, (json.loads(line).get("Task Metrics") for line in events)):
+            counted["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
 @contextmanager
