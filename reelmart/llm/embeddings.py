@@ -1,35 +1,31 @@
 """Find near-duplicate embeddings: the components of the links in an NN-descent graph.
 
-Equal vectors are one node. A component in which some list is saturated may hold more links than its
-lists do, so it is compared exactly with all vectors around it, merged with those that it is linked
-to, and counted exactly. Recall is then audited against brute force, and the search goes on with
-more seeds until it passes.
+Equal vectors are one node. The entries of the graph that reach the threshold are its links, and the
+components in which links overflow the lists are finished exactly. Recall is then audited against
+brute force, and the descent starts again from further seeds until it passes.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from math import acos, cos, pi
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm import vector_kernels
+from reelmart.llm import dense_components, vector_kernels
 from reelmart.llm.classes import merge, with_component_id
 from reelmart.llm.nn_descent import Descent
-from reelmart.llm.tasks import map_batches
-from reelmart.operators.joins import join_salted, join_summary, with_group_totals
-from reelmart.sources.scratch import materialize, materialize_measuring
+from reelmart.llm.tasks import with_computed
+from reelmart.llm.vector_joins import link_counts, with_cosine
+from reelmart.llm.vector_kernels import SKETCH_ERROR
+from reelmart.operators.joins import join_salted, join_summary
+from reelmart.sources.scratch import materialize, materialize_measuring, releasing_steps
 
-_BLOCK_SIZE = 1024
-_SEARCHES = 6
+_SEARCHES = 8
 
 
+@releasing_steps
 def near_duplicates(
     vectors: DataFrame,
     descent: Descent = Descent(),
     min_recall: float = 0.99,
-    audit_size: int = 1024,
+    audit_every: int = 50,
 ) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``: its links and its class of near duplicates.
 
@@ -37,44 +33,48 @@ def near_duplicates(
     ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that links lead to),
     ``kept`` (whether that is its own) and ``audited_recall``, and no other column.
 
-    No false link is made, but one can be missed. ``audit_size`` vectors, chosen by hash, are
-    compared with all others, and ``audited_recall`` is the mean share of their links that was
-    found. While it is below ``min_recall`` the seeds are doubled; if five doublings do not help,
-    that is an error.
+    No false link is made, but one can be missed. Every vector whose id is divisible by
+    ``audit_every`` is compared with all others, and ``audited_recall`` is the mean share of their
+    links that was found, or null if they have none. While it is below ``min_recall`` the descent
+    goes on from as many new seeds as it has had; failing that seven times is an error.
 
     A vector that is null, empty, zero or not finite throughout is linked with nothing, as are
     vectors of different dimensions with one another. So is a row with a null id, which is kept and
-    has a null component. Repeated rows are linked with each other.
+    has a null component. Repeated rows are linked with each other, equally near vectors all count,
+    and an empty table gives no rows.
     """
     embedding = F.col("embedding")
     finite = F.forall(embedding, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
     usable = F.col("vec_id").isNotNull() & finite & F.exists(embedding, lambda value: value != 0)
     digest = F.struct(F.xxhash64(embedding), F.xxhash64(F.size(embedding), embedding))
     rows = vectors.select("vec_id", embedding, F.when(usable, digest).alias("digest"))
-    nodes, node_count = materialize_measuring(
+    distinct = (
         rows.where(usable)
         .groupBy("digest")
         .agg(
             F.min("vec_id").alias("first_id"),
             F.count("*").alias("copies"),
+            F.bool_or(F.col("vec_id") % audit_every == 0).alias("audited"),
             F.first(embedding).alias("vector"),
         )
-        .withColumn("node", F.monotonically_increasing_id()),
-        F.count("*"),
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    truth = _true_link_counts(nodes, descent.threshold, audit_size)
+    nodes, node_count = materialize_measuring(as_nodes(distinct), F.count("*"))
+    truth = _true_link_counts(nodes, descent.threshold)
 
-    graph, partitions = None, range(descent.partitions_needed(node_count))
+    graph, orders = None, range(descent.seeds)
     for _ in range(_SEARCHES):
-        graph = descent.search(nodes, node_count, partitions, graph)
-        linked = _linked_nodes(nodes, graph, descent.threshold)
-        if (recall := _recall(truth, linked)) >= min_recall:
+        graph = descent.search(nodes, node_count, orders, graph)
+        linked = _listed_links(nodes, graph, descent.threshold)
+        linked = dense_components.complete(linked, nodes, graph, descent)
+        recall = _recall(truth, linked)
+        if recall is None or recall >= min_recall:
             break
-        partitions = range(partitions.stop, 2 * partitions.stop)
+        orders = range(orders.stop, 2 * orders.stop)
     else:
         raise RuntimeError(f"recall is {recall:.4f} after {_SEARCHES} searches")
 
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    n_links = F.zeroifnull("links") + F.col("copies") - 1
     named = (
         with_component_id(nodes, linked)
         .join(linked, "node", "left")
@@ -83,200 +83,46 @@ def near_duplicates(
     component_id = F.coalesce("component_id", "vec_id")
     return join_salted(rows.drop("embedding"), named, ["digest"], "vec_id", "left").select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),
         F.col("vec_id").eqNullSafe(component_id).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
-    )
-
-
-def _linked_nodes(nodes: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
-    """The ``component`` of each node that has a link, and its ``links``, counted in rows."""
-    edges = graph.where(F.col("cosine") >= threshold).select("node", "other").toDF("a", "b")
-    listed = (
-        edges.union(edges.select("b", "a"))
-        .distinct()
-        .join(nodes.select(F.col("node").alias("b"), "copies"), "b")
-        .groupBy(F.col("a").alias("node"))
-        .agg(F.sum("copies").alias("listed"))
-    )
-    linked = materialize(merge(listed.withColumn("component", F.col("node")), edges))
-    members, member_count = _dense_members(nodes, graph, linked)
-    if not member_count:
-        return linked.withColumnRenamed("listed", "links")
-
-    unchecked, checked_count = members, 0
-    while checked_count < member_count:
-        crossing = _crossing_links(unchecked, nodes, linked, threshold)
-        if crossing.isEmpty():
-            break
-        reached = crossing.select(F.col("b").alias("node")).distinct()
-        widened = linked.join(reached, "node", "full")
-        widened = widened.withColumn("component", F.coalesce("component", "node"))
-        linked = materialize(merge(widened, crossing))
-        checked, checked_count = members, member_count
-        members, member_count = _dense_members(nodes, graph, linked)
-        unchecked = members.join(checked, "node", "left_anti")
-    counted = linked.join(_count_exactly(members, threshold), "node", "left")
-    return materialize(counted.withColumn("links", F.coalesce("links", "listed")).drop("listed"))
-
-
-def _dense_members(nodes: DataFrame, graph: DataFrame, linked: DataFrame) -> tuple[DataFrame, int]:
-    """The nodes of components with a saturated list, and their number.
-
-    ``closeness`` is the cosine with the centre, the node that the component is named after.
-    """
-    saturated = graph.where("saturated").select("node")
-    dense = linked.join(saturated, "node", "left_semi").select("component").distinct()
-    centres = dense.join(nodes.select("node", "vector").toDF("component", "centre"), "component")
-    members = join_summary(linked, centres, ["component"]).join(nodes, "node")
-    closeness = _cosine(F.col("vector"), F.col("centre")).alias("closeness")
-    return materialize_measuring(
-        members.select("component", "node", "copies", "vector", closeness), F.count("*")
-    )
-
-
-def _crossing_links(
-    members: DataFrame, nodes: DataFrame, linked: DataFrame, threshold: float
-) -> DataFrame:
-    """Every pair of a member's component ``a`` and another, ``b``, that the member is linked to.
-
-    By the triangle inequality, only a vector within the members' radius plus the threshold's angle
-    of their centre can be linked to one of them. Just those are compared with the members.
-    """
-    radius = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.min("closeness"))))
-    # The margin keeps rounding from ruling out a link.
-    bar = F.cos(F.least(radius + acos(threshold), F.lit(pi))) - 1e-5
-    vectors = nodes.select(F.size("vector").alias("group"), "node", "vector")
-    bars = members.groupBy(F.col("component").alias("node")).agg(bar.alias("bar"))
-    component = F.coalesce("component", "node")
-    outsiders = materialize(
-        _close_pairs(vectors.join(bars, "node"), vectors)
-        .toDF("group", "node")
-        .join(linked, "node", "left")
-        .where(component != F.col("group"))
-        .join(nodes, "node")
-        .select("group", component.alias("node"), "vector")
-    )
-    if outsiders.isEmpty():
-        return outsiders.select("group", "node").toDF("a", "b")
-    insiders = members.select(
-        F.col("component").alias("group"),
-        F.col("component").alias("node"),
-        "vector",
-        F.lit(threshold).alias("bar"),
-    )
-    return materialize(_close_pairs(insiders, outsiders).distinct())
-
-
-def _close_pairs(askers: DataFrame, others: DataFrame) -> DataFrame:
-    """Pair an asker's ``node`` with each other's in its ``group`` whose cosine meets its ``bar``.
-
-    Both sides are dealt into blocks, and each pair of blocks is compared by itself.
-    """
-    asks = F.col("asks")
-    rows = askers.withColumn("asks", F.lit(True)).unionByName(
-        others.withColumns({"asks": F.lit(False), "bar": F.lit(0.0)})
-    )
-    sized = with_group_totals(
-        rows,
-        ["group"],
-        F.ceil(F.count_if(asks) / _BLOCK_SIZE).alias("lefts"),
-        F.ceil(F.count_if(~asks) / _BLOCK_SIZE).alias("rights"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
-    def blocks(is_own_side: Column, count: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("vector"), count))
-        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), count - 1)))
 
-    tiles = (
-        sized.where(F.least("lefts", "rights") > 0)
-        .withColumn("left", blocks(asks, F.col("lefts")))
-        .withColumn("right", blocks(~asks, F.col("rights")))
-        .drop("lefts", "rights")
+def as_nodes(vectors: DataFrame) -> DataFrame:
+    """Add to each ``node`` and ``vector`` what a descent needs. Each is a family of its own."""
+    sketched = with_computed(
+        vectors, F.col("vector"), "sketch binary", lambda part: [vector_kernels.sketches(part)]
     )
-    keys = ["group", "left", "right"]
-    return vector_kernels.map_groups(tiles, keys, "a long, b long", vector_kernels.close_pairs)
+    return sketched.withColumn("family", F.col("node"))
 
 
-def _count_exactly(members: DataFrame, threshold: float) -> DataFrame:
-    """The ``links`` of each member of a dense component, without writing out a pair.
+def _listed_links(nodes: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
+    """The ``component`` and ``links``, counted in rows, of each node that is linked or saturated.
 
-    Members within half the threshold's angle of the centre form the core. They are all linked by
-    the triangle inequality, so a huge group of close copies costs linear work. The others are
-    compared with the rest of their component block by block, each pair of blocks as a task of its
-    own.
+    Entries too near the threshold for sketches to tell are decided by the vectors themselves.
     """
-    in_core = F.col("closeness") > cos(acos(threshold) / 2) + 1e-9
-    is_core, blocks = F.col("core"), F.col("fringe_blocks") + F.col("core_blocks")
-    sized = with_group_totals(
-        members.withColumn("core", in_core),
-        ["component"],
-        F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
-        F.ceil(F.count_if(is_core) / _BLOCK_SIZE).alias("core_blocks"),
-        F.ceil(F.count_if(~is_core) / _BLOCK_SIZE).alias("fringe_blocks"),
-    )
-    draw = F.xxhash64("node")
-    block = F.when(is_core, F.col("fringe_blocks") + F.pmod(draw, F.col("core_blocks")))
-    partners = F.when(is_core, F.col("fringe_blocks")).otherwise(blocks)
-    tiles = (
-        sized.where(F.col("fringe_blocks") > 0)
-        .withColumn("block", block.otherwise(F.pmod(draw, F.col("fringe_blocks"))))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
-        .select("component", "left", "right", "block", "node", "copies", "vector")
-    )
-    count = partial(vector_kernels.count_links, threshold=threshold)
-    by_tile = vector_kernels.map_groups(
-        tiles, ["component", "left", "right"], "node long, links long", count
-    )
-    within_core = sized.where(is_core).select("node", F.col("core_copies") - F.col("copies"))
-    return by_tile.union(within_core).groupBy("node").agg(F.sum("links").alias("links"))
-
-
-def _cosine(left: Column, right: Column) -> Column:
-    """The cosine of two vectors, or -1 if their lengths are too extreme to square."""
-
-    def dot(first: Column, second: Column) -> Column:
-        products = F.zip_with(first, second, lambda x, y: x.cast("double") * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-    squares = dot(left, left), dot(right, right)
-    ordinary = (F.least(*squares) > 1e-150) & (F.greatest(*squares) < 1e150)
-    return F.when(ordinary, dot(left, right) / F.sqrt(squares[0] * squares[1])).otherwise(-1.0)
-
-
-def _true_link_counts(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
-    """Compare a bounded sample with all nodes; return ``true_links`` for those that have any."""
-    drawn = nodes.orderBy(F.xxhash64("digest")).limit(audit_size)
-    sample = drawn.select("node", "vector").toArrow()
-    sampled_nodes = sample["node"].to_numpy()
-    queries = nodes.sparkSession.sparkContext.broadcast(
-        {
-            rows.shape[1]: (sampled_nodes[places], rows)
-            for places, rows in vector_kernels.by_dimension(sample["vector"].combine_chunks())
-        }
-    )
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        blocks = (
-            batch[start : start + _BLOCK_SIZE]
-            for batch in batches
-            for start in range(0, len(batch), _BLOCK_SIZE)
-        )
-        for block in blocks:
-            for places, rows in vector_kernels.by_dimension(block["vector"]):
-                if rows.shape[1] in queries.value:
-                    asked, asked_rows = queries.value[rows.shape[1]]
-                    others = asked[:, None] != block["node"].to_numpy()[places]
-                    linked = (asked_rows @ rows.T >= threshold) & others
-                    counts = linked @ block["copies"].to_numpy()[places]
-                    yield [asked[counts > 0], counts[counts > 0]]
-
-    counts = map_batches(nodes.select("node", "copies", "vector"), "node long, links long", count)
-    return materialize(counts.groupBy("node").agg(F.sum("links").alias("true_links")))
-
-
-def _recall(truth: DataFrame, linked: DataFrame) -> float:
-    found = F.least(F.coalesce("links", F.lit(0)) / F.col("true_links"), F.lit(1.0))
-    return truth.join(linked, "node", "left").agg(F.coalesce(F.avg(found), F.lit(1.0))).first()[0]
+    margin = F.col("cosine") - threshold
+    doubtful = graph.where(F.abs(margin) <= SKETCH_ERROR).select("node", "other")
+    confirmed = with_cosine(doubtful, nodes, "other", "cosine").where(margin >= 0)
+    certain = graph.where(margin > SKETCH_ERROR).select("node", "other")
+    edges = materialize(certain.union(confirmed.select("node", "other")).toDF("a", "b"))
+    both_ways = edges.union(edges.select("b", "a")).distinct()
+    weighed = join_summary(both_ways, nodes.select("node", "copies").toDF("b", "links"), ["b"])
+    saturated = graph.where("saturated AND rank = 1").select("node", F.lit(0).alias("links"))
+    listed = saturated.union(weighed.select("a", "links")).groupBy("node")
+    listed = listed.agg(F.sum("links").alias("links")).withColumn("component", F.col("node"))
+    return materialize(merge(listed, edges))
+
+
+def _true_link_counts(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Compare the audited nodes with all; return ``true_links`` for those that have any."""
+    columns = (F.size("vector").cast("long").alias("group"), "node", "copies", "vector")
+    counts = link_counts(nodes.where("audited").select(*columns), nodes.select(*columns), threshold)
+    return materialize(counts.where("links > 0").toDF("node", "true_links"))
+
+
+def _recall(truth: DataFrame, linked: DataFrame) -> float | None:
+    found = F.least(F.zeroifnull("links") / F.col("true_links"), F.lit(1.0))
+    return truth.join(linked, "node", "left").agg(F.avg(found)).first()[0]

@@ -2,129 +2,143 @@
 
 The method is that of Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic
 Similarity Measures" (2011): a neighbour of a neighbour is likely to be a neighbour. Nodes have
-``node``, ``first_id`` and ``vector``. A graph has one row for each entry of a node's list:
-``node``, ``other`` and ``cosine``, with ``saturated`` if links fill even the longest list.
+``node``, ``sketch`` and ``family``, and never list one of their own family. A graph has one row for
+each entry of a node's list: ``node``, ``other`` and the sketches' ``cosine``, with ``saturated`` if
+links fill even the longest list.
 """
 
 from dataclasses import dataclass
 from functools import partial
-from math import acos, ceil, cos, log, log2, nextafter, pi
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm import vector_kernels
 from reelmart.llm.tasks import with_computed
+from reelmart.llm.vector_kernels import CODE_BITS, SKETCH_ERROR
 from reelmart.operators.joins import join_summary, with_group_totals
-from reelmart.sources.scratch import materialize, materialize_measuring
+from reelmart.sources.scratch import LoopState, materialize
 
 _NO_BAR = -2.0
+# A task sorts about this many windows of a random order together, and four times as many at most.
+_WINDOWS_PER_CELL = 8
 
 
 @dataclass(frozen=True)
 class Descent:
     """A list starts with ``shortest_list`` entries and doubles whenever links fill it.
 
-    At most about ``group_size`` vectors are compared at once. The first lists come from random
-    partitions of space, enough of them that two vectors at the threshold meet with ``seed_recall``.
+    At most ``group_size`` vectors are compared at once. The first lists come from ``seeds`` random
+    orders of space, however large the table is. From the second step on, the descent ends when no
+    more than the share ``settled`` of the nodes with links have gained one.
     """
 
     threshold: float = 0.9
-    shortest_list: int = 6
-    longest_list: int = 24
-    group_size: int = 512
-    seed_recall: float = 0.995
-
-    def partitions_needed(self, node_count: int) -> int:
-        """The number of random partitions that gives ``seed_recall``."""
-        together = (1 - acos(self.threshold) / pi) ** self._planes(node_count)
-        return 1 if together == 1 else ceil(log(1 - self.seed_recall) / log(1 - together))
+    shortest_list: int = 16
+    longest_list: int = 64
+    group_size: int = 256
+    seeds: int = 3
+    settled: float = 0.005
 
     def search(
-        self, nodes: DataFrame, node_count: int, partitions: range, graph: DataFrame | None = None
+        self, nodes: DataFrame, node_count: int, orders: range, graph: DataFrame | None = None
     ) -> DataFrame:
-        """Seed a graph, or add to one, from the given partitions, and refine it until it settles.
-
-        The first step joins every node's neighbours. Later steps join only around entries that are
-        new and within twice the threshold's angle, because a link of a link can lie no farther
-        away.
-        """
-        graph, fresh = self._merge(graph, self._seed(nodes, node_count, partitions), _NO_BAR)
-        horizon = cos(min(pi, 2 * acos(self.threshold)))
-        while fresh:
-            graph, fresh = self._merge(graph, self._step(nodes, graph), horizon)
-        return graph
-
-    def _planes(self, node_count: int) -> int:
-        return max(3, ceil(log2(max(1, node_count) / self.group_size)))
-
-    def _seed(self, nodes: DataFrame, node_count: int, partitions: range) -> DataFrame:
-        planes = self._planes(node_count)
-        placed = with_computed(
-            nodes,
-            F.col("vector"),
-            "cells array<long>",
-            lambda vectors: [vector_kernels.cells(vectors, partitions, planes)],
+        """Seed a graph, or add to one, from the given random orders, and refine it."""
+        state = LoopState()
+        graph, _, _ = self._merge(state, graph, self.seed(nodes, node_count, orders))
+        for step in count(1):
+            graph, gained, linked = self._merge(state, graph, self._step(nodes, graph))
+            if step > 1 and gained <= self.settled * linked:
+                return graph
+
+    def seed(self, nodes: DataFrame, node_count: int, orders: range) -> DataFrame:
+        """Propose as neighbours the nodes that lie side by side in one of the random orders."""
+        coded = with_computed(
+            nodes.select("node", "family", "sketch"),
+            F.col("sketch"),
+            "codes array<long>",
+            lambda packed: [list(vector_kernels.codes(packed, orders))],
         )
-        cell = F.posexplode("cells").alias("partition", "cell")
-        group = F.xxhash64("dimension", F.col("partition") + partitions.start, "cell")
-        members = placed.select("node", F.size("vector").alias("dimension"), cell).select(
-            group.alias("group"), "node"
+        cell_bits = (node_count // (_WINDOWS_PER_CELL * self.group_size)).bit_length()
+        cell = F.shiftright("code", CODE_BITS - cell_bits)
+        group = F.xxhash64(F.octet_length("sketch"), F.col("order") + orders.start, cell)
+        members = (
+            materialize(coded)
+            .select("node", "family", "sketch", F.posexplode("codes").alias("order", "code"))
+            .withColumns({"group": group, "fresh": F.lit(True), "bar": F.lit(_NO_BAR)})
         )
-        return self._compare(members, nodes.withColumn("bar", F.lit(_NO_BAR)))
+        parted = _in_parts(members, 4 * _WINDOWS_PER_CELL * self.group_size)
+        return self._compare(parted.withColumn("draw", F.xxhash64("group", "node")), "code", "draw")
 
     def _step(self, nodes: DataFrame, graph: DataFrame) -> DataFrame:
         """Introduce to one another each node, those that it lists and those that list it."""
-        both_ends = F.explode(F.array("node", "other"))
+        both_ends = F.explode(F.array("own", "other"))
         members = (
-            graph.withColumn("group", both_ends)
+            graph.withColumnRenamed("node", "own")
+            .withColumn("group", both_ends)
             .withColumn("node", both_ends)
-            .select("group", "node")
-        )
-        changed = graph.where("fresh").select(both_ends.alias("group")).distinct()
-        members = join_summary(members, changed, ["group"]).distinct()
-        below_links = F.lit(nextafter(self.threshold, _NO_BAR))
-        bar = (
-            F.when(F.bool_or("saturated"), float("inf"))
-            .when(F.count("*") >= self.shortest_list, F.least(F.min("cosine"), below_links))
-            .otherwise(_NO_BAR)
+            .groupBy("group", "node")
+            .agg(F.bool_or("fresh").alias("fresh"))
         )
-        bars = graph.groupBy("node").agg(bar.alias("bar"))
-        return self._compare(members, nodes.join(bars, "node", "left").fillna(_NO_BAR, "bar"))
-
-    def _compare(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Propose neighbours within each group. A crowded group is dealt into random parts."""
-        parts = F.ceil(F.count("*") / (2 * self.group_size)).alias("parts")
-        sized = with_group_totals(materialize(members), ["group"], parts)
-        part = F.pmod(F.xxhash64("group", "first_id"), F.col("parts")).alias("part")
-        rows = join_summary(sized, nodes, ["node"]).select("group", part, "node", "bar", "vector")
+        bars = graph.where("rank = 1").select("node", "bar")
+        offered = nodes.select("node", "family", "sketch").join(bars, "node", "left")
+        parted = _in_parts(members, self.group_size)
+        return self._compare(join_summary(parted, offered.fillna(_NO_BAR, "bar"), ["node"]), "node")
+
+    def _compare(self, members: DataFrame, *order: str) -> DataFrame:
         propose = partial(
             vector_kernels.propose,
-            threshold=self.threshold,
+            window=self.group_size,
+            link=self.threshold - SKETCH_ERROR,
             shortest=self.shortest_list,
             longest=self.longest_list,
         )
         schema = "node long, other long, cosine double"
-        return vector_kernels.map_groups(rows, ["group", "part"], schema, propose)
+        return vector_kernels.map_runs(members, ["group", "part"], schema, propose, order)
 
     def _merge(
-        self, graph: DataFrame | None, proposals: DataFrame, horizon: float
-    ) -> tuple[DataFrame, int]:
-        """Keep each node's nearest and its weakest link; count the entries worth another step."""
+        self, state: LoopState, graph: DataFrame | None, proposals: DataFrame
+    ) -> tuple[DataFrame, int, int]:
+        """Keep each node's nearest. Count the open lists that gained a link, and that have one."""
         entries = proposals.withColumn("new", F.lit(True))
         if graph is not None:
             entries = entries.union(graph.select("node", "other", "cosine", F.lit(False)))
-        own_list, is_link = Window.partitionBy("node"), F.col("cosine") >= self.threshold
-        doublings = F.greatest(F.lit(0), F.ceil(F.log2((F.col("links") + 1) / self.shortest_list)))
+        cosine, links, weakest_link = F.col("cosine"), F.col("links"), self.threshold - SKETCH_ERROR
+        nearest_first = Window.partitionBy("node").orderBy(cosine.desc(), "other")
+        own_list = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        described = {
+            "rank": F.row_number().over(nearest_first),
+            "links": F.count_if(cosine >= weakest_link).over(own_list),
+            "gained": F.bool_or(F.col("new") & (cosine >= weakest_link)).over(own_list),
+            "last": F.nth_value(cosine, self.shortest_list).over(own_list),
+        }
+        doublings = F.greatest(F.lit(0), F.ceil(F.log2((links + 1) / self.shortest_list)))
         room = F.least(self.shortest_list * F.pow(2, doublings), F.lit(self.longest_list))
-        saturated = F.col("links") >= self.longest_list
-        fresh = F.col("new") & ~saturated & (F.col("cosine") >= horizon)
+        saturated = links >= self.longest_list
+        # A proposal must beat the bar to enter a list. Any link does, unless there is no more room.
+        bar = F.least(F.coalesce("last", F.lit(_NO_BAR)), F.lit(weakest_link - SKETCH_ERROR))
+        marks = {
+            "saturated": saturated,
+            "fresh": F.col("new") & ~saturated,
+            "bar": F.when(saturated, float("inf")).otherwise(bar),
+        }
         merged = (
-            entries.groupBy("node", "other")
-            .agg(F.max("cosine").alias("cosine"), F.bool_and("new").alias("new"))
-            .withColumn("rank", F.row_number().over(own_list.orderBy(F.desc("cosine"), "other")))
-            .withColumn("links", F.count_if(is_link).over(own_list))
-            .where((F.col("rank") <= room) | (F.col("rank") == F.col("links")))
-            .select("node", "other", "cosine", saturated.alias("saturated"), fresh.alias("fresh"))
+            entries.repartition("node")
+            .groupBy("node", "other")
+            .agg(F.max(cosine).alias("cosine"), F.bool_and("new").alias("new"))
+            .withColumns(described)
+            .where(F.col("rank") <= room)
+            .withColumns(marks)
+            .drop("last")
         )
-        return materialize_measuring(merged, F.count_if("fresh"))
+        is_open = (F.col("rank") == 1) & ~saturated
+        counts = F.count_if(is_open & F.col("gained")), F.count_if(is_open & (links > 0))
+        return state.advance(merged, *counts)
+
+
+def _in_parts(members: DataFrame, size: int) -> DataFrame:
+    """The groups that have a ``fresh`` member. A crowded one is dealt into parts at random."""
+    parts = F.when(F.bool_or("fresh"), F.ceil(F.count("*") / size)).alias("parts")
+    sized = with_group_totals(members, ["group"], parts).where(F.isnotnull("parts"))
+    return sized.withColumn("part", F.pmod(F.xxhash64("group", "node"), "parts")).drop("parts")

@@ -1,4 +1,8 @@
-"""What a task does with one bounded group of vectors. All cosines are in double precision."""
+"""What a task does with bounded groups of vectors.
+
+A *sketch* is a unit vector in half precision, packed as bytes. Sketches steer the search, and their
+cosines are within ``SKETCH_ERROR`` of the true ones. All other cosines are in double precision.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
@@ -6,121 +10,172 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reelmart.llm.tasks import map_batches
 
-# The columns of a group by name. ``vector`` holds one array for each row.
-Group = dict[str, np.ndarray]
+SKETCH_ERROR = 0.002
+CODE_BITS = 60
+
+# Rows that are compared with a whole block at once.
+_ROWS_AT_ONCE = 512
+
+
+def map_runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    schema: str,
+    compute: Callable[[pa.RecordBatch, np.ndarray], Iterator[Sequence]],
+    order: Sequence[str] = ("node",),
+) -> DataFrame:
+    """Give ``compute`` batches of whole groups in ``order``, with the place where each starts."""
 
-_ROWS_PER_BATCH = 100_000
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch, starts in _whole_groups(batches, keys):
+            if results := list(compute(batch, starts)):
+                yield [np.concatenate(column) for column in zip(*results)]
+
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), schema, run)
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], schema: str, compute: Callable[[Group], list[np.ndarray]]
+    rows: DataFrame, keys: Sequence[str], schema: str, compute: Callable[[pa.RecordBatch], Sequence]
 ) -> DataFrame:
     """Apply ``compute`` to each group. Groups travel many to a batch, since most are tiny."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        held, held_rows = [], 0
-        for group in _groups(batches, keys):
-            held.append(compute(group))
-            held_rows += len(held[-1][0]) + 1
-            if held_rows >= _ROWS_PER_BATCH:
-                yield [np.concatenate(column) for column in zip(*held)]
-                held, held_rows = [], 0
-        if held:
-            yield [np.concatenate(column) for column in zip(*held)]
+    def each(batch: pa.RecordBatch, starts: np.ndarray) -> Iterator[Sequence]:
+        return (compute(batch[start:end]) for start, end in pairwise([*starts, len(batch)]))
+
+    return map_runs(rows, keys, schema, each)
+
+
+def sketches(vectors: pa.ListArray) -> np.ndarray:
+    """The sketch of each vector."""
+    packed = np.empty(len(vectors), object)
+    for places in _by_value(vectors.value_lengths().to_numpy()):
+        packed[places] = list(map(bytes, _units(vectors.take(places)).astype("<f2")))
+    return packed
 
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, "node"), schema, run)
 
+def cosines(pairs: pa.StructArray) -> np.ndarray:
+    """The cosine of each pair of vectors. The two of a pair must have the same dimension."""
+    left, right = pairs.flatten()
+    found = np.empty(len(pairs))
+    for places in _by_value(left.value_lengths().to_numpy()):
+        found[places] = (_units(left.take(places)) * _units(right.take(places))).sum(axis=1)
+    return found
 
-def units(vectors: Sequence[np.ndarray]) -> np.ndarray:
+
+def codes(packed: pa.Array, orders: range) -> np.ndarray:
+    """For each sketch and each random order of space, the sides of that order's planes as bits."""
+    found = np.zeros((len(packed), len(orders)), np.int64)
+    for places in _by_value(pc.binary_length(packed).to_numpy()):
+        rows = _unpacked(packed.take(places))
+        sides = rows @ _planes(rows.shape[1], orders) > 0
+        found[places] = sides.reshape(len(rows), -1, CODE_BITS) @ (1 << np.arange(CODE_BITS))
+    return found
+
+
+def propose(
+    batch: pa.RecordBatch, starts: np.ndarray, window: int, link: float, shortest: int, longest: int
+) -> Iterator[list[np.ndarray]]:
+    """Compare the members of each group; yield ``node``, ``other`` and ``cosine`` of useful pairs.
+
+    A group is cut into even windows of at most ``window`` rows. Two rows of a window are compared
+    if one is ``fresh`` and they are not of one ``family``. A row is offered its ``shortest``
+    nearest, and up to ``longest`` that reach the cosine of a ``link``, if they beat its ``bar``.
+    """
+    node, family, fresh, bar = (_values(batch, n) for n in ("node", "family", "fresh", "bar"))
+    starts = _windows(starts, len(batch), window)
+    sizes = np.diff(starts, append=len(batch))
+    widths = pc.binary_length(batch["sketch"]).to_numpy()[starts].astype(np.int64)
+    for alike in _by_value(widths * (window + 1) + sizes):
+        size = sizes[alike[0]]
+        members = starts[alike, None] + np.arange(size)
+        own, other = members[:, :, None], members[:, None, :]
+        rows = _unpacked(batch["sketch"].take(members.ravel())).reshape(*members.shape, -1)
+        near = rows @ rows.transpose(0, 2, 1)
+        near[(family[own] == family[other]) | ~(fresh[own] | fresh[other])] = -np.inf
+        useful = near > bar[own]
+        if size > shortest:
+            ranked = np.sort(near, axis=2)[:, :, ::-1]
+            last_link = np.maximum(ranked[:, :, min(longest, size) - 1], link)
+            useful &= near >= np.minimum(ranked[:, :, shortest - 1], last_link)[:, :, None]
+            # Ties could otherwise make each of many parallel vectors useful to all the others.
+            useful &= useful.cumsum(axis=2, dtype=np.int32) <= longest
+        group, *ends = np.nonzero(useful)
+        yield [*(node[members[group, end]] for end in ends), near[useful].astype(np.float64)]
+
+
+def count_links(tile: pa.RecordBatch, threshold: float) -> list[np.ndarray]:
+    """For each ``node`` that ``asks``, the ``copies`` of the other rows that it is linked with."""
+    asks, node, copies = (_values(tile, name) for name in ("asks", "node", "copies"))
+    counts = [linked @ copies[~asks] for linked in _links(tile, threshold)]
+    return [node[asks], np.concatenate(counts)]
+
+
+def linked_others(tile: pa.RecordBatch, threshold: float) -> list[np.ndarray]:
+    """The ``group`` of a tile beside each ``node`` that is linked with a row that ``asks``."""
+    reached = np.any([linked.any(axis=0) for linked in _links(tile, threshold)], axis=0)
+    others = np.flatnonzero(~_values(tile, "asks"))[reached]
+    return [_values(tile, "group")[others], _values(tile, "node")[others]]
+
+
+def _links(tile: pa.RecordBatch, threshold: float) -> Iterator[np.ndarray]:
+    """Which asking rows are linked with which of the others, for some of the askers at a time."""
+    asks, node, rows = _values(tile, "asks"), _values(tile, "node"), _units(tile["vector"])
+    askers, others = np.flatnonzero(asks), rows[~asks].T
+    for own in np.array_split(askers, len(askers) // _ROWS_AT_ONCE + 1):
+        yield (rows[own] @ others >= threshold) & (node[own, None] != node[~asks])
+
+
+def _units(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one dimension as rows of length 1. Scaling first keeps the squares finite."""
-    matrix = np.concatenate(vectors, dtype=np.float64).reshape(len(vectors), -1)
+    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
 
 
-def by_dimension(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each dimension that occurs, the places of its vectors and their unit rows."""
-    arrays, dimensions = vectors.to_numpy(zero_copy_only=False), vectors.value_lengths().to_numpy()
-    for dimension in np.unique(dimensions):
-        places = np.flatnonzero(dimensions == dimension)
-        yield places, units(arrays[places])
+def _unpacked(packed: pa.Array) -> np.ndarray:
+    """Sketches of one dimension as rows."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(packed)], packed), b"")[0].as_buffer()
+    return np.frombuffer(joined, "<f2").astype(np.float32).reshape(len(packed), -1)
 
 
-def cells(vectors: pa.ListArray, partitions: range, planes: int) -> list[np.ndarray]:
-    """For each vector and each random partition of space, the sides of its planes as bits."""
-    codes = np.zeros((len(vectors), len(partitions)), np.int64)
-    for places, rows in by_dimension(vectors):
-        sides = rows @ _planes(rows.shape[1], partitions, planes) > 0
-        codes[places] = sides.reshape(len(rows), -1, planes) @ (1 << np.arange(planes))
-    return list(codes)
+@lru_cache(maxsize=4)
+def _planes(dimension: int, orders: range) -> np.ndarray:
+    each = (np.random.default_rng(seed).standard_normal((dimension, CODE_BITS)) for seed in orders)
+    return np.hstack(list(each)).astype(np.float32)
 
 
-def propose(group: Group, threshold: float, shortest: int, longest: int) -> list[np.ndarray]:
-    """Compare a group's members; return ``node``, ``other`` and ``cosine`` of useful neighbours.
+def _windows(starts: np.ndarray, end: int, window: int) -> np.ndarray:
+    sizes = np.diff(starts, append=end)
+    counts = -(-sizes // window)
+    groups = np.repeat(np.arange(len(starts)), counts)
+    numbers = np.arange(len(groups)) - (np.cumsum(counts) - counts)[groups]
+    return starts[groups] + numbers * sizes[groups] // counts[groups]
 
-    A member is offered its ``shortest`` nearest and up to ``longest`` links, if they beat its
-    ``bar``. It is also offered its weakest link, which is the one that may lead out of a dense
-    cluster.
-    """
-    rows = units(group["vector"])
-    cosines = rows @ rows.T
-    np.fill_diagonal(cosines, -np.inf)
-    members = np.arange(len(rows))
-    width = min(longest, len(rows))
-    nearest = np.sort(np.partition(cosines, -width, axis=1)[:, -width:], axis=1)
-    least = np.minimum(nearest[:, -min(shortest, width)], np.maximum(nearest[:, 0], threshold))
-    useful = (cosines >= least[:, None]) & (cosines > group["bar"][:, None])
-    # Ties could otherwise make every member of a group of parallel vectors useful to every other.
-    useful &= useful.cumsum(axis=1, dtype=np.int32) <= longest
-    weakest = np.where(cosines >= threshold, cosines, np.inf).argmin(axis=1)
-    useful[members, weakest] |= cosines[members, weakest] >= threshold
-    own, other = np.nonzero(useful)
-    return [group["node"][own], group["node"][other], cosines[own, other]]
-
-
-def count_links(tile: Group, threshold: float) -> list[np.ndarray]:
-    """For each ``node`` of two blocks, the ``copies`` that it is linked with in the other block."""
-    rows, copies = units(tile["vector"]), tile["copies"]
-    left, right = (np.flatnonzero(tile["block"] == tile[side]) for side in ("left", "right"))
-    linked = (rows[left] @ rows[right].T >= threshold) & (left[:, None] != right)
-    counts = np.zeros(len(rows), np.int64)
-    counts[left], counts[right] = linked @ copies[right], copies[left] @ linked
-    return [tile["node"], counts]
-
-
-def close_pairs(tile: Group) -> list[np.ndarray]:
-    """The distinct pairs of a ``node`` that ``asks`` and another that meets its ``bar``."""
-    rows, asks = units(tile["vector"]), tile["asks"]
-    own, other = np.nonzero(rows[asks] @ rows[~asks].T >= tile["bar"][asks, None])
-    askers, asker_codes = np.unique(tile["node"][asks], return_inverse=True)
-    others, other_codes = np.unique(tile["node"][~asks], return_inverse=True)
-    close = np.zeros((len(askers), len(others)), bool)
-    close[asker_codes[own], other_codes[other]] = True
-    own, other = np.nonzero(close)
-    return [askers[own], others[other]]
 
+def _by_value(values: np.ndarray) -> Iterator[np.ndarray]:
+    return (np.flatnonzero(values == value) for value in np.unique(values))
 
-@lru_cache(maxsize=4)
-def _planes(dimension: int, partitions: range, planes: int) -> np.ndarray:
-    return np.hstack(
-        [np.random.default_rng(seed).standard_normal((dimension, planes)) for seed in partitions]
-    )
+
+def _values(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return batch[name].to_numpy(zero_copy_only=False)
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Group]:
+def _whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     unfinished = None
     for batch in filter(len, batches):
-        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
-        if unfinished:
-            columns = {name: np.concatenate([unfinished[name], columns[name]]) for name in columns}
-        changes = np.any([columns[key][1:] != columns[key][:-1] for key in keys], axis=0)
-        starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
-        for start, end in pairwise(starts):
-            yield {name: values[start:end] for name, values in columns.items()}
-        unfinished = {name: values[starts[-1] :] for name, values in columns.items()}
+        batch = pa.concat_batches([unfinished, batch]) if unfinished else batch
+        columns = (_values(batch, key) for key in keys)
+        changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+        *starts, last = np.flatnonzero(np.append(True, changes))
+        if starts:
+            yield batch[:last], np.array(starts)
+        unfinished = batch[last:]
     if unfinished:
-        yield unfinished
+        yield unfinished, np.zeros(1, np.int64)

@@ -1,13 +1,16 @@
+"""The vectors here are made up."""
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.llm import embeddings
+from reelmart.llm import dense_components, embeddings, vector_joins, vector_kernels
 from reelmart.llm.nn_descent import Descent
 from reelmart.llm.queries import near_duplicate_embeddings
 from reelmart.sources.scratch import materialize
 from tests.llm.support import smallest_reachable
-from tests.support import sample_dir, values
+from tests.support import counting_rows, sample_dir, values
 
 RESULT = ("vec_id", "n_links", "component_id", "kept")
 
@@ -33,8 +36,13 @@ def table(spark, vectors: np.ndarray):
     return materialize(spark.createDataFrame(rows, schema).coalesce(2))
 
 
+def nodes_of(spark, vectors: np.ndarray):
+    nodes = table(spark, vectors).toDF("node", "vector").withColumn("copies", F.lit(1))
+    return materialize(embeddings.as_nodes(nodes))
+
+
 def test_tight_loose_and_repeated_clusters_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "_BLOCK_SIZE", 64)
+    monkeypatch.setattr(vector_joins, "_BLOCK_SIZE", 64)
     vectors = clusters((300, 0.03), (150, 0.17), (120, 0.3), *[(5, 0.3)] * 30, *[(1, 0)] * 300)
     vectors = np.vstack([vectors, vectors[:40], *[vectors[:1]] * 50, 4 * vectors[:9]])
     links = links_of(vectors)
@@ -63,43 +71,94 @@ def test_groups_linked_by_neither_strongest_nor_weakest_links_equal_brute_force(
     assert values(result) == [(n, count, 0, n == 0, 1) for n, count in enumerate(counts)]
 
 
-def test_a_dense_component_takes_in_a_chain_that_no_list_holds(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "_BLOCK_SIZE", 2)
-    vectors = arc((0, 5), (0.4, 1), (0.8, 1), (-0.6, 1), (3, 1))
-    nodes = table(spark, vectors).toDF("node", "vector").withColumn("copies", F.lit(1))
-    schema = "node long, other long, cosine double, saturated boolean"
-    graph = materialize(spark.createDataFrame([(n, 0, 1.0, True) for n in range(1, 5)], schema))
+def completed(spark, vectors: np.ndarray, components: list[range], listed=()):
+    """Complete a graph that has only these saturated components and these other entries."""
+    members = [(node, each[0], 1) for each in components for node in each]
+    entries = [(*entry, True) for entry in members] + [(*entry, 1, False) for entry in listed]
+    graph = spark.createDataFrame(entries, "node long, other long, rank int, saturated boolean")
+    linked = spark.createDataFrame(members, "node long, component long, links long")
+    graph, linked = materialize(graph.coalesce(2)), materialize(linked.coalesce(2))
+    return dense_components.complete(linked, nodes_of(spark, vectors), graph, Descent())
+
 
-    linked = embeddings._linked_nodes(nodes, graph, 0.9)
+def test_a_dense_component_takes_in_a_chain_whose_links_no_list_holds(spark, monkeypatch):
+    monkeypatch.setattr(vector_joins, "_BLOCK_SIZE", 2)
+    vectors = arc((0, 4), (0.2, 1), (0.6, 1), (1.0, 1), (-0.6, 1), (3, 1))
+
+    linked = completed(spark, vectors, [range(5)], [(node, 0) for node in range(5, 9)])
 
     counts = links_of(vectors).sum(axis=1)
     assert values(linked, "node", "component", "links") == [(n, 0, counts[n]) for n in range(7)]
 
 
-def test_descent_finds_links_that_the_seeds_miss_and_enlarges_full_lists(spark):
-    vectors = clusters(*[(20, 0.2)] * 30)
-    nodes = table(spark, vectors).toDF("node", "vector").withColumn("first_id", F.col("node"))
-    descent = Descent(group_size=16)
+def test_long_dense_components_that_touch_only_at_their_ends_are_merged(spark):
+    angles = [*np.linspace(0, 1.2, 60), *np.linspace(2.85, 1.65, 60)]
+    vectors = arc(*((angle, 1) for angle in angles))
+    assert links_of(vectors)[:60, 60:].sum() == 1
+
+    linked = completed(spark, vectors, [range(60), range(60, 120)])
+
+    counts = links_of(vectors).sum(axis=1)
+    assert values(linked, "node", "component", "links") == [(n, 0, counts[n]) for n in range(120)]
+
+
+def test_descent_supplies_the_recall_and_enlarges_full_lists(spark):
+    vectors = clusters(*[(20, 0.2)] * 30, *[(2, 0.25)] * 200)
+    nodes, descent = nodes_of(spark, vectors), Descent(shortest_list=8, group_size=32, seeds=2)
 
-    graph = descent.search(nodes, len(vectors), range(3))
+    graph = descent.search(nodes, len(vectors), range(descent.seeds))
 
-    found = set(values(graph.where("cosine >= 0.9"), "node", "other"))
-    seeded = set(values(descent._seed(nodes, len(vectors), range(3)), "node", "other"))
+    found = set(values(graph, "node", "other"))
+    seeded = set(values(descent.seed(nodes, len(vectors), range(descent.seeds)), "node", "other"))
     true = set(map(tuple, np.argwhere(links_of(vectors)).tolist()))
-    assert found <= true
-    assert len(seeded & true) < 0.95 * len(true) < len(found)
-    assert len(found) > 2 * descent.shortest_list * len(vectors)
+    assert len(seeded & true) < 0.75 * len(true)
+    assert len(found & true) > 0.98 * len(true)
+    assert graph.groupBy("node").count().agg(F.max("count")).first()[0] > 2 * descent.shortest_list
+
+
+def test_twice_the_dense_clusters_shuffle_about_twice_the_rows(spark, tmp_path):
+    shuffled = []
+    for count in (150, 300):
+        vectors = table(spark, clusters(*[(20, 0.05)] * count))
+        with counting_rows(spark, tmp_path) as counted:
+            result = embeddings.near_duplicates(vectors, Descent(shortest_list=4, longest_list=8))
+        assert values(result.groupBy("n_links").agg(F.count_if("kept"))) == [(19, count)]
+        shuffled.append(counted["shuffled"])
+
+    assert shuffled[1] < 2.4 * shuffled[0]
 
 
 def test_a_failed_audit_widens_the_search(spark):
     vectors = clusters(*[(2, 0.28)] * 150)
-    poor_seeds = Descent(shortest_list=1, group_size=2, seed_recall=0.6)
+    poor_seeds = Descent(shortest_list=1, group_size=16)
 
-    result = embeddings.near_duplicates(table(spark, vectors), poor_seeds, min_recall=1)
+    result = embeddings.near_duplicates(table(spark, vectors), poor_seeds, 1, audit_every=1)
 
     assert values(result, "vec_id", "n_links") == list(enumerate(links_of(vectors).sum(axis=1)))
 
 
+def test_cosines_that_sketches_cannot_tell_apart_are_decided_in_double_precision(spark):
+    cosines = [0.9 + 1e-12, 0.9 - 1e-12]
+    pairs = [[(1.0, 0.0), (cosine, (1 - cosine**2) ** 0.5)] for cosine in cosines]
+    vectors = [[0.0] * 2 * n + [*end] + [0.0] * 2 * (1 - n) for n in (0, 1) for end in pairs[n]]
+    rows = spark.createDataFrame(enumerate(vectors, 1), "vec_id long, embedding array<double>")
+
+    result = embeddings.near_duplicates(rows.coalesce(1))
+
+    assert values(result, "vec_id", "n_links") == [(1, 1), (2, 1), (3, 0), (4, 0)]
+
+
+@pytest.mark.parametrize("dimension", [1, 3, 64, 4096])
+def test_sketches_keep_cosines_within_their_stated_error(dimension):
+    vectors = np.random.default_rng(0).standard_cauchy((60, dimension)) + 1
+    packed = vector_kernels.sketches(pa.array(vectors.tolist()))
+
+    rows = np.array([np.frombuffer(sketch, "<f2") for sketch in packed], np.float32)
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert np.abs(rows @ rows.T - units @ units.T).max() < vector_kernels.SKETCH_ERROR / 2
+
+
 def test_odd_vectors_and_ids(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [-inf, 1.0]] * 2
@@ -126,4 +185,4 @@ def test_sample_embeddings_equal_brute_force(spark):
 
     found = values(near_duplicate_embeddings(spark, folder), "vec_id", "n_links", "audited_recall")
 
-    assert found == [(row.vec_id, count, pytest.approx(1)) for row, count in zip(rows, counts)]
+    assert found == [(row.vec_id, count, None) for row, count in zip(rows, counts)]

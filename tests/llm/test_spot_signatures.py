@@ -96,7 +96,7 @@ def test_sets_exactly_at_the_threshold_survive_the_screening(spark):
 @pytest.mark.parametrize("count", [0, 1, 8])
 def test_each_text_is_compared_with_the_next_in_a_ring(spark, count):
     ids = [None, -(2**63), 5, 5, 7, 2**62 + 1, 2**62 + 3, 2**63 - 1][:count]
-    texts = ["the sea is wide", "the sea is", "a", "a tale", None, "", "é" * 9999, "the sea"][:count]
+    texts = ["the sea is wide", "the sea is", "a", "a tale", None, "", "é" * 9999, "sea"][:count]
     docs = spark.createDataFrame(zip(ids, texts), "doc_id long, text string").coalesce(2)
 
     result = compare(with_next_text(docs.withColumn("range", F.lit("own"))), next="next_text")
