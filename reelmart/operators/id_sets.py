@@ -4,6 +4,8 @@ Ids are issued in runs, so a set takes about two bits a member before Parquet co
 are united by putting their rows together.
 """
 
+from collections.abc import Sequence
+from functools import cached_property, reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +22,18 @@ BITMAP = columns(id_range=ID, bits=ID)
 # Bitmaps of up to this many rows, or 128 million ids, are broadcast.
 MOST_BROADCAST_RANGES = 2_000_000
 
+_RANGE_BITS = 6
+
 
 def bitmap_of(rows: DataFrame, column: str) -> DataFrame:
     """The set of a column's values. Null is never a member."""
+    return united(single_ids(rows, column))
+
+
+def single_ids(rows: DataFrame, column: str) -> DataFrame:
+    """The same set with a row for each value, for a step that will unite them anyway."""
     ids = F.col(column)
-    own_bits = rows.where(ids.isNotNull()).select(_range_of(ids), single_bit(ids))
-    return united(own_bits.toDF(*BITMAP.names))
+    return rows.where(ids.isNotNull()).select(_range_of(ids), single_bit(ids)).toDF(*BITMAP.names)
 
 
 def united(bitmaps: DataFrame) -> DataFrame:
@@ -33,20 +41,38 @@ def united(bitmaps: DataFrame) -> DataFrame:
     return bitmaps.groupBy("id_range").agg(F.bit_or("bits").alias("bits"))
 
 
+def in_all_except(required: Sequence[DataFrame], excluded: DataFrame) -> DataFrame:
+    """The ids that every required set has and the excluded one lacks, by one shuffle of bitmaps."""
+    sets = [each.withColumn("set", F.lit(n)) for n, each in enumerate([excluded, *required])]
+    barred, *needed = (
+        F.bit_or(F.when(F.col("set") == n, F.col("bits")).otherwise(0)) for n in range(len(sets))
+    )
+    bits = reduce(Column.bitwiseAND, needed, F.bitwise_not(barred)).alias("bits")
+    return reduce(DataFrame.union, sets).groupBy("id_range").agg(bits).where("bits != 0")
+
+
 class Membership:
-    """The part of a stored set that a batch of ids asks about, ready to mark the batch's rows.
+    """A set with one row for each range, ready to be held against the ``column`` of any rows.
 
-    Only the ranges near those ids are read, so the cost does not grow with the set.
+    Those rows are shuffled only if the set is too large to broadcast.
     """
 
-    def __init__(self, bitmaps: DataFrame, batch: DataFrame, column: str):
+    def __init__(self, bitmap: DataFrame, column: str):
+        self._bitmap, self._size = materialize_measuring(bitmap, F.count("*"))
+        self._column = column
+
+    @classmethod
+    def asked_by(cls, batch: DataFrame, column: str, bitmaps: DataFrame) -> "Membership":
+        """The part of a stored set around a batch's ids. Its cost does not grow with the set."""
         asked = materialize(bitmap_of(batch, column))
         nearby = bitmaps.where(near_ids(asked, "id_range")).join(asked, "id_range", "left_semi")
-        self._bitmap, self._size = materialize_measuring(united(nearby), F.count("*"))
-        self._column = column
+        return cls(united(nearby), column)
+
+    def __bool__(self) -> bool:
+        return self._size > 0
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add whether each row's id is a member. Rows are shuffled only for a very large bitmap."""
+        """Add whether each row's id is a member."""
         ids, place, bits = F.col(self._column), f"_range_{uuid4().int}", f"_bits_{uuid4().int}"
         placed, bitmap = rows.withColumn(place, _range_of(ids)), self._bitmap.toDF(place, bits)
         if self._size <= MOST_BROADCAST_RANGES:
@@ -56,6 +82,17 @@ class Membership:
         is_member = F.zeroifnull(F.col(bits).bitwiseAND(single_bit(ids))) != 0
         return joined.select(*rows.columns, is_member.alias(name))
 
+    def members(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id is a member. Their scan skips what lies far from all members."""
+        flag = f"_member_{uuid4().int}"
+        return self.mark(rows.where(self._nearby), flag).where(flag).drop(flag)
+
+    @cached_property
+    def _nearby(self) -> Column:
+        first = F.shiftleft("id_range", _RANGE_BITS)
+        ends = F.explode(F.array(first, first + (2**_RANGE_BITS - 1))).alias(self._column)
+        return near_ids(self._bitmap.select(ends), self._column)
+
 
 def _range_of(ids: Column) -> Column:
-    return F.shiftright(ids.cast("long"), 6)
+    return F.shiftright(ids.cast("long"), _RANGE_BITS)

@@ -87,7 +87,7 @@ class DeliveryLoad:
         return _waiting(self._state(), table)
 
     def progress(self) -> DataFrame:
-        """For each rental: the runs that delivered and loaded it, its facts, and missed payments."""
+        """For each rental: the runs that delivered and loaded it, its facts and missed payments."""
         event, stored = F.col("event"), self._warehouse.fact_rental.read()
         receipts = self._state().read_history("receipts", _RECEIPTS)
         missed = receipts.where(event == _MISSED).drop("delivery").distinct()
@@ -120,8 +120,8 @@ class DeliveryLoad:
 
     def _pending(self, delivery: Source, layers: Layers) -> tuple[Source, DataFrame]:
         """The delivery with the backlog and without loaded rentals, and the payments of those."""
-        mentioned = delivery.rentals.select("rental_id").union(delivery.payments.select("rental_id"))
-        loaded = Membership(layers.read("loaded", BITMAP), mentioned, "rental_id")
+        ids = delivery.rentals.select("rental_id").union(delivery.payments.select("rental_id"))
+        loaded = Membership.asked_by(ids, "rental_id", layers.read("loaded", BITMAP))
         payments = loaded.mark(delivery.payments, "is_loaded")
         fresh = {
             "rentals": loaded.mark(delivery.rentals, "is_loaded").where("NOT is_loaded"),
@@ -136,7 +136,7 @@ class DeliveryLoad:
         self, number: int, pending: Source, missed: DataFrame, loaded: DataFrame
     ) -> dict[str, DataFrame]:
         """The new backlog, and the receipts of what the run did."""
-        done = Membership(loaded, pending.payments, "rental_id")
+        done = Membership(loaded, "rental_id")
         rentals, payments = (done.mark(pending.table(n), "done") for n in ("rentals", "payments"))
         no_payment = F.lit(None).cast(ID)
         events = [

@@ -2,9 +2,9 @@
 
 Beside the reports lie *cells*: the totals of one customer version in one category. A refresh takes
 the cells of the versions that a load touched, as they were and as they are now. The old cells are
-subtracted from the reports and the new ones added, which takes back a closed version's facts without
-reading them. A version is counted in a group for as long as it has a cell there, so the distinct
-counts stay exact.
+subtracted from the reports and the new ones added, which takes back a closed version's facts
+without reading them. A version is counted in a group for as long as it has a cell there, so the
+distinct counts stay exact.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +13,9 @@ from pyspark.sql.types import DecimalType
 
 from reelmart.functions.money import total
 from reelmart.operators.membership import among
-from reelmart.sources import files
+from reelmart.sources import differences
 from reelmart.sources.extracts import land_extract
 from reelmart.sources.layers import Layers
-from reelmart.sources.literals import no_rows
 from reelmart.sources.schemas import COUNT, FLAG, ID, TEXT, columns
 from reelmart.sources.scratch import materialize, released_steps
 from reelmart.sources.tables import Table
@@ -60,7 +59,7 @@ class StoredReports:
         """
         warehouse, layers = self._warehouse, self._layers
         # Facts commit last, so looking at them first finds every row that they point to.
-        reached = {"fact_rental": sorted(warehouse.fact_rental.state().parts)}
+        reached = {"fact_rental": differences.position(warehouse.fact_rental)}
         for name in ("dim_customer", "dim_film", "dim_store"):
             reached[name] = warehouse.tables()[name].state().highest_key
         seen = {} if rebuild else layers.notes
@@ -84,13 +83,15 @@ class StoredReports:
 
     def _touched_cells(self, cells: DataFrame, seen: dict) -> DataFrame:
         """The cells of versions that closed or whose facts changed: ``sign`` -1 before, 1 after."""
-        changed = materialize(_fact_changes(self._warehouse.fact_rental, seen.get("fact_rental", ())))
+        earlier = seen.get("fact_rental", [])
+        changed = materialize(_fact_changes(self._warehouse.fact_rental, earlier))
         closed = self._warehouse.dim_customer.read().where("NOT is_current")
         superseded = among(closed, self._new_rows("dim_customer", seen), "customer_id")
         keys = changed.select("customer_key").union(superseded.select("customer_key"))
         touched = materialize(keys.distinct())
 
-        before = materialize(_added_up(among(cells, touched, "customer_key"), *_CELL_KEY, "is_current"))
+        stored = among(cells, touched, "customer_key")
+        before = materialize(_added_up(stored, *_CELL_KEY, "is_current"))
         ended = among(closed, touched, "customer_key").select("customer_key", "is_current")
         after = (
             _added_up(before.drop("is_current").unionByName(changed), *_CELL_KEY)
@@ -104,25 +105,16 @@ class StoredReports:
         return table.read().where(F.col(table.key) > seen[name]) if name in seen else table.read()
 
 
-def _fact_changes(table: Table, earlier_parts: list[str]) -> DataFrame:
-    """The cells of the fact files that the table has gained, less those of the files it has lost."""
+def _fact_changes(table: Table, earlier: list[str]) -> DataFrame:
+    """The cells of the fact files that the table has gained, less those of the files it lost."""
 
-    def files_of(parts: set[str]) -> set[str]:
-        paths = {f"{table.path}/{part}" for part in parts}
-        folders = {path for path in paths if not path.endswith(".parquet")}
-        below = (f"{f}/{name}" for f in folders for name in files.parquet_files(table.spark, f))
-        return (paths - folders).union(below)
-
-    def signed(paths: set[str], sign: int) -> DataFrame:
-        reader = table.spark.read.schema(table.schema).option("basePath", table.path)
-        rows = reader.parquet(*paths) if paths else no_rows(table.spark, table.schema)
+    def signed(facts: DataFrame, sign: int) -> DataFrame:
         measures = (F.col("count_rental").cast(COUNT), "amount", "late_fee")
-        named = rows.select("customer_key", "customer_country", "category", *measures)
+        named = facts.select("customer_key", "customer_country", "category", *measures)
         return named.toDF(*_CELL_KEY, "nb_rentals", *_MONEY).select(*_CELL_KEY, *_times(sign))
 
-    then, now = set(earlier_parts), set(table.state().parts)
-    gained, lost = files_of(now - then), files_of(then - now)
-    return _added_up(signed(gained - lost, 1).union(signed(lost - gained, -1)), *_CELL_KEY)
+    gained, lost = differences.since(table, earlier)
+    return _added_up(signed(gained, 1).union(signed(lost, -1)), *_CELL_KEY)
 
 
 def _contributions(signed: DataFrame) -> DataFrame:

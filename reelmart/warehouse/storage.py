@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmart.concurrency import side_by_side
+from reelmart.operators.id_sets import Membership
 from reelmart.operators.joins import join_summary
 from reelmart.operators.loading import Changes, append_numbered, keep_history, unseen, upsert
 from reelmart.settings import RULES, Calendar, Rules
 from reelmart.sources.entities import managed_stores, with_address
 from reelmart.sources.extracts import Source
-from reelmart.sources.scratch import new_folder
+from reelmart.sources.scratch import new_folder, released_steps
 from reelmart.sources.tables import Table
 from reelmart.warehouse import dimensions, facts, schemas
+from reelmart.warehouse.loaded import LoadedRentals
 from reelmart.warehouse.star import Star
 
 
@@ -57,6 +59,10 @@ class Warehouse:
         """The stored films, customers and stores."""
         return self.dim_film.read(), self.dim_customer.read(), self.dim_store.read()
 
+    def loaded_rentals(self) -> LoadedRentals:
+        """The record of which rentals have facts."""
+        return LoadedRentals(self.fact_rental, f"{self.path}/loaded_rentals")
+
     def load_dates(self, calendar: Calendar) -> Changes:
         """Add the days of the calendar that are missing."""
         days = unseen(dimensions.calendar_days(self.spark, calendar), self.dim_date, "date_key")
@@ -109,10 +115,20 @@ class Warehouse:
         Rentals skipped earlier, for want of a payment or a dimension row, are tried again. Loaded
         rentals are frozen: their later returns and payments take ``refresh_facts``.
         """
-        table = self.fact_rental
-        pending = facts.paid_rentals(source, lambda rows: unseen(rows, table, "rental_id"))
-        rows = facts.loadable_rentals(pending, self.lookups(source), as_of, rules)
-        return append_numbered(self.fact_rental, rows, facts.FACT_ORDER)
+
+        def append(paid: DataFrame) -> Changes:
+            rows = facts.loadable_rentals(paid, self.lookups(source), as_of, rules)
+            return append_numbered(self.fact_rental, rows, facts.FACT_ORDER)
+
+        if not self.fact_rental.state().parts:
+            return append(facts.paid_rentals(source))
+        loaded = self.loaded_rentals()
+        with released_steps(self.spark):
+            pending = Membership(loaded.pending(source), "rental_id")
+            added = append(facts.paid_rentals(source, pending.members)) if pending else Changes()
+        if added.inserted:
+            loaded.catch_up()
+        return added
 
     def refresh_facts(self, source: Source, as_of: date, rules: Rules = RULES) -> Changes:
         """Add every unseen payment, and bring the duration and fee of stored facts up to date.

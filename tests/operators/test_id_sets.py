@@ -15,7 +15,18 @@ def test_membership_is_exact_at_every_edge(spark, monkeypatch, most_broadcast, s
     layers = id_sets.bitmap_of(stored, "id").union(id_sets.bitmap_of(stored.limit(50), "id"))
 
     with settings(spark, AS_IF_LARGE):
-        marked = id_sets.Membership(layers, rows, "id").mark(rows, "is_member")
+        marked = id_sets.Membership.asked_by(rows, "id", layers).mark(rows, "is_member")
 
         assert ("Exchange hashpartitioning" in final_plan(marked)) == shuffles
     assert values(marked) == [(None, False), *sorted((n, n in members) for n in asked[1:])]
+
+
+def test_sets_intersect_and_subtract_as_plain_sets_do(spark):
+    plain = [{*EDGES, *range(0, 900, step)} for step in (2, 3)] + [{-64, *range(0, 500, 4)}]
+    tables = [spark.createDataFrame(zip([*ids, None]), "id long").coalesce(2) for ids in plain]
+    *required, excluded = (id_sets.single_ids(table, "id") for table in tables)
+
+    left = id_sets.Membership(id_sets.in_all_except(required, excluded), "id")
+
+    assert values(left.members(tables[0])) == sorted(zip(plain[0] & plain[1] - plain[2]))
+    assert left and not id_sets.Membership(id_sets.in_all_except(required, required[0]), "id")

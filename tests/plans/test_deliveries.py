@@ -38,10 +38,8 @@ def test_rows_wait_for_one_another_through_a_failure_and_a_replay(spark, make_so
     load(1, first, FIRST_DAY)
     with pytest.raises(OSError):
         load(2, second, SECOND_DAY, broken=True)
-    assert values(DeliveryLoad(Warehouse(spark, str(tmp_path))).backlog("rentals"), "rental_id") == [
-        (1,),
-        (5,),
-    ]
+    waiting = DeliveryLoad(Warehouse(spark, str(tmp_path))).backlog("rentals")
+    assert values(waiting, "rental_id") == [(1,), (5,)]
     load(2, second, SECOND_DAY)
     replayed = load(2, second, SECOND_DAY)
 

@@ -24,7 +24,7 @@ def assert_equals_a_full_recomputation(warehouse):
         assert values(stored.where(F.col("report") == name), *expected.columns) == values(expected)
 
 
-def test_reports_follow_a_move_a_refund_and_a_revised_fee(spark, make_source, tmp_path, monkeypatch):
+def test_reports_follow_a_move_a_refund_and_a_new_fee(spark, make_source, tmp_path, monkeypatch):
     monkeypatch.setattr(layers, "DEEPEST", 2)
     warehouse, tables = Warehouse(spark, str(tmp_path)), dict(small_chain.TABLES)
     load_warehouse(make_source(**tables), warehouse, small_chain.AS_OF)
