@@ -1,8 +1,11 @@
-"""One copy of the facts, arranged so that those of a customer, a film or a store are cheap to find.
+"""One copy of the facts, arranged so that those of a customer, film or store are cheap to find.
 
 The warehouse keeps facts in the order of their loading, so each such lookup would read them all.
 Here they are in Z-order of the three ids. Parquet's statistics then rule out most row groups, and
 its dictionaries and Bloom filters rule out those whose range spans an id without holding it.
+
+After a load only its changes are arranged, as a layer of their own. A revised or deleted fact is
+written once more as ``retracted``, where any lookup that finds the fact finds that too.
 """
 
 import logging
@@ -10,23 +13,27 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from reelmart.operators.clustering import z_ordered
 from reelmart.operators.joins import HotKeys
 from reelmart.operators.ordering import number_rows
+from reelmart.sources import differences
 from reelmart.sources.extracts import extract_path
 from reelmart.sources.layers import Layers
-from reelmart.sources.schemas import TEXT
-from reelmart.sources.scratch import checkpoint, materialize_measuring, released_steps
+from reelmart.sources.schemas import FLAG, TEXT, columns
+from reelmart.sources.scratch import checkpoint, materialize, materialize_measuring, released_steps
 from reelmart.warehouse.schemas import FACT_RENTAL
 from reelmart.warehouse.star import Star
+from reelmart.warehouse.storage import Warehouse
 
 log = logging.getLogger(__name__)
 
 LOOKUPS = ("customer_id", "film_id", "store_id")
+# A row group is the most that one matching fact makes a lookup read.
+ROWS_PER_GROUP = 100_000
 
-_DESCRIBED = StructType([*FACT_RENTAL, StructField("title", TEXT)])
+_ARRANGED = StructType([*FACT_RENTAL, *columns(title=TEXT, retracted=FLAG)])
 
 
 class Lookup(NamedTuple):
@@ -43,22 +50,26 @@ class FactFinder:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path, self._layers = spark, path, Layers(spark, path)
 
-    def arrange(self, star: Star, rows_per_group: int = 100_000) -> None:
-        """Store all of a warehouse's facts, in place of those arranged before.
+    def arrange(self, star: Star, rows_per_group: int = ROWS_PER_GROUP) -> int:
+        """Store all of a star's facts in place of those arranged before; return their number."""
+        return self._add(star, rows_per_group, {})
+
+    def catch_up(self, warehouse: Warehouse, rows_per_group: int = ROWS_PER_GROUP) -> int:
+        """Arrange what has changed in a warehouse since the last time; return the rows written.
 
-        A row group is the most that one matching fact makes a lookup read.
+        All facts are arranged the first time, and again whenever the layers have grown many. The
+        files that a revision superseded must not have been removed yet.
         """
-        titles, facts = star.dim_film.select("film_key", "title"), star.fact_rental
-        described = HotKeys.of(facts, "film_key").join(facts, titles, "rental_key", "left")
-        options = {"parquet.block.row.count.limit": rows_per_group}
-        for name in LOOKUPS:
-            options[f"parquet.bloom.filter.enabled#{name}"] = True
-            options[f"parquet.bloom.filter.expected.ndv#{name}"] = rows_per_group
+        table, notes = warehouse.fact_rental, self._layers.notes
+        reached = {"warehouse": warehouse.path, "position": differences.position(table)}
+        star = warehouse.star()
+        if reached.items() <= notes.items():
+            return 0
+        if self._layers.is_deep() or notes.get("warehouse") != warehouse.path:
+            return self._add(star, rows_per_group, reached)
         with released_steps(self._spark):
-            rows, count = materialize_measuring(described.select(_DESCRIBED.names), F.count("*"))
-            writer = z_ordered(rows, LOOKUPS, "rental_key").write.options(**options)
-            with self._layers.add({"rows": count}, folded=True) as folder:
-                writer.parquet(extract_path(folder, "facts"))
+            changes = materialize(differences.since(table, notes["position"]).net("retracted"))
+            return self._add(star, rows_per_group, notes | reached, changes)
 
     def find(self, lookup_by: str, id_: int) -> Lookup:
         """Every stored fact with this customer, film or store id; none if the id is unknown.
@@ -69,11 +80,39 @@ class FactFinder:
             raise ValueError(f"facts are found by {', '.join(LOOKUPS)}, not by {lookup_by}")
         if not self._layers.notes:
             raise FileNotFoundError(f"no facts have been arranged at {self._path}")
-        matching = self._layers.read("facts", _DESCRIBED).where(F.col(lookup_by) == id_)
-        found = Lookup(checkpoint(matching), _rows_scanned(matching), self._layers.notes["rows"])
+        matching = self._layers.read("facts", _ARRANGED).where(F.col(lookup_by) == id_)
+        rows = checkpoint(matching)
+        facts = rows.where("NOT retracted").drop("retracted")
+        if self._layers.notes["retractions"]:
+            facts = facts.exceptAll(rows.where("retracted").drop("retracted"))
+        found = Lookup(facts, _rows_scanned(matching), self._layers.notes["rows"])
         log.info("%s %d: read %d of %d facts", lookup_by, id_, found.rows_read, found.rows_stored)
         return found
 
+    def _add(
+        self, star: Star, rows_per_group: int, notes: dict, changes: DataFrame | None = None
+    ) -> int:
+        """Add a layer of ``changes``, or without them one of all facts in place of the others."""
+        folded, titles = changes is None, star.dim_film.select("film_key", "title")
+        facts = star.fact_rental.withColumn("retracted", F.lit(False)) if folded else changes
+        described = HotKeys.of(facts, "film_key").join(facts, titles, "rental_key", "left")
+        options = {"parquet.block.row.count.limit": rows_per_group}
+        for name in LOOKUPS:
+            options[f"parquet.bloom.filter.enabled#{name}"] = True
+            options[f"parquet.bloom.filter.expected.ndv#{name}"] = rows_per_group
+        with released_steps(self._spark):
+            rows, count, retractions = materialize_measuring(
+                described.select(_ARRANGED.names), F.count("*"), F.count_if("retracted")
+            )
+            writer = z_ordered(rows, LOOKUPS, "rental_key").write.options(**options)
+            totals = {
+                "rows": notes.get("rows", 0) + count,
+                "retractions": notes.get("retractions", 0) + retractions,
+            }
+            with self._layers.add(notes | totals, folded) as folder:
+                writer.parquet(extract_path(folder, "facts"))
+        return count
+
 
 def typical_ids(facts: DataFrame, lookup_by: str) -> list[int]:
     """The ids with the most facts, the median number and the fewest. Ties go by ascending id."""
@@ -84,6 +123,6 @@ def typical_ids(facts: DataFrame, lookup_by: str) -> list[int]:
 
 
 def _rows_scanned(executed: DataFrame) -> int:
-    """How many rows the file scan of a query that has run passed on to its filter."""
-    scan = executed._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
+    """How many rows the file scans of a query that has run passed on to its filter."""
+    scans = executed._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))

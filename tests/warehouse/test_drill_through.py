@@ -19,7 +19,8 @@ def star(spark):
         "pmod(hash(id, 3), 400) * 2 AS store_id",
     )
     films = spark.range(6000).selectExpr("id AS film_key", "'FILM ' || id AS title")
-    return Star(None, films, None, None, facts.withColumn("film_key", facts.film_id).to(FACT_RENTAL))
+    keyed = facts.withColumn("film_key", facts.film_id)
+    return Star(None, films, None, None, keyed.to(FACT_RENTAL))
 
 
 @pytest.fixture(scope="module")
