@@ -89,7 +89,9 @@ class HotKeys(NamedTuple):
         last = F.when(self._is_hot(), self.salts - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, by: str, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, by: Column | str, how: str = "inner"
+    ) -> DataFrame:
         """Join on the column. ``how`` may be any join that keeps no unmatched lookup rows."""
         return self.spread(rows, by).join(self.repeat(lookup), [self.column, SALT], how).drop(SALT)
 

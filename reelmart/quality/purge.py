@@ -47,23 +47,24 @@ def purge(
         asked = materialize(requests.select(*_ROW).distinct())
         if stray := asked.where(~F.col("table_name").isin(*tables)).first():
             raise ValueError(f"cannot delete from {stray.table_name}: there is no such table")
-        restricting = [each for each in references if each.on_delete != SET_NULL]
+        nulling = [each for each in references if each.on_delete == SET_NULL]
+        restricting = [each for each in references if each not in nulling]
         rows = _referring_rows(tables, restricting).distinct()
         marked = rows.join(asked.withColumn("asked", F.lit(True)), _ROW, "left")
         marked = materialize(marked.withColumn("asked", F.isnotnull("asked")))
         deleted, refused = _waves(marked.where("asked"), marked.where("NOT asked"))
 
         def rewrite(table: str) -> DataFrame:
-            nulled = [each for each in references if each.table == table and each not in restricting]
+            nulled = [each for each in nulling if each.table == table]
             return _rewrite(tables[table], table, nulled, deleted, folder)
 
         unlinked = side_by_side(spark, [partial(rewrite, table) for table in tables])
         blocking = _blocking(marked.where("NOT asked").unionByName(refused), refused)
         refusals = land_extract(blocking, folder, "refusals")
         blocked = refusals.groupBy(*_ROW).agg(F.sum("referring_rows").alias("blockers"))
-        never, none = F.lit(None).cast("int"), F.lit(0).cast("long")
+        never, none = F.lit(None).cast("int"), F.lit(0).cast("long").alias("blockers")
         outcomes = [
-            deleted.select(*_ROW, F.lit("deleted").alias("outcome"), "wave", none.alias("blockers")),
+            deleted.select(*_ROW, F.lit("deleted").alias("outcome"), "wave", none),
             blocked.select(*_ROW, F.lit("refused"), never, "blockers"),
             reduce(DataFrame.union, unlinked)
             .join(asked, _ROW, "left_anti")
@@ -76,8 +77,8 @@ def retention_requests(source: Source, returned_before: date) -> DataFrame:
     """The deletes that close the smaller stores and clear out old and unused records.
 
     A store closes if it has fewer copies than the mean. With it go its staff, customers and copies,
-    and their rentals and payments. So do old rentals and inactive customers. Every address, film and
-    actor is asked for, which leaves it to the references to keep those in use.
+    and their rentals and payments. So do old rentals and inactive customers. Every address, film
+    and actor is asked for, which leaves it to the references to keep those in use.
     """
     copies = F.zeroifnull("count")
     stocked = source.stores.join(source.inventory.groupBy("store_id").count(), "store_id", "left")
@@ -133,8 +134,8 @@ def _rewrite(
     for _, column, parent, _ in nulled:
         gone = gone_from(parent, column).withColumn("_gone", F.lit(True))
         joined = HotKeys.of(rows, column).join(remaining, gone, key, "left")
-        is_gone = F.isnotnull("_gone")
-        changes = {column: F.when(~is_gone, F.col(column)), "_unlinked": F.col("_unlinked") | is_gone}
+        lost = F.isnotnull("_gone")
+        changes = {column: F.when(~lost, F.col(column)), "_unlinked": F.col("_unlinked") | lost}
         remaining = materialize(joined.withColumns(changes).drop("_gone"))
     land_extract(remaining.select(rows.columns), folder, table)
     return _named(remaining.where("_unlinked").select(key), table).distinct()
@@ -182,7 +183,8 @@ def _parents(rows: DataFrame) -> DataFrame:
 
 
 def _named(rows: DataFrame, table: str, *more: Column) -> DataFrame:
-    return rows.select(F.lit(table).alias("table_name"), rows[0].cast("long").alias("row_id"), *more)
+    row_id = rows[0].cast("long").alias("row_id")
+    return rows.select(F.lit(table).alias("table_name"), row_id, *more)
 
 
 def _either(flag: str) -> tuple[Column, Column]:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.load import load_warehouse
-from reelmart.quality import audit, checks, ingest, purge
+from reelmart.quality import audit, checks, ingest, purge, renumber
 from reelmart.sources.extracts import read_extracts, read_verified_extracts
 from reelmart.sources.scratch import output_path
 from reelmart.sources.tables import store
@@ -69,3 +69,13 @@ def source_purge(
     tables = {table: source.table(table) for table in ingest.INGESTED_TABLES}
     requests = purge.retention_requests(source, returned_before)
     return purge.purge(tables, requests, output_path(spark, output_dir, "purged"))
+
+
+def source_renumber(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the tables with stores renumbered by place, and what belongs to them by store."""
+    source = read_extracts(spark, source_dir)
+    tables = {table: source.table(table) for table in ingest.INGESTED_TABLES}
+    requests = renumber.store_order_requests(source)
+    return renumber.renumber(tables, requests, output_path(spark, output_dir, "renumbered"))

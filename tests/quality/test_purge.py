@@ -4,21 +4,17 @@ from itertools import count
 import pytest
 
 from reelmart.quality.purge import purge
-from reelmart.quality.rules import LOOKUP_REFERENCES, REFERENCES, SET_NULL
+from reelmart.quality.rules import SET_NULL
 from reelmart.sources.commits import Releases
 from reelmart.sources.extracts import extract_path
 from reelmart.sources.literals import literal_rows
 from tests.builders import rows
+from tests.quality.related_tables import ALL_REFERENCES, NAMES, as_tables, listed, own_references
 from tests.support import values
 
-ALL_REFERENCES = REFERENCES + LOOKUP_REFERENCES
 REQUESTS = "struct<table_name:string,row_id:bigint>"
 
 
-def own_references(table: str) -> list:
-    return [reference for reference in ALL_REFERENCES if reference.table == table]
-
-
 def row_by_row(present: dict[tuple, list], requested: set[tuple]) -> list[tuple]:
     """The outcomes. ``present`` has each row's references, and is left as the purge leaves it."""
 
@@ -51,23 +47,13 @@ def row_by_row(present: dict[tuple, list], requested: set[tuple]) -> list[tuple]
 
 def test_a_batch_over_all_references_equals_deleting_row_by_row(spark, tmp_path):
     chance = random.Random(8)
-    names = sorted({name for each in ALL_REFERENCES for name in (each.table, each.parent)})
     present = {
         (table, row_id): [chance.choice([None, None, *range(9)]) for _ in own_references(table)]
-        for table in names
+        for table in NAMES
         for row_id in range(8)
     }
     requested = {row for row in present if chance.random() < 0.8} | {("films", 404)}
-
-    def listed(table):
-        return [(row_id, *targets) for (name, row_id), targets in present.items() if name == table]
-
-    def frame(table):
-        columns = ["id", *(reference.column for reference in own_references(table))]
-        schema = f"struct<{','.join(f'{column}:bigint' for column in columns)}>"
-        return literal_rows(spark, listed(table) + listed(table)[:2], schema)
-
-    tables = {table: frame(table) for table in names}
+    tables = as_tables(spark, present)
     requests = literal_rows(spark, [*requested, ("films", 404)], REQUESTS)
 
     outcomes = values(purge(tables, requests, str(tmp_path), ALL_REFERENCES))
@@ -76,8 +62,8 @@ def test_a_batch_over_all_references_equals_deleting_row_by_row(spark, tmp_path)
     assert outcomes == row_by_row(present, requested)
     assert {"deleted", "refused", "unlinked", 3} <= {each for row in outcomes for each in row[2:4]}
     folder = Releases(spark, str(tmp_path)).current()
-    for table in names:
-        assert values(spark.read.parquet(extract_path(folder, table))) == listed(table)
+    for table in NAMES:
+        assert values(spark.read.parquet(extract_path(folder, table))) == listed(present, table)
 
 
 def test_a_store_and_its_manager_hold_each_other(spark, make_source, tmp_path):
