@@ -71,6 +71,23 @@ def film_phrase_search(
     return before.union(index.search(phrases).select(F.lit("after"), "*"))
 
 
+def film_keyword_ranking(
+    spark: SparkSession,
+    source_dir: str,
+    optional: Sequence[str] = ("émigré", "carousel"),
+    required: Sequence[str] = ("Harbor*",),
+    excluded: Sequence[str] = ("café",),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Rank the edited catalogue by keywords and prefixes, from its stored index alone."""
+    source = read_extracts(spark, source_dir)
+    index = TextIndex(spark, output_path(spark, output_dir, "text_index"))
+    if not index.exists():
+        index.build(source.films)
+    index.update(source.film_changes)
+    return index.rank(optional, required, excluded)
+
+
 def catalogue_edit_apply(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:

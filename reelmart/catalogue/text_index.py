@@ -6,15 +6,16 @@ alone. Each film's entry names the layer that is right for it, and older posting
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelmart.catalogue import mirror
 from reelmart.concurrency import side_by_side
 from reelmart.functions.text import words
+from reelmart.operators.joins import join_salted
 from reelmart.operators.membership import among
 from reelmart.sources.extracts import extract_path, land_extract
 from reelmart.sources.layers import Layers
@@ -23,6 +24,8 @@ from reelmart.sources.schemas import FLAG, ID, INTEGER, TEXT, columns
 from reelmart.sources.scratch import materialize, materialize_measuring, released_steps
 
 FIELDS = ("title", "description")
+# A keyword that ends in this stands for all the words that start with the rest of it.
+PREFIX_MARK = "*"
 
 _ENTRIES = columns(film_id=ID, layer=INTEGER, seq=ID, removed=FLAG, title=TEXT)
 _POSTINGS = columns(
@@ -47,7 +50,7 @@ class TextIndex:
     def build(self, films: DataFrame, shards: int = 16) -> None:
         """Index every word of every film, in place of whatever the index held."""
         unedited = films.withColumns({"seq": F.lit(None).cast(ID), "removed": F.lit(False)})
-        self._add(*self._indexed(unedited, shards), shards, folded=True)
+        self._add(*self._indexed(unedited, shards), shards, films.count(), folded=True)
 
     def update(self, changes: DataFrame) -> int:
         """Take in catalogue edits in one commit; return the number of film ids that they changed.
@@ -58,11 +61,13 @@ class TextIndex:
         shards = self._shards()
         with released_steps(self._spark):
             edited = materialize(mirror.latest(mirror.effects(changes)))
-            known = self._entries(edited).select("film_id", F.col("seq").alias("known"))
+            entries = self._entries(edited)
+            known = entries.selectExpr("film_id", "seq AS known", "NOT removed AS was_present")
             newer = edited.join(known, "film_id", "left").where("known IS NULL OR seq > known")
-            newer, count = materialize_measuring(newer, F.count("*"))
+            growth = F.count_if(~F.col("removed")) - F.count_if("was_present")
+            newer, count, growth = materialize_measuring(newer, F.count("*"), growth)
             if count:
-                self._add(*self._indexed(newer, shards), shards)
+                self._add(*self._indexed(newer, shards), shards, self._films() + growth)
         if self._layers.is_deep():
             self.fold()
         return count
@@ -71,13 +76,13 @@ class TextIndex:
         """Rewrite the index as one layer, without the postings that no longer count."""
         entries = self._entries()
         live = self._postings().join(entries, ["film_id", "layer"], "left_semi")
-        self._add(entries, live, self._shards(), folded=True)
+        self._add(entries, live, self._shards(), self._films(), folded=True)
 
     def search(self, phrases: Sequence[str]) -> DataFrame:
         """``phrase``, ``film_id``, ``title`` and the hits in each field, wherever a phrase occurs.
 
         A phrase occurs where its words follow one another within a field, and overlapping
-        occurrences all count. A phrase without words occurs nowhere, and a repeated one counts once.
+        occurrences all count. A phrase without words occurs nowhere, and repeats count once.
         """
         terms = self._terms(phrases)
         found = self.postings_of(phrases).join(F.broadcast(terms), "word")
@@ -99,6 +104,46 @@ class TextIndex:
         live = matches.join(self._entries(matches), ["film_id", "layer"])
         return live.select("phrase", "film_id", "title", "title_hits", "description_hits")
 
+    def rank(
+        self, optional: Sequence[str], required: Sequence[str] = (), excluded: Sequence[str] = ()
+    ) -> DataFrame:
+        """``film_id``, ``title``, ``matched_terms`` and ``score`` of the films that match keywords.
+
+        A film needs every required keyword, no excluded one, and at least one that is not excluded.
+        Each occurrence of a word that a keyword stands for adds log10(all films / films with that
+        word)², as in ``search.relevance``. Case does not matter, and repeats count once.
+        """
+        roles = {"optional": ["", *optional], "required": required, "excluded": excluded}
+        given = [(keyword, role) for role, keywords in roles.items() for keyword in keywords]
+        terms = (
+            literal_rows(self._spark, given, "struct<term:string,role:string>")
+            .groupBy(F.lower("term").alias("word"))
+            .agg(*(F.bool_or(F.col("role") == role).alias(role) for role in roles))
+            .select("*", _shard(self._shards()))
+            .collect()
+        )
+        stands_for = [_stands_for(term) for term in terms]
+        uses = sum(map(F.size, FIELDS)).alias("uses")
+        postings = self._postings().where(reduce(Column.__or__, stands_for))
+        found = materialize(postings.select("shard", "word", "film_id", "layer", uses))
+        live = materialize(found.join(self._entries(found), ["film_id", "layer"]))
+
+        holders = live.groupBy("word").agg(F.log10(self._films() / F.count("*")).alias("rarity"))
+        held = [F.bool_or(condition) for condition in stands_for]
+        checks = [has for has, term in zip(held, terms) if term.required]
+        checks += [~has for has, term in zip(held, terms) if term.excluded]
+        return (
+            join_salted(live, holders, ["word"], "film_id")
+            .groupBy("film_id", "title")
+            .agg(
+                sum(has.cast("int") for has in held).alias("matched_terms"),
+                F.sum(F.col("uses") * F.col("rarity") ** 2).alias("score"),
+                reduce(Column.__and__, checks, F.lit(True)).alias("passes"),
+            )
+            .where("passes")
+            .drop("passes")
+        )
+
     def postings_of(self, phrases: Sequence[str]) -> DataFrame:
         """The stored postings of the phrases' words, selected by conditions that reach the scan."""
         asked = self._terms(phrases).select("word", _shard(self._shards())).collect()
@@ -110,6 +155,9 @@ class TextIndex:
             raise FileNotFoundError(f"there is no index at {self._path}")
         return self._layers.notes["shards"]
 
+    def _films(self) -> int:
+        return self._layers.notes["films"]
+
     def _terms(self, phrases: Sequence[str]) -> DataFrame:
         distinct = [(phrase,) for phrase in {"", *phrases}]
         return literal_rows(self._spark, distinct, "struct<phrase:string>").select(
@@ -144,15 +192,25 @@ class TextIndex:
         )
         return layered.select(_ENTRIES.names), ranged.groupBy(*key, "layer").agg(*positions)
 
-    def _add(self, entries: DataFrame, postings: DataFrame, shards: int, folded=False) -> None:
+    def _add(
+        self, entries: DataFrame, postings: DataFrame, shards: int, films: int, folded: bool = False
+    ) -> None:
         ordered = postings.select(_POSTINGS.names).orderBy("shard", "word", "film_id")
-        with self._layers.add({"shards": shards}, folded) as folder:
+        by_shard = ordered.write.partitionBy("shard")
+        with self._layers.add({"shards": shards, "films": films}, folded) as folder:
             writes = [
                 partial(land_extract, entries.orderBy("film_id"), folder, "entries"),
-                partial(ordered.write.partitionBy("shard").parquet, extract_path(folder, "postings")),
+                partial(by_shard.parquet, extract_path(folder, "postings")),
             ]
             side_by_side(self._spark, writes)
 
 
 def _shard(shards: int) -> Column:
     return (F.crc32(F.col("word").cast("binary")) % shards).cast("int").alias("shard")
+
+
+def _stands_for(term: Row) -> Column:
+    """Which postings a keyword matches. Those of a prefix lie in all shards, in one run of each."""
+    if term.word.endswith(PREFIX_MARK):
+        return F.col("word").startswith(term.word.removesuffix(PREFIX_MARK))
+    return F.lit(term.word != "") & (F.col("shard") == term.shard) & (F.col("word") == term.word)

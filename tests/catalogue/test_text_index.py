@@ -2,10 +2,16 @@
 
 import random
 import re
+from collections import Counter
+from fnmatch import fnmatchcase
+from math import log10
 
 import pytest
 
+from reelmart.catalogue import search
+from reelmart.catalogue.queries import SEARCH_TERMS
 from reelmart.catalogue.text_index import TextIndex
+from reelmart.sources.extracts import read_extracts
 from tests.builders import rows
 from tests.support import values
 
@@ -26,7 +32,23 @@ def scanned(texts: dict) -> list[tuple]:
     return [row for row in found if any(row[3:])]
 
 
-def test_searches_equal_a_plain_scan_through_late_and_repeated_batches(spark, make_source, tmp_path):
+def assert_ranks_as_a_scan(index, texts: dict, optional=(), required=(), excluded=()):
+    words = {
+        film_id: re.findall(r"\w+", " ".join(filter(None, both)).lower())
+        for film_id, both in sorted(texts.items())
+    }
+    holders, expected = Counter(word for own in words.values() for word in set(own)), []
+    for film_id, own in words.items():
+        terms = {term.lower() for term in (*optional, *required, *excluded)}
+        held = {term for term in terms if any(fnmatchcase(word, term) for word in own)}
+        found = [word for word in own if any(fnmatchcase(word, term) for term in held)]
+        score = pytest.approx(sum(log10(len(texts) / holders[word]) ** 2 for word in found))
+        if held and held.issuperset(required) and held.isdisjoint(excluded):
+            expected.append((film_id, texts[film_id][0], len(held), score))
+    assert values(index.rank(optional, required, excluded)) == expected != []
+
+
+def test_searches_equal_a_scan_through_late_and_repeated_batches(spark, make_source, tmp_path):
     chance = random.Random(5)
 
     def text():
@@ -57,13 +79,26 @@ def test_searches_equal_a_plain_scan_through_late_and_repeated_batches(spark, ma
         if op in ("insert", "update"):
             texts[film_id] = both
     assert values(index.search(PHRASES)) == scanned(texts)
+    assert_ranks_as_a_scan(index, texts, ["A", "a", "missing"], ["*"], ["é"])
     index.fold()
     assert index.update(source.film_changes) == 0
     assert values(TextIndex(spark, str(tmp_path)).search(PHRASES)) == scanned(texts)
+    assert_ranks_as_a_scan(index, texts, ["É"], ["a", "b*"])
+
+
+def test_keywords_from_the_index_equal_those_from_the_texts(spark, messy_dir, tmp_path):
+    films, index = read_extracts(spark, messy_dir).films, TextIndex(spark, str(tmp_path))
+    index.build(films)
+
+    ranked = index.rank(SEARCH_TERMS)
+
+    assert values(ranked.drop("score")) == values(search.matches(films, SEARCH_TERMS))
+    scores = values(search.relevance(films, SEARCH_TERMS), "film_id", "score")
+    assert dict(values(ranked, "film_id", "score")) == pytest.approx(dict(scores))
 
 
 def test_a_search_opens_only_the_partitions_of_its_words(spark, tmp_path):
-    films = spark.range(300).selectExpr("id AS film_id", "'word' || id AS title", "'' AS description")
+    films = spark.range(300).selectExpr("id film_id", "'word' || id title", "'' description")
     index = TextIndex(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         index.search(["word7"])
@@ -75,4 +110,5 @@ def test_a_search_opens_only_the_partitions_of_its_words(spark, tmp_path):
             path.write_bytes(b"spoiled on purpose")
 
     assert values(index.search(["Word7"])) == [("Word7", 7, "word7", 1, 0)]
-    assert index.search([]).collect() == []
+    assert values(index.rank(["Word7"])) == [(7, "word7", 1, pytest.approx(log10(300) ** 2))]
+    assert index.search([]).collect() == index.rank([]).collect() == []
