@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.catalogue.text_index import TextIndex
 from reelmart.plans import capture, publish, transfer, views
 from reelmart.plans.deliveries import DeliveryLoad
+from reelmart.plans.follow import follow_feeds
 from reelmart.plans.load import LOAD_INPUTS, load_warehouse, report
 from reelmart.plans.refresh import StoredReports
-from reelmart.quality import audit, ingest, purge
+from reelmart.quality import audit, ingest, purge, renumber
 from reelmart.registry import all_queries
 from reelmart.reports.settlement import MatchedTables
 from reelmart.session import build_session
 from reelmart.settings import AS_OF, CALENDAR, REPORT_YEAR, RULES, Calendar, Rules
+from reelmart.sources.commits import Releases
 from reelmart.sources.database import Database
 from reelmart.sources.extracts import read_extracts, read_verified_extracts
 from reelmart.sources.schema_script import RESTORED_AT
@@ -125,13 +127,25 @@ def _capture(spark: SparkSession, options: Namespace) -> DataFrame:
     return capture.capture_changes(spark, options.old, options.new, options.feed)
 
 
+def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Revise a warehouse by the feed that leads to a snapshot, with corrections and deletions."""
+    source = read_extracts(spark, Releases(spark, options.snapshot).current())
+    feeds, warehouse = capture.read_feeds(spark, options.feed), _stored(spark, options.warehouse)
+    return follow_feeds(source, feeds, warehouse, options.as_of, options.calendar, options.rules)
+
+
 def _purge(spark: SparkSession, options: Namespace) -> DataFrame:
     """Copy the extracts without the rows that a Parquet table of table_name and row_id names."""
-    source = read_verified_extracts(spark, options.extracts, ingest.INGESTED_TABLES)
-    tables = {table: source.table(table) for table in ingest.INGESTED_TABLES}
+    tables = _related_tables(spark, options.extracts)
     return purge.purge(tables, spark.read.parquet(options.requests), options.purged)
 
 
+def _renumber(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy the extracts with the ids that a Parquet table of table_name, row_id and new_id asks."""
+    tables = _related_tables(spark, options.extracts)
+    return renumber.renumber(tables, spark.read.parquet(options.requests), options.renumbered)
+
+
 def _index(spark: SparkSession, options: Namespace) -> None:
     """Build the catalogue's text index if there is none, and take in the extracts' film changes."""
     source, index = read_extracts(spark, options.extracts), TextIndex(spark, options.index)
@@ -145,9 +159,17 @@ def _search(spark: SparkSession, options: Namespace) -> DataFrame:
     return TextIndex(spark, options.index).search(options.phrases)
 
 
+def _rank(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rank the films of a text index by keywords. One that ends in * is a prefix."""
+    index = TextIndex(spark, options.index)
+    ranked = index.rank(options.keywords, options.require, options.exclude)
+    return ranked.orderBy(ranked.score.desc(), "film_id")
+
+
 def _arrange(spark: SparkSession, options: Namespace) -> None:
-    """Store a warehouse's facts ready for lookups by customer, film and store."""
-    FactFinder(spark, options.arranged).arrange(_stored_star(spark, options.warehouse))
+    """Make a warehouse's new and revised facts ready for lookups by customer, film and store."""
+    written = FactFinder(spark, options.arranged).catch_up(_stored(spark, options.warehouse))
+    log.info("%d rows arranged", written)
 
 
 def _find(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -258,6 +280,11 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     return job.result()
 
 
+def _related_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    source = read_verified_extracts(spark, path, ingest.INGESTED_TABLES)
+    return {table: source.table(table) for table in ingest.INGESTED_TABLES}
+
+
 def _stored_star(spark: SparkSession, path: str) -> Star:
     return _stored(spark, path).star()
 
@@ -284,6 +311,9 @@ def _parser() -> ArgumentParser:
         "number": {"type": int},
         "id": {"type": int},
         "phrases": {"nargs": "+"},
+        "keywords": {"nargs": "*"},
+        "--require": {"action": "append", "default": [], "help": "a keyword that films must have"},
+        "--exclude": {"action": "append", "default": [], "help": "a keyword that films must lack"},
         "--skip": {"action": "append", "default": [], "help": "pass over this table's rows"},
         "--year": {"type": int, "default": REPORT_YEAR, "help": "the year of monthly revenue"},
         "--connections": {"type": int, "default": 8, "help": "connections per table"},
@@ -316,9 +346,12 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh, "warehouse --rebuild")
     command("snapshot", _snapshot, "extracts snapshot")
     command("capture", _capture, "old new feed")
+    command("follow", _follow, "snapshot feed warehouse --as-of --calendar --rules")
     command("purge", _purge, "extracts requests purged")
+    command("renumber", _renumber, "extracts requests renumbered")
     command("index", _index, "extracts index")
     command("search", _search, "index phrases")
+    command("rank", _rank, "index keywords --require --exclude")
     command("arrange", _arrange, "warehouse arranged")
     command("find", _find, "id arranged", LOOKUPS)
     command("settle", _settle, "matched --extracts --rules")

@@ -49,9 +49,21 @@ def test_from_a_delivery_to_lookups(spark, extracts, tmp_path):
     assert result("find", "film_id", 2, arranged, column="payment_id") == [2, 3, 4]
     assert result("search", index, "beta", "Gamma", column="film_id") == [2, 3]
     assert set(result("capture", old, old, tmp_path / "feed", column="differing_ranges")) == {0}
+    assert result("rank", index, "*", "--exclude", "beta", column="film_id") == [1, 3, 4]
+    assert set(result("follow", old, tmp_path / "feed", warehouse, column="facts")) == {0}
     assert "unpaid" in result("settle", tmp_path / "m", "--extracts", extracts, column="status")
 
 
+@pytest.mark.parametrize("command, outcome", [("purge", "deleted"), ("renumber", "renumbered")])
+def test_requests_are_read_from_a_table(spark, extracts, tmp_path, capsys, command, outcome):
+    requests = spark.sql("SELECT 'customers' AS table_name, 3L AS row_id, 9L AS new_id")
+    requests.write.parquet(str(tmp_path / "requests"))
+
+    assert run(command, extracts, tmp_path / "requests", tmp_path / "copy") == 0
+
+    assert outcome in capsys.readouterr().out
+
+
 def test_an_erasure_fails_until_the_old_files_are_gone(extracts, tmp_path, caplog):
     deleted = [{"customer_id": 3, "op": "delete", "replaced_at": "2006-01-01"}]
     remaining = {"customers": small_chain.TABLES["customers"][:2], "customer_history": deleted}
