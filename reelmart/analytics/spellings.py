@@ -37,7 +37,7 @@ def merge_alike(summary: DataFrame, star: Star, collation: str = BASE_LETTERS) -
     keys = [name for name in summary.columns if name in dimensions]
     merged = summary
     for name in keys:
-        labels = labelled_spellings(dimensions[name].select(F.col(name).alias("spelling")), collation)
+        labels = labelled_spellings(dimensions[name].select(name).toDF("spelling"), collation)
         labelled = merged.join(labels.select("spelling", "label").toDF(name, "label"), name, "left")
         merged = labelled.drop(name).withColumnRenamed("label", name)
     measures = (field for field in summary.schema if field.name not in keys)

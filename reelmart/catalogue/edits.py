@@ -77,9 +77,11 @@ class Catalogue:
         touched = materialize(events.select("film_id").distinct())
         stored = materialize(among(self.films.read(), touched, "film_id"))
         final = materialize(_final_rows(stored, edits, events))
-        self.films.rewrite(
-            touched, lambda rows: rows.join(touched, "film_id", "left_anti").unionByName(final), last
-        )
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return rows.join(touched, "film_id", "left_anti").unionByName(final)
+
+        self.films.rewrite(touched, merged, last)
 
 
 def _judged(changes: DataFrame, referring: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,7 +95,7 @@ def _judged(changes: DataFrame, referring: Mapping[str, DataFrame]) -> DataFrame
         )
     )
     refused = refused_deletes(screened.where(F.isnull("reason")), referring)
-    marked = screened.join(refused.select("seq", F.lit("referenced").alias("refusal")), "seq", "left")
+    marked = screened.join(refused.selectExpr("seq", "'referenced' AS refusal"), "seq", "left")
     return marked.withColumn("reason", F.coalesce("reason", "refusal")).drop("refusal")
 
 
@@ -111,7 +113,7 @@ def _events(edits: DataFrame) -> DataFrame:
 
 
 def _final_rows(stored: DataFrame, edits: DataFrame, events: DataFrame) -> DataFrame:
-    """The rows that the touched ids hold after all edits. A *version* is a row that one once held."""
+    """The rows of the touched ids after all edits. A *version* is a row that an id once held."""
     no_seq, version = F.lit(None).cast(ID).alias("seq"), F.struct("film_id", "seq").alias("version")
     timelines = events.union(stored.select("film_id", no_seq, F.lit(True), F.lit(False)))
     preceded = greatest_before(timelines, ["film_id"], ["seq"], F.struct("seq", "writes"), "prior")

@@ -17,7 +17,7 @@ _DIGEST = ("high", "low")
 
 
 def summarise(rows: DataFrame) -> DataFrame:
-    """The nodes of distinct rows whose first column is an id: ``width``, ``first_id`` and hashes."""
+    """The nodes of distinct rows that start with an id: ``width``, ``first_id`` and hashes."""
     # The hash function skips nulls, so the places of the nulls are hashed too.
     values = [F.to_json(F.struct(name)) if _is_nested(kind) else name for name, kind in rows.dtypes]
     values += map(F.isnull, rows.columns)

@@ -1,8 +1,8 @@
 """Turn two successive full extracts into a feed of inserted, updated and deleted rows.
 
-Update timestamps cannot be trusted for this: they tell nothing of deletes, and not every writer sets
-them. So each extract is stored in order of its ids with a hash tree beside it, and only the rows of
-the id ranges whose hashes differ are compared. A table's first column identifies its rows.
+Update timestamps cannot be trusted for this: they tell nothing of deletes, and not every writer
+sets them. So each extract is stored in order of its ids with a hash tree beside it, and only the
+rows of the id ranges whose hashes differ are compared. A table's first column identifies its rows.
 """
 
 from collections.abc import Mapping
@@ -76,12 +76,13 @@ def changes(old: DataFrame, new: DataFrame) -> DataFrame:
         for rows, name in ((old, "old"), (new, "new"))
     )
     kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
-    differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in sorted(old.columns))
+    names = sorted(old.columns)
+    differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in names)
     columns = F.when(kind == "update", F.array_compact(F.array(*differing))).otherwise(F.array())
     return (
         DataFrame.join(*sides, "row_id", "full")
         .where(~before.eqNullSafe(after))
-        .select("row_id", kind.alias("change_kind"), columns.alias("changed_columns"), before, after)
+        .select("row_id", kind.alias("change_kind"), columns.alias("changed_columns"), "old", "new")
     )
 
 

@@ -82,7 +82,8 @@ def spelling_variant_totals(
     collation: str = BASE_LETTERS,
 ) -> DataFrame:
     """Load the warehouse, and total its facts by names that differ only in case and accents."""
-    return spellings.variant_totals(_loaded_star(spark, source_dir, warehouse_dir, AS_OF), collation)
+    star = _loaded_star(spark, source_dir, warehouse_dir, AS_OF)
+    return spellings.variant_totals(star, collation)
 
 
 def operations_sql(spark: SparkSession, source_dir: str) -> DataFrame:

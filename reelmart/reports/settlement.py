@@ -71,18 +71,18 @@ class MatchedTables:
             layout.write(_rentals(source, layout, stored), paths["rentals"])
 
     def settlement(self, rules: Rules = RULES) -> DataFrame:
-        """For every rental id: its ``charge``, what was ``paid``, its ``status`` and ``covered_at``.
+        """For each rental id: its ``charge``, what was ``paid``, its ``status`` and ``covered_at``.
 
-        The charge is the film's rate plus the fee for a late return. The status is unknown without a
-        charge, or else unpaid, short, over or settled. ``covered_at`` is the first payment date from
-        which the sum paid never again fell below the charge; payments of a moment count together.
+        The charge is the film's rate plus the fee for a late return. The status is unknown without
+        a charge, or else unpaid, short, over or settled. ``covered_at`` is the first payment date
+        from which the sum paid stayed at or above the charge; payments of a moment count together.
         """
         is_split, charge, paid = self._is_split(), F.col("charge"), F.col("paid")
         totals = self._lane_totals(~is_split, rules).drop("lane")
         if self._layers.notes["split"]:
             lanes = self._lane_totals(is_split, rules).groupBy("rental_id", "charge")
-            sums = F.sum("nb_payments"), or_zero(F.sum("paid")), F.min("first"), F.max("last_needed")
-            totals = totals.union(lanes.agg(*sums))
+            sums = F.sum("nb_payments"), or_zero(F.sum("paid"))
+            totals = totals.union(lanes.agg(*sums, F.min("first"), F.max("last_needed")))
         status = (
             F.when(charge.isNull(), "unknown")
             .when(F.col("nb_payments") == 0, "unpaid")
@@ -135,7 +135,7 @@ def _payments(source: Source, layout: Buckets, split: list[int], lane_size: int)
     rows = source.payments.where(F.isnotnull("rental_id")).select(
         "rental_id", "payment_id", "payment_date", F.col("amount").cast(MEASURE)
     )
-    # With a moment's refunds last, the sum within it is never below both that before and that after.
+    # With a moment's refunds last, the sum within it never dips below both of its ends.
     order = ["payment_date", F.desc("amount"), "payment_id"]
     is_split, schema = F.col("rental_id").isin(split), _SCHEMAS["payments"]
     whole = layout.deal(_in_lanes(rows.where(~is_split), F.lit(0))).distinct()

@@ -86,6 +86,7 @@ def _numbered(records: DataFrame) -> DataFrame:
         .select(F.inline(F.arrays_zip(F.col("turns.serial").alias("serial"), states)))
     )
     turn = F.when(F.isnotnull("state"), F.struct(*_PLACE, "state"))
-    carried = greatest_before(records.join(turned, "serial", "left"), ["file"], _PLACE, turn, "turn")
+    marked = records.join(turned, "serial", "left")
+    carried = greatest_before(marked, ["file"], _PLACE, turn, "turn")
     ends = (F.coalesce("state", "turn.state", F.lit(_BETWEEN)) == _BETWEEN).cast("int")
     return sums_before(carried, ["file"], _PLACE, statement=ends).select("serial", "statement")

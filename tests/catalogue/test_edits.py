@@ -57,10 +57,13 @@ def test_fields_are_inherited_through_long_chains_of_renumberings(spark, tmp_pat
         film = chance.randrange(len(holders))
         old_id, holders[film] = holders[film], 10 * film + chance.choice([0, 0, 0, 1, 2])
         op = chance.choices(["update", "insert", "delete"], [100, 1, 1])[0]
-        changes.append((seq, op, holders[film], old_id, chance.choice(fields), start + timedelta(seq)))
+        changed_at = start + timedelta(seq)
+        changes.append((seq, op, holders[film], old_id, chance.choice(fields), changed_at))
     folder = write_extracts(
         tmp_path,
-        films=rows("film_id rental_duration special_features", *((n, n, "b,a,b") for n in range(60))),
+        films=rows(
+            "film_id rental_duration special_features", *((n, n, "b,a,b") for n in range(60))
+        ),
         inventory=rows("film_id", (10,)),
         film_changes=rows(CHANGES, *changes),
     )
