@@ -3,7 +3,7 @@
 import json
 import math
 import os
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -88,10 +88,22 @@ def largest_task_share(rows: DataFrame, at_least: int) -> float:
     return max(shares)
 
 
+class Shuffles(defaultdict):
+    """The shuffled rows that each task has read, by stage."""
+
+    def rows(self) -> int:
+        """Their number in all stages."""
+        return sum(map(sum, self.values()))
+
+    def largest_share(self, at_least: int) -> float:
+        """Among the stages with ``at_least`` rows, the most that one task has read."""
+        return max(max(tasks) / sum(tasks) for tasks in self.values() if sum(tasks) >= at_least)
+
+
 @contextmanager
-def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Once a block ends, tell from an event log in ``folder`` how many rows it ``shuffled``."""
-    context, jvm, name, counted = spark._jsc.sc(), spark._jvm, uuid4().hex, Counter()
+def logged_shuffles(spark: SparkSession, folder: Path) -> Iterator[Shuffles]:
+    """Once a block ends, tell from an event log in ``folder`` what all its jobs have shuffled."""
+    context, jvm, name, shuffles = spark._jsc.sc(), spark._jvm, uuid4().hex, Shuffles(list)
     plain = context.getConf().set("spark.eventLog.compress", "false")
     plain.set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -100,14 +112,16 @@ def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     log.start()
     context.addSparkListener(log)
     try:
-        yield counted
+        yield shuffles
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
     with open(folder / name, encoding="utf-8") as events:
-        for metrics in filter(None, (json.loads(line).get("Task Metrics") for line in events)):
-            counted["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        for event in map(json.loads, events):
+            if metrics := event.get("Task Metrics"):
+                read = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                shuffles[event["Stage ID"]].append(read)
 
 
 @contextmanager

@@ -4,15 +4,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.analytics.countries import category_cells
+from reelmart.analytics.spellings import variant_totals
+from reelmart.catalogue.edits import Catalogue
+from reelmart.catalogue.text_index import TextIndex
+from reelmart.plans.deliveries import DeliveryLoad
+from reelmart.plans.refresh import StoredReports
 from reelmart.quality import audit, checks, ingest
+from reelmart.quality.purge import purge
+from reelmart.quality.renumber import renumber
 from reelmart.reports.accounts import overdue_calls
+from reelmart.reports.settlement import MatchedTables
 from reelmart.sources.extracts import read_extracts
 from reelmart.sources.scratch import materialize
+from reelmart.warehouse.drill_through import FactFinder
 from reelmart.warehouse.facts import paid_rentals, rental_facts, source_lookups
 from reelmart.warehouse.star import live_star
+from reelmart.warehouse.storage import Warehouse
 from tests.builders import one_of_each, write_extracts
 from tests.small_chain import AS_OF
-from tests.support import AS_IF_LARGE, final_plan, largest_task_share, settings
+from tests.support import AS_IF_LARGE, final_plan, largest_task_share, logged_shuffles, settings
 
 ROWS = 30_000
 
@@ -20,7 +30,7 @@ ROWS = 30_000
 @pytest.fixture(scope="module")
 def skewed(spark, tmp_path_factory):
     session = spark.newSession()
-    tables = one_of_each(rentals=[{}], payments=[{}])
+    tables = one_of_each(rentals=[{}], payments=[{}], film_changes=[{}])
     source = read_extracts(session, write_extracts(tmp_path_factory.mktemp("one"), **tables))
     n = F.col("n")
 
@@ -38,6 +48,7 @@ def skewed(spark, tmp_path_factory):
         customers=many("customers", 450),
         rentals=many("rentals", ROWS, inventory_id=F.xxhash64(n % 500 + 1), customer_id=customer),
         payments=many("payments", ROWS, rental_id=paid_for, customer_id=customer),
+        film_changes=many("film_changes", ROWS, film_id=hot_for_a_third(ROWS), op=F.lit("insert")),
     )
     with settings(session, AS_IF_LARGE):
         yield tables
@@ -75,3 +86,44 @@ def test_adaptive_execution_splits_a_hot_copy_and_customer_in_the_load(skewed):
 
     for key in ("inventory_id", "customer_id"):
         assert f"(skew=true) [{key}" in plan
+
+
+def deliver_and_report(source, path):
+    warehouse = Warehouse(source.spark, path)
+    DeliveryLoad(warehouse).load(1, source, AS_OF)
+    StoredReports(warehouse).refresh()
+    FactFinder(source.spark, f"{path}/arranged").catch_up(warehouse)
+    variant_totals(warehouse.star()).collect()
+
+
+def settle(source, path):
+    tables = MatchedTables(source.spark, path)
+    tables.store(source, lane_size=250)
+    tables.settlement().collect()
+
+
+def purge_and_renumber(source, path):
+    tables = {table: source.table(table) for table in ("customers", "rentals", "payments")}
+    customers, rentals = (
+        rows.select(F.lit(name), rows[0], F.hash(rows[0])).toDF("table_name", "row_id", "new_id")
+        for name, rows in list(tables.items())[:2]
+    )
+    for job in (purge, renumber):
+        job(tables, customers.union(rentals), path)
+
+
+def edit_and_search(source, path):
+    catalogue, index = Catalogue(source.spark, path), TextIndex(source.spark, f"{path}/index")
+    catalogue.start_from(source.films)
+    catalogue.apply(source.film_changes, {"inventory": source.inventory})
+    index.build(source.films)
+    index.update(source.film_changes)
+    index.rank(["alpha"]).collect()
+
+
+@pytest.mark.parametrize("job", [deliver_and_report, settle, purge_and_renumber, edit_and_search])
+def test_no_task_of_a_storing_job_reads_a_whole_hot_key(skewed, tmp_path, job):
+    with logged_shuffles(skewed.spark, tmp_path) as shuffles:
+        job(skewed, str(tmp_path / "output"))
+
+    assert shuffles.largest_share(at_least=ROWS // 4) < 0.3

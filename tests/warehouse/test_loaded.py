@@ -8,7 +8,7 @@ from reelmart.sources.scratch import materialize
 from reelmart.warehouse.loaded import LoadedRentals
 from reelmart.warehouse.storage import Warehouse
 from tests.builders import one_of_each, rows
-from tests.support import counting_rows, values
+from tests.support import logged_shuffles, values
 
 HISTORY = 64_000
 
@@ -43,13 +43,13 @@ def test_a_later_load_neither_shuffles_nor_reads_history(spark, chain, tmp_path)
     # The stored facts are made unreadable for this load, which must not need them.
     for path in stored:
         path.write_bytes(b"spoiled")
-    with counting_rows(spark, tmp_path) as counted:
+    with logged_shuffles(spark, tmp_path) as shuffles:
         added = Warehouse(spark, str(tmp_path)).load_facts(source, AS_OF)
     for path, content in stored.items():
         path.write_bytes(content)
 
     assert added.inserted == 1 + HISTORY // 1000 + 10
-    assert counted["shuffled"] < HISTORY / 16
+    assert shuffles.rows() < HISTORY / 16
     facts = Warehouse(spark, str(tmp_path)).fact_rental.read()
     assert values(facts, "rental_id") == list(zip(range(HISTORY + 10)))
 
