@@ -10,7 +10,7 @@ from reelmart.llm.nn_descent import Descent
 from reelmart.llm.queries import near_duplicate_embeddings
 from reelmart.sources.scratch import materialize
 from tests.llm.support import smallest_reachable
-from tests.support import counting_rows, sample_dir, values
+from tests.support import logged_shuffles, sample_dir, values
 
 RESULT = ("vec_id", "n_links", "component_id", "kept")
 
@@ -120,10 +120,10 @@ def test_twice_the_dense_clusters_shuffle_about_twice_the_rows(spark, tmp_path):
     shuffled = []
     for count in (150, 300):
         vectors = table(spark, clusters(*[(20, 0.05)] * count))
-        with counting_rows(spark, tmp_path) as counted:
+        with logged_shuffles(spark, tmp_path) as shuffles:
             result = embeddings.near_duplicates(vectors, Descent(shortest_list=4, longest_list=8))
         assert values(result.groupBy("n_links").agg(F.count_if("kept"))) == [(19, count)]
-        shuffled.append(counted["shuffled"])
+        shuffled.append(shuffles.rows())
 
     assert shuffled[1] < 2.4 * shuffled[0]
 
