@@ -1,5 +1,6 @@
 """The standard wordings of common licences and notices, under their SPDX identifiers."""
 
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -10,6 +11,13 @@ class Template(NamedTuple):
     wording: str
 
 
+def read_templates(folder: str) -> tuple[Template, ...]:
+    """The whole licence texts in a local folder, such as the SPDX list's, named by their files."""
+    paths = sorted(path for path in Path(folder).iterdir() if path.is_file())
+    names = (path.name.removesuffix(".txt") for path in paths)
+    return tuple(map(Template, names, (path.read_text("utf-8") for path in paths)))
+
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,

@@ -7,7 +7,8 @@ cannot tell a harmless difference from another version number or an added "not".
 """
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -41,8 +42,8 @@ _CLAUSE_END = re.compile(
 )
 # A template is a winner if it saves this share of what it saves on its own wording.
 _WINNING_SHARE = 0.3
-# Templates up to this many characters are notices; longer ones are licence texts.
-_NOTICE_LENGTH = 100
+# The most characters of a notice and of a short licence. Each kind has blocks of its own size.
+_KIND_LENGTHS = (100, 3000)
 # The fast strategy with a target length leaves literals uncoded. A size then depends on matches
 # alone, and not on whether a Huffman table happens to pay off.
 _PARAMETERS = zstandard.ZstdCompressionParameters(
@@ -195,9 +196,10 @@ class _Scanner:
 
 @lru_cache(maxsize=1)
 def _scanners(templates: Sequence[Template], min_similarity: float) -> list[_Scanner]:
-    notices = [template for template in templates if len(template.wording) <= _NOTICE_LENGTH]
-    texts = [template for template in templates if template not in notices]
-    return [_Scanner(group, min_similarity) for group in (texts, notices) if group]
+    kinds = defaultdict(list)
+    for template in templates:
+        kinds[bisect_left(_KIND_LENGTHS, len(template.wording))].append(template)
+    return [_Scanner(kinds[kind], min_similarity) for kind in sorted(kinds, reverse=True)]
 
 
 def _findings(text: str, scanners: Sequence[_Scanner]) -> list[_Finding]:

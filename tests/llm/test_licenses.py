@@ -5,7 +5,7 @@ import pytest
 
 from reelmart.llm import licenses
 from reelmart.llm.corpus import read_table
-from reelmart.llm.license_templates import TEMPLATES, Template
+from reelmart.llm.license_templates import TEMPLATES, Template, read_templates
 from reelmart.llm.licenses import scan
 from reelmart.llm.queries import license_findings
 from tests.llm.support import by_id, documents, edited, prose
@@ -105,6 +105,18 @@ def test_own_templates_are_used_and_a_tie_goes_to_the_first(spark):
         scan(docs, templates=[Template("Free", "do what you want")])
 
 
+def test_long_licences_from_a_folder_are_told_from_their_relatives(spark, tmp_path):
+    # These two licences are made up, and share three quarters of their clauses.
+    clauses = [f"The licensor {prose(100, seed)}.\n" for seed in range(25)]
+    for name, own in {"Harbour-1.0": clauses[:20], "Harbour-2.0": clauses[5:]}.items():
+        (tmp_path / f"{name}.txt").write_text("".join(own))
+    texts = [edited("".join(clauses[5:]), 20, 1) + MIT, "".join(clauses[8:16])]
+
+    scanned = scan(documents(spark, texts), templates=TEMPLATES + read_templates(str(tmp_path)))
+
+    assert by_id(scanned, "licenses") == [["Harbour-2.0", "MIT"], []]
+
+
 def test_notices_in_the_sample_corpus_equal_a_plain_search(spark):
     notices = {
         "Apache-2.0": "under the apache license, version 2.0",
