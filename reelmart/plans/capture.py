@@ -5,6 +5,7 @@ sets them. So each extract is stored in order of its ids with a hash tree beside
 rows of the id ranges whose hashes differ are compared. A table's first column identifies its rows.
 """
 
+import logging
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -19,6 +20,8 @@ from reelmart.sources.extracts import extract_path, land_extract
 from reelmart.sources.literals import literal_rows
 from reelmart.sources.scratch import released_steps
 
+log = logging.getLogger(__name__)
+
 _RANGES = "struct<table_name:string,equal_ranges:bigint,differing_ranges:bigint>"
 
 
@@ -65,6 +68,8 @@ def capture_changes(spark: SparkSession, old_path: str, new_path: str, feed_path
 
     with released_steps(spark), Releases(spark, feed_path).publish() as feed:
         ranges = side_by_side(spark, [partial(capture, table) for table in tables])
+    for line in ranges:
+        log.info("%s: %d id ranges were equal, and %d were compared row by row", *line)
     return literal_rows(spark, ranges, _RANGES)
 
 

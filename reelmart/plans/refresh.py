@@ -51,6 +51,20 @@ class StoredReports:
         """The rows of all three as last refreshed. A key that a report lacks is empty text."""
         return self._layers.read_latest("reports", REPORTS)
 
+    def headline_figures(self) -> DataFrame:
+        """The stored row of ``measures.headline_figures``."""
+        counts = ("nb_rentals AS total_rentals", "nb_customers AS total_customers")
+        return self._report("kpis", *_MONEY, *counts, "total_films", "total_stores")
+
+    def country_revenue(self) -> DataFrame:
+        """The stored rows of ``countries.revenue``."""
+        measures = ("total_revenue", "nb_rentals", "nb_customers")
+        return self._report("revenue_by_country", "country", *measures)
+
+    def category_cells(self) -> DataFrame:
+        """The stored rows of ``countries.category_cells``."""
+        return self._report("country_category", *_GROUP[1:], "nb_rentals", "total_revenue")
+
     def refresh(self, rebuild: bool = False) -> bool:
         """Catch up with all commits since the last refresh; return whether there were any.
 
@@ -59,9 +73,12 @@ class StoredReports:
         """
         warehouse, layers = self._warehouse, self._layers
         # Facts commit last, so looking at them first finds every row that they point to.
-        reached = {"fact_rental": differences.position(warehouse.fact_rental)}
-        for name in ("dim_customer", "dim_film", "dim_store"):
-            reached[name] = warehouse.tables()[name].state().highest_key
+        reached = {
+            "fact_rental": differences.position(warehouse.fact_rental),
+            "dim_customer": differences.position(warehouse.dim_customer),
+            "dim_film": warehouse.dim_film.state().highest_key,
+            "dim_store": warehouse.dim_store.state().highest_key,
+        }
         seen = {} if rebuild else layers.notes
         if reached == seen:
             return False
@@ -81,13 +98,17 @@ class StoredReports:
             land_extract(_updated(reports, _contributions(signed), sizes), folder, "reports")
         return True
 
+    def _report(self, name: str, *shown: str) -> DataFrame:
+        return self.read().where(F.col("report") == name).selectExpr(*shown)
+
     def _touched_cells(self, cells: DataFrame, seen: dict) -> DataFrame:
         """The cells of versions that closed or whose facts changed: ``sign`` -1 before, 1 after."""
         earlier = seen.get("fact_rental", [])
         changed = materialize(_fact_changes(self._warehouse.fact_rental, earlier))
-        closed = self._warehouse.dim_customer.read().where("NOT is_current")
-        superseded = among(closed, self._new_rows("dim_customer", seen), "customer_id")
-        keys = changed.select("customer_key").union(superseded.select("customer_key"))
+        versions = self._warehouse.dim_customer
+        written = differences.written_since(versions, seen.get("dim_customer", []))
+        closed, just_closed = (rows.where("NOT is_current") for rows in (versions.read(), written))
+        keys = changed.select("customer_key").union(just_closed.select("customer_key"))
         touched = materialize(keys.distinct())
 
         stored = among(cells, touched, "customer_key")

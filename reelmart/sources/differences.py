@@ -37,6 +37,15 @@ def since(table: Table, earlier: Collection[str]) -> Difference:
     return Difference(_rows_of(table, gained - lost), _rows_of(table, lost - gained))
 
 
+def written_since(table: Table, earlier: Collection[str]) -> DataFrame:
+    """All rows that are new or revised since a ``position``, and perhaps some others.
+
+    It needs none of the files that have been superseded.
+    """
+    parts = set(position(table)) - set(earlier)
+    return _rows_of(table, {f"{table.path}/{part}" for part in parts})
+
+
 def _files_of(table: Table, parts: set[str]) -> set[str]:
     found = set()
     for path in (f"{table.path}/{part}" for part in parts):

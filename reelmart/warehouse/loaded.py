@@ -42,7 +42,7 @@ class LoadedRentals:
         return uncovered.union(self._layers.read("ids", BITMAP)) if self._covered() else uncovered
 
     def _uncovered_ids(self) -> DataFrame:
-        return single_ids(differences.since(self._facts, self._covered()).gained, "rental_id")
+        return single_ids(differences.written_since(self._facts, self._covered()), "rental_id")
 
     def _covered(self) -> list[str]:
         covered = self._layers.notes.get("covered", [])

@@ -1,11 +1,14 @@
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from reelmart.analytics import countries, measures
 from reelmart.plans.load import load_warehouse
 from reelmart.plans.refresh import StoredReports
+from reelmart.settings import Rules
 from reelmart.sources import layers
+from reelmart.warehouse import corrections
 from reelmart.warehouse.storage import Warehouse
 from tests import small_chain
 from tests.builders import rows
@@ -53,3 +56,17 @@ def test_reports_follow_a_move_a_refund_and_a_new_fee(spark, make_source, tmp_pa
     maintained = values(StoredReports(warehouse).read())
     assert StoredReports(warehouse).refresh(rebuild=True)
     assert values(StoredReports(warehouse).read()) == maintained
+
+
+def test_reports_follow_an_erasure_and_new_rules(spark, make_source, tmp_path):
+    warehouse, source = Warehouse(spark, str(tmp_path)), make_source(**small_chain.TABLES)
+    load_warehouse(source, warehouse, small_chain.AS_OF)
+    StoredReports(warehouse).refresh()
+
+    corrections.erase(warehouse, source.customers.where("customer_id = 2"), date(2005, 9, 2))
+    assert StoredReports(warehouse).refresh()
+    assert_equals_a_full_recomputation(warehouse)
+
+    corrections.restate(warehouse, source, Rules(Decimal("2.50"), 2, 3), date(2005, 9, 3))
+    assert StoredReports(warehouse).refresh()
+    assert_equals_a_full_recomputation(warehouse)
