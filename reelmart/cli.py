@@ -15,6 +15,7 @@ from reelmart.plans.deliveries import DeliveryLoad
 from reelmart.plans.follow import follow_feeds
 from reelmart.plans.load import LOAD_INPUTS, load_warehouse, report
 from reelmart.plans.refresh import StoredReports
+from reelmart.plans.rollups import Rollups
 from reelmart.quality import audit, ingest, purge, renumber
 from reelmart.registry import all_queries
 from reelmart.reports.settlement import MatchedTables
@@ -109,9 +110,11 @@ def _deliver(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Bring the stored headline figures and country reports up to date from what has changed."""
-    reports = StoredReports(_stored(spark, options.warehouse))
+    """Bring the stored reports and sums up to date from what has changed."""
+    warehouse = _stored(spark, options.warehouse)
+    reports = StoredReports(warehouse)
     reports.refresh(options.rebuild)
+    Rollups(warehouse).refresh(options.rebuild)
     return reports.read()
 
 
@@ -210,7 +213,11 @@ def _erase(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
     """Publish the dashboard's answers as JSON."""
-    publish.publish_answers(_stored_star(spark, options.warehouse), options.answers, options.year)
+    warehouse = _stored(spark, options.warehouse)
+    if options.from_changes:
+        publish.publish_changes(warehouse, options.answers, options.year)
+    else:
+        publish.publish_answers(warehouse.star(), options.answers, options.year)
     return publish.control_totals(spark, options.answers)
 
 
@@ -307,6 +314,7 @@ def _parser() -> ArgumentParser:
         "--calendar": {"type": _READERS[Calendar], "default": CALENDAR, "metavar": "FIRST,LAST"},
         "--rules": {"type": _READERS[Rules], "default": RULES, "metavar": "FEE,REGULAR,LOYAL"},
         "--at": {"type": _READERS[datetime], "default": RESTORED_AT, "help": "the time of the run"},
+        "--from-changes": {"action": "store_true", "help": "read only the facts that changed"},
         "--rebuild": {"action": "store_true", "help": "start again from all facts"},
         "number": {"type": int},
         "id": {"type": int},
@@ -358,7 +366,7 @@ def _parser() -> ArgumentParser:
     command("adopt", _adopt, "records warehouse")
     command("restate", _restate, "extracts warehouse --as-of --rules")
     command("erase", _erase, "extracts warehouse --as-of")
-    command("publish", _publish, "warehouse answers --year")
+    command("publish", _publish, "warehouse answers --year --from-changes")
     command("audit", _audit, "warehouse")
     command("export", _export, "warehouse --connections")
     command("sql", _sql, "statement --warehouse --extracts --as-of --set")

@@ -4,6 +4,7 @@ Endpoints that are plain lists have one line per row. The others are a single ne
 built only from summaries by month, category or country.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,13 @@ from reelmart.analytics import countries, late_fees, measures, occupancy, revenu
 from reelmart.concurrency import side_by_side
 from reelmart.functions.money import TOTAL, or_zero
 from reelmart.operators.summaries import ordered_list
+from reelmart.plans.refresh import StoredReports
+from reelmart.plans.rollups import Rollups
 from reelmart.settings import REPORT_YEAR
 from reelmart.sources.commits import Releases
 from reelmart.sources.scratch import checkpoint
 from reelmart.warehouse.star import Star
+from reelmart.warehouse.storage import Warehouse
 
 # For each endpoint: the member that lists its records, unless each line is one, and the figure of
 # a record that is summed as a control total.
@@ -32,21 +36,32 @@ _CONTROLS = {
 
 def publish_answers(star: Star, answers_dir: str, year: int = REPORT_YEAR) -> None:
     """Write all answers from one state of the warehouse, then switch readers to them at once."""
-    spark = star.fact_rental.sparkSession
     answers = {
-        "kpis": measures.headline_figures,
-        "revenue-monthly": partial(_revenue_monthly, year=year),
-        "top-late-fees": _top_late_fees,
-        "country-category": _country_category,
-        "occupancy": _occupancy,
-        "revenue-by-country": _revenue_by_country,
+        "kpis": partial(measures.headline_figures, star),
+        "revenue-monthly": partial(_revenue_monthly, star, year),
+        "top-late-fees": partial(_top_late_fees, star),
+        "country-category": lambda: _country_category(countries.category_cells(star)),
+        "occupancy": partial(_occupancy, star),
+        "revenue-by-country": lambda: _revenue_by_country(countries.revenue(star)),
     }
-    with Releases(spark, answers_dir).publish() as folder:
+    _publish(star.fact_rental.sparkSession, answers, answers_dir)
 
-        def write(endpoint: str) -> None:
-            answers[endpoint](star).write.json(f"{folder}/{endpoint}", ignoreNullFields=False)
 
-        side_by_side(spark, [partial(write, endpoint) for endpoint in answers])
+def publish_changes(warehouse: Warehouse, answers_dir: str, year: int = REPORT_YEAR) -> None:
+    """Publish the same answers from stored sums, which first take in the facts that changed."""
+    # Opening all tables fixes the one state that both refreshes will see.
+    warehouse.star()
+    reports, rollups = StoredReports(warehouse), Rollups(warehouse)
+    side_by_side(warehouse.spark, [reports.refresh, rollups.refresh])
+    answers = {
+        "kpis": reports.headline_figures,
+        "revenue-monthly": lambda: _revenue_monthly(rollups.by_day(), year),
+        "top-late-fees": lambda: _top_late_fees(rollups.by_stock()),
+        "country-category": lambda: _country_category(reports.category_cells()),
+        "occupancy": lambda: _occupancy(rollups.by_stock()),
+        "revenue-by-country": lambda: _revenue_by_country(reports.country_revenue()),
+    }
+    _publish(warehouse.spark, answers, answers_dir)
 
 
 def control_totals(spark: SparkSession, answers_dir: str) -> DataFrame:
@@ -67,6 +82,14 @@ def control_totals(spark: SparkSession, answers_dir: str) -> DataFrame:
     return reduce(DataFrame.union, totals)
 
 
+def _publish(spark: SparkSession, answers: dict[str, Callable[[], DataFrame]], path: str) -> None:
+    def write(endpoint: str) -> None:
+        answers[endpoint]().write.json(f"{folder}/{endpoint}", ignoreNullFields=False)
+
+    with Releases(spark, path).publish() as folder:
+        side_by_side(spark, [partial(write, endpoint) for endpoint in answers])
+
+
 def _revenue_monthly(star: Star, year: int) -> DataFrame:
     months = revenue.month_table(revenue.monthly_by_category(star, year))
     categories = F.coalesce(F.first("revenues.category"), F.array())
@@ -77,8 +100,8 @@ def _top_late_fees(star: Star) -> DataFrame:
     return late_fees.top_films(star).orderBy("store_id", "rnk", "title", "film_id")
 
 
-def _country_category(star: Star) -> DataFrame:
-    summary = countries.top_categories(countries.category_cells(star))
+def _country_category(category_cells: DataFrame) -> DataFrame:
+    summary = countries.top_categories(category_cells)
     cells = F.transform("all_categories", lambda cell: cell.withField("country", F.col("country")))
     return summary.agg(
         F.flatten(ordered_list(cells, "country")).alias("data"),
@@ -98,8 +121,8 @@ def _occupancy(star: Star) -> DataFrame:
     )
 
 
-def _revenue_by_country(star: Star) -> DataFrame:
-    return countries.revenue(star).orderBy(F.desc("total_revenue"), "country")
+def _revenue_by_country(by_country: DataFrame) -> DataFrame:
+    return by_country.orderBy(F.desc("total_revenue"), "country")
 
 
 def _as_list(rows: DataFrame, order: str) -> Column:

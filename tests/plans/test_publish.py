@@ -1,11 +1,17 @@
 import json
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
-from reelmart.plans.publish import publish_answers
+from reelmart.plans.load import load_warehouse
+from reelmart.plans.publish import publish_answers, publish_changes
+from reelmart.plans.rollups import Rollups
+from reelmart.sources import layers
 from reelmart.sources.commits import Releases
 from reelmart.warehouse.star import live_star
+from reelmart.warehouse.storage import Warehouse
 from tests import small_chain
+from tests.support import values
 
 TITLE = 'L\'ÉTÉ "霧"\n\\'
 
@@ -46,3 +52,29 @@ def test_answers_keep_order_nesting_text_and_cents(spark, make_source, tmp_path)
     assert [row["pct_never"] for row in occupancy["by_category"]] == [50, 50]
     by_country = published(spark, tmp_path, "revenue-by-country")
     assert [row["total_revenue"] for row in by_country] == [Decimal("7.98"), Decimal("3.99")]
+
+
+def test_answers_from_changes_equal_those_from_all_facts(spark, make_source, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "DEEPEST", 2)
+    source, path = make_source(**small_chain.TABLES), str(tmp_path / "warehouse")
+    warehouse = Warehouse(spark, path)
+    # The fees of these rentals accrue until the later load finds that some were back in time.
+    still_out = source.rentals.drop("return_date").to(source.rentals.schema)
+    for paid in ("payment_id < 3", "payment_id < 5"):
+        seen = source.replace(rentals=still_out, payments=source.payments.where(paid))
+        load_warehouse(seen, warehouse, small_chain.AS_OF)
+        assert Rollups(warehouse).refresh()
+    load_warehouse(source, warehouse, date(2005, 9, 9), refresh=True)
+
+    publish_changes(Warehouse(spark, path), str(tmp_path / "kept"))
+
+    publish_answers(warehouse.star(), str(tmp_path / "whole"))
+    endpoints = [folder.name for folder in tmp_path.glob("whole/release-*/*")]
+    assert len(endpoints) == 6
+    for endpoint in endpoints:
+        kept, whole = (published(spark, tmp_path / name, endpoint) for name in ("kept", "whole"))
+        assert kept == whole
+    rollups = Rollups(warehouse)
+    maintained = values(rollups.by_stock().fact_rental)
+    assert [rollups.refresh(), rollups.refresh(rebuild=True)] == [False, True]
+    assert values(rollups.by_stock().fact_rental) == maintained
