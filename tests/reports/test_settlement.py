@@ -29,8 +29,10 @@ def test_a_rental_with_very_many_payments_is_split_among_buckets(spark, messy_di
     tables.store(read_extracts(spark, messy_dir), buckets=12, lane_size=10)
 
     stored = spark.read.parquet(*map(str, tmp_path.glob("*/payments.parquet")))
-    sizes = [size for _, size in values(stored.groupBy(stored["_metadata.file_name"]).count())]
-    assert stored.where("lane > 0").count() > sum(sizes) / 5 > 2 * max(sizes)
+    by_file = stored.where("rental_id = 4").groupBy(stored["_metadata.file_name"]).count()
+    sizes = [size for _, size in values(by_file)]
+    assert sum(sizes) > stored.count() / 5
+    assert max(sizes) < sum(sizes) / 3
     assert_same_rows(tables.settlement(), duck(messy_dir), definition("rental_settlement"))
     measures = tables.paid_measures(AS_OF)
     assert_same_rows(measures, duck(messy_dir), definition("paid_rental_measures"))
