@@ -73,14 +73,19 @@ def released_steps(spark: SparkSession) -> Iterator[None]:
 def releasing_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator store its result and then remove all that it materialized on the way.
 
-    The operator's first argument must be a DataFrame.
+    Its shuffle files and broadcasts go too. Spark removes those only once its JVM has collected
+    their plans, which it may otherwise not do for half an hour. The operator's first argument must
+    be a DataFrame.
     """
 
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        outside = _steps_folder.get() or new_folder(rows.sparkSession, "result")
-        with released_steps(rows.sparkSession):
-            return materialize(operator(rows, *arguments, **options), outside)
+        spark = rows.sparkSession
+        outside = _steps_folder.get() or new_folder(spark, "result")
+        with released_steps(spark):
+            result = materialize(operator(rows, *arguments, **options), outside)
+        spark._jvm.System.gc()
+        return result
 
     return run
 
