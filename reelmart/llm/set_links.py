@@ -16,7 +16,7 @@ from reelmart.llm.classes import merge
 from reelmart.llm.tasks import with_computed
 from reelmart.operators.joins import join_summary, with_group_totals
 from reelmart.operators.membership import split_by_filter
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, releasing_steps
 
 _BITMAP_WORDS = [f"bits_{index}" for index in range(8)]
 # The sets that hold one token meet in blocks of about this many.
@@ -40,6 +40,7 @@ def digests(sets: pa.ListArray) -> list[bytes]:
     return [xxh3_128_digest(tokens) for tokens in sets.to_numpy(zero_copy_only=False)]
 
 
+@releasing_steps
 def full_sets(
     texts: DataFrame, candidates: DataFrame, make_sets: Callable[[pa.Array], pa.ListArray]
 ) -> DataFrame:
@@ -55,7 +56,7 @@ def full_sets(
     wanted = materialize(candidates.select("node", "digest", F.col("first_id").alias("doc_id")))
     likely, _ = split_by_filter(texts, wanted, "doc_id")
     schema = "tokens array<long>, own_digest binary"
-    return materialize(
+    return (
         with_computed(likely.join(wanted, "doc_id"), F.col("text"), schema, remake)
         .where(F.col("own_digest") == F.col("digest"))
         .select("node", F.size("tokens").cast("long").alias("size"), "tokens")
@@ -63,6 +64,7 @@ def full_sets(
     )
 
 
+@releasing_steps
 def connect_stars(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare each member of a bucket with the bucket's centre; return ``node`` and ``component``.
 
@@ -80,9 +82,10 @@ def connect_stars(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         .distinct()
     )
     alone = sets.select("node", F.col("node").alias("component"))
-    return materialize(merge(alone, _confirmed(edges, sets, percent)))
+    return merge(alone, _confirmed(edges, sets, percent))
 
 
+@releasing_steps
 def connect_rest(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Merge the ``component`` of nodes along every link among ``sets`` that they still miss.
 
@@ -90,9 +93,9 @@ def connect_rest(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate
     Detection" (2008), and the bitmap filter of Sandes et al. (2017).
     """
-    prefixes = materialize(_prefixes(sets.join(nodes, "node"), percent))
+    prefixes = _prefixes(sets.join(nodes, "node"), percent)
     links = _confirmed(_crossing_pairs(prefixes, percent), sets, percent)
-    return materialize(merge(nodes, links.select("components.*")))
+    return merge(nodes, links.select("components.*"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -115,6 +118,7 @@ def _enough(shared: Column, both_sizes: Column, percent: int) -> Column:
     return (100 + percent) * shared >= percent * both_sizes
 
 
+@releasing_steps
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's rarest tokens, of which a linked set of another component must share one.
 
