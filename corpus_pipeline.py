@@ -21,10 +21,16 @@ from reelmart.llm.corpus import (
     read_table,
     tokenizer_file,
 )
+from reelmart.llm.tasks import limit_batches
+from reelmart.llm.worker_memory import shrink_executor_heaps
 from reelmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Smaller than for an operator on its own, because the same executors serve all five stages.
+_BATCH_BYTES = 512 << 10
+_MEMO_BYTES = 16 << 20
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop those that the network rejects.
@@ -32,6 +38,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A null text is scored as an empty one, a score exactly at the bar stays, and repeated rows stay
     or go together. Without any label, every document stays.
     """
+    _make_room(spark)
     network = quality.train(docs, read_table(spark, sf_dir, "labels"))
     scored = quality.score(_beside_text(docs), network)
     return scored.where(F.col("score") >= MIN_QUALITY).select("document.*")
@@ -44,6 +51,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     ``lang`` is filled in, on a tie with the first language by name; a given one stays. If no text
     has a ``lang`` there is nothing to judge by: all texts with a letter stay, with a warning.
     """
+    _make_room(spark)
     model = language.train(docs)
     if not model.languages:
         log.warning("no text has a lang to learn from, so no language is rejected")
@@ -59,6 +67,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Of rows that share an id, one stays. Rows without an id or without words are copies of nothing.
     """
+    _make_room(spark)
     return minhash.drop_near_duplicates(docs)
 
 
@@ -67,6 +76,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     No document goes, repeated or not, and a null text stays null with the length that it had.
     """
+    _make_room(spark)
     redacted = credentials.redact(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -79,7 +89,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is one piece that holds the end id. Every row is packed, even if its id is
     null or repeated. Pieces of one length are interchangeable, and take their places in any order.
     """
-    pieces = packing.cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER))
+    _make_room(spark)
+    pieces = packing.cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER), memo_bytes=_MEMO_BYTES)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
@@ -100,6 +111,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _make_room(spark: SparkSession) -> None:
+    """Keep a stage's memory from adding to what the stages before it have left behind."""
+    limit_batches(spark, _BATCH_BYTES)
+    shrink_executor_heaps(spark)
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """Wrap each row as ``document``, so that a column of its own named ``score`` survives."""
     return docs.select(F.struct("*").alias("document"), "text")

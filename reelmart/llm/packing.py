@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.columns import text_or_empty, unpack, unused_name
 from reelmart.llm.tasks import map_batches, slices
-from reelmart.llm.token_ids import encoder
+from reelmart.llm.token_ids import MEMO_BYTES, encoder
 from reelmart.operators.ordering import earlier_rows
 from reelmart.sources.scratch import materialize
 
@@ -28,19 +28,24 @@ _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence",
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = CAPACITY,
+    end_id: int = 0,
+    memo_bytes: int = MEMO_BYTES,
 ) -> DataFrame:
     """Tokenise each ``text``, append ``end_id``, and cut what is longer than ``capacity``.
 
     Returns only ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian
     32-bit integers). A null or empty text is one piece that holds ``end_id``. Every row is cut on
-    its own, whether or not its id is null or repeated.
+    its own, whether or not its id is null or repeated, and an empty table gives no rows. A worker
+    remembers ``memo_bytes`` of encoded words, which affects only speed and memory.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     end, step = end_id.to_bytes(_ID_BYTES, "little"), capacity * _ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        tokenise = encoder(definition.value)
+        tokenise = encoder(definition.value, memo_bytes)
         for batch in batches:
             for part in slices(batch["text"]):
                 encoded = (ids + end for ids in tokenise(batch["text"][part]))
@@ -66,9 +71,12 @@ def cut_into_pieces(
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, so that each sequence is filled without gaps from 0.
 
-    Each row is placed once, repeated or not. A ``length`` that is null or not between 1 and
-    ``capacity`` is an error. The rows are stored once and shuffled once. Those of one length are
-    dealt over as many lanes as there are shuffle partitions, so a common length is no hot key.
+    Each row is placed once, repeated or not, and pieces of equal length take their places in any
+    order. A ``length`` that is null or not between 1 and ``capacity`` is an error. Columns with the
+    two new names are replaced, and an empty table gives no rows.
+
+    The rows are stored once and shuffled once. Those of one length are dealt over as many lanes as
+    there are shuffle partitions, so a common length is no hot key.
     """
     spark = pieces.sparkSession
     lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,7 +24,6 @@ from reelmart.sources.scratch import new_folder
 # to about this many bytes or list elements. A longer value is a slice of its own.
 SLICE_SIZE = 2 << 20
 
-# A batch is held several times over, in the JVM and in Python, so it should be a few slices only.
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts = WeakSet()
@@ -79,6 +78,15 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*starts, len(values)]))
 
 
+def limit_batches(spark: SparkSession, size: int) -> None:
+    """Send Python about ``size`` bytes at a time, unless the session already has such a limit.
+
+    It has to hold for the session, because the caller decides when an operator's plan is run.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, size)
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_struct(values.type):
         return sum(map(_sizes, values.flatten()))
@@ -92,9 +100,8 @@ def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession) -> None:
-    """Make a session fit for these tasks. A batch size that the deployment has set stays."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_SIZE)
+    # A batch is held several times over, in the JVM and in Python, so it should be a few slices.
+    limit_batches(spark, 2 * SLICE_SIZE)
     _ship_library(spark)
 
 

@@ -32,15 +32,14 @@ _BEYOND_LATIN = "[^!-~¡-ɏ]"
 _UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
 BYTE_SPELLINGS = dict(zip(_UNPRINTABLE_BYTES, count(0x100)))
 
-# Modest, because tokenising comes last in a pipeline, when the executor's heap is at its largest.
-_MEMO_BYTES = 56 << 20
+MEMO_BYTES = 56 << 20
 
 
 @kept_while_used
-def encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
+def encoder(definition: str, memo_bytes: int = MEMO_BYTES) -> Callable[[pa.Array], list[bytes]]:
     """From texts to their ids as 32-bit integers, with no special tokens added.
 
-    A worker keeps it, with the words that it has met, from task to task.
+    A worker keeps it, with ``memo_bytes`` of the words that it has met, from task to task.
     """
     # Spark already runs one task for each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -55,7 +54,7 @@ def encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
         and not any(token["normalized"] for token in steps["added_tokens"])
         and all(content.split() == [content] and not content.isalpha() for content in added)
     ):
-        return _ByWord(tokenizer, added)
+        return _ByWord(tokenizer, added, memo_bytes)
     return lambda texts: [_whole(tokenizer, text) for text in texts.to_pylist()]
 
 
@@ -66,11 +65,11 @@ class _ByWord:
     leading space.
     """
 
-    def __init__(self, tokenizer: Tokenizer, added_tokens: list[str]):
+    def __init__(self, tokenizer: Tokenizer, added_tokens: list[str], memo_bytes: int):
         self._tokenizer = tokenizer
         unusual = [_BEYOND_LATIN, *map(re.escape, added_tokens)]
         self._is_unusual = re.compile("|".join(unusual)).search
-        self._memo = WordMemo(self._encode_words, _MEMO_BYTES)
+        self._memo = WordMemo(self._encode_words, memo_bytes)
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         return self._memo.encode(split_at_spaces(texts).cut(self._parts), len(texts))

@@ -12,6 +12,8 @@ from contextlib import contextmanager
 from functools import lru_cache
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _caches = []
 
@@ -39,6 +41,16 @@ def task_memory() -> Iterator[None]:
         _return_free_pages()
 
 
+def shrink_executor_heaps(spark: SparkSession) -> None:
+    """Have idle executors collect their garbage, which returns their unused heap to the system.
+
+    A JVM otherwise keeps the largest heap that any job has needed, and its workers lack that room.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    collected = F.reflect(F.lit("java.lang.System"), F.lit("gc"))
+    spark.range(slots, numPartitions=slots).select(collected).collect()
+
+
 def _return_free_pages() -> None:
     """The GNU C library keeps freed memory for its process unless it is told otherwise."""
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
