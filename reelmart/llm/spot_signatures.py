@@ -16,16 +16,10 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.llm import minhash
 from reelmart.llm.classes import with_component_id
 from reelmart.llm.columns import text_or_empty, unused_name
-from reelmart.llm.set_links import (
-    connect_rest,
-    connect_stars,
-    digests,
-    full_sets,
-    length_class,
-    lengths_allow,
-)
+from reelmart.llm.set_links import connect_rest, connect_stars, digests, full_sets, lengths_allow
 from reelmart.llm.tasks import with_computed
 from reelmart.llm.words import expand, find_lower_case, hash_words, mix, sorted_sets
 from reelmart.operators.joins import join_salted, with_group_totals
@@ -46,6 +40,7 @@ _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+|^[^\p{L}\p{M}\p{N}]+$")
 _HEX_DIGITS = 16
 # A prefix is lengthened by one signature in this many, so that a few chance matches do not pass.
 _PREFIX_SURPLUS = 5
+_SAMPLES, _SAMPLE_SIZE = 16, 4
 
 
 @dataclass(frozen=True)
@@ -182,7 +177,7 @@ def _classes(docs: DataFrame, percent: int, spots: Spots) -> DataFrame:
     )
 
     sets = full_sets(texts, nodes.where("may_link"), spots.signatures)
-    families = connect_stars(_likely_families(sets, percent), sets, percent)
+    families = connect_stars(_likely_families(sets), sets, percent)
     linked = connect_rest(families, sets, percent)
     named = with_component_id(nodes, linked).select("digest", "component_id")
     component_id = F.when(takes_part, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -194,6 +189,7 @@ def _classes(docs: DataFrame, percent: int, spots: Spots) -> DataFrame:
     )
 
 
+@releasing_steps
 def _screened(sketches: DataFrame, percent: int) -> DataFrame:
     """Tell from each set's ``prefix``, its least hashes, whether it ``may_link`` to any other.
 
@@ -220,12 +216,19 @@ def _variant() -> Column:
     return F.xxhash64(text_or_empty("text")).alias("variant")
 
 
-def _likely_families(sets: DataFrame, percent: int) -> DataFrame:
-    """Buckets of sets with like length and the same least or greatest hash.
+def _likely_families(sets: DataFrame) -> DataFrame:
+    """Buckets of sets that agree in a few signatures, sampled by their hashes.
 
     Connecting these first spares the exact join from pairing the members of a large family.
     """
-    extreme = F.explode(F.array(F.array_min("tokens"), F.array_max("tokens"))).alias("extreme")
-    bucket = F.xxhash64(length_class(F.col("size"), percent), "extreme").alias("bucket")
-    members = sets.select("node", "size", extreme).select("node", bucket)
-    return with_group_totals(members, ["bucket"], F.count("*").alias("bucket_size"))
+
+    def buckets(tokens: pa.ListArray) -> list[list[np.ndarray]]:
+        sampled = minhash.signatures(tokens, _SAMPLES * _SAMPLE_SIZE)
+        keys = mix(sampled).reshape(-1, _SAMPLES, _SAMPLE_SIZE).sum(axis=2)
+        return [list(keys.view(np.int64))]
+
+    placed = with_computed(sets, F.col("tokens"), "buckets array<long>", buckets)
+    bucket = F.explode(F.array_distinct("buckets")).alias("bucket")
+    members = materialize(placed.select("node", bucket))
+    sized = with_group_totals(members, ["bucket"], F.count("*").alias("bucket_size"))
+    return sized.where("bucket_size > 1")
