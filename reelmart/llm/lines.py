@@ -1,7 +1,7 @@
 """Remove the lines that many documents share, such as menus and notices.
 
-Only Spark's own functions are used. Lines travel as 128-bit hashes with their positions, and the
-texts themselves are shuffled once at most, to meet the positions that they lose.
+Only Spark's own functions are used. Lines travel as 128-bit hashes with their positions. Only the
+texts that lose lines are shuffled, once, to meet those positions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.columns import ascii_lower, text_or_empty, unused_name
 from reelmart.operators.joins import SALT, HotKeys
+from reelmart.operators.membership import split_by_filter
 from reelmart.sources.scratch import materialize, releasing_steps
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -43,8 +44,9 @@ def drop_repeated(
         "n_lines": F.size(lines).cast("long"),
         "n_dropped": F.zeroifnull(F.array_size(lost)).cast("long"),
     }
-    joined = keyed.join(losses, row, "left").withColumn(lines, _lines(content))
-    return joined.withColumns(results).drop(row, lost, lines)
+    doubtful, clear = split_by_filter(keyed, losses.select(f"{row}.doc_id"), "doc_id")
+    joined = doubtful.join(losses, row, "left").unionByName(clear, allowMissingColumns=True)
+    return joined.withColumn(lines, _lines(content)).withColumns(results).drop(row, lost, lines)
 
 
 @releasing_steps
