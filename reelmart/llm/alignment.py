@@ -93,7 +93,8 @@ def weigh_links(aligned: DataFrame, held_pairs: int = 2_000_000) -> DataFrame:
     """Replace each row's ``links`` by what the whole corpus's ``pair_counts`` say of them.
 
     ``n_links`` counts them, ``n_best`` counts those whose pair is best, and ``count_sum`` adds up
-    their pairs' documents. All three are 0 without links. Every row counts as a document.
+    their pairs' documents. All three are 0 without links. Every row counts as a document, repeated
+    or not. Columns with these names are replaced, and an empty table gives no rows.
 
     The commonest pairs, ``held_pairs`` at most, are broadcast, so no hot pair is shuffled. All the
     others are joined. The result does not depend on that bound.

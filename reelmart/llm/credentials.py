@@ -81,7 +81,7 @@ def redact(docs: DataFrame, text: str = "text", placeholder: str = "[REDACTED]")
     """The same rows and columns, with the values of reported secrets and identifiers replaced.
 
     Values that overlap or touch become one placeholder. Any other text stays as it is, even if
-    null.
+    null. Repeated rows all stay, and an empty table gives no rows.
     """
     spans = unused_name()
     private = F.filter(spans, lambda span: span.role != ENDPOINT)

@@ -129,7 +129,8 @@ def train(
 
     The sample is chosen by hash: at most ``max_documents`` whole texts and ``max_bytes`` of them,
     shared equally among the languages. That also bounds the model, from which nothing is pruned.
-    Repeated rows count once. With nothing to learn from, the model has no languages.
+    Repeated rows count once. With nothing to learn from, the model has no languages, and more than
+    a thousand of them are an error.
     """
     labelled = docs.select(
         F.col(language).cast("string").alias("language"), text_or_empty(text).alias("text")

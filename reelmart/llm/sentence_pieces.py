@@ -45,7 +45,8 @@ def encode(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     """Add ``ids``, the encoding of the whole text, and ``round_trip``: whether they decode to it.
 
     A null text counts as empty and has no ids. Characters outside the vocabulary become byte pieces
-    if the model has them, and otherwise one unknown id for each run.
+    if the model has them, and otherwise one unknown id for each run. Each row is encoded on its
+    own, repeated or not, columns with these names are replaced, and an empty table gives no rows.
     """
     model = _broadcast_model(docs, model_path)
 

@@ -46,7 +46,7 @@ def write_pages(
     The payload is the HTML in UTF-8, empty if null. Among equal payloads of ``min_revisit_bytes``
     or more, the rows with the smallest id are responses and the others revisit them. Repeated rows
     give repeated records, a row with a null id is always a response, and a null URL is written as
-    ``about:blank``. Other columns are ignored.
+    ``about:blank``. Other columns are ignored, and an empty table gives no records.
 
     ``folder`` must be new or empty. Each task writes a draft and renames it to its partition's
     name, so a task that is run again neither loses nor doubles records.
