@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from reelmart.llm import minhash
 from reelmart.llm.classes import with_component_id
 from reelmart.llm.columns import text_or_empty, unused_name
-from reelmart.llm.set_links import connect_rest, connect_stars, digests, full_sets, lengths_allow
+from reelmart.llm.set_links import (
+    connect_rest,
+    connect_stars,
+    digests,
+    full_sets,
+    length_class,
+    lengths_allow,
+)
 from reelmart.llm.tasks import with_computed
 from reelmart.llm.words import expand, find_lower_case, hash_words, mix, sorted_sets
 from reelmart.operators.joins import join_salted, with_group_totals
@@ -155,34 +162,22 @@ def with_classes(docs: DataFrame, percent: int = 80, spots: Spots = Spots()) ->
 
 @releasing_steps
 def _classes(docs: DataFrame, percent: int, spots: Spots) -> DataFrame:
-    def sketch(part: pa.Array) -> list:
-        sets = spots.signatures(part)
-        sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
-        lengths = sizes * (100 - percent) // 100 - (-sizes // _PREFIX_SURPLUS)
-        lengths = np.minimum(lengths, sizes)
-        _, places = expand(sets.offsets.to_numpy()[:-1], lengths)
-        offsets = np.append(0, lengths.cumsum()).astype(np.int32)
-        return [sizes, digests(sets), pa.ListArray.from_arrays(offsets, sets.values.take(places))]
-
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
-    numbered = texts.select("*", _variant(), F.monotonically_increasing_id().alias("serial"))
-    schema = "size long, digest binary, prefix array<long>"
-    sketches = materialize(with_computed(numbered, F.col("text"), schema, sketch).drop("text"))
+    screened = _screened(texts, percent, spots)
     takes_part = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     nodes = materialize(
-        _screened(sketches.where(takes_part), percent)
+        screened.where(takes_part)
         .groupBy("digest")
         .agg(F.min("doc_id").alias("first_id"), F.bool_or("may_link").alias("may_link"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
     sets = full_sets(texts, nodes.where("may_link"), spots.signatures)
-    families = connect_stars(_likely_families(sets), sets, percent)
-    linked = connect_rest(families, sets, percent)
+    linked = connect_rest(connect_stars(_likely_families(sets), sets, percent), sets, percent)
     named = with_component_id(nodes, linked).select("digest", "component_id")
     component_id = F.when(takes_part, F.col("component_id")).otherwise(F.col("doc_id"))
     return (
-        join_salted(sketches.drop("prefix"), named, ["digest"], "doc_id", "left")
+        join_salted(screened, named, ["digest"], "doc_id", "left")
         .withColumns({"n_signatures": F.col("size"), "component_id": component_id})
         .select("doc_id", "variant", "n_signatures", "component_id")
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -190,25 +185,47 @@ def _classes(docs: DataFrame, percent: int, spots: Spots) -> DataFrame:
 
 
 @releasing_steps
-def _screened(sketches: DataFrame, percent: int) -> DataFrame:
-    """Tell from each set's ``prefix``, its least hashes, whether it ``may_link`` to any other.
+def _screened(texts: DataFrame, percent: int, spots: Spots) -> DataFrame:
+    """Each text's set by its ``size`` and ``digest``, and whether it ``may_link`` to any other.
 
-    Linked sets share one of their first signatures, and one more for each that both prefixes are
-    lengthened by (Wang et al., "Can We Beat the Prefix Filtering?", 2012). Too many that no other
-    prefix has therefore rule a set out, before any pair is formed.
+    A set's prefix is its least hashes. Linked sets share one in their prefixes, and one more for
+    each that both are lengthened by (Wang et al., "Can We Beat the Prefix Filtering?", 2012). Too
+    many that no set of like length has therefore rule a set out, before any pair is formed.
     """
-    unshared = (
-        sketches.select("serial", F.explode("prefix").alias("token"))
-        .groupBy("token")
+
+    def sketch(part: pa.Array) -> list:
+        sets = spots.signatures(part)
+        sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
+        lengths = np.minimum(sizes * (100 - percent) // 100 - (-sizes // _PREFIX_SURPLUS), sizes)
+        _, places = expand(sets.offsets.to_numpy()[:-1], lengths)
+        offsets = np.append(0, lengths.cumsum()).astype(np.int32)
+        return [sizes, digests(sets), pa.ListArray.from_arrays(offsets, sets.values.take(places))]
+
+    numbered = texts.select("*", _variant(), F.monotonically_increasing_id().alias("serial"))
+    schema = "size long, digest binary, prefix array<long>"
+    sketches = materialize(with_computed(numbered, F.col("text"), schema, sketch).drop("text"))
+    needed = F.ceil(F.col("size") * percent / (100 * _PREFIX_SURPLUS))
+    rows = sketches.withColumn("spare", F.size("prefix") - needed).drop("prefix")
+    # Linked sets lie in neighbouring length classes, so one of two pairings of classes holds both.
+    for shift in (0, 1):
+        partition = F.shiftright(length_class(F.col("size"), percent) + shift, 1)
+        unshared = _unshared(sketches, partition).toDF("serial", f"unshared_{shift}")
+        rows = rows.join(unshared, "serial", "left")
+    may_link = F.least(F.zeroifnull("unshared_0"), F.zeroifnull("unshared_1")) <= F.col("spare")
+    return rows.select("doc_id", "variant", "size", "digest", may_link.alias("may_link"))
+
+
+@releasing_steps
+def _unshared(sketches: DataFrame, partition: Column) -> DataFrame:
+    """For each ``serial``, how many hashes of its prefix no other prefix in its partition has."""
+    return (
+        sketches.select("serial", partition.alias("partition"), F.explode("prefix").alias("token"))
+        .groupBy(F.xxhash64("partition", "token"))
         .agg(F.count("*").alias("holders"), F.min("serial").alias("serial"))
         .where("holders = 1")
         .groupBy("serial")
         .count()
     )
-    needed = F.ceil(F.col("size") * percent / (100 * _PREFIX_SURPLUS))
-    rows = sketches.select("serial", "doc_id", "digest", (F.size("prefix") - needed).alias("spare"))
-    may_link = F.zeroifnull("count") <= F.col("spare")
-    return rows.join(unshared, "serial", "left").withColumn("may_link", may_link)
 
 
 def _variant() -> Column:
