@@ -16,12 +16,17 @@ _WIDTHS = (28, 18, 8)
 _DIGEST = ("high", "low")
 
 
-def summarise(rows: DataFrame) -> DataFrame:
-    """The nodes of distinct rows that start with an id: ``width``, ``first_id`` and hashes."""
+def row_hashes(rows: DataFrame) -> list[Column]:
+    """The two halves of a 128-bit hash of each row."""
     # The hash function skips nulls, so the places of the nulls are hashed too.
     values = [F.to_json(F.struct(name)) if _is_nested(kind) else name for name, kind in rows.dtypes]
     values += map(F.isnull, rows.columns)
-    hashes = (F.xxhash64(F.lit(half), *values).alias(half) for half in _DIGEST)
+    return [F.xxhash64(F.lit(half), *values).alias(half) for half in _DIGEST]
+
+
+def summarise(rows: DataFrame) -> DataFrame:
+    """The nodes of distinct rows that start with an id: ``width``, ``first_id`` and hashes."""
+    hashes = row_hashes(rows)
     hashed = rows.select(F.lit(_WIDTHS[-1]).alias("width"), rows[0].alias("first_id"), *hashes)
     leaves = _nodes(hashed)
     return _nodes(leaves.withColumn("width", F.explode(F.lit(list(_WIDTHS)))))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.sources.pruning import near_ids
+from reelmart.sources.scratch import materialize
 
 _BITS_PER_KEY = 4
 _BIT_INDEX_WIDTH = 6
@@ -43,6 +44,15 @@ def split_by_filter(
     return probed.where(possible).drop(place, bits), probed.where(~possible).drop(place, bits)
 
 
+def split_by_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Divide rows into those whose ``key`` may be repeated or null, and those that it identifies.
+
+    Only the keys are shuffled. The rows are read more than once, so they should be cheap to read.
+    """
+    counted = rows.groupBy(key).agg(F.count(key).alias("_rows"))
+    return split_by_filter(rows, materialize(counted.where("_rows != 1").select(key)), key)
+
+
 def single_bit(place: Column) -> Column:
     """The 64-bit word in which only the bit at ``place``, modulo 64, is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))

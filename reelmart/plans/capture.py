@@ -1,8 +1,9 @@
 """Turn two successive full extracts into a feed of inserted, updated and deleted rows.
 
 Update timestamps cannot be trusted for this: they tell nothing of deletes, and not every writer
-sets them. So each extract is stored in order of its ids with a hash tree beside it, and only the
-rows of the id ranges whose hashes differ are compared. A table's first column identifies its rows.
+sets them. So each extract is stored with a hash tree beside it, each file in order of its ids, and
+only the rows of the id ranges whose hashes differ are compared. A table's first column identifies
+its rows.
 """
 
 import logging
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from reelmart.concurrency import side_by_side
 from reelmart.operators import hash_tree
+from reelmart.operators.id_sets import Membership, bitmap_of
+from reelmart.operators.membership import split_by_repeats
 from reelmart.sources import files
 from reelmart.sources.commits import Releases
 from reelmart.sources.extracts import extract_path, land_extract
@@ -28,20 +31,22 @@ _RANGES = "struct<table_name:string,equal_ranges:bigint,differing_ranges:bigint>
 def store_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> None:
     """Publish the tables, each with its hash tree. Repeated rows are stored once.
 
-    A row without an id, or two different rows with the same one, is an error.
+    A row without an id, or two different rows with the same one, is an error. The tables are read
+    more than once, so that only rows whose id repeats need to be shuffled.
     """
 
     def store(table: str) -> None:
         rows, key = tables[table], tables[table].columns[0]
-        versions = rows.distinct().repartitionByRange(key).groupBy(key)
+        repeated, unique = split_by_repeats(rows, key)
+        versions = repeated.distinct().groupBy(key)
         single = versions.agg(F.first(F.struct("*")).alias("row"), F.count(key).alias("versions"))
         problem = F.format_string(f"{key} %s does not identify one row of {table}", key)
         row = F.when(F.col("versions") == 1, F.col("row")).otherwise(F.raise_error(problem))
-        ordered = single.sortWithinPartitions(key).select(F.inline(F.array(row)))
+        ordered = unique.union(single.select(F.inline(F.array(row)))).sortWithinPartitions(key)
         tree = hash_tree.summarise(land_extract(ordered, folder, table))
         land_extract(tree.orderBy("width", "first_id"), f"{folder}/trees", table)
 
-    with Releases(spark, path).publish() as folder:
+    with released_steps(spark), Releases(spark, path).publish() as folder:
         side_by_side(spark, [partial(store, table) for table in tables])
 
 
@@ -63,7 +68,7 @@ def capture_changes(spark: SparkSession, old_path: str, new_path: str, feed_path
             raise ValueError(f"the columns of {table} have changed: {old.dtypes} to {new.dtypes}")
         trees = [spark.read.parquet(extract_path(f"{folder}/trees", table)) for folder in folders]
         leaves, differing, in_old = hash_tree.differing_leaves(*trees)
-        land_extract(changes(*hash_tree.below(leaves, [old, new], old.columns[0])), feed, table)
+        land_extract(_feed(*hash_tree.below(leaves, [old, new], old.columns[0])), feed, table)
         return table, hash_tree.leaf_count(trees[0]) - in_old, differing
 
     with released_steps(spark), Releases(spark, feed_path).publish() as feed:
@@ -110,6 +115,14 @@ def apply_feed(rows: DataFrame, feed: DataFrame) -> DataFrame:
     return untouched.unionByName(feed.where(F.isnotnull("new")).select("new.*"))
 
 
+def _feed(old: DataFrame, new: DataFrame) -> DataFrame:
+    """As ``changes``, without shuffling the rows whose id is new."""
+    key = old.columns[0]
+    marked = Membership(bitmap_of(old, key), key).mark(new, "_known")
+    known, added = (marked.where(test).drop("_known") for test in ("_known", "NOT _known"))
+    return changes(old, known).union(changes(old.limit(0), added))
+
+
 def _tables_in(spark: SparkSession, folder: str) -> list[str]:
     names = files.list_names(spark, folder)
     return [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]

@@ -9,11 +9,12 @@ from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.concurrency import side_by_side
-from reelmart.operators.id_sets import Membership, single_ids, united
+from reelmart.operators.hash_tree import row_hashes
+from reelmart.operators.id_sets import Membership, bitmap_of, in_all_except, single_ids, united
 from reelmart.operators.loading import append_numbered
 from reelmart.operators.membership import among
 from reelmart.settings import CALENDAR, RULES, Calendar, Rules
@@ -52,27 +53,41 @@ def follow_feeds(
     with released_steps(spark):
         touched = Membership(_touched_rentals(source, feeds, warehouse), "rental_id")
         paid = materialize(warehouse.without_adopted(facts.paid_rentals(source, touched.members)))
-        offered = facts.loadable_rentals(paid, warehouse.lookups(source), as_of, rules)
         stored = touched.members(table.read()).where(F.isnotnull("payment_id"))
-        revisions, *counts = materialize_measuring(
-            _revisions(stored, paid, offered), *(F.count_if(kind == each) for each in _KINDS)
+        marked = Membership(bitmap_of(stored, "payment_id"), "payment_id").mark(paid, "known")
+        known, new = marked.where("known"), marked.where("NOT known")
+        lookups = warehouse.lookups(source)
+        offered = facts.loadable_rentals(known, lookups, as_of, rules)
+        added = facts.loadable_rentals(new, lookups, as_of, rules)
+        revisions, *revised = materialize_measuring(
+            _revisions(stored, known, offered), *(F.count_if(kind == each) for each in _KINDS[1:])
         )
-        inserted, updated, deleted = (revisions.where(kind == each) for each in _KINDS)
+        updated, deleted = (revisions.where(kind == each) for each in _KINDS[1:])
         with table.log.held():
-            if any(counts[1:]):
+            if any(revised):
                 table.merge(updated, table.key, deleted)
-            if counts[0]:
-                append_numbered(table, inserted.drop(table.key), facts.FACT_ORDER)
+            counts = append_numbered(table, added, facts.FACT_ORDER).inserted, *revised
     return literal_rows(spark, zip(_KINDS, counts), "struct<change_kind:string,facts:bigint>")
 
 
 def fact_differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The facts of two states by their key, each as it last was and with its ``change_kind``."""
-    old, new = F.col("old"), F.col("new")
-    paired = _boxed(before, "rental_key", "old").join(
-        _boxed(after, "rental_key", "new"), "rental_key", "full"
+    """The facts of two states by their key, each as it last was and with its ``change_kind``.
+
+    Facts in both states are compared by 128-bit hashes, so that their values are not shuffled.
+    """
+    key = "rental_key"
+    before, after = (state.select(key, *_VALUES) for state in (before, after))
+    known = Membership(bitmap_of(before, key), key)
+    gone = Membership(in_all_except([single_ids(before, key)], single_ids(after, key)), key)
+    old, new = (
+        state.select(key, F.struct(*row_hashes(state)).alias(name))
+        for state, name in ((before, "old"), (known.members(after), "new"))
     )
-    return paired.select("rental_key", F.inline(F.array(F.coalesce(new, old))), _kind(old, new))
+    revised = Membership(bitmap_of(old.join(new, key).where("old != new"), key), key)
+    kind = F.when(F.col("revised"), "updated").when(F.col("known"), "unchanged")
+    marked = revised.mark(known.mark(after, "known"), "revised")
+    present = marked.select(*after.columns, kind.otherwise("inserted").alias("change_kind"))
+    return present.union(gone.members(before).withColumn("change_kind", F.lit("deleted")))
 
 
 def _touched_rentals(
@@ -89,26 +104,22 @@ def _touched_rentals(
 
 
 def _revisions(stored: DataFrame, paid: DataFrame, offered: DataFrame) -> DataFrame:
-    """The facts that change, as they are to be, or as they were if they are deleted."""
+    """The stored facts that change, as they are to be, or as they were if they are deleted."""
     old, offer = F.col("old"), F.col("offer")
     same_customer = old["customer_id"] == offer["customer_id"]
     revised = reduce(lambda row, name: row.withField(name, old[name]), _OF_VERSION, offer)
     still_paid = F.when(old["rental_id"] == F.col("paid_for"), old)
     new = F.coalesce(F.when(same_customer, revised), offer, still_paid)
+    kind = F.when(F.isnull("new"), "deleted").otherwise("updated").alias("change_kind")
     return (
         stored.select("payment_id", "rental_key", F.struct(*_VALUES).alias("old"))
         .join(paid.select("payment_id", F.col("rental_id").alias("paid_for")), "payment_id", "left")
-        .join(_boxed(offered, "payment_id", "offer"), "payment_id", "full")
+        .join(_boxed(offered, "payment_id", "offer"), "payment_id", "left")
         .withColumn("new", new)
         .where(~old.eqNullSafe(F.col("new")))
-        .select("rental_key", F.inline(F.array(F.coalesce("new", old))), _kind(old, F.col("new")))
+        .select("rental_key", F.inline(F.array(F.coalesce("new", old))), kind)
     )
 
 
 def _boxed(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.select(key, F.struct(*_VALUES).alias(name))
-
-
-def _kind(old: Column, new: Column) -> Column:
-    kind = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted")
-    return kind.when(old == new, "unchanged").otherwise("updated").alias("change_kind")

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.concurrency import side_by_side
+from reelmart.sources.files import compact_writer
 from reelmart.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -62,7 +63,7 @@ def read_verified_extracts(spark: SparkSession, folder: str, tables: Iterable[st
 def land_extract(rows: DataFrame, folder: str, table: str) -> DataFrame:
     """Write rows as a new extract and read them back. An existing extract is an error."""
     path = extract_path(folder, table)
-    rows.write.parquet(path)
+    compact_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

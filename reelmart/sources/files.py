@@ -3,7 +3,7 @@
 import os
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -12,6 +12,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for Parquet that compresses with Zstandard, unless the session names a codec."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
+    return rows.write.option("compression", codec or "zstd")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = locate(spark, folder)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmart.operators.membership import split_by_filter
 from reelmart.sources import files
 from reelmart.sources.commits import CommitLog, Releases
 from reelmart.sources.literals import no_rows
@@ -102,8 +103,14 @@ class Table:
         Both inputs are read more than once, so they should be cheap to read.
         """
         keys = rows.select(on) if removed is None else rows.select(on).union(removed.select(on))
-        new = rows.select(self.schema.names)
-        self.rewrite(keys, lambda stored: stored.join(keys, on, "left_anti").unionByName(new))
+        keys = keys.withColumn(on, F.col(on).cast(self.schema[on].dataType))
+
+        def change(stored: DataFrame) -> DataFrame:
+            likely, others = split_by_filter(stored, keys, on)
+            kept = others.unionByName(likely.join(keys, on, "left_anti"))
+            return kept.unionByName(rows.select(self.schema.names))
+
+        self.rewrite(keys, change)
 
     def rewrite(
         self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: int | None = None
@@ -179,7 +186,7 @@ class Table:
         observed = typed.observe(written, F.count("*").alias("rows"), highest_key)
         if self.order_by:
             observed = observed.sortWithinPartitions(*self.partition_by, *self.order_by)
-        writer = observed.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer = files.compact_writer(observed).option("maxRecordsPerFile", ROWS_PER_FILE)
         writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
 
         parts = dict(kept)

@@ -29,7 +29,8 @@ from reelmart.warehouse.schemas import FACT_RENTAL
 FACT_ORDER = ("rental_id", "payment_id")
 RETURN_MEASURES = ("rental_duration", "late_fee", "is_returned")
 
-_RENTAL_COLUMNS = ("inventory_id", "customer_id", "rental_date", "return_date")
+_DAYS = ("rental_date", "return_date")
+_RENTAL_COLUMNS = ("inventory_id", "customer_id", *_DAYS)
 
 
 class Lookups(NamedTuple):
@@ -142,8 +143,21 @@ def loadable_rentals(
     rentals: DataFrame, lookups: Lookups, as_of: date, rules: Rules = RULES
 ) -> DataFrame:
     """The rentals that the lookups admit, with those columns of a fact that they can fill."""
-    joined = _looked_up(rentals, lookups, as_of, rules)
-    return joined.select([name for name in joined.columns if name in FACT_RENTAL.names])
+    return measured_facts(admitted_rentals(rentals, lookups), as_of, rules)
+
+
+def admitted_rentals(rentals: DataFrame, lookups: Lookups) -> DataFrame:
+    """The rentals that the lookups admit, kept narrow: days for times, and no measures yet."""
+    by_day = rentals.withColumns({name: F.to_date(name) for name in _DAYS})
+    joined = by_day.join(lookups.copies, "inventory_id").join(lookups.customers, "customer_id")
+    needed = (*FACT_RENTAL.names, *_DAYS, "allowed_days")
+    return joined.select([name for name in joined.columns if name in needed])
+
+
+def measured_facts(admitted: DataFrame, as_of: date, rules: Rules = RULES) -> DataFrame:
+    """Admitted rentals with those columns of a fact that they can fill."""
+    measured = with_measures(admitted, as_of, rules)
+    return measured.select([name for name in measured.columns if name in FACT_RENTAL.names])
 
 
 def rental_facts(source: Source, lookups: Lookups, as_of: date, rules: Rules = RULES) -> DataFrame:

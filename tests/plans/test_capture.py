@@ -2,8 +2,10 @@ import pytest
 
 from reelmart.operators import hash_tree
 from reelmart.plans import capture
+from reelmart.sources.commits import Releases
+from reelmart.sources.extracts import extract_path
 from reelmart.sources.scratch import materialize
-from tests.support import values
+from tests.support import logged_shuffles, values, wide_rows
 
 NOTES = "id long, b string, a string, tags array<string>"
 OLD = {n: (n, "text", None, ["x", None]) for n in [-(2**63), *range(5120), 2**40, 2**63 - 1]}
@@ -57,3 +59,21 @@ def test_two_rows_with_one_id_are_refused(spark, tmp_path):
 
     with pytest.raises(Exception, match="id 3 does not identify one row of notes"):
         capture.store_snapshot(spark, {"notes": clashing}, str(tmp_path))
+
+
+def test_a_row_without_an_id_is_refused(spark, tmp_path):
+    nameless = notes(spark, {1: OLD[3], 2: (None, "text", None, None)})
+
+    with pytest.raises(Exception, match="does not identify one row of notes"):
+        capture.store_snapshot(spark, {"notes": nameless}, str(tmp_path))
+
+
+def test_a_snapshot_shuffles_the_values_of_repeated_rows_only(spark, tmp_path):
+    rows, path = wide_rows(spark, 10_000), str(tmp_path / "snapshot")
+
+    with logged_shuffles(spark, tmp_path) as shuffles:
+        capture.store_snapshot(spark, {"notes": rows.union(wide_rows(spark, 100))}, path)
+
+    stored = spark.read.parquet(extract_path(Releases(spark, path).current(), "notes"))
+    assert values(stored) == values(rows)
+    assert shuffles.bytes < 10_000 * 32

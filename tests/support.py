@@ -61,6 +61,11 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(_plain, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def wide_rows(spark: SparkSession, count: int) -> DataFrame:
+    """Rows of an ``id`` from 0 and a made-up ``text`` of 128 bytes that hardly compresses."""
+    return spark.range(0, count, 1, 2).selectExpr("id", "sha2(string(id), 512) AS text")
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that adaptive execution settled on."""
     rows.collect()
@@ -89,7 +94,9 @@ def largest_task_share(rows: DataFrame, at_least: int) -> float:
 
 
 class Shuffles(defaultdict):
-    """The shuffled rows that each task has read, by stage."""
+    """The shuffled rows that each task has read, by stage, and the ``bytes`` of all of them."""
+
+    bytes = 0
 
     def rows(self) -> int:
         """Their number in all stages."""
@@ -122,6 +129,7 @@ def logged_shuffles(spark: SparkSession, folder: Path) -> Iterator[Shuffles]:
             if metrics := event.get("Task Metrics"):
                 read = metrics["Shuffle Read Metrics"]["Total Records Read"]
                 shuffles[event["Stage ID"]].append(read)
+                shuffles.bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 @contextmanager
