@@ -13,12 +13,13 @@ from pyspark.sql.types import DecimalType
 
 from reelmart.functions.dates import key_date
 from reelmart.functions.money import total
+from reelmart.operators.id_sets import Membership, bitmap_of
 from reelmart.operators.loading import append_numbered
 from reelmart.settings import AS_OF, CALENDAR, RULES, Rules
 from reelmart.sources.extracts import Source
 from reelmart.sources.pruning import near_ids
 from reelmart.sources.schemas import COUNT, ID, INTEGER, TEXT, columns
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, released_steps
 from reelmart.sources.tables import Table
 from reelmart.streaming.jobs import StreamJob, first_arrivals
 from reelmart.streaming.running import RunningResult
@@ -50,14 +51,17 @@ def fact_load(
     warehouse.load_dimensions(source, as_of, CALENDAR, rules)
     lookups = warehouse.lookups(source)
     rentals = warehouse.without_adopted(facts.rental_rows(source))
-    rentals = _stored_by_id(facts.loadable_rentals(rentals, lookups, as_of, rules))
+    rentals = _stored_by_id(facts.admitted_rentals(rentals, lookups))
 
     def append(batch: DataFrame, number: int) -> None:
-        loaded = table.read().where(near_ids(batch, "payment_id"))
-        new = batch.distinct().join(loaded, "payment_id", "left_anti")
-        nearby = rentals.where(near_ids(batch, "rental_id"))
-        _set_aside(new, nearby, warehouse.path, number)
-        append_numbered(table, new.join(nearby, "rental_id"), facts.FACT_ORDER)
+        with released_steps(source.spark):
+            loaded = bitmap_of(table.read().where(near_ids(batch, "payment_id")), "payment_id")
+            marked = Membership(loaded, "payment_id").mark(batch, "is_loaded")
+            new = materialize(marked.where("NOT is_loaded").drop("is_loaded").distinct())
+            paid_for = Membership(bitmap_of(new, "rental_id"), "rental_id").members(rentals)
+            _set_aside(new, paid_for, warehouse.path, number)
+            paid = facts.measured_facts(new.join(paid_for, "rental_id"), as_of, rules)
+            append_numbered(table, paid, facts.FACT_ORDER)
         table.compact()
 
     narrow = payments.select("payment_id", "rental_id", "amount")

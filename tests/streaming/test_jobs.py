@@ -13,8 +13,8 @@ from reelmart.streaming import film_text, ledger, payments, segments, stock, unp
 from reelmart.streaming.jobs import read_inbox
 from reelmart.warehouse.storage import Warehouse
 from tests import small_chain
-from tests.builders import rows, write_table
-from tests.support import values
+from tests.builders import one_of_each, rows, write_table
+from tests.support import AS_IF_LARGE, logged_shuffles, settings, values
 
 
 @pytest.fixture
@@ -77,6 +77,20 @@ def test_streamed_facts_charge_the_given_fee(spark, deliver, make_source, output
     assert values(facts, "payment_id", "late_fee") == [(4, 10), (5, Decimal("17.50"))]
 
 
+def test_a_batch_shuffles_only_the_rentals_that_it_pays_for(spark, make_source, output, tmp_path):
+    paid = [(number, number) for number in range(0, 5000, 250)]
+    rentals = rows("rental_id", *zip(range(5000)))
+    tables = one_of_each(rentals=rentals, payments=rows("payment_id rental_id", *paid))
+    source = make_source(**tables)
+    job = payments.fact_load(source.payments, source, Warehouse(spark, output))
+
+    with settings(spark, AS_IF_LARGE), logged_shuffles(spark, tmp_path) as shuffles:
+        job.apply(job.rows, 0)
+
+    assert values(job.result(), "payment_id", "rental_id") == paid
+    assert shuffles.rows() < 1000
+
+
 def test_late_payments_correct_past_months_once(deliver, make_source, output):
     source, paid = make_source(**small_chain.TABLES), small_chain.TABLES["payments"]
 
