@@ -70,7 +70,7 @@ def read_dump(
     declared = {table.lower(): schema for table, schema in schemas.items()}
     rows = _rows(_statements(spark, path, multiline), declared, [name.lower() for name in skipped])
     folder = new_folder(spark, "dump")
-    rows.write.partitionBy("table").parquet(folder)
+    files.compact_writer(rows).partitionBy("table").parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     return {
         table: _typed_rows(stored.where(F.col("table") == table.lower()), schema)
