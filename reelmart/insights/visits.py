@@ -3,10 +3,10 @@
 A visit is one customer at one store on one day. It holds the distinct films rented, paid or not.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_summary
+from reelmart.operators.joins import HotKeys, join_summary
 from reelmart.operators.pagerank import pagerank
 from reelmart.operators.pairs import frequent_pairs
 from reelmart.sources.entities import known_copies
@@ -24,21 +24,16 @@ def visit_films(source: Source) -> DataFrame:
     A visit's id is the lowest id among its rentals. ``previous_visit_id`` is the same customer's
     visit to the same store before it, and ``size`` is the number of films in the visit.
     """
-    # The join below implies the null filter on one side. Stating it lets both share one shuffle.
-    films = (
-        source.rentals.join(known_copies(source), "inventory_id")
-        .withColumn("day", F.to_date("rental_date"))
-        .where(F.col("day").isNotNull())
-        .groupBy(*_VISIT, "film_id")
-        .agg(F.min("rental_id").alias("rental_id"))
+    day = F.unix_date(F.to_date("rental_date")).alias("day")
+    rentals = (
+        source.rentals.select("rental_id", "inventory_id", "customer_id", day)
+        .join(known_copies(source), "inventory_id")
+        .dropna(subset=_VISIT)
     )
-    by_day = Window.partitionBy("customer_id", "store_id").orderBy("day")
-    visits = (
-        films.groupBy(*_VISIT)
-        .agg(F.min("rental_id").alias("visit_id"), F.count("*").alias("size"))
-        .withColumn("previous_visit_id", F.lag("visit_id").over(by_day))
-    )
-    return materialize(join_summary(films, visits, _VISIT).drop(*_VISIT))
+    hot = HotKeys.of(source.rentals, "customer_id").ids
+    is_hot = F.col("customer_id").isin(hot)
+    visits = _by_customer(rentals.where(~is_hot))
+    return materialize(visits.unionByName(_by_visit(rentals.where(is_hot))) if hot else visits)
 
 
 def rented_together(visits: DataFrame, min_visits: int = MIN_SHARED_VISITS) -> DataFrame:
@@ -60,3 +55,35 @@ def follow_on_scores(visits: DataFrame) -> DataFrame:
     receivers = visits.select("previous_visit_id", "film_id").toDF("group", "node").dropna()
     senders = visits.select("visit_id", "film_id").toDF("group", "node")
     return pagerank(senders.select("node").distinct(), senders, receivers).toDF("film_id", "score")
+
+
+def _by_customer(rentals: DataFrame) -> DataFrame:
+    """``visit_films`` by one shuffle, which gathers a customer's rentals at a store in one task."""
+    films = _first_rentals(rentals.repartition("customer_id", "store_id"))
+    visit = Window.partitionBy(*_VISIT)
+    earlier = _by_day().rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        films.withColumn("visit_id", F.min("rental_id").over(visit))
+        .withColumn("size", F.count("*").over(visit))
+        .withColumn("previous_visit_id", F.last("visit_id").over(earlier))
+        .drop(*_VISIT)
+    )
+
+
+def _by_visit(rentals: DataFrame) -> DataFrame:
+    """``visit_films`` for accounts too large for one task. Only their visits are gathered."""
+    films = _first_rentals(rentals)
+    visits = (
+        films.groupBy(*_VISIT)
+        .agg(F.min("rental_id").alias("visit_id"), F.count("*").alias("size"))
+        .withColumn("previous_visit_id", F.lag("visit_id").over(_by_day()))
+    )
+    return join_summary(films, visits, _VISIT).drop(*_VISIT)
+
+
+def _first_rentals(rentals: DataFrame) -> DataFrame:
+    return rentals.groupBy(*_VISIT, "film_id").agg(F.min("rental_id").alias("rental_id"))
+
+
+def _by_day() -> WindowSpec:
+    return Window.partitionBy("customer_id", "store_id").orderBy("day")

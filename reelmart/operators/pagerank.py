@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_summary, with_group_totals
+from reelmart.operators.membership import split_by_filter
 from reelmart.sources.scratch import LoopState, materialize, materialize_measuring
 
 # A pool pays the receivers of a group, or a single node.
@@ -49,7 +50,8 @@ def pagerank(
     )
     if not size:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    inflows = materialize(_inflows(nodes, links))
+    # Every query shuffles these by node, and a node's rows compress well when they lie together.
+    inflows = materialize(_inflows(nodes, links).sortWithinPartitions("node"))
     outflows = materialize(_outflows(nodes, audiences))
 
     def step(scores: DataFrame, for_all: float) -> DataFrame:
@@ -94,7 +96,8 @@ def _links(senders: DataFrame, audiences: DataFrame) -> DataFrame:
     routes = pooled.union(few.select("group", *_pool(_OF_NODE, node), F.lit(1)))
     to_itself = (F.col("kind") == _OF_NODE) & (F.col("pool") == node)
     paid = senders.join(routes, "group").where(~to_itself)
-    taken_back = senders.join(many, ["group", "node"])
+    sides = (rows.select("*", *_pool(_OF_GROUP, F.col("group"))) for rows in (senders, many))
+    taken_back = split_by_filter(*sides, "pool")[0].join(many, ["group", "node"])
     return (
         paid.select("kind", "pool", node, F.lit(1).alias("times"), reach)
         .union(taken_back.select(*_pool(_OF_NODE, node), node, F.lit(-1), F.lit(-1)))

@@ -7,9 +7,10 @@ import pytest
 
 from reelmart.definitions import definition
 from reelmart.insights import casts, queries
+from reelmart.insights.visits import visit_films
 from tests import brute_force
-from tests.builders import rows
-from tests.support import duck, values
+from tests.builders import one_of_each, rows
+from tests.support import duck, logged_shuffles, values
 
 
 def test_households(spark, source_dir):
@@ -67,3 +68,26 @@ def test_film_follow_on_rank(spark, source_dir):
 
     assert scores == pytest.approx(expected, rel=0.01)
     assert sum(scores.values()) == pytest.approx(sum(expected.values()), abs=1e-9)
+
+
+@pytest.mark.parametrize("customers, most_shuffles", [(300, 1.1), (1, 5)])
+def test_only_the_visits_of_a_huge_account_take_several_shuffles(
+    spark, make_source, tmp_path, customers, most_shuffles
+):
+    visits = [(n % customers, f"{2000 + n // customers}-06-01") for n in range(600)]
+    rented = [(2 * n + copy, copy, *visit) for n, visit in enumerate(visits) for copy in (0, 1)]
+    tables = one_of_each(
+        rentals=rows("rental_id inventory_id customer_id rental_date", *rented, rented[0]),
+        inventory=rows("inventory_id film_id", (0, 0), (1, 1)),
+        films=rows("film_id", (0,), (1,)),
+    )
+
+    with logged_shuffles(spark, tmp_path) as shuffles:
+        found = visit_films(make_source(**tables))
+
+    assert values(found, "visit_id", "film_id", "size", "previous_visit_id") == [
+        (2 * n, film, 2, 2 * (n - customers) if n >= customers else None)
+        for n in range(600)
+        for film in (0, 1)
+    ]
+    assert shuffles.rows() < most_shuffles * len(rented)
