@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import HotKeys
+from reelmart.operators.joins import SALT, HotKeys
 from reelmart.operators.membership import single_bit
 from reelmart.sources.pruning import near_ids
 from reelmart.sources.schemas import ID, columns
@@ -25,20 +25,22 @@ MOST_BROADCAST_RANGES = 2_000_000
 _RANGE_BITS = 6
 
 
-def bitmap_of(rows: DataFrame, column: str) -> DataFrame:
-    """The set of a column's values. Null is never a member."""
-    return united(single_ids(rows, column))
+def bitmap_of(rows: DataFrame, column: str, *group: str) -> DataFrame:
+    """The set of a column's values, or one set for each ``group``. Null is never a member."""
+    return united(single_ids(rows, column, *group), *group)
 
 
-def single_ids(rows: DataFrame, column: str) -> DataFrame:
+def single_ids(rows: DataFrame, column: str, *group: str) -> DataFrame:
     """The same set with a row for each value, for a step that will unite them anyway."""
     ids = F.col(column)
-    return rows.where(ids.isNotNull()).select(_range_of(ids), single_bit(ids)).toDF(*BITMAP.names)
+    placed = rows.where(ids.isNotNull()).select(_range_of(ids), single_bit(ids), *group)
+    return placed.toDF(*BITMAP.names, *group)
 
 
-def united(bitmaps: DataFrame) -> DataFrame:
-    """One row for each range, with the members that any of its rows has."""
-    return bitmaps.groupBy("id_range").agg(F.bit_or("bits").alias("bits"))
+def united(bitmaps: DataFrame, *group: str) -> DataFrame:
+    """One row for each range and ``group``, with the members that any of its rows has."""
+    ranges = bitmaps.groupBy("id_range", *group).agg(F.bit_or("bits").alias("bits"))
+    return ranges.select(*BITMAP.names, *group)
 
 
 def in_all_except(required: Sequence[DataFrame], excluded: DataFrame) -> DataFrame:
@@ -54,7 +56,8 @@ def in_all_except(required: Sequence[DataFrame], excluded: DataFrame) -> DataFra
 class Membership:
     """A set with one row for each range, ready to be held against the ``column`` of any rows.
 
-    Those rows are shuffled only if the set is too large to broadcast.
+    Those rows are shuffled only if the set is too large to broadcast. If the bitmap has group
+    columns, each row is held against the set of its own group.
     """
 
     def __init__(self, bitmap: DataFrame, column: str):
@@ -74,11 +77,15 @@ class Membership:
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add whether each row's id is a member."""
         ids, place, bits = F.col(self._column), f"_range_{uuid4().int}", f"_bits_{uuid4().int}"
-        placed, bitmap = rows.withColumn(place, _range_of(ids)), self._bitmap.toDF(place, bits)
+        group = self._bitmap.columns[len(BITMAP) :]
+        placed = rows.withColumn(place, _range_of(ids))
+        bitmap = self._bitmap.toDF(place, bits, *group)
         if self._size <= MOST_BROADCAST_RANGES:
-            joined = placed.join(F.broadcast(bitmap), place, "left")
+            joined = placed.join(F.broadcast(bitmap), [place, *group], "left")
         else:
-            joined = HotKeys.of(placed, place).join(placed, bitmap, rows.columns[0], "left")
+            hot = HotKeys.of(placed, place)
+            spread = hot.spread(placed, F.struct(*rows.columns[: len(group) + 1]))
+            joined = spread.join(hot.repeat(bitmap), [place, *group, SALT], "left")
         is_member = F.zeroifnull(F.col(bits).bitwiseAND(single_bit(ids))) != 0
         return joined.select(*rows.columns, is_member.alias(name))
 

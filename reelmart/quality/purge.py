@@ -3,6 +3,7 @@
 Deletes happen in waves. Each wave takes the requested rows that no row present at its start refers
 to, until none can go. Rows that refer to one another in a circle, as a store and its manager do,
 therefore all stay. The waves are worked out on ids alone, and each table is then rewritten once.
+Rows are held against bitmaps of the requested, referred and deleted ids, which spares them a join.
 
 A row is named by ``table_name`` and ``row_id``, the value of its table's first column.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.concurrency import side_by_side
-from reelmart.operators.joins import SALT, HotKeys
+from reelmart.operators.id_sets import Membership, bitmap_of
 from reelmart.quality.rules import REFERENCES, SET_NULL, Reference
 from reelmart.sources.commits import Releases
 from reelmart.sources.extracts import Source, land_extract
@@ -49,9 +50,13 @@ def purge(
             raise ValueError(f"cannot delete from {stray.table_name}: there is no such table")
         nulling = [each for each in references if each.on_delete == SET_NULL]
         restricting = [each for each in references if each not in nulling]
-        rows = _referring_rows(tables, restricting).distinct()
-        marked = rows.join(asked.withColumn("asked", F.lit(True)), _ROW, "left")
-        marked = materialize(marked.withColumn("asked", F.isnotnull("asked")))
+
+        def mark(table: str) -> DataFrame:
+            rows = _referring_rows(tables[table], table, restricting)
+            return _ids_of(asked, table, "row_id").mark(rows, "asked")
+
+        each_table = side_by_side(spark, [partial(mark, table) for table in tables])
+        marked = materialize(reduce(DataFrame.union, each_table).distinct())
         deleted, refused = _waves(marked.where("asked"), marked.where("NOT asked"))
 
         def rewrite(table: str) -> DataFrame:
@@ -115,28 +120,21 @@ def _waves(asked: DataFrame, staying: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_referred(rows: DataFrame, referring: DataFrame, *held: DataFrame) -> DataFrame:
-    parents = reduce(DataFrame.union, held, _parents(referring)).distinct()
-    joined = rows.join(parents.withColumn("referred", F.lit(True)), _ROW, "left")
-    return joined.withColumn("referred", F.isnotnull("referred"))
+    parents = bitmap_of(reduce(DataFrame.union, held, _parents(referring)), "row_id", "table_name")
+    return Membership(parents, "row_id").mark(rows, "referred")
 
 
 def _rewrite(
     rows: DataFrame, table: str, nulled: Sequence[Reference], deleted: DataFrame, folder: str
 ) -> DataFrame:
     """Write what remains of a table; return its rows that lost a reference."""
-
-    def gone_from(name: str, column: str) -> DataFrame:
-        return deleted.where(F.col("table_name") == name).select(F.col("row_id").alias(column))
-
     key = rows.columns[0]
-    remaining = rows.distinct().join(gone_from(table, key), key, "left_anti")
-    remaining = remaining.withColumn("_unlinked", F.lit(False))
+    remaining = _ids_of(deleted, table, key).mark(rows, "_gone").where("NOT _gone").drop("_gone")
+    remaining = remaining.distinct().withColumn("_unlinked", F.lit(False))
     for _, column, parent, _ in nulled:
-        gone = gone_from(parent, column).withColumn("_gone", F.lit(True))
-        joined = HotKeys.of(rows, column).join(remaining, gone, key, "left")
-        lost = F.isnotnull("_gone")
+        marked, lost = _ids_of(deleted, parent, column).mark(remaining, "_gone"), F.col("_gone")
         changes = {column: F.when(~lost, F.col(column)), "_unlinked": F.col("_unlinked") | lost}
-        remaining = materialize(joined.withColumns(changes).drop("_gone"))
+        remaining = materialize(marked.withColumns(changes).drop("_gone"))
     land_extract(remaining.select(rows.columns), folder, table)
     return _named(remaining.where("_unlinked").select(key), table).distinct()
 
@@ -156,26 +154,25 @@ def _blocking(remaining: DataFrame, refused: DataFrame) -> DataFrame:
     return counted.join(refused, _ROW, "left_semi")
 
 
-def _referring_rows(tables: Mapping[str, DataFrame], references: Sequence[Reference]) -> DataFrame:
+def _referring_rows(rows: DataFrame, table: str, references: Sequence[Reference]) -> DataFrame:
     """Every row's name, and its ``targets``: the rows that its non-null references point at."""
+    own = (reference for reference in references if reference.table == table)
+    each = (F.struct(F.lit(r.column), F.lit(r.parent), r.column).cast(_TARGET) for r in own)
+    targets = F.array(*each).cast(f"array<{_TARGET}>")
+    present = F.filter(targets, lambda target: target["parent_id"].isNotNull())
+    return _named(rows, table, present.alias("targets"))
 
-    def of(table: str, rows: DataFrame) -> DataFrame:
-        own = (reference for reference in references if reference.table == table)
-        each = (F.struct(F.lit(r.column), F.lit(r.parent), r.column).cast(_TARGET) for r in own)
-        targets = F.array(*each).cast(f"array<{_TARGET}>")
-        present = F.filter(targets, lambda target: target["parent_id"].isNotNull())
-        return _named(rows, table, present.alias("targets"))
 
-    return reduce(DataFrame.union, (of(table, rows) for table, rows in tables.items()))
+def _referring_to(source: Source, tables: Sequence[str], parents: DataFrame) -> DataFrame:
+    each_table = (_referring_rows(source.table(table), table, REFERENCES) for table in tables)
+    links = reduce(DataFrame.union, each_table).select(*_ROW, F.inline("targets"))
+    wanted = bitmap_of(parents.toDF("parent", "parent_id"), "parent_id", "parent")
+    return Membership(wanted, "parent_id").mark(links, "found").where("found").select(*_ROW)
 
 
-def _referring_to(source: Source, tables: Sequence[str], parents: DataFrame) -> DataFrame:
-    rows = _referring_rows({table: source.table(table) for table in tables}, REFERENCES)
-    links = rows.select(*_ROW, F.inline("targets"))
-    hot = HotKeys.of(links, "parent_id")
-    wanted = hot.repeat(parents.toDF("parent", "parent_id"))
-    found = hot.spread(links, "row_id").join(wanted, ["parent", "parent_id", SALT], "left_semi")
-    return found.select(*_ROW)
+def _ids_of(named: DataFrame, table: str, column: str) -> Membership:
+    """The ids of one table among the named rows, to be held against ``column``."""
+    return Membership(bitmap_of(named.where(F.col("table_name") == table), "row_id"), column)
 
 
 def _parents(rows: DataFrame) -> DataFrame:

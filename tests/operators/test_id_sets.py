@@ -30,3 +30,14 @@ def test_sets_intersect_and_subtract_as_plain_sets_do(spark):
 
     assert values(left.members(tables[0])) == sorted(zip(plain[0] & plain[1] - plain[2]))
     assert left and not id_sets.Membership(id_sets.in_all_except(required, required[0]), "id")
+
+
+@pytest.mark.parametrize("most_broadcast", [1000, 0])
+def test_each_group_has_a_set_of_its_own(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(id_sets, "MOST_BROADCAST_RANGES", most_broadcast)
+    rows = spark.range(-70, 70).selectExpr("explode(array(2, 3, 500)) AS step", "id")
+    multiples = id_sets.bitmap_of(rows.where("step < 500 AND id % step = 0"), "id", "step")
+
+    marked = id_sets.Membership(multiples, "id").mark(rows, "is_member")
+
+    assert values(marked) == [(step, n, step < 500 and n % step == 0) for step, n in values(rows)]

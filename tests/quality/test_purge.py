@@ -10,7 +10,7 @@ from reelmart.sources.extracts import extract_path
 from reelmart.sources.literals import literal_rows
 from tests.builders import rows
 from tests.quality.related_tables import ALL_REFERENCES, NAMES, as_tables, listed, own_references
-from tests.support import values
+from tests.support import AS_IF_LARGE, logged_shuffles, settings, values
 
 REQUESTS = "struct<table_name:string,row_id:bigint>"
 
@@ -88,3 +88,16 @@ def test_a_store_and_its_manager_hold_each_other(spark, make_source, tmp_path):
     ]
     with pytest.raises(ValueError, match="cannot delete from staff"):
         purge({"stores": source.stores}, requests, str(tmp_path))
+
+
+def test_rows_meet_the_requests_without_being_shuffled_for_it(spark, tmp_path):
+    payments = spark.range(0, 10_000, 1, 2).selectExpr("id", "id % 50 AS rental_id")
+    tables = {"rentals": spark.range(50), "payments": payments}
+    requests = literal_rows(spark, [("rentals", 1), ("payments", 2)], REQUESTS)
+    references = [each for each in ALL_REFERENCES if each.on_delete == SET_NULL]
+
+    with settings(spark, AS_IF_LARGE), logged_shuffles(spark, tmp_path) as shuffles:
+        outcomes = purge(tables, requests, str(tmp_path / "purged"), references)
+
+    assert values(outcomes.groupBy("outcome").count()) == [("deleted", 2), ("unlinked", 200)]
+    assert shuffles.rows() < 25_000
