@@ -18,6 +18,7 @@ from reelmart.concurrency import side_by_side
 from reelmart.functions.money import or_zero
 from reelmart.operators.id_sets import BITMAP, Membership, bitmap_of, united
 from reelmart.operators.loading import Changes, unseen
+from reelmart.operators.membership import split_by_repeats
 from reelmart.operators.ordering import number_rows
 from reelmart.plans.load import report
 from reelmart.settings import CALENDAR, RULES, Calendar, Rules
@@ -130,6 +131,8 @@ class DeliveryLoad:
         }
         merges = [partial(_with_backlog, rows, _waiting(layers, n)) for n, rows in fresh.items()]
         pending = dict(zip(fresh, side_by_side(self._spark, merges)))
+        # With their size known, a few stores are broadcast to their addresses and managers.
+        pending["stores"] = materialize(pending["stores"])
         return delivery.replace(**pending), payments.where("is_loaded")
 
     def _left_over(
@@ -158,13 +161,18 @@ def _waiting(layers: Layers, table: str) -> DataFrame:
 
 
 def _with_backlog(delivered: DataFrame, waiting: DataFrame) -> DataFrame:
-    """Each row once, as last delivered. It ``is_new`` unless it was waiting."""
+    """Each row once, as last delivered. It ``is_new`` unless it was waiting.
+
+    A row that is there only once is neither shuffled nor copied.
+    """
     key, *others = waiting.columns
     rows = delivered.select(key, F.lit(True).alias("is_new"), *others).unionByName(
         waiting.withColumn("is_new", F.lit(False))
     )
     latest = (F.max_by(name, "is_new").alias(name) for name in others)
-    return materialize(rows.groupBy(key).agg(*latest, F.bool_and("is_new").alias("is_new")))
+    repeated, single = split_by_repeats(rows, key)
+    merged = repeated.groupBy(key).agg(*latest, F.bool_and("is_new").alias("is_new"))
+    return materialize(merged).unionByName(single)
 
 
 def _tallies(rentals: DataFrame, layers: Layers) -> DataFrame:

@@ -3,14 +3,14 @@ from decimal import Decimal
 
 import pytest
 
-from reelmart.plans.deliveries import DeliveryLoad
+from reelmart.plans.deliveries import DeliveryLoad, _with_backlog
 from reelmart.plans.load import load_warehouse
 from reelmart.settings import Rules
 from reelmart.sources import layers
 from reelmart.sources.extracts import read_extracts
 from reelmart.warehouse.storage import Warehouse, open_warehouse
 from tests import small_chain
-from tests.support import values
+from tests.support import logged_shuffles, values, wide_rows
 
 FIRST_DAY, SECOND_DAY = date(2005, 9, 1), date(2005, 9, 11)
 
@@ -74,3 +74,14 @@ def test_whole_extracts_as_deliveries_equal_ordinary_loads(spark, messy_dir, mon
     assert list(map(values, delivered.star())) == list(map(values, ordinary.star()))
     with pytest.raises(ValueError, match="came from no delivery"):
         DeliveryLoad(ordinary).load(0, present, SECOND_DAY)
+
+
+def test_only_resent_rows_are_shuffled_to_meet_the_backlog(spark, tmp_path):
+    delivered = wide_rows(spark, 10_000)
+    waiting = spark.range(-1, 1).selectExpr("id", "'waiting' AS text")
+
+    with logged_shuffles(spark, tmp_path) as shuffles:
+        pending = values(_with_backlog(delivered.union(wide_rows(spark, 100)), waiting))
+
+    assert pending == [(-1, "waiting", False), *((n, text, n > 0) for n, text in values(delivered))]
+    assert shuffles.bytes < 10_000 * 32
