@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmart.operators.id_sets import bitmap_of
 from reelmart.operators.membership import split_by_filter
 from reelmart.sources import files
 from reelmart.sources.commits import CommitLog, Releases
@@ -167,9 +168,12 @@ class Table:
         if not parts:
             return set()
         name = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 2)
-        nearby = self._scan(parts).where(near_ids(keys, keys.columns[0]))
-        holding = nearby.select(*keys.columns, name).join(keys, keys.columns, "left_semi")
-        return {row[0] for row in holding.drop(*keys.columns).distinct().collect()}
+        first, *others = keys.columns
+        nearby = self._scan(parts).where(near_ids(keys, first)).withColumn("_file", name)
+        wanted = bitmap_of(keys, first, *others).withColumnRenamed("bits", "wanted")
+        paired = bitmap_of(nearby, first, *others, "_file").join(wanted, ["id_range", *others])
+        holding = paired.where("(bits & wanted) != 0").select("_file")
+        return {row[0] for row in holding.distinct().collect()}
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(self.schema.names)

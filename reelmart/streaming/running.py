@@ -4,10 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelmart.sources.scratch import materialize, temporary_folder
+from reelmart.sources.scratch import materialize_measuring, temporary_folder
 from reelmart.sources.tables import Table
 
+# About how many stored and new rows one task merges, and so holds in memory.
+ROWS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class RunningResult:
@@ -25,9 +29,14 @@ class RunningResult:
         if batch <= self.table.state().last_batch:
             return
         with temporary_folder(self.table.spark) as folder:
-            new = materialize(self.merge(rows), folder)
-            keys = new.select(*self.table.order_by)
-            self.table.rewrite(keys, lambda stored: self.merge(stored.unionByName(new)), batch)
+            new, count = materialize_measuring(self.merge(rows), F.count("*"), folder=folder)
+
+            # Each side has a key once, so merging before the shuffle would only fill the memory.
+            def change(stored: DataFrame) -> DataFrame:
+                tasks = (stored.count() + count) // ROWS_PER_TASK + 1
+                return self.merge(stored.unionByName(new).repartition(tasks, *self.table.order_by))
+
+            self.table.rewrite(new.select(*self.table.order_by), change, batch)
         self.table.compact()
 
     def read(self) -> DataFrame:

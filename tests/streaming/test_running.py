@@ -2,8 +2,9 @@ from pyspark.sql import functions as F
 
 from reelmart.sources import tables
 from reelmart.sources.schemas import COUNT, ID, columns
+from reelmart.streaming import running
 from reelmart.streaming.running import RunningResult
-from tests.support import values
+from tests.support import AS_IF_LARGE, logged_shuffles, settings, values
 
 
 def test_each_batch_is_merged_into_the_files_it_touches(spark, tmp_path, monkeypatch):
@@ -18,3 +19,29 @@ def test_each_batch_is_merged_into_the_files_it_touches(spark, tmp_path, monkeyp
 
     assert values(table.read()) == [*((n, 1) for n in range(99)), (99, 3), (100, 2)]
     assert len(before - set(table.read().inputFiles())) == 1
+
+
+def test_more_rows_are_merged_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_TASK", 1000)
+    table = tables.Table(spark, str(tmp_path / "seen"), columns(id=ID, seen=COUNT), order_by=["id"])
+    result = RunningResult(table, lambda rows: rows.groupBy("id").agg(F.sum("seen").alias("seen")))
+    rows = spark.range(5000).withColumn("seen", F.lit(1))
+    table.append(rows)
+
+    with logged_shuffles(spark, tmp_path) as shuffles:
+        result.add(rows, 0)
+
+    assert values(table.read()) == [(n, 2) for n in range(5000)]
+    assert shuffles.largest_share(at_least=10_000) < 0.12
+
+
+def test_the_files_of_many_keys_are_found_without_shuffling_each_key(spark, tmp_path):
+    table = tables.Table(spark, str(tmp_path / "ids"), columns(id=ID))
+    for first in (0, 1):
+        table.append(spark.range(first, 10_000, 2, 1))
+
+    with settings(spark, AS_IF_LARGE), logged_shuffles(spark, tmp_path) as shuffles:
+        table.rewrite(spark.range(0, 10_000, 2, 1), lambda stored: stored.limit(0))
+
+    assert values(table.read()) == list(zip(range(1, 10_000, 2)))
+    assert shuffles.rows() < 2000
