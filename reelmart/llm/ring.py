@@ -40,7 +40,10 @@ def _in_id_ranges(docs: DataFrame) -> DataFrame:
     count = _RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = F.expr(f"array({', '.join(f'{index / count}D' for index in range(count))})")
     lowest, quantiles = docs.agg(F.min(key), F.percentile_approx(key, shares, 10 * count)).first()
-    bounds = sorted({_LOWEST_ID if lowest is None else lowest, *(quantiles or ())})
+    if lowest is None:
+        # There are no rows. Unless Spark is told so, it can fail to plan their range over a union.
+        docs, lowest = docs.limit(0), _LOWEST_ID
+    bounds = sorted({lowest, *(quantiles or ())})
     # Quantiles pass through doubles, which rounds very large ids. Each bound moves up to a real id.
     firsts = docs.groupBy(_range_of(key, bounds)).agg(F.min(key)).collect()
     bounds = sorted(first for _, first in firsts) or bounds
