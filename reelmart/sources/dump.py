@@ -70,7 +70,9 @@ def read_dump(
     declared = {table.lower(): schema for table, schema in schemas.items()}
     rows = _rows(_statements(spark, path, multiline), declared, [name.lower() for name in skipped])
     folder = new_folder(spark, "dump")
-    files.compact_writer(rows).partitionBy("table").parquet(folder)
+    # A folder for each table would make every task sort its rows, and spill them. Dumps keep a
+    # table's rows together, so Parquet's statistics let its reader skip the other tables.
+    files.compact_writer(rows).parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     return {
         table: _typed_rows(stored.where(F.col("table") == table.lower()), schema)
@@ -112,7 +114,7 @@ def _separator(spark: SparkSession, file: str) -> str:
 
 
 def _rows(statements: DataFrame, schemas: dict[str, StructType], skipped: list[str]) -> DataFrame:
-    """Each row's ``table``, its ``values`` as written, and the declared columns' ``places``."""
+    """Each row's ``table`` and, as ``value_<n>``, what is written for its nth declared column."""
     statement, table = F.col("statement"), F.col("table")
 
     def names(group: int) -> Column:
@@ -143,17 +145,20 @@ def _rows(statements: DataFrame, schemas: dict[str, StructType], skipped: list[s
     values = F.regexp_extract_all("row", F.lit(_VALUE), 0).alias("values")
     miscounted = _failure("a row has too many or too few values", F.col("row"))
     counted = F.when(F.size("values") == F.col("width"), F.col("values")).otherwise(miscounted)
+    widest = max(map(len, schemas.values()))
+    placed = (F.get("values", F.get("places", n)).alias(f"value_{n}") for n in range(widest))
     return (
         parsed.select("file", "table", F.inline(F.array(layout)))
         .select("file", "table", "places", "width", F.explode("rows").alias("row"))
         .select("*", values)
-        .select("file", "places", counted.alias("values"), "table")
+        .select("file", "table", "places", counted.alias("values"))
+        .select("file", "table", *placed)
     )
 
 
 def _typed_rows(rows: DataFrame, schema: StructType) -> DataFrame:
     def literal(index: int, column: StructField) -> Column:
-        written = F.get("values", F.col("places")[index])
+        written = F.col(f"value_{index}")
         given = F.when(~_is_keyword(written, "DEFAULT"), written)
         return F.coalesce(given, F.lit(column.metadata.get(DEFAULT_LITERAL, "NULL")))
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import BinaryType, DecimalType
 from reelmart.sources.dump import read_dump
 from reelmart.sources.schema_script import read_schemas
 from reelmart.sources.schemas import FLAG, ID, MOMENT, TEXT, columns
-from tests.support import settings, values
+from tests.support import logged_shuffles, settings, values
 
 NOTES = columns(id=ID, note=TEXT)
 
@@ -51,6 +51,28 @@ def test_long_texts_and_statements_are_read_whole(load):
     assert (len(loaded), loaded[0]) == (20_000, (0, "a'" * 100_000))
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_tables_that_share_a_file_are_read_without_holding_their_rows(spark, tmp_path, multiline):
+    def insert(target, row, start):
+        rows = ",".join(row.format(n) for n in range(start, start + 25_000))
+        return f"INSERT INTO {target} VALUES {rows};\n"
+
+    dump = tmp_path / "dump.sql"
+    dump.write_text(
+        insert("notes", "({0},'n{0}')", 0)
+        + insert("marks", "({0})", 0)
+        + insert("marks", "({0})", 25_000)
+        + insert("notes (note, id)", "('n{0}',{0})", 25_000)
+    )
+
+    with logged_shuffles(spark, tmp_path) as shuffles:
+        tables = read_dump(spark, str(dump), {"notes": NOTES, "marks": columns(id=ID)}, multiline)
+
+    assert values(tables["notes"]) == [(n, f"n{n}") for n in range(50_000)]
+    assert values(tables["marks"]) == [(n,) for n in range(50_000)]
+    assert shuffles.task_memory < dump.stat().st_size / 2
+
+
 def test_values_take_their_declared_types(load):
     schema = columns(id=ID, amount=DecimalType(5, 2), at=MOMENT, active=FLAG, picture=BinaryType())
     dump = "INSERT INTO notes VALUES (-9007199254740993,-1.50,'2005-04-03 02:30:00.5',1,0x00FF);"

@@ -94,9 +94,13 @@ def largest_task_share(rows: DataFrame, at_least: int) -> float:
 
 
 class Shuffles(defaultdict):
-    """The shuffled rows that each task has read, by stage, and the ``bytes`` of all of them."""
+    """The shuffled rows that each task has read, by stage, and the ``bytes`` of all of them.
+
+    ``task_memory`` is the most bytes that one task has held to sort, group or join.
+    """
 
     bytes = 0
+    task_memory = 0
 
     def rows(self) -> int:
         """Their number in all stages."""
@@ -130,6 +134,7 @@ def logged_shuffles(spark: SparkSession, folder: Path) -> Iterator[Shuffles]:
                 read = metrics["Shuffle Read Metrics"]["Total Records Read"]
                 shuffles[event["Stage ID"]].append(read)
                 shuffles.bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                shuffles.task_memory = max(shuffles.task_memory, metrics["Peak Execution Memory"])
 
 
 @contextmanager
